@@ -1,0 +1,35 @@
+"""Bring a table that was stored with fewer columns up to its declaration."""
+
+from dataclasses import replace
+from datetime import datetime
+
+from martwright.functions.dates import time_sql
+from martwright.model.feeds import Feed
+from martwright.model.table import Table
+from martwright.sources.warehouse import Warehouse
+
+
+def add_column_if_missing(
+    warehouse: Warehouse, table: Table, column: str, value_sql: str, load_time: datetime
+) -> bool:
+    """Give the stored rows a declared column that they lack, all with one constant value.
+
+    No data is rewritten: Spark fills the value in when it reads a file without the column.
+    Returns false, and changes nothing, if the table already has the column.
+    """
+    state = warehouse.state(table)
+    paths = warehouse.paths(state)
+    if not paths or column in state.added_columns:
+        return False
+    if column in warehouse.spark.read.parquet(paths[0]).columns:
+        return False
+    upgraded = replace(state, added_columns=state.added_columns | {column: value_sql})
+    draft = replace(warehouse.unchanged(table), after=upgraded, updated=state.rows)
+    warehouse.commit(f"{table.name}_add_{column}", [draft], load_time)
+    return True
+
+
+def add_refresh_time(warehouse: Warehouse, feed: Feed, load_time: datetime) -> bool:
+    """Treat the rows of a staging table stored without ``refresh_dt`` as refreshed now."""
+    value = time_sql(load_time)
+    return add_column_if_missing(warehouse, feed.table, "refresh_dt", value, load_time)

@@ -125,13 +125,14 @@ def repoint(
     carried: Sequence[str] = (),
     only_newer: bool = False,
 ) -> Changes:
-    """Move rows whose ``pointer`` is not the current one, along with the ``carried`` columns.
+    """Set each row's ``pointer`` to the current version, and its ``carried`` copies to match.
 
-    With ``only_newer``, a row moves only if the current version's ``update_dt`` is later than
-    its own.
+    ``update_dt`` records when the pointer last moved. With ``only_newer``, a row changes only if
+    the current version's ``update_dt`` is later than its own.
     """
-    outdated = differs([pointer])
+    outdated = differs([pointer, *carried])
     if only_newer:
         outdated &= F.expr("update_dt < new.update_dt")
-    assignments = {**new_values([pointer, *carried]), "update_dt": time_literal(load_time)}
+    moved_at = F.when(differs([pointer]), time_literal(load_time)).otherwise(F.col("update_dt"))
+    assignments = {**new_values([pointer, *carried]), "update_dt": moved_at}
     return Changes(updates=update_join(target, current, keys, assignments, outdated))

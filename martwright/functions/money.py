@@ -1,6 +1,6 @@
 """Order amounts, in exact decimals wide enough for any price, quantity and rate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,6 @@ def net_amount() -> Column:
     return F.expr(f"CAST(price_each * quantity * ({paid_share}) AS decimal(28,2))")
 
 
-def with_amounts(orders: DataFrame) -> DataFrame:
-    """Add or recompute ``gross_amount`` and ``net_amount``."""
-    return orders.withColumns({"gross_amount": gross_amount(), "net_amount": net_amount()})
+def amounts() -> dict[str, Column]:
+    """A fact's derived columns, for ``withColumns``."""
+    return {"gross_amount": gross_amount(), "net_amount": net_amount()}

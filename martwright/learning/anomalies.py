@@ -1,10 +1,11 @@
 """Flag staged values that are readable but far from what is usual for their product or customer.
 
 What is usual is learned from the staged rows themselves, as the median and the spread of each
-member's values. Both come from quantiles, so the outliers do not drag them along. A member with
-too few rows is judged by its whole feed.
+member's values within a feed. Both come from quartiles, so outliers do not drag them along. A
+member with too few rows is judged by its whole feed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,105 +13,116 @@ from pyspark.sql import functions as F
 
 from martwright.functions.reading import typed
 from martwright.operators.joins import lookup
+from martwright.sources.scratch import materialize
 
-MIN_ROWS = 20
+MIN_ROWS = 8
 THRESHOLD = 4.0
 
-# The 10% and 90% quantiles of a normal distribution lie this many standard deviations apart.
-_DECILE_SPAN = 2.563
+# The quartiles of a normal distribution lie this many standard deviations apart.
+_QUARTILE_SPAN = 1.349
+
+
+@dataclass(frozen=True)
+class Scale:
+    """SQL templates that take a value to the level on which distances are measured, and back."""
+
+    to_level: str
+    to_value: str
+
+
+DIFFERENCE = Scale("{0}", "{0}")
+RATIO = Scale("signum({0}) * log1p(abs({0}))", "signum({0}) * expm1(abs({0}))")
+RATIO_OF_SIZE = Scale("log1p(abs({0}))", "expm1({0})")
 
 
 @dataclass(frozen=True)
 class Norm:
-    """A staged field and the member whose habits it is held against.
+    """How a staged field is judged.
 
     Attributes:
         field: The judged field.
-        member: The field that names the product or customer.
+        members: The fields that name whose habits it is held against.
+        scale: How its values are compared.
         min_spread: The least spread assumed, so that a steady history tolerates small changes.
-        logarithmic: Whether values are compared by ratio instead of by difference.
     """
 
     field: str
-    member: str
+    members: tuple[str, ...]
+    scale: Scale
     min_spread: float
-    logarithmic: bool = True
 
 
+# Returns have negative quantities and are judged by their size.
 NORMS = (
-    Norm("price_each", "productcode", 0.15),
-    Norm("cogs_each", "productcode", 0.15),
-    Norm("quantityordered", "productcode", 0.5),
-    Norm("quantityordered", "customercode", 0.5),
-    Norm("discount_rate", "productcode", 10.0, logarithmic=False),
-    Norm("discount_rate", "customercode", 10.0, logarithmic=False),
+    Norm("price_each", ("productcode",), RATIO, 0.2),
+    Norm("cogs_each", ("productcode",), RATIO, 0.2),
+    Norm("quantityordered", ("productcode", "customercode"), RATIO_OF_SIZE, 0.6),
+    Norm("discount_rate", ("productcode", "customercode"), DIFFERENCE, 10.0),
 )
 
 
 def implausible_values(
     staged: DataFrame,
-    norms: tuple[Norm, ...] = NORMS,
+    norms: Sequence[Norm] = NORMS,
     threshold: float = THRESHOLD,
     min_rows: int = MIN_ROWS,
 ) -> DataFrame:
     """One row for each staged value that lies more than ``threshold`` spreads from the usual.
 
     Each row names the order, the field and its ``value``, the ``usual_value``, the signed
-    ``score`` in spreads, and what it was ``compared_with``: a member field, or 'feed'. Returns
-    are judged by their size, but a negative price or cost is far from any usual one.
+    ``score`` in spreads, and what it was ``compared_with``: a member field, or 'feed'.
     """
-    members = list(dict.fromkeys(norm.member for norm in norms))
-    fields = {norm.field: norm for norm in norms}
-    values = staged.select(
-        "feed", "ordernumber", "refresh_dt", *members, *(typed(f).alias(f) for f in fields)
-    ).withColumns({f"{name}_level": F.expr(_level(norm)) for name, norm in fields.items()})
+    members = list(dict.fromkeys(member for norm in norms for member in norm.members))
+    order = ["feed", "ordernumber", "refresh_dt", *members]
+    numbers = (typed(norm.field).cast("double").alias(norm.field) for norm in norms)
+    values = materialize(staged.select(*order, *numbers))
 
-    judged = lookup(values, _habits(values, ["feed"], list(fields), min_rows), ["feed"])
+    # There is one row of habits per feed.
+    judged = values.join(F.broadcast(_habits(values, ["feed"], norms, min_rows)), "feed", "left")
     for member in members:
-        own_fields = [norm.field for norm in norms if norm.member == member]
         key = ["feed", member]
-        judged = lookup(judged, _habits(values, key, own_fields, min_rows), key)
-
-    findings = ", ".join(_finding(norm, threshold) for norm in norms)
-    return judged.selectExpr(
-        "feed",
-        "ordernumber",
-        "refresh_dt",
-        *members,
-        f"inline(array_distinct(array_compact(array({findings}))))",
+        own_norms = [norm for norm in norms if member in norm.members]
+        judged = lookup(judged, _habits(values, key, own_norms, min_rows), key)
+
+    tests = [(norm, member) for norm in norms for member in norm.members]
+    is_far = [f"abs({_score(*test)}) > {threshold}D" for test in tests]
+    findings = ", ".join(_finding(*test) for test in tests)
+    return (
+        judged.where(" OR ".join(is_far))
+        .selectExpr(*order, f"inline(array_distinct(array({findings})))")
+        .where(f"abs(score) > {threshold}D")
     )
 
 
+def _habits(values: DataFrame, key: list[str], norms: Sequence[Norm], min_rows: int) -> DataFrame:
+    """Per key, the quartiles of each field's levels; null where too few rows have the field."""
+    quartiles = {
+        f"{norm.field}_by_{key[-1]}": f"""if(count({norm.field}) < {min_rows}, NULL,
+            percentile_approx({_level(norm)}, array(0.25, 0.5, 0.75), 200))"""
+        for norm in norms
+    }
+    habits = values.groupBy(*key).agg(*(F.expr(sql).alias(name) for name, sql in quartiles.items()))
+    return habits.dropna(how="all", subset=list(quartiles))
+
+
 def _level(norm: Norm) -> str:
-    """The value on the scale where distances are measured."""
-    if not norm.logarithmic:
-        return f"double({norm.field})"
-    size = f"log1p(abs(double({norm.field})))"
-    return size if norm.field == "quantityordered" else f"signum({norm.field}) * {size}"
-
-
-def _habits(values: DataFrame, key: list[str], fields: list[str], min_rows: int) -> DataFrame:
-    """Per key, each field's 10%, 50% and 90% levels; null where too few rows have the field."""
-    deciles = [
-        F.expr(
-            f"""if(count({name}_level) >= {min_rows},
-                percentile_approx({name}_level, array(0.1, 0.5, 0.9), 200), NULL)"""
-        ).alias(f"{name}_by_{key[-1]}")
-        for name in fields
-    ]
-    habits = values.groupBy(*key).agg(*deciles)
-    return habits.dropna(how="all", subset=habits.columns[len(key) :])
-
-
-def _finding(norm: Norm, threshold: float) -> str:
-    own = f"{norm.field}_by_{norm.member}"
-    usual = f"coalesce({own}, {norm.field}_by_feed)"
-    spread = f"greatest(({usual}[2] - {usual}[0]) / {_DECILE_SPAN}D, {norm.min_spread}D)"
-    score = f"({norm.field}_level - {usual}[1]) / {spread}"
-    median = f"signum({usual}[1]) * expm1(abs({usual}[1]))" if norm.logarithmic else f"{usual}[1]"
-    return f"""if(abs({score}) > {threshold}, struct(
+    return norm.scale.to_level.format(norm.field)
+
+
+def _quartile(norm: Norm, member: str, index: int) -> str:
+    return f"coalesce({norm.field}_by_{member}, {norm.field}_by_feed)[{index}]"
+
+
+def _score(norm: Norm, member: str) -> str:
+    lower, median, upper = (_quartile(norm, member, index) for index in range(3))
+    spread = f"greatest(({upper} - {lower}) / {_QUARTILE_SPAN}D, {norm.min_spread}D)"
+    return f"({_level(norm)} - {median}) / {spread}"
+
+
+def _finding(norm: Norm, member: str) -> str:
+    return f"""struct(
         '{norm.field}' AS column_name,
-        double({norm.field}) AS value,
-        round({median}, 2) AS usual_value,
-        round({score}, 2) AS score,
-        if({own} IS NULL, 'feed', '{norm.member}') AS compared_with), NULL)"""
+        {norm.field} AS value,
+        round({norm.scale.to_value.format(_quartile(norm, member, 1))}, 2) AS usual_value,
+        {_score(norm, member)} AS score,
+        if({norm.field}_by_{member} IS NULL, 'feed', '{member}') AS compared_with)"""

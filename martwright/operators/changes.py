@@ -5,8 +5,9 @@ Applying the result and calling the operator again gives no further changes.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,21 @@ class Changes:
     Attributes:
         inserts: New rows, without their surrogate key.
         updates: Stored rows with their new values and all their other columns.
+        assigned: The columns that the updates set. Only these are read when they are applied.
     """
 
     inserts: DataFrame | None = None
     updates: DataFrame | None = None
+    assigned: tuple[str, ...] = ()
+
+    def with_updates(self, other: Self) -> Self:
+        """These inserts together with the updates of ``other``."""
+        return replace(other, inserts=self.inserts)
+
+    def recomputing(self, derived: Mapping[str, Column]) -> Self:
+        """These changes, with columns that derive from the updated ones set anew."""
+        updates = self.updates.withColumns(dict(derived))
+        return replace(self, updates=updates, assigned=(*self.assigned, *derived))
 
 
 def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
@@ -51,15 +63,16 @@ def update_join(
     keys: Sequence[str],
     assignments: Mapping[str, Column],
     condition: Column,
-) -> DataFrame:
-    """Return the target rows that match a source row and meet ``condition``, updated.
+) -> Changes:
+    """Update the target rows that match a source row and meet ``condition``.
 
     The condition and the assignments see the target's columns under their own names and the
     source row as the struct ``new``. Every target row of a repeated key is judged on its own.
     """
     offered = source.selectExpr(*keys, "struct(*) AS new")
     matched = lookup(target, offered, keys, "inner")
-    return matched.where(condition).withColumns(dict(assignments)).drop("new")
+    updates = matched.where(condition).withColumns(dict(assignments)).drop("new")
+    return Changes(updates=updates, assigned=tuple(assignments))
 
 
 def insert_if_absent(
@@ -78,7 +91,7 @@ def scd1(
 ) -> Changes:
     """Overwrite the tracked columns where any of them changed, keeping no history."""
     assignments = {**new_values(tracked), "update_dt": time_literal(load_time)}
-    return Changes(updates=update_join(target, source, keys, assignments, differs(tracked)))
+    return update_join(target, source, keys, assignments, differs(tracked))
 
 
 def upsert(
@@ -89,10 +102,8 @@ def upsert(
     load_time: datetime,
 ) -> Changes:
     """Insert new keys, and overwrite the tracked columns of known ones."""
-    return Changes(
-        inserts=insert_if_absent(target, source, keys, load_time).inserts,
-        updates=scd1(target, source, keys, tracked, load_time).updates,
-    )
+    overwritten = scd1(target, source, keys, tracked, load_time)
+    return insert_if_absent(target, source, keys, load_time).with_updates(overwritten)
 
 
 def scd2(
@@ -110,10 +121,9 @@ def scd2(
     active = target.where("is_active = 'Y'")
     closing = {"is_active": F.lit("N"), "end_dt": time_literal(load_time)}
     opening = {"is_active": F.lit("Y"), "end_dt": time_literal(OPEN_END)}
-    return Changes(
-        inserts=stamped(absent_from(source, active, keys, tracked), load_time).withColumns(opening),
-        updates=update_join(active, source, keys, closing, differs(tracked)),
-    )
+    opened = stamped(absent_from(source, active, keys, tracked), load_time).withColumns(opening)
+    closed = update_join(active, source, keys, closing, differs(tracked))
+    return Changes(opened).with_updates(closed)
 
 
 def repoint(
@@ -135,4 +145,4 @@ def repoint(
         outdated &= F.expr("update_dt < new.update_dt")
     moved_at = F.when(differs([pointer]), time_literal(load_time)).otherwise(F.col("update_dt"))
     assignments = {**new_values([pointer, *carried]), "update_dt": moved_at}
-    return Changes(updates=update_join(target, current, keys, assignments, outdated))
+    return update_join(target, current, keys, assignments, outdated)

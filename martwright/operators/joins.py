@@ -18,11 +18,13 @@ def lookup(
     ``members`` must hold each key at most once. Spark broadcasts it if it measures small.
     Otherwise both sides are shuffled, and adaptive execution splits the hot keys of ``rows``.
     It can do so only if nothing stands between a side's shuffle and the join, whereas members
-    usually come straight from grouping by the key. Passing the key through ``greatest(k, k)``
-    changes no value but earns that side a shuffle of its own.
+    usually come straight from grouping by the key. Joining on ``greatest(k, k)`` instead of
+    ``k`` changes no match but earns that side a shuffle of its own.
     """
-    reshuffled = members.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
-    joined = rows.join(reshuffled, list(keys), how)
+    renamed = {key: f"_member_{key}" for key in keys}
+    same = " AND ".join(f"{key} = greatest({other}, {other})" for key, other in renamed.items())
+    joined = rows.join(members.withColumnsRenamed(renamed), F.expr(same), how)
+    joined = joined.drop(*renamed.values())
     if not defaults:
         return joined
     return joined.withColumns(

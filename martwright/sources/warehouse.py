@@ -2,15 +2,16 @@
 
 Plain Parquet has no MERGE, and overwriting a folder that is being read loses data. So a load
 writes new folders (a draft) and then commits them through the load log. Inserts only add a
-folder. Updates also rewrite the folders that hold an updated row, which in a partitioned table
-leaves the other partitions alone. Nothing is overwritten or deleted.
+folder. Updates are found from the few columns that decide them, and only the folders that hold
+an updated row are then read whole and written anew, which in a partitioned table leaves the
+other partitions alone. Nothing is overwritten or deleted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from secrets import token_hex
 from typing import Self
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,12 +25,20 @@ from martwright.operators.changes import Changes
 from martwright.operators.frames import arrow_rows, literal_rows, union_all
 from martwright.operators.keys import assign_keys
 from martwright.sources.folders import Folder
-from martwright.sources.load_log import LOAD_LOG, SUCCESS, Draft, LoadLog, LogEntry, TableState
+from martwright.sources.load_log import (
+    LOAD_LOG,
+    SUCCESS,
+    ConcurrentLoadError,
+    Draft,
+    LoadLog,
+    LogEntry,
+    TableState,
+)
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Export, Tables, staged_rows
 
 # Where a stored row lies. This identifies it even in a table that has no key.
-_PLACE = {"_row": BIGINT, "_file": TEXT}
+_PLACE = {"_row": BIGINT, "_file": BIGINT, "_folder": TEXT}
 
 
 class Warehouse:
@@ -66,9 +75,8 @@ class Warehouse:
 
     def changed_rows(self, draft: Draft) -> DataFrame:
         """The rows that a draft writes, with ``action`` 'insert' or 'update'."""
-        marked = replace(draft.table, columns={**draft.table.columns, "_row": BIGINT})
-        rows = self._scan(marked, TableState(draft.changed_folders))
-        return rows.selectExpr("* EXCEPT (_row)", "if(_row IS NULL, 'insert', 'update') AS action")
+        rows = self._scan(_with_bookkeeping(draft.table), TableState(draft.changed_folders))
+        return rows.where("_action IS NOT NULL").selectExpr(*draft.table.columns, "_action action")
 
     def draft(self, table: Table, changes: Changes) -> Draft:
         """Write changes to a table, giving inserted rows their surrogate keys."""
@@ -155,27 +163,38 @@ class Warehouse:
             reader = reader.option("basePath", self.root.path(table.name))
         rows = reader.parquet(*paths)
         if with_place:
-            rows = rows.selectExpr("*", "_metadata.row_index _row", "_metadata.file_path _file")
+            depth = 2 if table.partition_column else 1
+            within_table = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
+            rows = rows.selectExpr(
+                "*",
+                "_metadata.row_index AS _row",
+                "xxhash64(_metadata.file_path) AS _file",
+                f"substring_index({within_table}, '/', {depth}) AS _folder",
+            )
         return rows.drop("batch") if table.partition_column else rows
 
     def _with_changes(self, draft: Draft, changes: Changes) -> Draft:
-        table, base = draft.table, draft.after
+        table, kept = draft.table, draft.after
         written, found = self._write(
             table,
-            _change_rows(table, changes, base.last_id),
-            inserted="count_if(_row IS NULL)",
-            updated="count(_row)",
-            last_id=f"greatest(max({table.id_column or 0}), {base.last_id})",
-            touched="collect_set(regexp_extract(_file, '^(.*)/'))",
+            _change_rows(table, changes, kept.last_id),
+            inserted="count_if(_action = 'insert')",
+            updated="count_if(_action = 'update')",
+            last_id=f"greatest(max({table.id_column or 0}), {kept.last_id})",
+            touched="collect_set(_folder)",
         )
         if not found["inserted"] and not found["updated"]:
             return draft
         if found["updated"]:
-            base = self._without_updated_rows(table, base, written, found["touched"])
+            stale, kept = kept.split({f"{table.name}/{folder}" for folder in found["touched"]})
+            merged = self._merged(table, stale, written, changes.assigned)
+            written, applied = self._write(table, merged, updated="count_if(_action = 'update')")
+            if applied["updated"] != found["updated"]:
+                raise ConcurrentLoadError(f"The updates do not stem from {table.name} as it is now")
         after = replace(
-            base,
-            folders=base.folders + written,
-            rows=base.rows + found["inserted"],
+            kept,
+            folders=kept.folders + written,
+            rows=kept.rows + found["inserted"],
             last_id=found["last_id"],
         )
         return Draft(table, draft.before, after, found["inserted"], found["updated"], written)
@@ -186,33 +205,27 @@ class Warehouse:
         if table.partition_column:
             rows = rows.hint("rebalance", table.partition_column)
         observation = Observation()
-        if metrics:
-            # Observed in the writing stage, where Spark counts each task once despite retries.
-            rows = rows.observe(observation, *(F.expr(f"{v} AS {k}") for k, v in metrics.items()))
+        # Observed in the writing stage, where Spark counts each task once despite retries.
+        rows = rows.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in metrics.items()))
         rows.write.parquet(self.root.path(folder), partitionBy=table.partition_column)
         leaves = self.root.subfolders(folder) if table.partition_column else [folder]
-        return leaves, observation.get if metrics else {}
-
-    def _without_updated_rows(
-        self, table: Table, state: TableState, changed: list[str], touched: list[str]
-    ) -> TableState:
-        """Write the touched folders again without the rows that ``changed`` replaces."""
-        depth = 3 if table.partition_column else 2
-        names = {"/".join(path.split("/")[-depth:]) for path in touched}
-        outside = bool(names.difference(state.folders))
-        stale = replace(
-            state,
-            folders=[folder for folder in state.folders if folder in names],
-            adopted=state.adopted if outside else None,
+        return leaves, observation.get
+
+    def _merged(
+        self, table: Table, stale: TableState, written: list[str], assigned: Sequence[str]
+    ) -> DataFrame:
+        """The rows of the stale folders with the written updates applied, and the inserts."""
+        changes = self._scan(_with_bookkeeping(table), TableState(written))
+        patches = changes.where("_action = 'update'").selectExpr(
+            "_row", "_file", "_action", f"struct({', '.join(assigned)}) AS _new"
         )
-        replaced = self._scan(Table(table.name, _PLACE), TableState(changed)).dropna()
-        kept = self._scan(table, stale, with_place=True).join(replaced, list(_PLACE), "left_anti")
-        rewritten, _ = self._write(table, kept.select(*table.columns))
-        return replace(
-            state,
-            folders=[folder for folder in state.folders if folder not in names] + rewritten,
-            adopted=None if outside else state.adopted,
+        patched = (
+            self._scan(table, stale, with_place=True)
+            .join(patches, ["_row", "_file"], "left")
+            .withColumns({c: F.expr(f"if(_action IS NULL, {c}, _new.{c})") for c in assigned})
         )
+        inserts = changes.where("_action = 'insert'")
+        return union_all([patched, inserts]).selectExpr(*table.columns, "_action")
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -222,18 +235,30 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def _new_folder(table: Table) -> str:
-    return f"{table.name}/batch=b{uuid4().hex}"
+    return f"{table.name}/batch=b{token_hex(8)}"
+
+
+def _with_bookkeeping(table: Table) -> Table:
+    return replace(table, columns={**table.columns, "_action": TEXT, **_PLACE})
 
 
 def _change_rows(table: Table, changes: Changes, last_id: int) -> DataFrame:
-    """Inserts and updates in the declared types; updates keep the place of the row they replace."""
-    declared = [f"CAST({c} AS {kind.simpleString()}) AS {c}" for c, kind in table.columns.items()]
+    """Whole inserted rows, and of each updated row its place and its assigned columns."""
+
+    def only(rows: DataFrame, names: Iterable[str], action: str) -> DataFrame:
+        values = {name: name for name in names} | {"_action": f"'{action}'"}
+        return rows.selectExpr(
+            *(
+                f"CAST({values.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}"
+                for name, kind in _with_bookkeeping(table).columns.items()
+            )
+        )
+
     parts = []
-    if changes.inserts is not None:
-        inserts = changes.inserts
+    if (inserts := changes.inserts) is not None:
         if table.id_column:
             inserts = assign_keys(inserts, table.id_column, table.natural_key, last_id)
-        parts.append(inserts.selectExpr(*declared, "bigint(NULL) _row", "string(NULL) _file"))
+        parts.append(only(inserts, table.columns, "insert"))
     if changes.updates is not None:
-        parts.append(changes.updates.selectExpr(*declared, *_PLACE))
+        parts.append(only(changes.updates, [*changes.assigned, *_PLACE], "update"))
     return union_all(parts)

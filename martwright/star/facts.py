@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from martwright.entities.members import current_versions, first_payments
 from martwright.functions.dates import with_order_period
-from martwright.functions.money import with_amounts
+from martwright.functions.money import amounts
 from martwright.model.entities import CUSTOMERS, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
 from martwright.model.star import (
     DIM_CUSTOMERS,
@@ -43,10 +43,8 @@ def plan_facts(tables: Tables, load_time: datetime) -> Changes:
     prices = _current_prices(tables)
     new_facts = _new_facts(absent_from(orders, stored, _KEY), prices, tables)
     current = lookup(orders.select(*_KEY, "prod_id"), prices, ["prod_id"], "inner")
-    return Changes(
-        inserts=stamped(new_facts, load_time),
-        updates=reprice(stored, current, _KEY, "prod_surr_id", load_time).updates,
-    )
+    repriced = reprice(stored, current, _KEY, "prod_surr_id", load_time)
+    return Changes(stamped(new_facts, load_time)).with_updates(repriced)
 
 
 def reprice(
@@ -54,7 +52,7 @@ def reprice(
 ) -> Changes:
     """Move facts to the ``version`` that is current for their keys; their amounts follow."""
     moved = repoint(facts, current, keys, version, load_time, carried=["price_each", "cost_each"])
-    return Changes(updates=with_amounts(moved.updates))
+    return moved.recomputing(amounts())
 
 
 def fact_view(tables: Tables, *columns: str) -> DataFrame:
@@ -100,7 +98,7 @@ def _new_facts(orders: DataFrame, prices: DataFrame, tables: Tables) -> DataFram
     keyed = lookup(
         facts, payment_keys, ["payments_src_id"], defaults={"payment_surr_id": UNKNOWN_ID}
     )
-    return with_order_period(with_amounts(keyed))
+    return with_order_period(keyed.withColumns(amounts()))
 
 
 FACTS_LOAD = Load(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities.products import PRICED_PRODUCT, with_prices
-from martwright.model.table import MISSING, PRICE, TEXT, TIMESTAMP, UNKNOWN, Table
+from martwright.model.table import MISSING, PRICE, TEXT, TIMESTAMP, UNKNOWN, VALIDITY, Table
 from martwright.operators.changes import Changes
 from martwright.operators.frames import union_all
 from martwright.operators.history import version_history
@@ -24,8 +24,7 @@ PRODUCT_VERSIONS = Table(
         "product_group": TEXT,
         "price_each": PRICE,
         "cost_each": PRICE,
-        "is_active": TEXT,
-        "end_dt": TIMESTAMP,
+        **VALIDITY,
     },
     partition_column="is_active",
 )
@@ -65,7 +64,8 @@ def draft_product_versions(warehouse: Warehouse, batch: DataFrame) -> list[Draft
         observed = scratch.keep(union_all([later_offers, active.withColumn("stored", F.lit(True))]))
         versions = version_history(observed, key, tracked)
         closed = versions.where("stored AND is_active = 'N'")
-        return [warehouse.draft(PRODUCT_VERSIONS, Changes(versions.where("NOT stored"), closed))]
+        changes = Changes(versions.where("NOT stored"), closed, assigned=tuple(VALIDITY))
+        return [warehouse.draft(PRODUCT_VERSIONS, changes)]
 
 
 def draft_customer_surnames(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:

@@ -12,11 +12,11 @@ from martwright.model.feeds import COMPANY, INDIVIDUAL, Feed
 from martwright.model.table import BIGINT, BOOLEAN, DATE, TEXT, TIMESTAMP, Table
 from martwright.operators.changes import Changes
 from martwright.operators.frames import union_all
-from martwright.operators.joins import absent_from, lookup
+from martwright.operators.joins import lookup
 from martwright.sources.load_log import Draft
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.sink import StreamLoad, accumulate, around_batch
+from martwright.streaming.sink import StreamLoad, accumulate, remember
 
 ALERT_PERCENT = 0.5
 CLASH_HOURS = 35 * 24
@@ -38,7 +38,7 @@ CLASHES = Table(
     "live_order_clashes",
     {"ordernumber": TEXT, "company_refresh_dt": TIMESTAMP, "individual_refresh_dt": TIMESTAMP},
 )
-# One row for each time that a feed delivered an order number.
+# When each feed delivered each order number.
 SIGHTINGS = Table(
     "live_order_sightings", {"feed": TEXT, "ordernumber": TEXT, "refresh_dt": TIMESTAMP}
 )
@@ -93,18 +93,15 @@ def draft_clashes(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
     ahead. Sightings meet only within their own and the neighbouring stretches of time, which
     keeps a number that recurs for years from being paired with its whole past.
     """
-    arrivals = batch.select(*SIGHTINGS.columns).dropna().distinct()
-    earlier = around_batch(warehouse[SIGHTINGS], batch, CLASH_HOURS)
-    fresh = absent_from(arrivals, earlier, list(SIGHTINGS.columns))
-    sighted = warehouse.draft(SIGHTINGS, Changes(inserts=fresh))
-    sightings = union_all([earlier, warehouse.changed_rows(sighted)])
+    sighted, fresh, earlier = remember(warehouse, SIGHTINGS, batch.dropna(), CLASH_HOURS)
+    sightings = union_all([earlier, fresh.withColumn("is_new", F.lit(True))])
 
     def of_feed(feed: Feed, reach: int) -> DataFrame:
         stretch = f"timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', refresh_dt) div {CLASH_HOURS}"
         return sightings.where(f"feed = '{feed.name}'").selectExpr(
             "ordernumber",
             f"refresh_dt AS {feed.name}_refresh_dt",
-            f"action IS NOT NULL AS {feed.name}_is_new",
+            f"is_new AS {feed.name}_is_new",
             f"explode(sequence({stretch} - {reach}, {stretch} + {reach})) AS stretch",
         )
 

@@ -33,7 +33,7 @@ from martwright.operators.picking import first_per_key
 from martwright.sources.load_log import Draft
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.sink import StreamLoad, accumulate, around_batch
+from martwright.streaming.sink import StreamLoad, accumulate, remember
 
 LATE_AFTER_DAYS = 45
 
@@ -63,7 +63,7 @@ DAILY_SALES = Table(
         "late_rows": BIGINT,
     },
 )
-# One row for each distinct staged row that the daily totals include.
+# The staged rows that the daily totals include.
 COUNTED_ROWS = Table(
     "live_daily_sales_counted",
     {
@@ -118,24 +118,15 @@ def draft_daily_sales(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
     rows = (
         _with_order_values(batch)
         .withColumns({"digest": row_digest(ALL_FIELDS), "price_each": typed("price_each")})
-        .select(*COUNTED_ROWS.columns)
         .dropna(subset=["order_dt", "quantity", "price_each"])
-        .distinct()
     )
-    earlier = around_batch(warehouse[COUNTED_ROWS], batch)
-    fresh = absent_from(rows, earlier, list(COUNTED_ROWS.columns))
-    counted = warehouse.draft(COUNTED_ROWS, Changes(inserts=fresh))
-
+    counted, fresh, _ = remember(warehouse, COUNTED_ROWS, rows)
     key = ["feed", "order_dt"]
-    arrivals = (
-        warehouse.changed_rows(counted)
-        .groupBy(*key)
-        .agg(
-            F.expr("count(*) AS order_rows"),
-            F.expr("sum(quantity) AS units"),
-            F.sum(gross_amount()).alias("gross_amount"),
-            F.expr(f"count_if(datediff(date(refresh_dt), order_dt) > {LATE_AFTER_DAYS}) late_rows"),
-        )
+    arrivals = fresh.groupBy(*key).agg(
+        F.expr("count(*) AS order_rows"),
+        F.expr("sum(quantity) AS units"),
+        F.sum(gross_amount()).alias("gross_amount"),
+        F.expr(f"count_if(datediff(date(refresh_dt), order_dt) > {LATE_AFTER_DAYS}) AS late_rows"),
     )
     sums = {name: f"{name} + new.{name}" for name in DAILY_SALES.columns if name not in key}
     changes = accumulate(warehouse.for_update(DAILY_SALES), arrivals, key, sums)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.dates import time_sql, utc_now
 from martwright.model.table import Table
 from martwright.operators.changes import Changes, update_join
-from martwright.operators.joins import absent_from, present_in
+from martwright.operators.joins import absent_from
 from martwright.plans.audit import failure_logged
 from martwright.sources.load_log import Draft
 from martwright.sources.warehouse import Warehouse
@@ -64,26 +64,30 @@ def accumulate(
     """Fold one row per key into a stored summary.
 
     ``combined`` gives the SQL for each column of a known key, from its stored columns and the
-    arrival's in the struct ``new``. While arrivals are few enough to be broadcast, the stored
-    rows are only scanned and never shuffled.
+    arrival's in the struct ``new``.
     """
     assignments = {name: F.expr(value) for name, value in combined.items()}
     changes = " OR ".join(f"({value}) IS DISTINCT FROM {name}" for name, value in combined.items())
-    return Changes(
-        inserts=absent_from(arrivals, present_in(stored, arrivals, keys), keys),
-        updates=update_join(stored, arrivals, keys, assignments, F.expr(changes)),
-    )
+    folded = update_join(stored, arrivals, keys, assignments, F.expr(changes))
+    return Changes(absent_from(arrivals, stored, keys)).with_updates(folded)
 
 
-def around_batch(stored: DataFrame, batch: DataFrame, margin_hours: int = 0) -> DataFrame:
-    """The stored rows within a margin of the batch's ``refresh_dt`` range.
+def remember(
+    warehouse: Warehouse, memory: Table, rows: DataFrame, margin_hours: int = 0
+) -> tuple[Draft, DataFrame, DataFrame]:
+    """Append a batch's distinct rows to a table that remembers what a stream has seen.
 
-    The bounds are literals, so that Parquet skips the files of all other deliveries.
+    Returns the draft, the rows that were not seen before, and the earlier rows within a margin
+    of the batch's ``refresh_dt`` range. The bounds are literals, so Parquet skips the files of
+    all other deliveries and a batch's cost does not grow with the history.
     """
-    first, last = batch.selectExpr("min(refresh_dt)", "max(refresh_dt)").first()
-    if first is None:
-        return stored.limit(0)
-    margin = f"INTERVAL {margin_hours} HOURS"
-    return stored.where(
-        f"refresh_dt >= {time_sql(first)} - {margin} AND refresh_dt <= {time_sql(last)} + {margin}"
-    )
+    names = list(memory.columns)
+    draft = warehouse.draft(memory, Changes(rows.select(*names).distinct()))
+    arrived = warehouse.changed_rows(draft).drop("action")
+    earlier = warehouse[memory].limit(0)
+    if draft.inserted and draft.before.rows:
+        first, last = map(time_sql, arrived.selectExpr("min(refresh_dt)", "max(refresh_dt)").first())
+        margin = f"INTERVAL {margin_hours} HOURS"
+        nearby = f"refresh_dt >= {first} - {margin} AND refresh_dt <= {last} + {margin}"
+        earlier = warehouse[memory].where(nearby)
+    return draft, arrived.join(earlier, names, "left_anti"), earlier.distinct()

@@ -1,0 +1,190 @@
+"""The command line: ``python -m martwright --help``."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from martwright.catalog import JOBS, TABLES
+from martwright.entities.customers import ADDRESS_REPAIR
+from martwright.entities.layer import ENTITY_LOADS
+from martwright.functions.dates import CALENDAR, Calendar, utc_now
+from martwright.model.entities import ENTITY_TABLES
+from martwright.model.feeds import FEEDS, STAGING_TABLES
+from martwright.model.star import STAR_TABLES
+from martwright.plans.layers import create_missing, set_up
+from martwright.plans.runner import run_loads
+from martwright.plans.upkeep import compact, unused_folders
+from martwright.quality.registry import register_checks, run_registered_checks
+from martwright.runs.build import run_from_inbox
+from martwright.session import build_session
+from martwright.sources.tables import Export
+from martwright.sources.warehouse import Warehouse
+from martwright.staging.files import load_files
+from martwright.star.layer import star_loads
+from martwright.streaming.inbox import inbox_writer
+
+_FEEDS = {feed.name: feed for feed in FEEDS}
+_LAYERS = {"entities": ENTITY_TABLES, "star": STAR_TABLES, "all": ENTITY_TABLES + STAR_TABLES}
+_LOADABLE = _LAYERS | {table.name: (table,) for table in _LAYERS["all"]}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 1 if it met refused files, failed loads or faults, else 0."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    return int(bool(options.command(options)))
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.root)
+
+
+def _set_up(options: Namespace) -> None:
+    """Create a layer's tables with their default rows."""
+    set_up(_warehouse(options), _LAYERS[options.layer], options.drop)
+
+
+def _adopt(options: Namespace) -> None:
+    """Take over the staging and entity tables of an export without copying them."""
+    warehouse = _warehouse(options)
+    warehouse.adopt(Export(warehouse.spark, options.export), STAGING_TABLES + ENTITY_TABLES)
+
+
+def _load_files(options: Namespace) -> bool:
+    """Merge one feed's CSV files into staging."""
+    feed, warehouse = _FEEDS[options.feed], _warehouse(options)
+    files = load_files(warehouse, feed, options.path, options.load_time, strict=options.strict)
+    files.groupBy("outcome").sum("rows_inserted", "rows_updated").show()
+    return not files.where("outcome = 'ERROR'").isEmpty()
+
+
+def _load(options: Namespace) -> bool:
+    """Run the loads of whole layers or of single tables, in their proper order."""
+    warehouse = _warehouse(options)
+    targets = {table for name in options.targets for table in _LOADABLE[name]}
+    every_load = ENTITY_LOADS + star_loads(Calendar(*options.calendar))
+    loads = [load for load in every_load if load.target in targets]
+    create_missing(warehouse, [load.target for load in loads])
+    committed = run_loads(
+        warehouse, loads, options.load_time, strict=options.strict, keep_going=options.keep_going
+    )
+    for table, draft in committed.items():
+        print(f"{table.name}: {draft.inserted} inserted, {draft.updated} updated")
+    return len(committed) < len(loads)
+
+
+def _repair(options: Namespace) -> None:
+    """Give customers stored with the unknown address their real one."""
+    (draft,) = run_loads(_warehouse(options), [ADDRESS_REPAIR], options.load_time).values()
+    print(f"{draft.updated} customers repaired")
+
+
+def _run(options: Namespace) -> None:
+    """Do the scheduled run: inbox to staging, entities, star and checks."""
+    calendar = Calendar(*options.calendar)
+    run_from_inbox(_warehouse(options), options.inbox, options.load_time, calendar=calendar).show()
+
+
+def _check(options: Namespace) -> bool:
+    """Run the registered quality checks."""
+    warehouse = _warehouse(options)
+    register_checks(warehouse, options.load_time)
+    registry = run_registered_checks(warehouse, options.load_time)
+    registry.drop("check_purpose").show(truncate=False)
+    return not registry.where("discrepancies > 0").isEmpty()
+
+
+def _watch(options: Namespace) -> None:
+    """Merge a feed's CSV files into staging as they arrive, remembering which are done."""
+    writer = inbox_writer(_warehouse(options), _FEEDS[options.feed], options.path)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _show(options: Namespace) -> None:
+    """Print a table's first rows, in the order of its first column."""
+    table = TABLES[options.table]
+    rows = _warehouse(options)[table].where(options.where)
+    rows.orderBy(table.key_column).show(options.rows, truncate=False)
+
+
+def _tidy(options: Namespace) -> None:
+    """Merge a table's small folders, and print the folders that it no longer uses."""
+    table, warehouse = TABLES[options.table], _warehouse(options)
+    compact(warehouse, table, options.load_time)
+    print(*unused_folders(warehouse, table), sep="\n")
+
+
+def _jobs(_options: Namespace) -> None:
+    """List the jobs."""
+    for name, job in JOBS.items():
+        print(f"{name:32}{job.__doc__.splitlines()[0]}")
+
+
+def _job(options: Namespace) -> None:
+    """Run a job on a folder of tables, and print or store its result."""
+    result = JOBS[options.name](build_session(), options.folder)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("martwright", description="Build and maintain a sales warehouse.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, handler: Callable, on_warehouse: bool = True) -> ArgumentParser:
+        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        sub.set_defaults(command=handler)
+        if on_warehouse:
+            sub.add_argument("root", help="the warehouse's folder")
+            sub.add_argument(
+                "--load-time", type=datetime.fromisoformat, default=utc_now(), help="in UTC"
+            )
+        return sub
+
+    setup = command("setup", _set_up)
+    setup.add_argument("layer", choices=_LAYERS)
+    setup.add_argument("--drop", action="store_true", help="start every table empty")
+
+    command("adopt", _adopt).add_argument("export", help="a folder of <table>.parquet")
+
+    files, watch = command("load-files", _load_files), command("watch", _watch)
+    for sub in (files, watch):
+        sub.add_argument("feed", choices=_FEEDS)
+        sub.add_argument("path", help="where the CSV files are")
+    files.add_argument("--strict", action="store_true", help="load nothing if a file is malformed")
+    watch.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+
+    load, run = command("load", _load), command("run", _run)
+    load.add_argument("targets", nargs="+", choices=_LOADABLE, metavar="layer-or-table")
+    load.add_argument("--strict", action="store_true", help="fail a load on an unreadable value")
+    load.add_argument("--keep-going", action="store_true", help="go on after a failed load")
+    run.add_argument("inbox", help="a folder with one subfolder of CSV files per feed")
+    for sub in (load, run):
+        sub.add_argument(
+            "--calendar",
+            nargs=2,
+            type=date.fromisoformat,
+            default=(CALENDAR.first_day, CALENDAR.last_day),
+            metavar=("FIRST", "LAST"),
+            help="the days that the star covers",
+        )
+
+    command("repair", _repair)
+    command("check", _check)
+    show, tidy = command("show", _show), command("tidy", _tidy)
+    for sub in (show, tidy):
+        sub.add_argument("table", choices=TABLES, metavar="table")
+    show.add_argument("--where", default="true", help="a SQL condition")
+
+    command("jobs", _jobs, on_warehouse=False)
+    job = command("job", _job, on_warehouse=False)
+    job.add_argument("name", choices=JOBS, metavar="name")
+    job.add_argument("folder", help="an export or, for checks and reports, a warehouse")
+    job.add_argument("--output", help="a new folder for the result as Parquet")
+    for sub in (show, job):
+        sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    return parser

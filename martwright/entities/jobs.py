@@ -128,11 +128,9 @@ def entity_layer_setup(spark: SparkSession, folder: str) -> DataFrame:
         warehouse = Warehouse.temporary(spark).adopt(export, ENTITY_TABLES)
         set_up(warehouse, ENTITY_TABLES, with_drop)
         return union_all(
-            warehouse[table].selectExpr(
-                f"{with_drop} AS with_drop", f"'{table.name}' AS table_name", f"{table.id_column} id"
-            )
+            warehouse[table].selectExpr(f"'{table.name}' AS table_name", f"{table.id_column} AS id")
             for table in ENTITY_TABLES
-        )
+        ).withColumn("with_drop", F.lit(with_drop))
 
     both = side_by_side(spark, *(partial(ids_after_set_up, drop) for drop in (False, True)))
     return (

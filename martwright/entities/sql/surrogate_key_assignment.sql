@@ -1,5 +1,6 @@
 WITH numbers AS (
-    SELECT ordernumber, (SELECT min(order_id) FROM ce_orders WHERE orders_src_id = ordernumber) AS id
+    SELECT ordernumber,
+           (SELECT min(order_id) FROM ce_orders WHERE orders_src_id = ordernumber) AS id
     FROM (SELECT DISTINCT ordernumber FROM ${staged_rows} WHERE ordernumber IS NOT NULL)
 )
 SELECT ordernumber,

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from martwright.model.entities import CUSTOMERS, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
 from martwright.model.table import (
     AMOUNT,
     BIGINT,
@@ -105,3 +106,13 @@ FCT_ORDERS = by_period(
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_DISCOUNTS, DIM_ORDERS, DIM_PAYMENTS, DIM_DATES)
 STAR_TABLES = (*DIMENSIONS, FCT_ORDERS)
 STAR_LINKS = tuple((FCT_ORDERS, dimension) for dimension in DIMENSIONS)
+
+# The entity whose business codes each star table holds.
+STAR_SOURCES = {
+    DIM_CUSTOMERS: CUSTOMERS,
+    DIM_PRODUCTS: PRODUCTS,
+    DIM_DISCOUNTS: DISCOUNTS,
+    DIM_ORDERS: ORDERS,
+    DIM_PAYMENTS: PAYMENTS,
+    FCT_ORDERS: ORDERS,
+}

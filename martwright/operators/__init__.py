@@ -1 +1 @@
-"""Warehouse operators over any DataFrame. They know nothing of sales, and all withstand hot keys."""
+"""Warehouse operators over any DataFrame. All of them withstand hot keys."""

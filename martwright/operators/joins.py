@@ -17,12 +17,11 @@ def lookup(
 
     ``members`` must hold each key at most once. Spark broadcasts it if it measures small.
     Otherwise both sides are shuffled, and adaptive execution splits the hot keys of ``rows``.
-    It can do so only if nothing stands between a side's shuffle and the join, whereas members
-    usually come straight from grouping by the key. Joining on ``greatest(k, k)`` instead of
-    ``k`` changes no match but earns that side a shuffle of its own.
+    It does so only for a join that shares no shuffle with a grouping before or after it, so the
+    join is on ``greatest(k, k)``: the same value as ``k``, but another key to the planner.
     """
     renamed = {key: f"_member_{key}" for key in keys}
-    same = " AND ".join(f"{key} = greatest({other}, {other})" for key, other in renamed.items())
+    same = " AND ".join(f"greatest({a}, {a}) = greatest({b}, {b})" for a, b in renamed.items())
     joined = rows.join(members.withColumnsRenamed(renamed), F.expr(same), how)
     joined = joined.drop(*renamed.values())
     if not defaults:

@@ -7,11 +7,13 @@ samples their bounds and would draw others on a second evaluation.
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import MAX_PREC, localcontext
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup
+from martwright.operators.frames import literal_rows
 from martwright.operators.picking import Order, sort_keys
 from martwright.sources.scratch import materialize
 
@@ -23,44 +25,53 @@ def _sliced(rows: DataFrame, order_by: Order) -> DataFrame:
     return rows.repartitionByRange(*sort_keys(order_by)).withColumn(SLICE, F.spark_partition_id())
 
 
+def _with_carries(slices: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """For each sum, add ``_before_<name>`` over the earlier slices and ``total_<name>``.
+
+    What is collected and broadcast is one row per shuffle partition, however large the data.
+    """
+    per_slice = slices.groupBy(SLICE).agg(*(total.alias(name) for name, total in sums.items()))
+    summaries = sorted(per_slice.collect())
+    columns = {SLICE: per_slice.schema[SLICE].dataType}
+    values = [[summary[SLICE] for summary in summaries]]
+    for name in sums:
+        with localcontext(prec=MAX_PREC):
+            *before, total = accumulate((summary[name] for summary in summaries), initial=0)
+        kind = per_slice.schema[name].dataType
+        columns |= {f"_before_{name}": kind, f"total_{name}": kind}
+        values += [before, [total] * len(before)]
+    carries = literal_rows(slices.sparkSession, columns, zip(*values, strict=True))
+    return slices.join(F.broadcast(carries), SLICE)
+
+
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
-    """Number all rows consecutively in the given order."""
+    """Number all rows consecutively in the given order, with a single shuffle."""
     in_order = _sliced(rows, order_by).sortWithinPartitions(*sort_keys(order_by))
-    slices = materialize(in_order.withColumn("_count", F.monotonically_increasing_id()))
-    sizes = slices.groupBy(SLICE).agg(F.expr("count(*) AS size"), F.expr("min(_count) AS first"))
-    shifts = sizes.selectExpr(SLICE, f"sum(size) OVER (ORDER BY {SLICE}) - size - first AS _shift")
-    # There is one shift per shuffle partition, however many rows there are.
-    numbered = slices.join(F.broadcast(shifts), SLICE)
-    return numbered.selectExpr(*rows.columns, f"_count + _shift + {start} AS {name}")
+    # The lower 33 bits of this id count the rows of a partition.
+    within_slice = F.monotonically_increasing_id() % 2**33
+    slices = materialize(in_order.withColumn("_index", within_slice))
+    carried = _with_carries(slices, {"rows": F.count("*")})
+    return carried.selectExpr(*rows.columns, f"_before_rows + _index + {start} AS {name}")
 
 
 def running_totals(rows: DataFrame, order_by: Order, values: Mapping[str, Column]) -> DataFrame:
-    """Sum values along an order that has no ties.
+    """Sum non-null values along an order that has no ties.
 
     For each name in ``values``, adds ``running_<name>``, the sum up to and including the row,
     and ``total_<name>``, the sum over all rows.
     """
-    summands = {f"_{name}": value for name, value in values.items()}
-    slices = materialize(_sliced(rows.withColumns(summands), order_by))
-    sums = slices.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in summands))
-    carried = sums.selectExpr(
-        SLICE,
-        *(f"sum(_{name}) OVER (ORDER BY {SLICE}) - _{name} AS _before_{name}" for name in values),
-        *(f"sum(_{name}) OVER () AS total_{name}" for name in values),
-    )
+    slices = materialize(_sliced(rows, order_by))
     so_far = (
         Window.partitionBy(SLICE)
         .orderBy(*sort_keys(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = [
-        (F.col(f"_before_{name}") + F.sum(f"_{name}").over(so_far)).alias(f"running_{name}")
-        for name in values
+        (F.col(f"_before_{name}") + F.sum(value).over(so_far)).alias(f"running_{name}")
+        for name, value in values.items()
     ]
-    # There is one carried row per shuffle partition, however many rows there are.
-    return slices.join(F.broadcast(carried), SLICE).select(
-        *rows.columns, *running, *(f"total_{name}" for name in values)
-    )
+    carried = _with_carries(slices, {name: F.sum(value) for name, value in values.items()})
+    return carried.select(*rows.columns, *running, *(f"total_{name}" for name in values))
 
 
 def slice_long_groups(
@@ -107,5 +118,5 @@ def _with_neighbour(
     edges = rows.groupBy(*keys, SLICE).agg(outermost(value, F.struct(*order_by)).alias("_edge"))
     across_cuts = F.lag("_edge", steps_back).over(Window.partitionBy(*keys).orderBy(SLICE))
     within_slice = neighbour.over(Window.partitionBy(*keys, SLICE).orderBy(*order_by))
-    joined = lookup(rows, edges.withColumn("_edge", across_cuts), [*keys, SLICE])
+    joined = rows.join(edges.withColumn("_edge", across_cuts), [*keys, SLICE], "left")
     return joined.withColumn(name, F.coalesce(within_slice, "_edge")).drop("_edge")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-type Order = Sequence[str | Column]
+Order = Sequence[str | Column]
 
 
 def sort_keys(order_by: Order) -> list[Column]:

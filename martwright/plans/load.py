@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.reading import unreadable
@@ -32,7 +33,7 @@ class Screen:
 
     key: str
     values: tuple[str, ...]
-    missing_key: str = "rejected"
+    missing_key: Literal["allowed", "rejected", "fatal"] = "rejected"
 
     def usable(self, staged: DataFrame) -> DataFrame:
         """The rows that the load works with."""
@@ -40,21 +41,18 @@ class Screen:
 
     def rejected(self, staged: DataFrame) -> DataFrame:
         """The rows that the load sets aside."""
-        faulty = unreadable(*self.values)
-        return staged.where(faulty if self.missing_key == "allowed" else faulty | self._keyless())
+        faulty, keyless = unreadable(*self.values), F.isnull(self.key)
+        return staged.where(faulty if self.missing_key == "allowed" else faulty | keyless)
 
     def enforce(self, staged: DataFrame) -> None:
         """Raise ``BadDataError`` at the first row that a strict load cannot accept."""
-        faulty = unreadable(*self.values)
-        fatal = faulty | self._keyless() if self.missing_key == "fatal" else faulty & ~self._keyless()
+        faulty, keyless = unreadable(*self.values), F.isnull(self.key)
+        fatal = faulty | keyless if self.missing_key == "fatal" else faulty & ~keyless
         example = staged.where(fatal).select("feed", self.key, *self.values).first()
         if example:
             message = "A staged value is missing or unreadable"
             raise BadDataError(_INVALID_VALUE, message, repr(example.asDict()))
 
-    def _keyless(self) -> Column:
-        return F.isnull(self.key)
-
 
 @dataclass(frozen=True)
 class Load:

@@ -1,9 +1,11 @@
 """Run loads in order, each completely or not at all."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
+from concurrent.futures import CancelledError, Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from martwright.sources.load_log import Draft
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 
+_Drafting = Mapping[Table, Future[list[Draft]]]
+
 
 def run_loads(
     warehouse: Warehouse,
@@ -28,41 +32,37 @@ def run_loads(
 ) -> dict[Table, Draft]:
     """Run loads with one load time and append a log row for each.
 
-    Loads are committed in the given order and see what earlier ones left, so a run that stops
-    has done exactly a leading part of the list. A load whose sources are settled starts its
-    work early, beside the others.
+    Each load sees the tables as the loads before it leave them, and they are committed in the
+    given order, so a run that stops has done exactly a leading part of the list. Loads that do
+    not depend on each other do their work side by side.
 
     Args:
         warehouse: Holds the loads' targets.
         loads: At most one per target.
         load_time: Stamped on every row that the run inserts or updates.
-        inputs: Gives the tables that the run only reads. By default, the warehouse.
+        inputs: Gives the tables that no earlier load of the run writes. By default, the warehouse.
         strict: Fail a load that meets an unreadable value, instead of setting the row aside.
         keep_going: After a failure, go on with the next load instead of raising.
 
     Returns:
         What was committed, by target. Failed loads are missing.
     """
-    inputs = warehouse if inputs is None else inputs
-    targets = {load.target for load in loads}
-
-    def prepare(load: Load) -> list[Draft]:
-        tables = {t: warehouse[t] if t in targets else inputs[t] for t in load.sources}
-        tables[load.target] = warehouse.for_update(load.target)
-        return _draft_load(warehouse, load, tables, load_time, strict)
-
-    started: dict[Load, Future[list[Draft]]] = {}
-    committed = {}
+    run = _Run(warehouse, warehouse if inputs is None else inputs, load_time, strict, keep_going)
+    drafting, committed = {}, {}
     with ThreadPoolExecutor(len(loads)) as pool:
-        for position, load in enumerate(loads):
-            for ready in _with_settled_sources(loads[position:]):
-                if ready not in started:
-                    task = inheritable_thread_target(warehouse.spark)(prepare)
-                    started[ready] = pool.submit(task, ready)
-            with failure_logged(warehouse, load.name, load.target, load_time, not keep_going):
-                drafts = started[load].result()
-                warehouse.commit(load.name, drafts, load_time)
-                committed[load.target] = drafts[0]
+        for load in loads:
+            task = inheritable_thread_target(warehouse.spark)(run.draft)
+            drafting[load.target] = pool.submit(task, load, dict(drafting))
+        try:
+            for load in loads:
+                work = drafting[load.target]
+                # Later loads build on a finished draft, so failing to commit one always raises.
+                tolerated = keep_going and work.exception() is not None
+                with failure_logged(warehouse, load.name, load.target, load_time, not tolerated):
+                    warehouse.commit(load.name, work.result(), load_time)
+                    committed[load.target] = work.result()[0]
+        finally:
+            run.ended.set()
     return committed
 
 
@@ -75,25 +75,38 @@ def replace_tables(
         warehouse.commit(proc_name, side_by_side(warehouse.spark, *writes), load_time)
 
 
-def _with_settled_sources(remaining: Sequence[Load]) -> Iterator[Load]:
-    unsettled = set()
-    for load in remaining:
-        if unsettled.isdisjoint(load.sources):
-            yield load
-        unsettled.add(load.target)
-
-
-def _draft_load(
-    warehouse: Warehouse, load: Load, tables: dict, load_time: datetime, strict: bool
-) -> list[Draft]:
-    if load.screen is None:
-        return [warehouse.draft(load.target, load.plan(tables, load_time))]
-    staged = tables[STAGED_ROWS]
-    if strict:
-        load.screen.enforce(staged)
-    screened = tables | {STAGED_ROWS: load.screen.usable(staged)}
-    return side_by_side(
-        warehouse.spark,
-        lambda: warehouse.draft(load.target, load.plan(screened, load_time)),
-        lambda: warehouse.draft_replacement(load.rejects, load.screen.rejected(staged)),
-    )
+@dataclass(frozen=True)
+class _Run:
+    warehouse: Warehouse
+    inputs: Tables
+    load_time: datetime
+    strict: bool
+    keep_going: bool
+    ended: Event = field(default_factory=Event)
+
+    def draft(self, load: Load, earlier: _Drafting) -> list[Draft]:
+        """Wait for the load's sources, then write its changes and the rows that it sets aside."""
+        tables = {load.target: self.warehouse.for_update(load.target)}
+        tables |= {table: self._source(table, earlier) for table in load.sources}
+        writes = []
+        if load.screen:
+            staged = tables[STAGED_ROWS]
+            if self.strict:
+                load.screen.enforce(staged)
+            tables[STAGED_ROWS] = load.screen.usable(staged)
+            rejected = load.screen.rejected(staged)
+            writes.append(partial(self.warehouse.draft_replacement, load.rejects, rejected))
+        changes = load.plan(tables, self.load_time)
+        if self.ended.is_set():
+            raise CancelledError
+        write_target = partial(self.warehouse.draft, load.target, changes)
+        return side_by_side(self.warehouse.spark, write_target, *writes)
+
+    def _source(self, table: Table, earlier: _Drafting) -> DataFrame:
+        if table not in earlier:
+            return self.inputs[table]
+        if earlier[table].exception() is None:
+            return self.warehouse.preview(earlier[table].result()[0])
+        if not self.keep_going:
+            raise CancelledError
+        return self.warehouse[table]

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.model.entities import CITIES, ENTITY_LINKS, ENTITY_TABLES, PRODUCTS
 from martwright.model.feeds import INDIVIDUAL, STAGED_ROWS, STAGING_TABLES
-from martwright.model.star import STAR_TABLES
+from martwright.model.star import STAR_LINKS, STAR_TABLES
 from martwright.plans.trial import DAY_BEFORE, LOAD_TIME
+from martwright.quality.columns import entity_column_profile, staged_field_profile
 from martwright.quality.history import history_faults
-from martwright.quality.keys import broken_links, duplicate_keys, untransferred_codes
+from martwright.quality.keys import (
+    broken_links,
+    duplicate_keys,
+    unpublished_codes,
+    untransferred_codes,
+)
 from martwright.quality.matching import identity_groups, spelling_suggestions
 from martwright.quality.orders import lost_orders, reconcile_orders
 from martwright.quality.registry import register_checks, run_registered_checks
 from martwright.quality.staged import (
     attribute_conflicts,
     derived_field_errors,
-    nulls_and_lengths,
     repeated_order_numbers,
 )
 from martwright.sources.tables import Export
@@ -48,7 +53,22 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_nulls_and_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Count the staged values that are missing, empty or too long."""
-    return nulls_and_lengths(open_tables(spark, folder))
+    return staged_field_profile(open_tables(spark, folder))
+
+
+def check_entity_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored entity values that are null or longer than their column allows."""
+    return entity_column_profile(open_tables(spark, folder))
+
+
+def check_star_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the facts whose keys point at no dimension row, or at the unknown member."""
+    return broken_links(with_star(spark, folder), STAR_LINKS)
+
+
+def check_star_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the entities' business codes that never reached the star."""
+    return unpublished_codes(with_star(spark, folder))
 
 
 def check_orders_lost_before_fact(spark: SparkSession, folder: str) -> DataFrame:

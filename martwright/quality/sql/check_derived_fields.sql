@@ -10,7 +10,8 @@ WITH checks AS (
         END AS gap
     FROM checks LEFT JOIN ${staged_rows} USING (feed)
 )
-SELECT feed, column_name, count(gap) AS checked_rows, count(refresh_dt) - count(gap) AS skipped_rows,
+SELECT feed, column_name, count(gap) AS checked_rows,
+       count(refresh_dt) - count(gap) AS skipped_rows,
        count(*) FILTER (gap <> 0) AS wrong_rows,
        if(column_name = 'total_sales', coalesce(sum(gap), 0), NULL) AS total_gap
 FROM gaps GROUP BY feed, column_name

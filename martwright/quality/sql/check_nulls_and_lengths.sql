@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT 'company' AS feed, *
-    FROM (UNPIVOT (SELECT coalesce(list(COLUMNS(* EXCLUDE (refresh_dt))), []) FROM src_company_sales)
+    FROM (UNPIVOT (SELECT coalesce(list(COLUMNS(* EXCLUDE (refresh_dt))), [])
+                   FROM src_company_sales)
           ON COLUMNS(*) INTO NAME column_name VALUE texts)
     UNION ALL
     SELECT 'individual', *

@@ -7,32 +7,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions.reading import typed
 from martwright.functions.text import row_digest
-from martwright.model.feeds import ALL_FIELDS, FEEDS, Feed
-from martwright.model.table import INT, TEXT
-from martwright.operators.frames import literal_rows, union_all
+from martwright.model.feeds import ALL_FIELDS, FEEDS
+from martwright.operators.frames import union_all
 from martwright.sources.tables import Tables
 
-# The longest text, in code points, that the warehouse declares for each field.
-LENGTH_LIMITS = {
-    "ordernumber": 20,
-    "status": 20,
-    "product_group": 50,
-    "product_group_code": 50,
-    "productcode": 50,
-    "customername": 50,
-    "customer_name": 50,
-    "customer_surname": 50,
-    "customercode": 50,
-    "customertype": 20,
-    "postalcode": 50,
-    "address": 100,
-    "city": 50,
-    "country": 50,
-    "discount_code": 20,
-    "payment_code": 20,
-    "payment_method": 20,
-}
-
 # Business keys, each with the attribute that the loads assume it determines.
 DETERMINED_ATTRIBUTES = {
     "city": "country",
@@ -43,37 +21,6 @@ DETERMINED_ATTRIBUTES = {
 }
 
 
-def nulls_and_lengths(tables: Tables, limits: Mapping[str, int] = LENGTH_LIMITS) -> DataFrame:
-    """For each field of each feed, count the null, empty and overlong values."""
-
-    def profile(feed: Feed) -> DataFrame:
-        lengths = ", ".join(f"length({name})" for name in feed.fields)
-        return tables[feed.table].selectExpr(
-            f"{feed.rank} AS feed_rank", f"posexplode(array({lengths})) AS (field_no, length)"
-        )
-
-    histogram = union_all(map(profile, FEEDS)).groupBy("feed_rank", "field_no", "length").count()
-    fields = literal_rows(
-        histogram.sparkSession,
-        {"feed_rank": INT, "field_no": INT, "feed": TEXT, "column_name": TEXT, "length_limit": INT},
-        [
-            (feed.rank, number, feed.name, name, limits.get(name))
-            for feed in FEEDS
-            for number, name in enumerate(feed.fields)
-        ],
-    )
-    return (
-        fields.join(histogram, ["feed_rank", "field_no"], "left")
-        .groupBy("feed", "column_name", "length_limit")
-        .agg(
-            F.expr("sum(if(length IS NULL, coalesce(count, 0), 0)) AS null_rows"),
-            F.expr("sum(if(length = 0, count, 0)) AS empty_rows"),
-            F.expr("sum(if(length > length_limit, count, 0)) AS too_long_rows"),
-            F.expr("max(length) AS max_length"),
-        )
-    )
-
-
 def repeated_order_numbers(staged: DataFrame) -> DataFrame:
     """Order numbers staged more than once, as a 'copy', a 'conflict' or a 'cross_feed' clash.
 

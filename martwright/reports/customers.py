@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities.members import located_customers
@@ -49,28 +49,32 @@ def daily_activity(tables: Tables, days: int = 28, calendar: Calendar = CALENDAR
     """Orders and distinct customers of every day, and exact distinct customers of trailing days.
 
     Each purchase day keeps its customer active until their next one, but for ``days`` at most.
-    These spans never overlap, so the trailing count is a running sum of starts less ends. Both
-    windows run over days, and so are bounded by the calendar.
+    These spans never overlap, so they can be counted in place of customers. A customer has no
+    more spans than the calendar has days, however many orders they place.
     """
-    visits = (
+    next_visit = "lead(order_dt) OVER (PARTITION BY customers_src_id ORDER BY order_dt)"
+    span = f"if(customers_src_id IS NULL, 0, least(datediff({next_visit}, order_dt), {days}))"
+    still_active = ", ".join(f"count_if(span > {later})" for later in range(days))
+    contributions = (
         _with_customer(orders_in(tables, calendar), tables, "left")
         .groupBy("customers_src_id", "order_dt")
-        .agg(F.expr("count(*) AS order_count"), F.expr("int(customers_src_id IS NOT NULL) known"))
-    )
-    next_visit = F.lead("order_dt").over(Window.partitionBy("customers_src_id").orderBy("order_dt"))
-    spans = visits.withColumn("lapse_dt", F.least(next_visit, F.date_add("order_dt", days)))
-    starts_and_ends = spans.selectExpr(
-        """stack(2, order_dt, order_count, known, known, lapse_dt, 0L, 0, -known)
-        AS (order_dt, order_count, customers, change)"""
+        .count()
+        .withColumn("span", F.expr(span))
+        .groupBy("order_dt")
+        .agg(F.expr("sum(count) AS orders"), F.expr(f"array({still_active}) AS still_active"))
+        .selectExpr("order_dt", "orders", "posexplode(still_active) AS (later, active)")
+        .withColumn("order_dt", F.expr("date_add(order_dt, later)"))
     )
-    daily = (
-        union_all([starts_and_ends, calendar.days(visits.sparkSession)])
+    return (
+        union_all([contributions, calendar.days(contributions.sparkSession)])
         .where(calendar.covers("order_dt"))
         .groupBy("order_dt")
-        .agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in starts_and_ends.columns[1:]))
+        .agg(
+            F.expr("sum(if(later = 0, orders, 0)) AS order_count"),
+            F.expr("sum(if(later = 0, active, 0)) AS customers"),
+            F.expr(f"sum(coalesce(active, 0)) AS customers_{days}d"),
+        )
     )
-    trailing = f"sum(change) OVER (ORDER BY order_dt) AS customers_{days}d"
-    return daily.selectExpr("order_dt", "order_count", "customers", trailing)
 
 
 def cohort_retention(tables: Tables, calendar: Calendar = CALENDAR) -> DataFrame:

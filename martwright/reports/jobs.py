@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.reports import customers, products, revenue
 from martwright.sources.warehouse import open_tables
-from martwright.star.layer import with_star
 
 
 def star_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin from the star by year, category and country, with all subtotals."""
-    return revenue.sales_cube(with_star(spark, folder))
+    return revenue.sales_cube(open_tables(spark, folder))
 
 
 def sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,26 +9,28 @@ from martwright.functions.dates import CALENDAR, Calendar
 from martwright.functions.money import cost_amount
 from martwright.model.table import UNKNOWN
 from martwright.sources.tables import Tables
-from martwright.star.facts import fact_view
+from martwright.star.facts import fact_preview, fact_view
+from martwright.star.layer import has_star
 
 _ALL = "ALL"
 
 
-def sales_cube(star: Tables) -> DataFrame:
+def sales_cube(tables: Tables) -> DataFrame:
     """The star's facts by year, category and country, with all subtotals.
 
     A column that is summed over shows 'ALL', and adds 4, 2 or 1 in turn to ``summed_over``.
     Facts are summed per customer first, so the cube multiplies those sums and not the facts.
+    If no star is stored yet, the cube is that of the facts which its first load would write.
     """
     axes = ["order_year", "prod_category", "country"]
     amounts = ["gross_amount", "net_amount"]
-    facts = fact_view(
-        star, "year", *axes[1:], "customers_src_id", "quantity", "cost_each", *amounts
-    ).withColumns({"order_year": F.expr("string(year)"), "cost_amount": cost_amount()})
-    per_customer = facts.groupBy(*axes, "customers_src_id").agg(
+    needed = ["order_dt", *axes[1:], "customers_src_id", "quantity", "cost_each", *amounts]
+    facts = fact_view(tables, *needed) if has_star(tables) else fact_preview(tables)
+    year = F.expr("string(year(order_dt)) AS order_year")
+    per_customer = facts.groupBy(year, *axes[1:], "customers_src_id").agg(
         F.expr("count(*) AS order_count"),
         *(F.sum(name).alias(name) for name in amounts),
-        F.expr("sum(net_amount - cost_amount) AS margin"),
+        F.sum(F.col("net_amount") - cost_amount()).alias("margin"),
     )
     cube = per_customer.cube(*axes).agg(
         F.expr("int(grouping_id()) AS summed_over"),

@@ -2,10 +2,12 @@ WITH sold AS (
     SELECT *, date_trunc('month', order_dt)::DATE AS order_month FROM ${sales}
 ), months AS (
     SELECT source_system,
-           unnest(range(DATE '2022-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS order_month
+           unnest(range(DATE '2022-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE
+               AS order_month
     FROM (SELECT DISTINCT source_system FROM sold)
 ), sums AS (
-    SELECT source_system, order_month, count(net) AS order_count, coalesce(sum(net), 0) AS net_amount,
+    SELECT source_system, order_month, count(net) AS order_count,
+           coalesce(sum(net), 0) AS net_amount,
            coalesce(sum(net) - sum(cost), 0) AS margin
     FROM months LEFT JOIN sold USING (source_system, order_month)
     GROUP BY source_system, order_month

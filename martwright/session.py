@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -25,8 +28,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("martwright").config(map=merged).getOrCreate()
 
 
-def side_by_side[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent tasks at once, so that a small Spark job does not idle the cluster."""
+    first, *others = tasks
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in others]
+        return [first(), *(future.result() for future in futures)]

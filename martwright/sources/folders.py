@@ -24,6 +24,10 @@ class Folder:
         """The number of entries in a subfolder; 0 if it does not exist."""
         return len(self._entries(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
+
     def subfolders(self, name: str) -> list[str]:
         """The folders within a subfolder."""
         folders = [entry for entry in self._entries(name) if entry.isDirectory()]

@@ -48,6 +48,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.log = LoadLog(self.root)
+        self._listed: dict[Table, tuple[TableState, DataFrame]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -63,7 +64,7 @@ class Warehouse:
         if table is LOAD_LOG:
             self.root.make(table.name)
             return self.spark.read.schema(table.schema).json(self.root.path(table.name))
-        return self._scan(table, self.state(table))
+        return self._read(table, self.state(table))
 
     def state(self, table: Table) -> TableState:
         """The table's committed state. A table that was never written is empty."""
@@ -73,6 +74,10 @@ class Warehouse:
         """The table with each row's place in storage. Updates must be derived from this."""
         return self._scan(table, self.state(table), with_place=True)
 
+    def preview(self, draft: Draft) -> DataFrame:
+        """The table as it will be once the draft is committed."""
+        return self._read(draft.table, draft.after)
+
     def changed_rows(self, draft: Draft) -> DataFrame:
         """The rows that a draft writes, with ``action`` 'insert' or 'update'."""
         rows = self._scan(_with_bookkeeping(draft.table), TableState(draft.changed_folders))
@@ -86,6 +91,13 @@ class Warehouse:
         """Write rows that are to replace whatever a table holds."""
         return self._with_changes(self.emptied(table), Changes(inserts=rows))
 
+    def draft_rewrite(self, table: Table, folders: set[str]) -> Draft:
+        """Write the rows of some of a table's folders again, unchanged, into evenly sized files."""
+        before = self.state(table)
+        stale, kept = before.split(folders)
+        written, _ = self._write(table, self._scan(table, stale).hint("rebalance"), rows="count(*)")
+        return Draft(table, before, replace(kept, folders=kept.folders + written))
+
     def with_fixed_rows(self, draft: Draft, rows: Sequence[Mapping[str, object]]) -> Draft:
         """Add a few literal rows, such as a default row, to a draft without a Spark job."""
         columns = draft.table.columns
@@ -151,6 +163,14 @@ class Warehouse:
         own = [self.root.path(folder) for folder in state.folders]
         return [state.adopted, *own] if state.adopted else own
 
+    def _read(self, table: Table, state: TableState) -> DataFrame:
+        """A scan that is reused while the table's state lasts, so its files are listed once."""
+        listed_state, rows = self._listed.get(table, (None, None))
+        if listed_state != state:
+            rows = self._scan(table, state)
+            self._listed[table] = state, rows
+        return rows
+
     def _scan(self, table: Table, state: TableState, with_place: bool = False) -> DataFrame:
         paths = self.paths(state)
         if not paths:

@@ -20,7 +20,8 @@ SELECT * EXCLUDE (whole, number, iso_date),
        try_cast(regexp_extract(price_each, number, 1) AS DECIMAL(10, 2)) AS price,
        try_cast(regexp_extract(cogs_each, number, 1) AS DECIMAL(10, 2)) AS cost,
        try_cast(regexp_extract(total_sales, number, 1) AS DECIMAL(10, 2)) AS total,
-       try_cast(try_cast(regexp_extract(discount_rate, number, 1) AS DECIMAL(18, 0)) AS INT) AS rate,
+       try_cast(try_cast(regexp_extract(discount_rate, number, 1) AS DECIMAL(18, 0)) AS INT)
+           AS rate,
        if(regexp_extract(orderdate, iso_date, 1) >= '1900', try_cast(orderdate AS DATE), NULL)
            AS order_dt,
        quantityordered IS NOT NULL AND quantity IS NULL AS bad_quantity,

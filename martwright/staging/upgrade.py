@@ -18,10 +18,10 @@ def add_column_if_missing(
     Returns false, and changes nothing, if the table already has the column.
     """
     state = warehouse.state(table)
-    paths = warehouse.paths(state)
-    if not paths or column in state.added_columns:
+    if not state.rows or column in state.added_columns:
         return False
-    if column in warehouse.spark.read.parquet(paths[0]).columns:
+    oldest = warehouse.paths(state)[0]
+    if column in warehouse.spark.read.parquet(oldest).columns:
         return False
     upgraded = replace(state, added_columns=state.added_columns | {column: value_sql})
     draft = replace(warehouse.unchanged(table), after=upgraded, updated=state.rows)

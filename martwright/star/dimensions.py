@@ -3,14 +3,14 @@
 A dimension holds each business code once. Where the entity repeats a code, its lowest id counts.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities.members import current_versions, located_customers, with_category_name
-from martwright.functions.dates import Calendar
+from martwright.functions.dates import CALENDAR, Calendar
 from martwright.functions.money import gross_amount
 from martwright.model.entities import (
     ADDRESSES,
@@ -31,7 +31,7 @@ from martwright.model.star import (
     DIM_PAYMENTS,
     DIM_PRODUCTS,
 )
-from martwright.model.table import UNKNOWN, UNKNOWN_ID
+from martwright.model.table import NO_DATE, UNKNOWN, UNKNOWN_ID
 from martwright.operators.changes import Changes, insert_if_absent, scd2, upsert
 from martwright.operators.history import version_history
 from martwright.operators.picking import first_per_key
@@ -42,15 +42,16 @@ from martwright.sources.tables import Tables
 _PRICING = ["price_each", "cost_each"]
 
 
-def plan_dim_customers(tables: Tables, load_time: datetime) -> Changes:
-    """Insert customers with their geography flattened in; later, overwrite only surnames.
+def customer_members(tables: Tables) -> DataFrame:
+    """For each code, its first customer whose address, city and country are stored."""
+    return first_per_key(located_customers(tables), ["customers_src_id"], ["cust_id"])
 
-    A customer whose address, city or country is not stored is left out.
-    """
-    key = ["customers_src_id"]
-    located = located_customers(tables).where(f"customers_src_id != '{UNKNOWN}'")
-    customers = first_per_key(located, key, ["cust_id"])
-    return upsert(tables[DIM_CUSTOMERS], customers, key, ["cust_last_name"], load_time)
+
+def plan_dim_customers(tables: Tables, load_time: datetime) -> Changes:
+    """Insert customers with their geography flattened in; later, overwrite only surnames."""
+    customers = customer_members(tables).where(f"customers_src_id != '{UNKNOWN}'")
+    stored = tables[DIM_CUSTOMERS]
+    return upsert(stored, customers, ["customers_src_id"], ["cust_last_name"], load_time)
 
 
 def plan_dim_products(tables: Tables, load_time: datetime) -> Changes:
@@ -118,6 +119,19 @@ def backfilled_products(tables: Tables) -> DataFrame:
     return with_category_name(history, tables).withColumn("update_dt", F.col("insert_dt"))
 
 
+def calendar_covering(orders: DataFrame, at_least: Calendar = CALENDAR) -> Calendar:
+    """The calendar widened by whole years until no dated order lies outside it."""
+    first_year, last_year = (
+        orders.where(f"order_dt != DATE '{NO_DATE}'")
+        .selectExpr(
+            f"least(year(min(order_dt)), {at_least.first_day.year})",
+            f"greatest(year(max(order_dt)), {at_least.last_day.year})",
+        )
+        .first()
+    )
+    return Calendar(date(first_year, 1, 1), date(last_year, 12, 31))
+
+
 def dates_load(calendar: Calendar) -> Load:
     """The date dimension's load. Orders outside the calendar get no fact."""
     return Load(DIM_DATES, (), partial(plan_dim_dates, calendar))

@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.entities.members import current_versions, first_payments
-from martwright.functions.dates import with_order_period
+from martwright.entities.members import current_versions, first_payments, with_category_name
+from martwright.functions.dates import CALENDAR, Calendar, with_order_period
 from martwright.functions.money import amounts
 from martwright.model.entities import CUSTOMERS, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
 from martwright.model.star import (
@@ -19,12 +19,14 @@ from martwright.model.star import (
     DIMENSIONS,
     FCT_ORDERS,
 )
-from martwright.model.table import NO_DATE, SOURCE_TAGS, UNKNOWN_ID, Table
+from martwright.model.table import SOURCE_TAGS, UNKNOWN, UNKNOWN_ID, Table
 from martwright.operators.changes import Changes, repoint, stamped
 from martwright.operators.joins import absent_from, lookup
 from martwright.operators.picking import first_per_key
+from martwright.plans.layers import real_members
 from martwright.plans.load import Load
 from martwright.sources.tables import Tables
+from martwright.star.dimensions import customer_members
 
 _KEY = ["orders_src_id"]
 
@@ -37,12 +39,15 @@ def plan_facts(tables: Tables, load_time: datetime) -> Changes:
     discount, customer or current product is missing; ``quality.orders.lost_orders`` lists these.
     """
     stored = tables[FCT_ORDERS]
-    orders = first_per_key(tables[ORDERS], _KEY, ["order_id"]).select(
-        *_KEY, "order_id", "prod_id", "quantity", "order_dt", *SOURCE_TAGS
+    orders = _first_orders(tables)
+    code = "products_src_id"
+    products = (
+        current_versions(tables[PRODUCTS])
+        .select(code, "price_each", "cost_each")
+        .join(tables[DIM_PRODUCTS].where("is_active = 'Y'").select(code, "prod_surr_id"), code)
     )
-    prices = _current_prices(tables)
-    new_facts = _new_facts(absent_from(orders, stored, _KEY), prices, tables)
-    current = lookup(orders.select(*_KEY, "prod_id"), prices, ["prod_id"], "inner")
+    new_facts = _new_facts(absent_from(orders, stored, _KEY), products, tables)
+    current = orders.join(_by_entity_id(tables, PRODUCTS, products), "prod_id")
     repriced = reprice(stored, current, _KEY, "prod_surr_id", load_time)
     return Changes(stamped(new_facts, load_time)).with_updates(repriced)
 
@@ -66,39 +71,63 @@ def fact_view(tables: Tables, *columns: str) -> DataFrame:
     return view.select(*columns)
 
 
-def _current_prices(tables: Tables) -> DataFrame:
-    """For every ``prod_id``: the dimension key, price and cost of its product's current version."""
-    code = ["products_src_id"]
-    active = tables[DIM_PRODUCTS].where("is_active = 'Y'").select(*code, "prod_surr_id")
-    current = current_versions(tables[PRODUCTS]).select(*code, "price_each", "cost_each")
-    versions = tables[PRODUCTS].select(*code, "prod_id")
-    return lookup(versions, current.join(active, code), code, "inner").drop(*code)
+def fact_preview(entities: Tables, calendar: Calendar = CALENDAR) -> DataFrame:
+    """The facts that a first load of the star would hold, worked out without storing anything.
 
+    In place of dimension keys they carry their customer's code and place and their category.
+    """
+    code = ["discounts_src_id"]
+    rates = first_per_key(entities[DISCOUNTS], code, ["discount_id"]).selectExpr(
+        *code, f"if(discounts_src_id = '{UNKNOWN}', 0, discount_rate) AS discount_rate"
+    )
+    customers = customer_members(entities).selectExpr(
+        "customers_src_id",
+        *(f"if(customers_src_id = '{UNKNOWN}', '{UNKNOWN}', {c}) {c}" for c in ("city", "country")),
+    )
+    products = with_category_name(current_versions(entities[PRODUCTS]), entities).select(
+        "products_src_id", "prod_category", "price_each", "cost_each"
+    )
+    orders = _first_orders(entities).where(calendar.covers("order_dt"))
+    return _linked(orders, entities, rates, customers, products)
+
+
+def _first_orders(tables: Tables) -> DataFrame:
+    orders = first_per_key(tables[ORDERS], _KEY, ["order_id"])
+    return orders.select(*_KEY, "order_id", "prod_id", "quantity", "order_dt", *SOURCE_TAGS)
 
-def _dimension_keys(tables: Tables, entity: Table, dimension: Table, *carried: str) -> DataFrame:
-    """Entity ids with the dimension key of their code, so that facts need one join, not two."""
+
+def _by_entity_id(tables: Tables, entity: Table, members: DataFrame) -> DataFrame:
+    """Repeat each member for every entity id with its code, so that facts need only one join."""
     code = entity.code_column
-    members = tables[dimension].select(code, dimension.id_column, *carried)
-    return tables[entity].select(entity.id_column, code).join(members, code).drop(code)
+    ids = tables[entity].select(entity.id_column, code)
+    return lookup(ids, members, [code], "inner")
 
 
-def _new_facts(orders: DataFrame, prices: DataFrame, tables: Tables) -> DataFrame:
-    days = tables[DIM_DATES].where(f"order_dt != DATE '{NO_DATE}'")
+def _linked(
+    orders: DataFrame, tables: Tables, rates: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Join orders to their first payment and to three sets of members with one row per code."""
     payments = first_payments(tables[PAYMENTS], "payments_src_id", "cust_id", "discount_id")
-    discounts = _dimension_keys(tables, DISCOUNTS, DIM_DISCOUNTS, "discount_rate")
-    facts = (
-        orders.join(tables[DIM_ORDERS].select(*_KEY, "order_surr_id"), _KEY)
-        .join(days, "order_dt", "left_semi")
-        .join(payments, "order_id")
-        .join(discounts, "discount_id")
-        .join(_dimension_keys(tables, CUSTOMERS, DIM_CUSTOMERS), "cust_id")
-        .join(prices, "prod_id")
-    )
-    payment_keys = tables[DIM_PAYMENTS].select("payments_src_id", "payment_surr_id")
-    keyed = lookup(
-        facts, payment_keys, ["payments_src_id"], defaults={"payment_surr_id": UNKNOWN_ID}
+    return (
+        orders.join(payments, "order_id")
+        .join(_by_entity_id(tables, DISCOUNTS, rates), "discount_id")
+        .join(_by_entity_id(tables, CUSTOMERS, customers), "cust_id")
+        .join(_by_entity_id(tables, PRODUCTS, products), "prod_id")
+        .withColumns(amounts())
     )
-    return with_order_period(keyed.withColumns(amounts()))
+
+
+def _new_facts(orders: DataFrame, products: DataFrame, tables: Tables) -> DataFrame:
+    def keys_of(dimension: Table, *carried: str) -> DataFrame:
+        return tables[dimension].select(dimension.code_column, dimension.id_column, *carried)
+
+    days = real_members(tables, DIM_DATES)
+    dated = orders.join(keys_of(DIM_ORDERS), _KEY).join(days, "order_dt", "left_semi")
+    rates = keys_of(DIM_DISCOUNTS, "discount_rate")
+    facts = _linked(dated, tables, rates, keys_of(DIM_CUSTOMERS), products)
+    unknown = {"payment_surr_id": UNKNOWN_ID}
+    keyed = lookup(facts, keys_of(DIM_PAYMENTS), ["payments_src_id"], defaults=unknown)
+    return with_order_period(keyed)
 
 
 FACTS_LOAD = Load(

@@ -13,7 +13,7 @@ from martwright.entities.customers import CUSTOMERS_LOAD
 from martwright.functions.dates import CALENDAR, time_sql
 from martwright.functions.money import gross_amount
 from martwright.model.entities import CUSTOMERS, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
-from martwright.model.star import DIM_CUSTOMERS, DIM_PRODUCTS, by_period
+from martwright.model.star import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, by_period
 from martwright.model.table import AMOUNT, PRICE, TEXT, Table
 from martwright.plans.layers import real_members, set_up, with_default_row
 from martwright.plans.load import Load
@@ -34,6 +34,8 @@ from martwright.star.dimensions import (
     DIM_PAYMENTS_LOAD,
     DIM_PRODUCTS_LOAD,
     backfilled_products,
+    calendar_covering,
+    dates_load,
 )
 from martwright.star.facts import fact_view
 from martwright.star.layer import load_star
@@ -119,6 +121,16 @@ def dim_payments_load(spark: SparkSession, folder: str) -> DataFrame:
     return real_members(warehouse, DIM_PAYMENTS_LOAD.target).drop("update_dt")
 
 
+def dim_dates_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the standard calendar, extend it to every year with an order, and return its days."""
+    orders = open_tables(spark, folder)[ORDERS]
+    warehouse = Warehouse.temporary(spark)
+    set_up(warehouse, [DIM_DATES])
+    run_loads(warehouse, [dates_load(CALENDAR)], EARLIER_LOAD_TIME)
+    run_loads(warehouse, [dates_load(calendar_covering(orders))], LOAD_TIME)
+    return warehouse[DIM_DATES]
+
+
 def dim_products_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the product dimension's whole history from the entity, and return its versions."""
     warehouse = Warehouse.temporary(spark)
@@ -177,7 +189,7 @@ def fact_partition_plan(spark: SparkSession, folder: str) -> DataFrame:
 def fact_late_orders_append(
     spark: SparkSession, folder: str, first_load: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
-    """Partition the orders known at ``first_load``, then append the rest; list each period's growth.
+    """Partition the orders known at ``first_load``, append the rest, and list the periods.
 
     All orders are offered twice, and the second offer adds nothing.
     """

@@ -48,10 +48,15 @@ def load_star(
     run_loads(warehouse, star_loads(calendar), load_time, entities)
 
 
+def has_star(tables: Tables) -> bool:
+    """Whether the tables include a stored star."""
+    return isinstance(tables, Warehouse) and FCT_ORDERS in tables
+
+
 def with_star(spark: SparkSession, folder: str) -> Tables:
     """The tables in a folder with their star. If it has none, a temporary one is built."""
     tables = open_tables(spark, folder)
-    if isinstance(tables, Warehouse) and FCT_ORDERS in tables:
+    if has_star(tables):
         return tables
     star = Warehouse.temporary(spark)
     load_star(star, LOAD_TIME, tables)

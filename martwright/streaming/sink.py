@@ -86,7 +86,8 @@ def remember(
     arrived = warehouse.changed_rows(draft).drop("action")
     earlier = warehouse[memory].limit(0)
     if draft.inserted and draft.before.rows:
-        first, last = map(time_sql, arrived.selectExpr("min(refresh_dt)", "max(refresh_dt)").first())
+        bounds = arrived.selectExpr("min(refresh_dt)", "max(refresh_dt)").first()
+        first, last = map(time_sql, bounds)
         margin = f"INTERVAL {margin_hours} HOURS"
         nearby = f"refresh_dt >= {first} - {margin} AND refresh_dt <= {last} + {margin}"
         earlier = warehouse[memory].where(nearby)

@@ -208,6 +208,34 @@ def warehouse_restart(plain):
     ]
 
 
+@_model
+def check_entity_columns(plain):
+    short = "orders_src_id order_status discounts_src_id cust_type payments_src_id payment_type"
+    limits = dict.fromkeys(short.split(), 20) | {"address": 100, "is_active": 1}
+    rows = []
+    for table in ENTITY_TABLES:
+        stored = plain.rows(f"FROM {table.name}")
+        for name, kind in table.columns.items():
+            limit = limits.get(name, 50) if kind.typeName() == "string" else None
+            lengths = [len(row[name]) for row in stored if isinstance(row[name], str)]
+            faults = {
+                "null_rows": sum(row[name] is None for row in stored),
+                "too_long_rows": sum(length > limit for length in lengths),
+            }
+            rows.append(
+                {
+                    "table_name": table.name,
+                    "column_name": name,
+                    "length_limit": limit,
+                    "empty_rows": lengths.count(0),
+                    "max_length": max(lengths, default=None),
+                    "passed": not any(faults.values()),
+                    **faults,
+                }
+            )
+    return rows
+
+
 @_model
 def city_spelling_suggestions(plain):
     stored = plain.rows("SELECT city_id, cities_src_id AS name FROM ce_cities")

@@ -208,10 +208,11 @@ def _files(rng: random.Random) -> list[dict]:
             records = [_record(rng, feed) for _ in range(20)]
             for record in records[:10]:
                 record |= {"ordernumber": str(rng.randrange(254, 264)), "cogs_each": "1"}
-                record |= {"price_each": rng.choice(["10.0", "10.00", None]), "customer_surname": ""}
+                record |= {"customer_surname": "", "price_each": rng.choice(["1.0", "1.00", None])}
             texts.append(csv_text(feed, records, rng.choice(["\n", "\r\n"])))
         # Deliberately corrupted: a short record, a long one, and a quote that never closes.
-        broken = [texts[0] + "1,2\n", texts[1] + "," * 30, texts[2] + "," * (len(feed.fields) - 1) + '"']
+        flaws = ["1,2\n", "," * 30, "," * (len(feed.fields) - 1) + '"']
+        broken = [text + flaw for text, flaw in zip(texts[:3], flaws, strict=True)]
         unusual = ["", csv_text(feed, []), "\r\n\n" + texts[3] + "\n\r\n", texts[4].rstrip("\r\n")]
         files += [(feed.name, text) for text in [*broken, *unusual, *texts[5:], texts[5]]]
     names = ["../up", "_hidden", "späť ü", "a:b*", "x" * 300]

@@ -76,8 +76,9 @@ class PlainWarehouse:
         if assigned:
             stored_id = f"stored_{table.id_column}"
             is_new = "action IN ('insert', 'open')"
+            assignments = ", ".join(f"{name} = c.{name}" for name in assigned)
             self._db.execute(
-                f"""UPDATE {table.name} t SET {", ".join(f"{n} = c.{n}" for n in assigned)}
+                f"""UPDATE {table.name} t SET {assignments}
                 FROM changes c WHERE NOT {is_new} AND t.{table.id_column} = {stored_id}"""
             )
             stamps = "'SRC' || source_system[3:] AS source_entity"

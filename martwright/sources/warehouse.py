@@ -95,7 +95,7 @@ class Warehouse:
         """Write the rows of some of a table's folders again, unchanged, into evenly sized files."""
         before = self.state(table)
         stale, kept = before.split(folders)
-        written, _ = self._write(table, self._scan(table, stale).hint("rebalance"), rows="count(*)")
+        written, _ = self._write(table, self._scan(table, stale).hint("rebalance"), size="count(*)")
         return Draft(table, before, replace(kept, folders=kept.folders + written))
 
     def with_fixed_rows(self, draft: Draft, rows: Sequence[Mapping[str, object]]) -> Draft:

@@ -47,6 +47,7 @@ TABLES = {
         *ENTITY_TABLES,
         *STAR_TABLES,
         *(feed.file_log for feed in FEEDS),
+        *(feed.quarantine for feed in FEEDS),
         *(load.rejects for load in ENTITY_LOADS if load.screen),
         CHECK_REGISTRY,
         LOAD_LOG,

@@ -91,6 +91,13 @@ class Feed:
         }
         return Table(f"{self.name}_file_log", columns, "id", ("file_path",))
 
+    @cached_property
+    def quarantine(self) -> Table:
+        """The records of refused files; the broken ones have a ``problem`` and their ``text``."""
+        origin = {"file_path": TEXT, "delivered_at": TIMESTAMP, "position": BIGINT}
+        texts = dict.fromkeys(("problem", "text", *self.fields), TEXT)
+        return Table(f"{self.name}_quarantine", origin | texts)
+
 
 COMPANY = Feed(
     name="company",

@@ -1,14 +1,13 @@
 """Turn observations into versions, and find the version in force on a day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import time_literal
 from martwright.model.table import OPEN_END
-from martwright.operators.frames import union_all
-from martwright.operators.joins import lookup
 from martwright.operators.ordering import (
     MAX_GROUP_ROWS,
     SLICE,
@@ -17,6 +16,8 @@ from martwright.operators.ordering import (
     with_previous,
 )
 
+_STRETCH_DAYS = 128
+
 
 def version_history(
     observations: DataFrame,
@@ -43,25 +44,27 @@ def version_history(
     return versions.drop("previous", "next", SLICE)
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, last_day: date
+) -> DataFrame:
     """Give each row the columns of its key's latest version on or before its day, or nulls.
 
-    Both sides have the date column ``day``, and ``versions`` has one row per key and day. Only
-    the distinct days of each key are sorted, so a key's timeline is bounded by the calendar
-    however many rows it has, and no row is ever paired with more than one version.
+    Both sides have the date column ``day``, which is at most ``last_day``, and ``versions`` has
+    one row per key and day. Each version is filed under the stretches of days in which it is in
+    force. So this is an equi-join in which a row meets few versions, however many its key has.
     """
-    values = [name for name in versions.columns if name not in (*keys, day)]
-    offered = versions.select(*keys, day, F.struct(*values).alias("_version"))
-    asked = rows.select(*keys, day).distinct()
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(day, F.isnull("_version"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        union_all([offered, asked])
-        .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_version IS NULL")
-        .select(*keys, day, "_in_force.*")
+    successor = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    stretches = f"explode(sequence({_stretch('_from')}, {_stretch('_until')}))"
+    spans = (
+        versions.withColumn("_until", F.coalesce(successor - 1, F.expr(f"DATE '{last_day}'")))
+        .withColumnsRenamed({day: "_from", **{key: f"_{key}" for key in keys}})
+        .withColumn("_stretch", F.expr(stretches))
     )
-    return lookup(rows, answers, [*keys, day])
+    in_force = [f"{key} = _{key}" for key in keys]
+    in_force += [f"{_stretch(day)} = _stretch", f"_from <= {day}", f"{day} <= _until"]
+    joined = rows.join(spans, F.expr(" AND ".join(in_force)), "left")
+    return joined.drop("_from", "_until", "_stretch", *(f"_{key}" for key in keys))
+
+
+def _stretch(day: str) -> str:
+    return f"unix_date({day}) div {_STRETCH_DAYS}"

@@ -33,7 +33,7 @@ def lookup(
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``other``. Keys may repeat on both sides."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, other.select(*keys).distinct(), keys, "inner")
 
 
 def absent_from(

@@ -58,16 +58,16 @@ def at_historical_price(tables: Tables, calendar: Calendar = CALENDAR) -> DataFr
 
     ``restated_amount`` is what the fact table, which uses today's price, adds to the order.
     """
-    orders = with_product(orders_in(tables, calendar).where(f"prod_id != {UNKNOWN_ID}"), tables)
+    current = current_versions(tables[PRODUCTS]).selectExpr(_CODE, "price_each AS current_price")
+    products = lookup(real_members(tables, PRODUCTS).select("prod_id", _CODE), current, [_CODE])
+    orders = orders_in(tables, calendar).join(products, "prod_id")
     known_from = F.expr(f"greatest(date(insert_dt), DATE '{calendar.first_day}')")
     daily_versions = first_per_key(
         tables[PRODUCTS].withColumn("order_dt", known_from).where(calendar.covers("order_dt")),
         [_CODE, "order_dt"],
         [F.desc("insert_dt"), F.desc("prod_id")],
     ).selectExpr(_CODE, "order_dt", "prod_id historical_prod_id", "price_each historical_price")
-    current = current_versions(tables[PRODUCTS]).selectExpr(_CODE, "price_each AS current_price")
-    then = as_of_join(orders, daily_versions, [_CODE], "order_dt")
-    return lookup(then, current, [_CODE]).selectExpr(
+    return as_of_join(orders, daily_versions, [_CODE], "order_dt", calendar.last_day).selectExpr(
         "order_id",
         _CODE,
         "order_dt",

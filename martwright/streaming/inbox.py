@@ -18,8 +18,8 @@ def inbox_writer(
     """A writer that merges the files appearing below ``folder``. Add a trigger and start it.
 
     Files must be moved into the folder whole. Each batch is merged as ``load_files`` would, so
-    the result does not depend on how many files arrive at once. Malformed files are refused in
-    the feed's file log, and the stream goes on.
+    the result does not depend on how many files arrive at once. Malformed files are logged and
+    quarantined, and the stream goes on.
     """
 
     def draft_batch(target: Warehouse, lines: DataFrame) -> list[Draft]:

@@ -89,7 +89,7 @@ def test_version_history_keeps_only_changes(spark, group_limit):
 
 def test_as_of_join_equals_a_search_of_all_versions(spark):
     rng = random.Random(2)
-    days = [date(2024, 1, day) for day in range(1, 21)]
+    days = [date(1969, 1, 1) + timedelta(days=50 * step) for step in range(20)]
     versions = [(key, day, rng.randrange(99)) for key in "ab" for day in rng.sample(days[3:], 5)]
     rows = [(n, rng.choice("aaabc"), rng.choice(days)) for n in range(200)]
 
@@ -102,5 +102,6 @@ def test_as_of_join_equals_a_search_of_all_versions(spark):
         frame(spark, "key string, day date, price int", versions),
         ["key"],
         "day",
+        last_day=days[-1],
     )
     assert tuples(joined, "n", "price") == [(n, in_force(key, day)) for n, key, day in rows]

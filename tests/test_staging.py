@@ -48,6 +48,10 @@ def test_files_merge_by_modification_time_and_reloading_changes_nothing(warehous
     ]
     by_name = tuples(report, "file_path", "outcome", "rows_inserted", "rows_updated")
     assert [row[1:] for row in by_name] == [("SUCCESS", 1, 1), ("ERROR", 0, 0), ("SUCCESS", 2, 0)]
+    assert tuples(warehouse[COMPANY.quarantine].where("position > 0"), "ordernumber", "text") == [
+        ("4", None),
+        ("too", "too,short"),
+    ]
 
     state = warehouse.state(COMPANY.table)
     load_files(warehouse, COMPANY, inbox, NOW)

@@ -7,7 +7,6 @@ never changed. Each returns the rows it wrote, read back from storage.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.entities.customers import ADDRESS_REPAIR, CUSTOMERS_LOAD, WITHOUT_ADDRESS
 from martwright.entities.geography import ADDRESSES_LOAD, CITIES_LOAD, COUNTRIES_LOAD
@@ -17,10 +16,9 @@ from martwright.entities.orders import DISCOUNTS_LOAD, ORDERS_LOAD, PAYMENTS_LOA
 from martwright.entities.products import CATEGORIES_LOAD, PRODUCTS_LOAD
 from martwright.model.entities import CUSTOMERS, ENTITY_TABLES, ORDERS
 from martwright.model.feeds import STAGED_ROWS
-from martwright.model.table import UNKNOWN_ID
 from martwright.operators.frames import union_all
 from martwright.plans.audit import outcome
-from martwright.plans.layers import set_up
+from martwright.plans.layers import describe_tables, set_up
 from martwright.plans.load import Load
 from martwright.plans.runner import run_loads
 from martwright.plans.trial import DAY_AFTER, LOAD_TIME, log_of_run_and_rerun
@@ -124,24 +122,12 @@ def entity_layer_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Set the entity layer up with and without dropping, and describe the resulting tables."""
     export = Export(spark, folder)
 
-    def ids_after_set_up(with_drop: bool) -> DataFrame:
+    def after_set_up(with_drop: bool) -> DataFrame:
         warehouse = Warehouse.temporary(spark).adopt(export, ENTITY_TABLES)
         set_up(warehouse, ENTITY_TABLES, with_drop)
-        return union_all(
-            warehouse[table].selectExpr(f"'{table.name}' AS table_name", f"{table.id_column} AS id")
-            for table in ENTITY_TABLES
-        ).withColumn("with_drop", F.lit(with_drop))
-
-    both = side_by_side(spark, *(partial(ids_after_set_up, drop) for drop in (False, True)))
-    return (
-        union_all(both)
-        .groupBy("with_drop", "table_name")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count_if(id = {UNKNOWN_ID}) AS default_rows"),
-            F.expr("greatest(max(id) + 1, 1) AS next_id"),
-        )
-    )
+        return describe_tables(warehouse, ENTITY_TABLES).selectExpr(f"{with_drop} with_drop", "*")
+
+    return union_all(side_by_side(spark, partial(after_set_up, False), partial(after_set_up, True)))
 
 
 def entity_layer_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,14 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = "[+-]?[0-9]+"
-_NUMBER = "[+-]?[0-9]+([.][0-9]+)?"
-_ISO_DATE = "(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
+_WHOLE_NUMBER = "[+-]?+[0-9]++"
+_NUMBER = "[+-]?+[0-9]++(?:[.][0-9]++)?+"
+_ISO_DATE = "(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
 
 
 def _read(name: str, form: str, sql_type: str) -> Column:
     return F.expr(
-        rf"CASE WHEN `{name}` RLIKE r'\A *{form} *\z' THEN try_cast(`{name}` AS {sql_type}) END"
+        rf"CASE WHEN {name} RLIKE r'\A *+{form} *+\z' THEN try_cast({name} AS {sql_type}) END"
     )
 
 

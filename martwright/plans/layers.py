@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.model.table import Table
-from martwright.operators.frames import union_all
+from martwright.model.table import TEXT, Table
+from martwright.operators.frames import literal_rows, union_all
 from martwright.sources.load_log import Draft
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
@@ -38,14 +38,38 @@ def with_default_row(warehouse: Warehouse, draft: Draft) -> Draft:
     return warehouse.with_fixed_rows(draft, [default_row]) if default_row else draft
 
 
+def describe_tables(tables: Tables, described: Sequence[Table]) -> DataFrame:
+    """Count each table's rows and default rows, and give the lowest id that a load may hand out."""
+    rows = union_all(
+        tables[table].select(
+            F.expr(f"'{table.name}' AS table_name"),
+            F.expr(f"bigint({table.id_column or 0}) AS id"),
+            _is_default_row(table).alias("is_default"),
+        )
+        for table in described
+    )
+    names = literal_rows(rows.sparkSession, {"table_name": TEXT}, [[t.name] for t in described])
+    return (
+        union_all([rows, names])
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(id) AS row_count"),
+            F.expr("count_if(is_default) AS default_rows"),
+            F.expr("greatest(max(id) + 1, 1) AS next_id"),
+        )
+    )
+
+
 def real_members(tables: Tables, table: Table) -> DataFrame:
     """A table's rows without its default row."""
-    return tables[table].where(~_is_default_row(table)) if table.default_row else tables[table]
+    return tables[table].where(~_is_default_row(table))
 
 
 def _is_default_row(table: Table) -> Column:
     key = table.key_column
-    return F.col(key) == F.lit(str(table.default_row[key])).cast(table.columns[key])
+    if table.default_row is None:
+        return F.lit(False)
+    return F.expr(f"{key} = {table.columns[key].simpleString()}('{table.default_row[key]}')")
 
 
 def _lacking_default_row(warehouse: Warehouse, tables: Sequence[Table]) -> list[Table]:

@@ -1,6 +1,6 @@
 """Revenue and margin by time, place, discount and payment method."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.entities.members import located_customers
@@ -13,32 +13,69 @@ from martwright.star.facts import fact_preview, fact_view
 from martwright.star.layer import has_star
 
 _ALL = "ALL"
+_AMOUNTS = ("gross_amount", "net_amount")
 
 
 def sales_cube(tables: Tables) -> DataFrame:
     """The star's facts by year, category and country, with all subtotals.
 
     A column that is summed over shows 'ALL', and adds 4, 2 or 1 in turn to ``summed_over``.
-    Facts are summed per customer first, so the cube multiplies those sums and not the facts.
     If no star is stored yet, the cube is that of the facts which its first load would write.
     """
     axes = ["order_year", "prod_category", "country"]
-    amounts = ["gross_amount", "net_amount"]
-    needed = ["order_dt", *axes[1:], "customers_src_id", "quantity", "cost_each", *amounts]
+    needed = ["order_dt", *axes[1:], "customers_src_id", "quantity", "cost_each", *_AMOUNTS]
     facts = fact_view(tables, *needed) if has_star(tables) else fact_preview(tables)
-    year = F.expr("string(year(order_dt)) AS order_year")
-    per_customer = facts.groupBy(year, *axes[1:], "customers_src_id").agg(
-        F.expr("count(*) AS order_count"),
-        *(F.sum(name).alias(name) for name in amounts),
-        F.sum(F.col("net_amount") - cost_amount()).alias("margin"),
+    # A customer has one country, so summing over countries counts nobody twice.
+    customers = """decode(grouping_id() div 2, 0, sum(in_cell), 1, sum(in_year),
+        2, sum(in_category), sum(in_country)) AS customers"""
+    return (
+        _cube_cells(facts)
+        .cube(*axes)
+        .agg(
+            F.expr("int(grouping_id()) AS summed_over"),
+            F.expr("sum(order_count) AS order_count"),
+            F.expr(customers),
+            *_sums(*_AMOUNTS, "margin"),
+        )
+        .fillna(_ALL, axes)
+        .selectExpr("summed_over", "* EXCEPT (summed_over)")
     )
-    cube = per_customer.cube(*axes).agg(
-        F.expr("int(grouping_id()) AS summed_over"),
-        F.expr("sum(order_count) AS order_count"),
-        F.expr("count(DISTINCT customers_src_id) AS customers"),
-        *(F.sum(name).alias(name) for name in [*amounts, "margin"]),
+
+
+def _cube_cells(facts: DataFrame) -> DataFrame:
+    """The cube's finest cells, with customer counts that can be added up along each axis.
+
+    A customer counts towards a year only in their first category of that year, towards a
+    category only in their first year in it, and towards their country in just one cell. So the
+    subtotals follow from these few cells, and the facts are not copied once per subtotal.
+    """
+    customer = "PARTITION BY customers_src_id"
+    first_year = f"order_year = min(order_year) OVER ({customer})"
+    first_in_year = f"prod_category = min(prod_category) OVER ({customer}, order_year)"
+    first_in_category = f"order_year = min(order_year) OVER ({customer}, prod_category)"
+    return (
+        facts.withColumn("order_year", F.expr("string(year(order_dt))"))
+        .groupBy("customers_src_id", "order_year", "prod_category", "country")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            *_sums(*_AMOUNTS),
+            F.sum(F.col("net_amount") - cost_amount()).alias("margin"),
+        )
+        .selectExpr("*", f"{first_year} AS first_year")
+        .selectExpr("*", f"{first_in_year} AS opens_year", f"{first_in_category} AS opens_category")
+        .groupBy("order_year", "prod_category", "country")
+        .agg(
+            *_sums("order_count", *_AMOUNTS, "margin"),
+            F.expr("count(*) AS in_cell"),
+            F.expr("count_if(opens_year) AS in_year"),
+            F.expr("count_if(opens_category) AS in_category"),
+            F.expr("count_if(opens_year AND first_year) AS in_country"),
+        )
     )
-    return cube.fillna(_ALL, axes).selectExpr("summed_over", "* EXCEPT (summed_over)")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def by_geography(tables: Tables, calendar: Calendar = CALENDAR) -> DataFrame:

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,12 +23,28 @@ SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's settings, overridden by ``settings``."""
-    merged = {**SETTINGS, **(settings or {})}
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with the library's settings, apart from ``overrides``."""
+    merged = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("martwright").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block, and restore them after it."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent tasks at once, so that a small Spark job does not idle the cluster."""
     first, *others = tasks

@@ -13,9 +13,10 @@ from martwright.entities.customers import CUSTOMERS_LOAD
 from martwright.functions.dates import CALENDAR, time_sql
 from martwright.functions.money import gross_amount
 from martwright.model.entities import CUSTOMERS, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
-from martwright.model.star import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, by_period
+from martwright.model.star import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, STAR_TABLES, by_period
 from martwright.model.table import AMOUNT, PRICE, TEXT, Table
-from martwright.plans.layers import real_members, set_up, with_default_row
+from martwright.operators.frames import union_all
+from martwright.plans.layers import describe_tables, real_members, set_up, with_default_row
 from martwright.plans.load import Load
 from martwright.plans.runner import run_loads
 from martwright.plans.trial import (
@@ -172,6 +173,18 @@ def fct_orders_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def star_layer_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Set a loaded star up again, first keeping and then dropping it, and describe its tables."""
+    warehouse = Warehouse.temporary(spark)
+    load_star(warehouse, LOAD_TIME, open_tables(spark, folder))
+
+    def after_set_up(with_drop: bool) -> DataFrame:
+        set_up(warehouse, STAR_TABLES, with_drop)
+        return describe_tables(warehouse, STAR_TABLES).selectExpr(f"{with_drop} with_drop", "*")
+
+    return union_all([after_set_up(False), after_set_up(True)]).drop("next_id")
+
+
 def star_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the seven star loads twice, and return the log, which shows an idle second run."""
     entities = open_tables(spark, folder)

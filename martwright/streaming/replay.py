@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.dates import time_sql
 from martwright.model.feeds import FEEDS, Feed
 from martwright.operators.frames import union_all
-from martwright.session import side_by_side
+from martwright.session import settings, side_by_side
 from martwright.sources.archive import manifest_of, unpack
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import from_feed
@@ -63,8 +63,12 @@ def replay_files(warehouse: Warehouse, archive: DataFrame, waves: int = 2) -> No
             folder = unpack(in_waves.where(f"wave = {wave}"), feed, inbox)
             drain(inbox_writer(warehouse, feed, folder, manifest))
 
-    with Scratch(warehouse.spark) as inbox:
-        side_by_side(warehouse.spark, *(partial(replay, inbox, feed) for feed in FEEDS))
+    # By default Spark would spend a task of its own on looking up each file of a batch.
+    spark = warehouse.spark
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with settings(spark, listing), Scratch(spark) as inbox:
+        side_by_side(spark, *(partial(replay, inbox, feed) for feed in FEEDS))
 
 
 def _wave(rows: DataFrame, time: str, waves: int) -> Column:

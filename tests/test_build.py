@@ -15,10 +15,11 @@ from martwright.quality.orders import lost_orders
 from martwright.quality.registry import Check, register_checks, run_registered_checks
 from martwright.reports.jobs import star_sales_cube
 from martwright.runs.build import build_warehouse
+from martwright.session import settings
 from martwright.sources.tables import as_known_before
 from martwright.star.layer import load_star
 from martwright.star.partitions import export_period
-from tests.support.spark import MANY_PARTITIONS, final_plan, settings, tuples
+from tests.support.spark import MANY_PARTITIONS, final_plan, tuples
 
 FIRST, SECOND = datetime(2025, 1, 1), datetime(2026, 1, 2)
 ALL_TABLES = ENTITY_TABLES + STAR_TABLES

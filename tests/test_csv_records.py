@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from martwright.session import settings
 from martwright.sources.csv_records import SMALL_FILE_BYTES, parse_fields, read_records
 from tests.support.plain_csv import parse_csv
-from tests.support.spark import settings, tuples
+from tests.support.spark import tuples
 
 NAMES = ["a", "b", "c"]
 FIELDS = ["", '""', "x", " ", "\\", '"\\"', '","', '""""']

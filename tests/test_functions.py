@@ -9,7 +9,8 @@ from martwright.functions.dates import CALENDAR, time_literal, utc_clock_time, w
 from martwright.functions.money import amounts
 from martwright.functions.reading import typed, unreadable
 from martwright.functions.text import row_digest
-from tests.support.spark import frame, settings, tuples
+from martwright.session import settings
+from tests.support.spark import frame, tuples
 
 READABLE = {
     "quantityordered": {"7": 7, " -03 ": -3, "+0": 0, "2147483647": 2**31 - 1, "0" * 50 + "1": 1},

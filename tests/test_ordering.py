@@ -18,7 +18,8 @@ from martwright.operators.ordering import (
     with_next,
     with_previous,
 )
-from tests.support.spark import MANY_PARTITIONS, frame, settings, tuples
+from martwright.session import settings
+from tests.support.spark import MANY_PARTITIONS, frame, tuples
 
 CODES = [str(number) for number in range(3000)] + ["", "é", "😀", "～"]
 

@@ -15,8 +15,9 @@ from martwright.model.star import STAR_TABLES
 from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup, present_in
 from martwright.operators.picking import first_per_key
+from martwright.session import settings
 from martwright.star.layer import star_loads
-from tests.support.spark import final_plan, settings, table_frame
+from tests.support.spark import final_plan, table_frame
 
 NOW = datetime(2026, 1, 2)
 LARGE_DATA = {

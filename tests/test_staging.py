@@ -9,12 +9,13 @@ from pyspark.errors import AnalysisException
 from martwright import Export
 from martwright.model.feeds import COMPANY, STAGED_ROWS
 from martwright.plans.audit import BadDataError
+from martwright.sources.archive import write_to_any_folder, write_to_mounted_folder
 from martwright.sources.load_log import LOAD_LOG
 from martwright.staging.files import file_log, load_files
 from martwright.staging.rows import split_by_faults
 from martwright.staging.upgrade import add_refresh_time
 from tests.support.odd_export import csv_text
-from tests.support.spark import table_frame, tuples
+from tests.support.spark import frame, table_frame, tuples
 
 MONDAY, TUESDAY, NOW = (datetime(2025, 3, day) for day in (3, 4, 10))
 SHOWN = ("ordernumber", "price_each", "status", "refresh_dt")
@@ -59,6 +60,19 @@ def test_files_merge_by_modification_time_and_reloading_changes_nothing(warehous
     assert file_log(warehouse).select("id").distinct().count() == 6
 
 
+@pytest.mark.parametrize("write", [write_to_any_folder, write_to_mounted_folder])
+def test_a_manifest_gives_files_their_path_and_time(warehouse, tmp_path, write):
+    content = csv_text(COMPANY, [{"ordernumber": "1", "status": "two\r\nlines"}])
+    ddl = "file_name string, content string, file_path string, delivered_at timestamp_ntz"
+    files = frame(warehouse.spark, ddl, [("x.csv", content, "shop/original.csv", TUESDAY)])
+    (folder := tmp_path / "unpacked").mkdir()
+    write(files.select("file_name", "content"), str(folder))
+
+    report = load_files(warehouse, COMPANY, str(folder), NOW, manifest=files.drop("content"))
+    assert tuples(report, "file_path", "outcome") == [("shop/original.csv", "SUCCESS")]
+    assert tuples(warehouse[COMPANY.table], *SHOWN) == [("1", None, "two\r\nlines", TUESDAY)]
+
+
 def test_a_strict_load_logs_a_malformed_file_and_raises(warehouse, inbox):
     with pytest.raises(BadDataError, match="broken.csv"):
         load_files(warehouse, COMPANY, inbox, NOW, strict=True)

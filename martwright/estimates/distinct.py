@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from martwright.estimates.merging import partial_groups
 from martwright.functions.reading import typed
 from martwright.model.feeds import COMPANY, INDIVIDUAL
 from martwright.model.table import BIGINT, DATE, TEXT, UNKNOWN, Table
@@ -32,14 +33,19 @@ MONTHLY_BUYERS = Table(
 
 def monthly_buyer_sketches(staged: DataFrame) -> DataFrame:
     """The rows of ``MONTHLY_BUYERS``: a HyperLogLog sketch of each country's buyers per month."""
-    return (
+    purchases = (
         staged.withColumn("order_month", F.trunc(typed("orderdate"), "month"))
         .dropna(subset=["customercode", "order_month"])
-        .groupBy(F.expr(f"coalesce(country, '{UNKNOWN}') AS country"), "order_month")
+        .fillna({"country": UNKNOWN})
+    )
+    return (
+        partial_groups(purchases, "country", "order_month")
         .agg(
             F.expr("count(*) AS staged_rows"),
             F.expr(f"hll_sketch_agg({_hashed('customercode')}, {_LOG_SLOTS}) AS buyers"),
         )
+        .groupBy("country", "order_month")
+        .agg(F.expr("sum(staged_rows) AS staged_rows"), F.expr("hll_union_agg(buyers) AS buyers"))
     )
 
 
@@ -58,17 +64,24 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
 
 def feed_overlap(staged: DataFrame, fields: Sequence[str] = BUSINESS_KEYS) -> DataFrame:
     """Per field, the distinct values in each feed, in either and in both, from Theta sketches."""
-
-    def sketches(field: str) -> str:
-        per_feed = (
-            f"theta_sketch_agg({_hashed(field)}, {_LOG_SLOTS})"
-            f" FILTER (WHERE feed_rank = {feed.rank}) AS {feed.name}"
-            for feed in (COMPANY, INDIVIDUAL)
+    feeds = (COMPANY, INDIVIDUAL)
+    partial = [
+        F.expr(
+            f"""theta_sketch_agg({_hashed(field)}, {_LOG_SLOTS})
+            FILTER (WHERE feed_rank = {feed.rank}) AS {feed.name}_{field}"""
         )
-        return f"struct('{field}' AS column_name, {', '.join(per_feed)})"
+        for field in fields
+        for feed in feeds
+    ]
+
+    def merged(field: str) -> str:
+        unions = (f"theta_union_agg({f.name}_{field}, {_LOG_SLOTS}) AS {f.name}" for f in feeds)
+        return f"struct('{field}' AS column_name, {', '.join(unions)})"
 
     return (
-        staged.selectExpr(f"array({', '.join(map(sketches, fields))}) AS sketches")
+        partial_groups(staged)
+        .agg(*partial)
+        .selectExpr(f"array({', '.join(map(merged, fields))}) AS sketches")
         .selectExpr("inline(sketches)")
         .selectExpr(
             "column_name",

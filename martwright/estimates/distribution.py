@@ -8,31 +8,39 @@ from pyspark.sql import functions as F
 
 from martwright.entities.members import with_category_name
 from martwright.entities.sales import orders_in, with_product
+from martwright.estimates.merging import partial_groups
 from martwright.functions.dates import CALENDAR, Calendar
 from martwright.sources.tables import Tables
 
 MEMBER_FIELDS = ("productcode", "customercode", "postalcode", "city", "discount_code")
 
+# With this size, a quantile's rank is almost always within 0.1% of the group's rows.
+_KLL_SIZE = 4096
+_MAX_CENTS = 2**63 - 1
+
 
 def order_value_quantiles(
-    tables: Tables,
-    percents: Sequence[int] = (50, 90, 99),
-    rank_error: float = 0.0005,
-    calendar: Calendar = CALENDAR,
+    tables: Tables, percents: Sequence[int] = (50, 90, 99), calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Quantiles ``p<percent>`` of the orders' gross amounts per feed and category.
 
-    Each is the amount of an actual order whose rank is off by at most ``rank_error`` of the group.
+    The KLL sketches hold whole cents, so each quantile is the exact amount of an actual order.
+    An amount too large for that counts as the largest that fits.
     """
-    shares = ", ".join(str(percent / 100) for percent in percents)
-    sketch = f"percentile_approx(gross_amount, array({shares}), {ceil(1 / rank_error)})"
+    group = ["source_system", "prod_category"]
+    orders = with_category_name(with_product(orders_in(tables, calendar), tables), tables)
+    cents = f"bigint(greatest(least(gross_amount * 100, {_MAX_CENTS}), -{_MAX_CENTS}))"
+    quantiles = (
+        f"""CAST(kll_sketch_get_quantile_bigint(cents, {percent / 100}D) * 0.01BD
+        AS decimal(28,2)) AS p{percent}"""
+        for percent in percents
+    )
     return (
-        with_category_name(with_product(orders_in(tables, calendar), tables), tables)
-        .groupBy("source_system", "prod_category")
-        .agg(
-            F.expr("count(*) AS order_count"),
-            *(F.expr(f"{sketch}[{n}] AS p{percent}") for n, percent in enumerate(percents)),
-        )
+        partial_groups(orders, *group)
+        .agg(F.expr(f"kll_sketch_agg_bigint({cents}, {_KLL_SIZE}) AS cents"))
+        .groupBy(*group)
+        .agg(F.expr(f"kll_merge_agg_bigint(cents, {_KLL_SIZE}) AS cents"))
+        .selectExpr(*group, "kll_sketch_get_n_bigint(cents) AS order_count", *quantiles)
     )
 
 
@@ -47,13 +55,17 @@ def dominant_members(
     """
     threshold = 0.75 * share
     tracked = ceil(40 / share)
+    partial = [F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields]
     leaders = ", ".join(
-        f"struct('{field}' AS column_name, approx_top_k({field}, {ceil(2 / share)}, {tracked}) top)"
-        for field in fields
+        f"""struct('{name}' AS column_name,
+        approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {ceil(2 / share)}) AS top)"""
+        for name in fields
     )
     return (
-        staged.groupBy("feed")
-        .agg(F.expr("count(*) AS feed_rows"), F.expr(f"array({leaders}) AS leaders"))
+        partial_groups(staged, "feed")
+        .agg(F.expr("count(*) AS feed_rows"), *partial)
+        .groupBy("feed")
+        .agg(F.expr("sum(feed_rows) AS feed_rows"), F.expr(f"array({leaders}) AS leaders"))
         .selectExpr("feed", "feed_rows", "inline(leaders)")
         .selectExpr("*", "inline(top) AS (value, estimated_rows)")
         .where(f"value IS NOT NULL AND estimated_rows >= feed_rows * {threshold}")

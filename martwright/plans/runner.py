@@ -47,7 +47,8 @@ def run_loads(
     Returns:
         What was committed, by target. Failed loads are missing.
     """
-    run = _Run(warehouse, warehouse if inputs is None else inputs, load_time, strict, keep_going)
+    stored = warehouse.snapshot()
+    run = _Run(stored, stored if inputs is None else inputs, load_time, strict, keep_going)
     drafting, committed = {}, {}
     with ThreadPoolExecutor(len(loads)) as pool:
         for load in loads:

@@ -97,6 +97,8 @@ def run_registered_checks(
     by_id = {check.check_id: check for check in checks}
 
     def run(row: dict) -> dict:
+        if row["check_id"] not in by_id:
+            return row
         found = by_id[row["check_id"]].discrepancies(warehouse)
         if found:
             logger.warning("Check %s found %d discrepancies", row["check_id"], found)

@@ -8,6 +8,7 @@ other partitions alone. Nothing is overwritten or deleted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import replace
 from datetime import datetime
 from secrets import token_hex
@@ -48,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.log = LoadLog(self.root)
+        self._pinned: Mapping[str, TableState] | None = None
         self._listed: dict[Table, tuple[TableState, DataFrame]] = {}
 
     @classmethod
@@ -61,14 +63,24 @@ class Warehouse:
     def __getitem__(self, table: Table) -> DataFrame:
         if table is STAGED_ROWS:
             return staged_rows(self)
-        if table is LOAD_LOG:
-            self.root.make(table.name)
+        if table is LOAD_LOG and self.root.exists(table.name):
             return self.spark.read.schema(table.schema).json(self.root.path(table.name))
         return self._read(table, self.state(table))
 
     def state(self, table: Table) -> TableState:
         """The table's committed state. A table that was never written is empty."""
-        return self.log.tables.get(table.name, TableState())
+        states = self.log.tables if self._pinned is None else self._pinned
+        return states.get(table.name, TableState())
+
+    def snapshot(self) -> Self:
+        """A view that goes on reading the tables as they are now, whatever is committed later.
+
+        Loads work on one, so that a rival's change to their target is noticed when they commit.
+        """
+        self.log.refresh()
+        view = copy(self)
+        view._pinned = self.log.tables
+        return view
 
     def for_update(self, table: Table) -> DataFrame:
         """The table with each row's place in storage. Updates must be derived from this."""

@@ -50,12 +50,12 @@ class StreamLoad:
         After a crash Spark offers the last batch again. Its id is stored in the same commit as
         its rows, so it is either skipped or was never visible.
         """
-        warehouse.log.refresh()
+        stored = warehouse.snapshot()
         if batch_id <= warehouse.log.stream_batches.get(self.name, -1):
             return
         now = utc_now()
         with failure_logged(warehouse, self.name, self.target, now):
-            warehouse.commit(self.name, self.draft_batch(warehouse, batch), now, batch_id)
+            warehouse.commit(self.name, self.draft_batch(stored, batch), now, batch_id)
 
 
 def accumulate(

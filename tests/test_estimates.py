@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from martwright.estimates import jobs
+from martwright.estimates import jobs, merging
 from martwright.estimates.distinct import BUSINESS_KEYS
 from martwright.estimates.distribution import MEMBER_FIELDS
 from martwright.plain_sql import plain_sql
@@ -27,6 +27,11 @@ def staged(folder):
     return PlainWarehouse(folder).rows(f"SELECT {columns} FROM ({plain_sql('staged_rows')})")
 
 
+@pytest.fixture(autouse=True)
+def two_real_merge_steps(monkeypatch):
+    monkeypatch.setattr(merging, "TASKS_PER_MERGE", 1)
+
+
 def close_to(count):
     return pytest.approx(count, rel=0.05, abs=2)
 

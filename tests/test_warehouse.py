@@ -105,6 +105,14 @@ def test_writers_may_share_a_warehouse_but_not_a_table(warehouse):
     assert tuples(reopened(warehouse)[SHELVED], "name") == [("elsewhere",)]
 
 
+def test_a_load_on_a_snapshot_cannot_insert_what_a_rival_just_inserted(warehouse):
+    snapshot = warehouse.snapshot()
+    load(warehouse, ITEMS, a1="first")
+    assert snapshot[ITEMS].isEmpty()
+    with pytest.raises(ConcurrentLoadError):
+        load(snapshot, ITEMS, a1="second")
+
+
 def test_updates_of_rows_that_have_since_moved_are_refused(warehouse):
     load(warehouse, ITEMS, a1="x")
     source = frame(warehouse.spark, "code string, name string", [("a1", "late")])

@@ -5,10 +5,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.entities.members import current_versions, first_payments, with_category_name
+from martwright.entities.members import (
+    current_versions,
+    first_payments,
+    located_customers,
+    with_category_name,
+)
 from martwright.functions.dates import CALENDAR, Calendar, with_order_period
 from martwright.functions.money import amounts
-from martwright.model.entities import CUSTOMERS, DISCOUNTS, ORDERS, PAYMENTS, PRODUCTS
+from martwright.model.entities import (
+    CUSTOMERS,
+    DISCOUNTS,
+    ENTITY_TABLES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+)
 from martwright.model.star import (
     DIM_CUSTOMERS,
     DIM_DATES,
@@ -117,6 +129,14 @@ def _linked(
     )
 
 
+def _customer_keys(tables: Tables) -> DataFrame:
+    """The dimension's keys. Its default row counts only if, like any member, it can be located."""
+    code = "customers_src_id"
+    unknown = located_customers(tables).where(f"{code} = '{UNKNOWN}'")
+    default_key = unknown.selectExpr(code, f"bigint({UNKNOWN_ID}) AS cust_surr_id").distinct()
+    return real_members(tables, DIM_CUSTOMERS).select(code, "cust_surr_id").unionByName(default_key)
+
+
 def _new_facts(orders: DataFrame, products: DataFrame, tables: Tables) -> DataFrame:
     def keys_of(dimension: Table, *carried: str) -> DataFrame:
         return tables[dimension].select(dimension.code_column, dimension.id_column, *carried)
@@ -124,12 +144,10 @@ def _new_facts(orders: DataFrame, products: DataFrame, tables: Tables) -> DataFr
     days = real_members(tables, DIM_DATES)
     dated = orders.join(keys_of(DIM_ORDERS), _KEY).join(days, "order_dt", "left_semi")
     rates = keys_of(DIM_DISCOUNTS, "discount_rate")
-    facts = _linked(dated, tables, rates, keys_of(DIM_CUSTOMERS), products)
+    facts = _linked(dated, tables, rates, _customer_keys(tables), products)
     unknown = {"payment_surr_id": UNKNOWN_ID}
     keyed = lookup(facts, keys_of(DIM_PAYMENTS), ["payments_src_id"], defaults=unknown)
     return with_order_period(keyed)
 
 
-FACTS_LOAD = Load(
-    FCT_ORDERS, (ORDERS, PAYMENTS, CUSTOMERS, DISCOUNTS, PRODUCTS, *DIMENSIONS), plan_facts
-)
+FACTS_LOAD = Load(FCT_ORDERS, ENTITY_TABLES + DIMENSIONS, plan_facts)

@@ -130,11 +130,13 @@ def write_export(folder: Path, rows: Mapping[Table, Iterable[Mapping[str, object
     return str(folder)
 
 
-def write_odd_export(folder: Path, seed: int = 0) -> str:
-    """Write the awkward export for a seed."""
+def write_odd_export(folder: Path, seed: int = 0, no_default_row: Iterable[Table] = ()) -> str:
+    """Write the awkward export for a seed; the named tables lack their default row."""
     rng = random.Random(seed)
     rows = {feed.table: _staged_rows(rng, feed) for feed in FEEDS}
     rows |= {table: _entity_rows(rng, table) for table in ENTITY_TABLES}
+    for table in no_default_row:
+        rows[table].remove(table.default_row)
     return write_export(folder, {**rows, FEED_FILES: _files(rng)})
 
 

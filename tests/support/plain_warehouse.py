@@ -85,7 +85,8 @@ class PlainWarehouse:
             stamps += "" if table is PRODUCTS else ", update_dt AS insert_dt"
             new_rows = f"""(SELECT * EXCLUDE (action, {stored_id}), {stamps}
                 FROM changes WHERE {is_new})"""
-        last_id = f"(SELECT greatest(max({table.id_column}), 0) FROM {table.name})"
+        # New ids start clear of the small ones at which broken links point.
+        last_id = f"(SELECT greatest(max({table.id_column}), 1000) FROM {table.name})"
         self._db.execute(
             f"""INSERT INTO {table.name} BY NAME
             SELECT *, {last_id} + row_number() OVER () AS {table.id_column} FROM {new_rows}"""

@@ -6,10 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from martwright.catalog import JOBS
-from martwright.model.entities import ENTITY_TABLES
+from martwright.model.entities import COUNTRIES, ENTITY_TABLES, PRODUCTS
 from martwright.model.table import NO_TIME, UNKNOWN_ID
 from tests.support.expected import expected_rows, has_exact_result
-from tests.support.odd_export import write_export
+from tests.support.odd_export import write_export, write_odd_export
 from tests.support.plain_warehouse import PlainWarehouse
 from tests.support.spark import assert_same_rows
 
@@ -30,16 +30,29 @@ JOBS_ON_EMPTY_TABLES = [
     "customer_rfm_scores",
     "stream_daily_sales",
 ]
+# These treat the unknown member specially, and must not assume that it is stored.
+JOBS_WITHOUT_DEFAULT_ROWS = [
+    "entity_layer_setup",
+    "fct_orders_load",
+    "check_foreign_keys",
+    "check_orders_lost_before_fact",
+    "sales_by_geography",
+]
 CASES = [
     *((export, name) for export in ("odd", "sample") for name in EXACT_JOBS),
     *(("empty", name) for name in JOBS_ON_EMPTY_TABLES),
+    *(("bare", name) for name in JOBS_WITHOUT_DEFAULT_ROWS),
 ]
 
 
 @pytest.fixture(scope="module")
 def exports(data_dir, odd_export, tmp_path_factory):
-    empty = write_export(tmp_path_factory.mktemp("empty"), {})
-    return {"odd": odd_export, "sample": str(data_dir / "sf0.001"), "empty": empty}
+    return {
+        "odd": odd_export,
+        "sample": str(data_dir / "sf0.001"),
+        "empty": write_export(tmp_path_factory.mktemp("empty"), {}),
+        "bare": write_odd_export(tmp_path_factory.mktemp("bare"), 1, [COUNTRIES, PRODUCTS]),
+    }
 
 
 @pytest.fixture(scope="module")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.reading import typed
+from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import materialize
 
@@ -70,59 +71,63 @@ def implausible_values(
     """One row for each staged value that lies more than ``threshold`` spreads from the usual.
 
     Each row names the order, the field and its ``value``, the ``usual_value``, the signed
-    ``score`` in spreads, and what it was ``compared_with``: a member field, or 'feed'.
+    ``score`` in spreads, and what it was ``compared_with``: a member field, or 'feed'. Copies
+    of a staged row are reported once.
     """
     members = list(dict.fromkeys(member for norm in norms for member in norm.members))
     order = ["feed", "ordernumber", "refresh_dt", *members]
-    numbers = (typed(norm.field).cast("double").alias(norm.field) for norm in norms)
-    values = materialize(staged.select(*order, *numbers))
-
+    values = staged.select(*order, *(typed(n.field).cast("double").alias(n.field) for n in norms))
+    levels = materialize(
+        values.withColumns({n.field: F.expr(n.scale.to_level.format(n.field)) for n in norms})
+    )
     # There is one row of habits per feed.
-    judged = values.join(F.broadcast(_habits(values, ["feed"], norms, min_rows)), "feed", "left")
-    for member in members:
+    feed_habits = F.broadcast(materialize(_habits(levels, ["feed"], norms, min_rows, "feed")))
+
+    def judged_by(member: str) -> DataFrame:
         key = ["feed", member]
         own_norms = [norm for norm in norms if member in norm.members]
-        judged = lookup(judged, _habits(values, key, own_norms, min_rows), key)
-
-    tests = [(norm, member) for norm in norms for member in norm.members]
-    is_far = [f"abs({_score(*test)}) > {threshold}D" for test in tests]
-    findings = ", ".join(_finding(*test) for test in tests)
-    return (
-        judged.where(" OR ".join(is_far))
-        .selectExpr(*order, f"inline(array_distinct(array({findings})))")
-        .where(f"abs(score) > {threshold}D")
-    )
-
+        own_habits = _habits(levels, key, own_norms, min_rows, "own")
+        findings = ", ".join(_finding(norm, member) for norm in own_norms)
+        return (
+            lookup(levels, own_habits, key)
+            .join(feed_habits, "feed")
+            .where(" OR ".join(f"abs({_score(norm)}) > {threshold}D" for norm in own_norms))
+            .selectExpr(*order, f"inline(array({findings}))")
+            .where(f"abs(score) > {threshold}D")
+        )
 
-def _habits(values: DataFrame, key: list[str], norms: Sequence[Norm], min_rows: int) -> DataFrame:
-    """Per key, the quartiles of each field's levels; null where too few rows have the field."""
-    quartiles = {
-        f"{norm.field}_by_{key[-1]}": f"""if(count({norm.field}) < {min_rows}, NULL,
-            percentile_approx({_level(norm)}, array(0.25, 0.5, 0.75), 200))"""
-        for norm in norms
-    }
-    habits = values.groupBy(*key).agg(*(F.expr(sql).alias(name) for name, sql in quartiles.items()))
-    return habits.dropna(how="all", subset=list(quartiles))
+    return union_all(map(judged_by, members)).distinct()
 
 
-def _level(norm: Norm) -> str:
-    return norm.scale.to_level.format(norm.field)
+def _habits(
+    levels: DataFrame, key: list[str], norms: Sequence[Norm], min_rows: int, prefix: str
+) -> DataFrame:
+    """Per key, the median and spread of each field; null where too few rows have the field."""
+    statistics = {}
+    for norm in norms:
+        quartiles = f"percentile_approx({norm.field}, array(0.25, 0.5, 0.75), 200)"
+        spread = f"({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_SPAN}D"
+        found = {"median": f"{quartiles}[1]", "spread": f"greatest({spread}, {norm.min_spread}D)"}
+        statistics |= {
+            f"{prefix}_{name}_{norm.field}": f"if(count({norm.field}) < {min_rows}, NULL, {sql})"
+            for name, sql in found.items()
+        }
+    habits = levels.groupBy(*key).agg(*(F.expr(f"{sql} AS {n}") for n, sql in statistics.items()))
+    return habits.dropna(how="all", subset=list(statistics))
 
 
-def _quartile(norm: Norm, member: str, index: int) -> str:
-    return f"coalesce({norm.field}_by_{member}, {norm.field}_by_feed)[{index}]"
+def _usual(statistic: str, norm: Norm) -> str:
+    return f"coalesce(own_{statistic}_{norm.field}, feed_{statistic}_{norm.field})"
 
 
-def _score(norm: Norm, member: str) -> str:
-    lower, median, upper = (_quartile(norm, member, index) for index in range(3))
-    spread = f"greatest(({upper} - {lower}) / {_QUARTILE_SPAN}D, {norm.min_spread}D)"
-    return f"({_level(norm)} - {median}) / {spread}"
+def _score(norm: Norm) -> str:
+    return f"({norm.field} - {_usual('median', norm)}) / {_usual('spread', norm)}"
 
 
 def _finding(norm: Norm, member: str) -> str:
     return f"""struct(
         '{norm.field}' AS column_name,
-        {norm.field} AS value,
-        round({norm.scale.to_value.format(_quartile(norm, member, 1))}, 2) AS usual_value,
-        {_score(norm, member)} AS score,
-        if({norm.field}_by_{member} IS NULL, 'feed', '{member}') AS compared_with)"""
+        round({norm.scale.to_value.format(norm.field)}, 2) AS value,
+        round({norm.scale.to_value.format(_usual('median', norm))}, 2) AS usual_value,
+        {_score(norm)} AS score,
+        if(own_median_{norm.field} IS NULL, 'feed', '{member}') AS compared_with)"""

@@ -11,6 +11,7 @@ from martwright.entities.members import (
     located_customers,
     with_category_name,
 )
+from martwright.entities.sales import with_payment
 from martwright.functions.dates import CALENDAR, Calendar, with_order_period
 from martwright.functions.money import amounts
 from martwright.model.entities import (
@@ -100,7 +101,7 @@ def fact_preview(entities: Tables, calendar: Calendar = CALENDAR) -> DataFrame:
         "products_src_id", "prod_category", "price_each", "cost_each"
     )
     orders = _first_orders(entities).where(calendar.covers("order_dt"))
-    return _linked(orders, entities, rates, customers, products)
+    return _linked(with_payment(orders, entities), entities, rates, customers, products)
 
 
 def _first_orders(tables: Tables) -> DataFrame:
@@ -116,13 +117,11 @@ def _by_entity_id(tables: Tables, entity: Table, members: DataFrame) -> DataFram
 
 
 def _linked(
-    orders: DataFrame, tables: Tables, rates: DataFrame, customers: DataFrame, products: DataFrame
+    paid: DataFrame, tables: Tables, rates: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Join orders to their first payment and to three sets of members with one row per code."""
-    payments = first_payments(tables[PAYMENTS], "payments_src_id", "cust_id", "discount_id")
+    """Join paid orders to three sets of members with one row per code, and work out amounts."""
     return (
-        orders.join(payments, "order_id")
-        .join(_by_entity_id(tables, DISCOUNTS, rates), "discount_id")
+        paid.join(_by_entity_id(tables, DISCOUNTS, rates), "discount_id")
         .join(_by_entity_id(tables, CUSTOMERS, customers), "cust_id")
         .join(_by_entity_id(tables, PRODUCTS, products), "prod_id")
         .withColumns(amounts())
@@ -141,13 +140,15 @@ def _new_facts(orders: DataFrame, products: DataFrame, tables: Tables) -> DataFr
     def keys_of(dimension: Table, *carried: str) -> DataFrame:
         return tables[dimension].select(dimension.code_column, dimension.id_column, *carried)
 
-    days = real_members(tables, DIM_DATES)
-    dated = orders.join(keys_of(DIM_ORDERS), _KEY).join(days, "order_dt", "left_semi")
-    rates = keys_of(DIM_DISCOUNTS, "discount_rate")
-    facts = _linked(dated, tables, rates, _customer_keys(tables), products)
     unknown = {"payment_surr_id": UNKNOWN_ID}
-    keyed = lookup(facts, keys_of(DIM_PAYMENTS), ["payments_src_id"], defaults=unknown)
-    return with_order_period(keyed)
+    payments = lookup(tables[PAYMENTS], keys_of(DIM_PAYMENTS), ["payments_src_id"], "left", unknown)
+    paid = (
+        orders.join(keys_of(DIM_ORDERS), _KEY)
+        .join(real_members(tables, DIM_DATES), "order_dt", "left_semi")
+        .join(first_payments(payments, "payment_surr_id", "cust_id", "discount_id"), "order_id")
+    )
+    rates = keys_of(DIM_DISCOUNTS, "discount_rate")
+    return with_order_period(_linked(paid, tables, rates, _customer_keys(tables), products))
 
 
 FACTS_LOAD = Load(FCT_ORDERS, ENTITY_TABLES + DIMENSIONS, plan_facts)

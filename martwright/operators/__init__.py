@@ -1 +1,4 @@
-"""Warehouse operators over any DataFrame. All of them withstand hot keys."""
+"""Warehouse operators over any DataFrame. All of them withstand hot keys.
+
+Column names must be plain SQL identifiers; those with a leading underscore are reserved.
+"""

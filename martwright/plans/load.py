@@ -6,7 +6,7 @@ from datetime import datetime
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.reading import unreadable
@@ -39,10 +39,10 @@ class Screen:
         """The rows that the load works with."""
         return staged.where(F.isnotnull(self.key) & ~unreadable(*self.values))
 
-    def rejected(self, staged: DataFrame) -> DataFrame:
-        """The rows that the load sets aside."""
-        faulty, keyless = unreadable(*self.values), F.isnull(self.key)
-        return staged.where(faulty if self.missing_key == "allowed" else faulty | keyless)
+    def rejects(self) -> Column:
+        """True for the rows that the load sets aside."""
+        faulty = unreadable(*self.values)
+        return faulty if self.missing_key == "allowed" else faulty | F.isnull(self.key)
 
     def enforce(self, staged: DataFrame) -> None:
         """Raise ``BadDataError`` at the first row that a strict load cannot accept."""

@@ -5,17 +5,19 @@ from concurrent.futures import CancelledError, Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
-from threading import Event
+from threading import Event, Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.model.feeds import STAGED_ROWS
 from martwright.model.table import Table
 from martwright.plans.audit import failure_logged
-from martwright.plans.load import Load
+from martwright.plans.load import Load, Screen
 from martwright.session import side_by_side
 from martwright.sources.load_log import Draft
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 
@@ -48,7 +50,8 @@ def run_loads(
         What was committed, by target. Failed loads are missing.
     """
     stored = warehouse.snapshot()
-    run = _Run(stored, stored if inputs is None else inputs, load_time, strict, keep_going)
+    screens = [load.screen for load in loads if load.screen]
+    run = _Run(stored, stored if inputs is None else inputs, screens, load_time, strict, keep_going)
     drafting, committed = {}, {}
     with ThreadPoolExecutor(len(loads)) as pool:
         for load in loads:
@@ -76,14 +79,19 @@ def replace_tables(
         warehouse.commit(proc_name, side_by_side(warehouse.spark, *writes), load_time)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Run:
+    """What the loads of one run share."""
+
     warehouse: Warehouse
     inputs: Tables
+    screens: list[Screen]
     load_time: datetime
     strict: bool
     keep_going: bool
     ended: Event = field(default_factory=Event)
+    _suspects: DataFrame | None = None
+    _suspects_lock: Lock = field(default_factory=Lock)
 
     def draft(self, load: Load, earlier: _Drafting) -> list[Draft]:
         """Wait for the load's sources, then write its changes and the rows that it sets aside."""
@@ -95,14 +103,23 @@ class _Run:
             if self.strict:
                 load.screen.enforce(staged)
             tables[STAGED_ROWS] = load.screen.usable(staged)
-            rejected = load.screen.rejected(staged)
-            writes.append(partial(self.warehouse.draft_replacement, load.rejects, rejected))
+            writes.append(partial(self._set_aside, load, staged))
         changes = load.plan(tables, self.load_time)
         if self.ended.is_set():
             raise CancelledError
         write_target = partial(self.warehouse.draft, load.target, changes)
         return side_by_side(self.warehouse.spark, write_target, *writes)
 
+    def _set_aside(self, load: Load, staged: DataFrame) -> Draft:
+        """Rejected rows are kept whole, so the run's screens share one scan of all columns."""
+        if len(self.screens) > 1:
+            with self._suspects_lock:
+                if self._suspects is None:
+                    by_any = F.greatest(*(screen.rejects() for screen in self.screens))
+                    self._suspects = materialize(staged.where(by_any))
+            staged = self._suspects
+        return self.warehouse.draft_replacement(load.rejects, staged.where(load.screen.rejects()))
+
     def _source(self, table: Table, earlier: _Drafting) -> DataFrame:
         if table not in earlier:
             return self.inputs[table]

@@ -1,6 +1,6 @@
 """Continuous versions of the loads and monitors, on Structured Streaming.
 
-Orders arrive months late and still count, so no watermark could ever expire these streams'
-state. They keep it in warehouse tables instead of executor memory, and each micro-batch is an
-ordinary load that is committed exactly once.
+Orders arrive months late and still count, and one feed may lag far behind the other. So instead
+of expiring state behind a watermark, these streams keep it in warehouse tables, and each
+micro-batch is an ordinary load that is committed exactly once.
 """

@@ -1,30 +1,47 @@
-"""Watch a feed's delivery folder and merge each arriving CSV file into staging."""
+"""Watch folders for arriving files: delivered CSV, or staged rows as Parquet.
 
-from pyspark.sql import DataFrame
+Files must be moved into a watched folder whole, and are never changed there.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.dates import utc_now
-from martwright.model.feeds import Feed
+from martwright.model.feeds import FEEDS, Feed
+from martwright.operators.frames import union_all
 from martwright.sources.csv_records import located_lines, records_of_lines
 from martwright.sources.load_log import Draft
+from martwright.sources.tables import from_feed
 from martwright.sources.warehouse import Warehouse
 from martwright.staging.files import draft_merge
 from martwright.streaming.sink import StreamLoad
 
+# A moved file keeps its time, and by default Spark skips files a week older than the newest.
+_WATCHING = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def inbox_writer(
     warehouse: Warehouse, feed: Feed, folder: str, manifest: DataFrame | None = None
 ) -> DataStreamWriter:
-    """A writer that merges the files appearing below ``folder``. Add a trigger and start it.
+    """A writer that merges the CSV files appearing below ``folder``. Add a trigger and start it.
 
-    Files must be moved into the folder whole. Each batch is merged as ``load_files`` would, so
-    the result does not depend on how many files arrive at once. Malformed files are logged and
-    quarantined, and the stream goes on.
+    Each batch is merged as ``load_files`` would, so the result does not depend on how many files
+    arrive at once. Malformed files are logged and quarantined, and the stream goes on.
     """
 
     def draft_batch(target: Warehouse, lines: DataFrame) -> list[Draft]:
         return draft_merge(target, feed, records_of_lines(lines), utc_now(), manifest)
 
-    source = warehouse.spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
+    source = warehouse.spark.readStream.options(**_WATCHING).text(folder, lineSep="\n")
     lines = located_lines(source)
     return StreamLoad(feed.table, tuple(lines.columns), draft_batch).writer(warehouse, lines)
+
+
+def staged_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The staged rows in the Parquet files that appear below ``<landing>/<feed>``, as a stream."""
+
+    def arrivals(feed: Feed) -> DataFrame:
+        reader = spark.readStream.schema(feed.table.schema).options(**_WATCHING)
+        return from_feed(reader.parquet(f"{landing}/{feed.name}"), feed)
+
+    return union_all(map(arrivals, FEEDS))

@@ -6,32 +6,20 @@ works off what has arrived, and stops.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.dates import time_sql
 from martwright.model.feeds import FEEDS, Feed
-from martwright.operators.frames import union_all
 from martwright.session import settings, side_by_side
 from martwright.sources.archive import manifest_of, unpack
 from martwright.sources.scratch import Scratch
-from martwright.sources.tables import from_feed
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.inbox import inbox_writer
+from martwright.streaming.inbox import inbox_writer, staged_stream
 from martwright.streaming.sink import StreamLoad
 
 
-def staged_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """The staged rows in the Parquet files that appear below ``<landing>/<feed>``, as a stream."""
-
-    def arrivals(feed: Feed) -> DataFrame:
-        reader = spark.readStream.schema(feed.table.schema).option("recursiveFileLookup", True)
-        return from_feed(reader.parquet(f"{landing}/{feed.name}"), feed)
-
-    return union_all(map(arrivals, FEEDS))
-
-
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream, process everything that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -109,3 +109,15 @@ def test_unusable_rows_are_set_aside_or_fail(warehouse, load, row, set_aside, fa
         assert not warehouse.root.exists(load.target.name)
         run_loads(warehouse, [load], NOW, tables)
     assert tuples(warehouse[load.rejects]) == (tuples(tables[STAGED_ROWS]) if set_aside else [])
+
+
+def test_loads_of_one_run_each_set_aside_their_own_rows(warehouse):
+    tables = inputs(
+        warehouse,
+        {"ordernumber": "sound", "productcode": "P"},
+        {"ordernumber": "bad price", "productcode": "P", "price_each": "?"},
+        {"ordernumber": "bad date", "productcode": "P", "orderdate": "?"},
+    )
+    run_loads(warehouse, [PRODUCTS_LOAD, ORDERS_LOAD], NOW, tables)
+    assert tuples(warehouse[PRODUCTS_LOAD.rejects], "ordernumber") == [("bad price",)]
+    assert tuples(warehouse[ORDERS_LOAD.rejects], "ordernumber") == [("bad date",)]

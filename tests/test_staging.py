@@ -54,9 +54,9 @@ def test_files_merge_by_modification_time_and_reloading_changes_nothing(warehous
         ("too", "too,short"),
     ]
 
-    state = warehouse.state(COMPANY.table)
+    before = warehouse.snapshot()
     load_files(warehouse, COMPANY, inbox, NOW)
-    assert warehouse.state(COMPANY.table) == state
+    assert all(warehouse.state(t) == before.state(t) for t in (COMPANY.table, COMPANY.quarantine))
     assert file_log(warehouse).select("id").distinct().count() == 6
 
 

@@ -1,5 +1,6 @@
 """Streams under crashes, and under other orders and groupings of arrival."""
 
+import os
 import random
 from datetime import datetime
 
@@ -9,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 from martwright import Export, Warehouse
 from martwright.model.feeds import COMPANY, FEEDS, STAGED_ROWS
 from martwright.sources.load_log import LOAD_LOG
+from martwright.streaming.inbox import inbox_writer, staged_stream
 from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
 from martwright.streaming.monitors import CLASHES_STREAM, delivery_quality_stream
 from martwright.streaming.orders import DAILY_SALES_STREAM
-from martwright.streaming.replay import drain, replay_staged_rows, staged_stream
+from martwright.streaming.replay import drain, replay_staged_rows
 from tests.support.expected import expected_rows
+from tests.support.odd_export import csv_text
 from tests.support.spark import assert_same_rows, table_frame, tuples
 
 
@@ -62,6 +65,17 @@ def test_an_outdated_delivery_does_not_rewrite_product_history(warehouse):
     assert tuples(warehouse[load.target], "price_each", "is_active") == [(2, "Y")]
 
 
+def test_a_file_with_an_old_time_is_still_picked_up_and_none_twice(warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, year in (("1", 2025), ("2", 2020)):
+        (inbox / f"{number}.csv").write_text(csv_text(COMPANY, [{"ordernumber": number}]))
+        os.utime(inbox / f"{number}.csv", (0, datetime(year, 1, 1).timestamp()))
+        drain(inbox_writer(warehouse, COMPANY, str(inbox)))
+
+    assert tuples(warehouse[COMPANY.table], "ordernumber") == [("1",), ("2",)]
+    assert warehouse[COMPANY.file_log].count() == 2
+
+
 @pytest.mark.parametrize("crash_after_commit", [False, True])
 def test_a_crashed_batch_is_counted_exactly_once(warehouse, tmp_path, crash_after_commit):
     class Crashing(Warehouse):

@@ -1,4 +1,4 @@
-"""The library's jobs and tables by name, for the command line."""
+"""The library's jobs, streams and tables by name, for the command line."""
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction
@@ -18,8 +18,12 @@ from martwright.reports import jobs as report_jobs
 from martwright.runs import jobs as run_jobs
 from martwright.sources.load_log import LOAD_LOG
 from martwright.staging import jobs as staging_jobs
+from martwright.staging.rows import ACCEPTED_ROWS, QUARANTINED_ROWS
 from martwright.star import jobs as star_jobs
 from martwright.streaming import jobs as stream_jobs
+from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
+from martwright.streaming.monitors import CLASHES_STREAM, DELIVERY_QUALITY_STREAM
+from martwright.streaming.orders import DAILY_SALES_STREAM, ORDER_FACTS_STREAM
 
 _JOB_MODULES = (
     staging_jobs,
@@ -40,6 +44,22 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    load.target.name: load
+    for load in (
+        PRODUCT_VERSIONS_STREAM,
+        CUSTOMER_SURNAMES_STREAM,
+        ORDER_FACTS_STREAM,
+        DAILY_SALES_STREAM,
+        DELIVERY_QUALITY_STREAM,
+        CLASHES_STREAM,
+    )
+}
+
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+LAYERS = {"entities": ENTITY_TABLES, "star": STAR_TABLES, "all": ENTITY_TABLES + STAR_TABLES}
+LOADABLE = LAYERS | {table.name: (table,) for table in LAYERS["all"]}
+
 TABLES = {
     table.name: table
     for table in (
@@ -49,6 +69,10 @@ TABLES = {
         *(feed.file_log for feed in FEEDS),
         *(feed.quarantine for feed in FEEDS),
         *(load.rejects for load in ENTITY_LOADS if load.screen),
+        *(feed.unnumbered for feed in FEEDS),
+        *(load.target for load in STREAMS.values()),
+        ACCEPTED_ROWS,
+        QUARANTINED_ROWS,
         CHECK_REGISTRY,
         LOAD_LOG,
     )

@@ -76,6 +76,11 @@ class Feed:
         columns = {**dict.fromkeys(self.fields, TEXT), "refresh_dt": TIMESTAMP}
         return Table(f"src_{self.name}_sales", columns)
 
+    @cached_property
+    def unnumbered(self) -> Table:
+        """Where deduplication puts the staged rows that have no order number."""
+        return Table(f"{self.table.name}_unnumbered", self.table.columns)
+
     @cached_property
     def file_log(self) -> Table:
         """The audit table with one row for each time a file of this feed was offered."""

@@ -24,7 +24,7 @@ from martwright.quality.staged import (
 )
 from martwright.sources.tables import Export
 from martwright.sources.warehouse import Warehouse, open_tables
-from martwright.star.layer import load_star, with_star
+from martwright.star.layer import load_star, stored_calendar, with_star
 
 
 def check_no_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,8 @@ def check_star_transfer(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_orders_lost_before_fact(spark: SparkSession, folder: str) -> DataFrame:
     """List the stored orders that the fact load would drop, each with its reason."""
-    return lost_orders(open_tables(spark, folder))
+    tables = open_tables(spark, folder)
+    return lost_orders(tables, stored_calendar(tables))
 
 
 def check_product_history(spark: SparkSession, folder: str) -> DataFrame:

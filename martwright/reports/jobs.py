@@ -1,9 +1,15 @@
-"""Report jobs on a folder, which may be an export or a warehouse's root."""
+"""Report jobs on a folder, which may be an export or a warehouse's root.
+
+They cover the days of the warehouse's date dimension, or else the standard calendar.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.reports import customers, products, revenue
 from martwright.sources.warehouse import open_tables
+from martwright.star.layer import stored_calendar
 
 
 def star_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,59 +19,64 @@ def star_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and buyers, rolled up from city to country to the whole business."""
-    return revenue.by_geography(open_tables(spark, folder))
+    return _report(revenue.by_geography, spark, folder)
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's monthly net revenue and margin, with year-to-date totals and growth."""
-    return revenue.monthly_trend(open_tables(spark, folder))
+    return _report(revenue.monthly_trend, spark, folder)
 
 
 def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What each discount code cost and what margin it left, per year."""
-    return revenue.by_discount(open_tables(spark, folder))
+    return _report(revenue.by_discount, spark, folder)
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, cancellations and returns by year, feed and payment method."""
-    return revenue.by_payment_type(open_tables(spark, folder))
+    return _report(revenue.by_payment_type, spark, folder)
 
 
 def top_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's ten largest customers by net revenue."""
-    return customers.top_per_country(open_tables(spark, folder))
+    return _report(customers.top_per_country, spark, folder)
 
 
 def daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and buyers of every day, with the buyers of the trailing 28 days."""
-    return customers.daily_activity(open_tables(spark, folder))
+    return _report(customers.daily_activity, spark, folder)
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each first-order month come back in each later month."""
-    return customers.cohort_retention(open_tables(spark, folder))
+    return _report(customers.cohort_retention, spark, folder)
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's scores from 1 to 5 for recency, frequency and net revenue."""
-    return customers.rfm_scores(open_tables(spark, folder))
+    return _report(customers.rfm_scores, spark, folder)
 
 
 def top_products_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each category in each quarter."""
-    return products.top_per_quarter(open_tables(spark, folder))
+    return _report(products.top_per_quarter, spark, folder)
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Products in classes A, B and C by their cumulative share of revenue."""
-    return products.abc_classes(open_tables(spark, folder))
+    return _report(products.abc_classes, spark, folder)
 
 
 def orders_at_historical_price(spark: SparkSession, folder: str) -> DataFrame:
     """Every order at the price known on its day, and what today's price restates."""
-    return products.at_historical_price(open_tables(spark, folder))
+    return _report(products.at_historical_price, spark, folder)
 
 
 def product_catalog_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The product range and its prices at the start of each quarter."""
-    return products.catalog_snapshots(open_tables(spark, folder))
+    return _report(products.catalog_snapshots, spark, folder)
+
+
+def _report(report: Callable[..., DataFrame], spark: SparkSession, folder: str) -> DataFrame:
+    tables = open_tables(spark, folder)
+    return report(tables, calendar=stored_calendar(tables))

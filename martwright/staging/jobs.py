@@ -24,14 +24,8 @@ from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Export
 from martwright.sources.warehouse import Warehouse, open_tables
 from martwright.staging.files import file_log, load_files, load_records, validate_files
-from martwright.staging.rows import (
-    ACCEPTED_ROWS,
-    QUARANTINED_ROWS,
-    conformed,
-    latest_per_order,
-    split_by_faults,
-    with_removed_rows,
-)
+from martwright.staging.rows import QUARANTINED_ROWS, conformed, with_removed_rows
+from martwright.staging.upkeep import deduplicate, quarantine_faulty_rows
 
 FILE_VERDICTS = Table(
     "file_verdicts",
@@ -90,29 +84,19 @@ def csv_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Split the staged rows into accepted and quarantined ones, and return one row per fault."""
-    accepted, rejected = split_by_faults(open_tables(spark, folder)[STAGED_ROWS])
     warehouse = Warehouse.temporary(spark)
-    outputs = {QUARANTINED_ROWS: rejected, ACCEPTED_ROWS: accepted}
-    replace_tables(warehouse, "quarantine_staged_rows", outputs, LOAD_TIME)
+    quarantine_faulty_rows(warehouse, LOAD_TIME, open_tables(spark, folder))
     return warehouse[QUARANTINED_ROWS].selectExpr(
         "feed", "ordernumber", "refresh_dt", "inline(faults)"
     )
 
 
 def staging_deduplicate(spark: SparkSession, folder: str, feed: Feed = INDIVIDUAL) -> DataFrame:
-    """Rewrite a staging table with each order's latest row, and count the rows it replaces.
-
-    Rows without an order number move to a table of their own.
-    """
-    rows = open_tables(spark, folder)[feed.table]
-    warehouse = Warehouse.temporary(spark)
-    unnumbered = replace(feed.table, name=f"{feed.table.name}_unnumbered")
-    outputs = {
-        feed.table: latest_per_order(rows, feed),
-        unnumbered: rows.where("ordernumber IS NULL"),
-    }
-    replace_tables(warehouse, f"{feed.table.name}_deduplicate", outputs, LOAD_TIME)
-    return with_removed_rows(warehouse[feed.table], rows)
+    """Rewrite a staging table with each order's latest row, and count the rows it replaces."""
+    export = Export(spark, folder)
+    warehouse = Warehouse.temporary(spark).adopt(export, [feed.table])
+    deduplicate(warehouse, feed, LOAD_TIME)
+    return with_removed_rows(warehouse[feed.table], export[feed.table])
 
 
 def feeds_conformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from martwright.functions.dates import CALENDAR, Calendar
-from martwright.model.star import FCT_ORDERS, STAR_TABLES
-from martwright.plans.layers import create_missing
+from martwright.model.star import DIM_DATES, FCT_ORDERS, STAR_TABLES
+from martwright.plans.layers import create_missing, real_members
 from martwright.plans.load import Load
 from martwright.plans.runner import run_loads
 from martwright.plans.trial import LOAD_TIME
@@ -48,6 +48,14 @@ def load_star(
     run_loads(warehouse, star_loads(calendar), load_time, entities)
 
 
+def stored_calendar(tables: Tables) -> Calendar:
+    """The days that a warehouse's date dimension spans; without any, the standard calendar."""
+    if not isinstance(tables, Warehouse) or tables.state(DIM_DATES).rows <= 1:
+        return CALENDAR
+    days = real_members(tables, DIM_DATES)
+    return Calendar(*days.selectExpr("min(order_dt)", "max(order_dt)").first())
+
+
 def has_star(tables: Tables) -> bool:
     """Whether the tables include a stored star."""
     return isinstance(tables, Warehouse) and FCT_ORDERS in tables

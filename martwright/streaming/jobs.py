@@ -4,14 +4,18 @@ Each replays the export's history through one stream into a temporary warehouse,
 restarting the stream on the way, and returns the table that the stream maintains.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.model.feeds import ALL_FIELDS, FEED_FILES, INDIVIDUAL, STAGED_ROWS
-from martwright.sources.tables import Export, from_feed
-from martwright.sources.warehouse import Warehouse, open_tables
+from martwright.model.entities import CUSTOMERS, DISCOUNTS, PRODUCTS
+from martwright.model.feeds import ALL_FIELDS, FEED_FILES, STAGED_ROWS
+from martwright.model.table import Table
+from martwright.sources.tables import Export
+from martwright.sources.warehouse import Warehouse
 from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
-from martwright.streaming.monitors import CLASHES_STREAM, delivery_quality_stream
-from martwright.streaming.orders import DAILY_SALES_STREAM, order_facts_stream
+from martwright.streaming.monitors import CLASHES_STREAM, DELIVERY_QUALITY_STREAM
+from martwright.streaming.orders import DAILY_SALES_STREAM, ORDER_FACTS_STREAM
 from martwright.streaming.replay import replay_files, replay_staged_rows
 from martwright.streaming.sink import StreamLoad
 
@@ -25,38 +29,38 @@ def stream_csv_to_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain product versions as deliveries arrive."""
-    return _replayed(PRODUCT_VERSIONS_STREAM, open_tables(spark, folder)[STAGED_ROWS])
+    return _replayed(PRODUCT_VERSIONS_STREAM, Export(spark, folder))
 
 
 def stream_customers_scd1(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each individual customer's current surname."""
-    persons = from_feed(open_tables(spark, folder)[INDIVIDUAL.table], INDIVIDUAL)
-    return _replayed(CUSTOMER_SURNAMES_STREAM, persons)
+    return _replayed(CUSTOMER_SURNAMES_STREAM, Export(spark, folder))
 
 
 def stream_order_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Turn arriving orders into priced facts with entity keys, each order once."""
-    tables = open_tables(spark, folder)
-    return _replayed(order_facts_stream(tables), tables[STAGED_ROWS]).drop("order_period")
+    facts = _replayed(ORDER_FACTS_STREAM, Export(spark, folder), [PRODUCTS, CUSTOMERS, DISCOUNTS])
+    return facts.drop("order_period")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep sales totals per feed and order day, correcting old days when late orders arrive."""
-    return _replayed(DAILY_SALES_STREAM, open_tables(spark, folder)[STAGED_ROWS])
+    return _replayed(DAILY_SALES_STREAM, Export(spark, folder))
 
 
 def stream_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Count each delivery's missing keys, unreadable values and unknown members."""
-    tables = open_tables(spark, folder)
-    return _replayed(delivery_quality_stream(tables), tables[STAGED_ROWS])
+    return _replayed(DELIVERY_QUALITY_STREAM, Export(spark, folder), [PRODUCTS, CUSTOMERS])
 
 
 def stream_order_number_clashes(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert when both feeds deliver one order number within 35 days."""
-    return _replayed(CLASHES_STREAM, open_tables(spark, folder)[STAGED_ROWS])
+    return _replayed(CLASHES_STREAM, Export(spark, folder))
 
 
-def _replayed(load: StreamLoad, staged: DataFrame) -> DataFrame:
-    warehouse = Warehouse.temporary(staged.sparkSession)
-    replay_staged_rows(warehouse, load, staged)
+def _replayed(load: StreamLoad, export: Export, entities: Sequence[Table] = ()) -> DataFrame:
+    warehouse = Warehouse.temporary(export.spark)
+    if entities:
+        warehouse.adopt(export, entities)
+    replay_staged_rows(warehouse, load, export[STAGED_ROWS])
     return warehouse[load.target].select(*load.target.columns)

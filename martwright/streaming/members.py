@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities.products import PRICED_PRODUCT, with_prices
+from martwright.model.feeds import INDIVIDUAL
 from martwright.model.table import MISSING, PRICE, TEXT, TIMESTAMP, UNKNOWN, VALIDITY, Table
 from martwright.operators.changes import Changes
 from martwright.operators.frames import union_all
@@ -103,5 +104,8 @@ PRODUCT_VERSIONS_STREAM = StreamLoad(
     draft_product_versions,
 )
 CUSTOMER_SURNAMES_STREAM = StreamLoad(
-    CUSTOMER_SURNAMES, ("refresh_dt", "customercode", "customer_surname"), draft_customer_surnames
+    CUSTOMER_SURNAMES,
+    ("refresh_dt", "customercode", "customer_surname"),
+    draft_customer_surnames,
+    condition=f"feed = '{INDIVIDUAL.name}'",
 )

@@ -1,7 +1,5 @@
 """Watch arriving staged rows for poor deliveries and for order numbers used by both feeds."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from martwright.operators.changes import Changes
 from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup
 from martwright.sources.load_log import Draft
-from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.sink import StreamLoad, accumulate, remember
 
@@ -46,7 +43,7 @@ SIGHTINGS = Table(
 _KEYS = ("ordernumber", "productcode", "customercode")
 
 
-def draft_delivery_quality(entities: Tables, warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
+def draft_delivery_quality(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
     """Count each delivery day's rows with missing keys, unreadable values or unknown members.
 
     The alert is raised while more than ``ALERT_PERCENT`` of a day's rows are unreadable.
@@ -59,8 +56,8 @@ def draft_delivery_quality(entities: Tables, warehouse: Warehouse, batch: DataFr
         F.expr(" OR ".join(f"{name} IS NULL" for name in _KEYS)).alias("null_key"),
         unreadable(*LOADED_VALUES).alias("unreadable"),
     )
-    rows = lookup(rows, lowest_ids(entities, PRODUCTS, "productcode"), ["productcode"])
-    rows = lookup(rows, lowest_ids(entities, CUSTOMERS, "customercode"), ["customercode"])
+    rows = lookup(rows, lowest_ids(warehouse, PRODUCTS, "productcode"), ["productcode"])
+    rows = lookup(rows, lowest_ids(warehouse, CUSTOMERS, "customercode"), ["customercode"])
     counted = {
         "row_count": "true",
         "null_key_rows": "null_key",
@@ -80,12 +77,6 @@ def draft_delivery_quality(entities: Tables, warehouse: Warehouse, batch: DataFr
     return [warehouse.draft(DELIVERY_QUALITY, changes)]
 
 
-def delivery_quality_stream(entities: Tables) -> StreamLoad:
-    """The load of ``DELIVERY_QUALITY`` from staged rows that arrive in any order."""
-    columns = ("feed", "refresh_dt", *_KEYS, *LOADED_VALUES)
-    return StreamLoad(DELIVERY_QUALITY, columns, partial(draft_delivery_quality, entities))
-
-
 def draft_clashes(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
     """Append an alert wherever both feeds delivered a number within ``CLASH_HOURS``.
 
@@ -118,4 +109,7 @@ def _alert(unreadable_rows: str, row_count: str) -> str:
     return f"{unreadable_rows} * 100 > {row_count} * {ALERT_PERCENT}"
 
 
+DELIVERY_QUALITY_STREAM = StreamLoad(
+    DELIVERY_QUALITY, ("feed", "refresh_dt", *_KEYS, *LOADED_VALUES), draft_delivery_quality
+)
 CLASHES_STREAM = StreamLoad(CLASHES, tuple(SIGHTINGS.columns), draft_clashes)

@@ -1,14 +1,12 @@
 """Turn arriving staged rows into priced facts and daily totals."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from martwright.entities.members import current_versions, with_id
 from martwright.entities.sales import with_discount
-from martwright.functions.dates import CALENDAR, Calendar, with_order_period
+from martwright.functions.dates import with_order_period
 from martwright.functions.money import gross_amount, net_amount
 from martwright.functions.reading import typed
 from martwright.functions.text import row_digest
@@ -31,8 +29,8 @@ from martwright.operators.changes import Changes
 from martwright.operators.joins import absent_from, lookup, present_in
 from martwright.operators.picking import first_per_key
 from martwright.sources.load_log import Draft
-from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
+from martwright.star.layer import stored_calendar
 from martwright.streaming.sink import StreamLoad, accumulate, remember
 
 LATE_AFTER_DAYS = 45
@@ -79,37 +77,30 @@ COUNTED_ROWS = Table(
 _CODES = ("productcode", "customercode", "discount_code")
 
 
-def draft_order_facts(
-    entities: Tables, calendar: Calendar, warehouse: Warehouse, batch: DataFrame
-) -> list[Draft]:
+def draft_order_facts(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
     """Append a fact for each order number that has none, from its earliest readable row.
 
     Prices and keys come from the entities as they stand; unknown codes give the unknown member.
+    Like the star, it takes only orders within the warehouse's calendar.
     """
     key = ["ordernumber"]
     readable = _with_order_values(batch).dropna(subset=[*key, "quantity"])
     orders = first_per_key(
-        readable.where(calendar.covers("order_dt")),
+        readable.where(stored_calendar(warehouse).covers("order_dt")),
         key,
         ["refresh_dt", "feed_rank", "order_dt", "quantity", *_CODES],
     )
     new = absent_from(orders, present_in(warehouse[ORDER_FACTS], batch, key), key)
-    prices = current_versions(entities[PRODUCTS]).selectExpr(
+    prices = current_versions(warehouse[PRODUCTS]).selectExpr(
         "products_src_id AS productcode", "prod_id", "price_each"
     )
     facts = lookup(new, prices, ["productcode"], defaults={"prod_id": UNKNOWN_ID, "price_each": 0})
-    facts = with_id(facts, entities, CUSTOMERS, "customercode")
-    facts = with_id(facts, entities, DISCOUNTS, "discount_code").drop("discount_code")
-    facts = with_discount(facts, entities).withColumn("net_amount", net_amount())
+    facts = with_id(facts, warehouse, CUSTOMERS, "customercode")
+    facts = with_id(facts, warehouse, DISCOUNTS, "discount_code").drop("discount_code")
+    facts = with_discount(facts, warehouse).withColumn("net_amount", net_amount())
     return [warehouse.draft(ORDER_FACTS, Changes(inserts=with_order_period(facts)))]
 
 
-def order_facts_stream(entities: Tables, calendar: Calendar = CALENDAR) -> StreamLoad:
-    """The load of ``ORDER_FACTS`` from staged rows that arrive in ``refresh_dt`` order."""
-    columns = ("feed_rank", "refresh_dt", "ordernumber", "orderdate", "quantityordered", *_CODES)
-    return StreamLoad(ORDER_FACTS, columns, partial(draft_order_facts, entities, calendar))
-
-
 def draft_daily_sales(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
     """Add a batch to the totals of its order days, however old, counting exact copies once.
 
@@ -138,4 +129,9 @@ def _with_order_values(staged: DataFrame) -> DataFrame:
     return staged.withColumns(values)
 
 
+ORDER_FACTS_STREAM = StreamLoad(
+    ORDER_FACTS,
+    ("feed_rank", "refresh_dt", "ordernumber", "orderdate", "quantityordered", *_CODES),
+    draft_order_facts,
+)
 DAILY_SALES_STREAM = StreamLoad(DAILY_SALES, ("feed", "refresh_dt", *ALL_FIELDS), draft_daily_sales)

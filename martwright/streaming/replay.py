@@ -30,8 +30,9 @@ def replay_staged_rows(
 ) -> None:
     """Deliver staged rows to a stream load in ``refresh_dt`` order, whole deliveries at a time."""
     fields = [name for name in load.columns if name not in ("feed", "feed_rank")]
+    relevant = staged.where(load.condition)
+    rows = relevant.select(_wave(relevant, "refresh_dt", waves).alias("wave"), "feed", *fields)
     with Scratch(warehouse.spark) as landing:
-        rows = staged.select(_wave(staged, "refresh_dt", waves).alias("wave"), "feed", *fields)
         rows.write.parquet(landing.path("waiting"), partitionBy=["wave", "feed"])
         for wave in range(waves):
             for feed in FEEDS:

@@ -24,11 +24,13 @@ class StreamLoad:
         target: The table that it maintains.
         columns: What it needs of the stream; nothing else is read.
         draft_batch: Writes one micro-batch's changes, the target's draft first.
+        condition: SQL for the rows of the stream that concern it.
     """
 
     target: Table
     columns: tuple[str, ...]
     draft_batch: Callable[[Warehouse, DataFrame], list[Draft]]
+    condition: str = "true"
 
     @property
     def name(self) -> str:
@@ -39,7 +41,8 @@ class StreamLoad:
         """A writer that resumes from its progress in the warehouse. Add a trigger and start it."""
         checkpoint = warehouse.root.path(f"_checkpoints/{self.name}")
         return (
-            stream.select(*self.columns)
+            stream.where(self.condition)
+            .select(*self.columns)
             .writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: self.apply(warehouse, batch, batch_id))
         )

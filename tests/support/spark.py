@@ -22,6 +22,7 @@ def small_session() -> SparkSession:
     spark = build_session(
         {
             "spark.master": "local[*,2]",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",

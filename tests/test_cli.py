@@ -1,14 +1,16 @@
 """The command line, from an empty folder to a checked star."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from martwright import Warehouse
 from martwright.catalog import JOBS
 from martwright.cli import main
-from martwright.model.feeds import INDIVIDUAL
+from martwright.model.feeds import FEEDS, INDIVIDUAL
 from martwright.star.facts import fact_view
+from martwright.streaming.members import CUSTOMER_SURNAMES
 from tests.support.odd_export import csv_text
-from tests.support.spark import tuples
+from tests.support.spark import table_frame, tuples
 
 # A sale that is made up for the test.
 SALE = dict.fromkeys(INDIVIDUAL.fields, "x") | {
@@ -40,6 +42,9 @@ def test_two_deliveries_from_inbox_to_star(spark, tmp_path, capsys):
     assert facts() == [("2027_Q2", "y", Decimal("54.00"))]
 
     assert main(["check", root]) == 0
+    assert tuples(JOBS["payment_mix"](spark, root), "order_year", "order_count") == [(2027, 1)]
+    main(["extract", root, "2027_Q2", str(tmp_path / "extract")])
+    assert tuples(spark.read.parquet(str(tmp_path / "extract")), "line_no") == [(1,)]
     capsys.readouterr()
     main(["show", root, "load_log", "--where", "rows_updated > 0"])
     assert "fct_orders_load" in capsys.readouterr().out
@@ -52,11 +57,31 @@ def test_faults_show_in_the_exit_code(spark, tmp_path, odd_export):
     assert main(["setup", root, "star"]) == 0
     assert main(["repair", root]) == 0
     assert main(["tidy", root, "ce_customers"]) == 0
+    assert main(["quarantine", root]) == 0
+    assert main(["validate", "company", str(tmp_path / "short.csv")]) == 1
     assert main(["load-files", root, "company", str(tmp_path / "short.csv")]) == 1
     assert main(["load", root, "ce_discounts", "--strict", "--keep-going"]) == 1
     assert main(["check", root]) == 1
 
 
+def test_deduplicating_again_removes_nothing_and_keeps_what_was_set_aside(warehouse, odd_export):
+    root, sizes = warehouse.root.location, []
+    main(["adopt", root, odd_export])
+    for _ in range(2):
+        main(["deduplicate", root, "individual"])
+        stored = warehouse.snapshot()
+        sizes.append([stored[table].count() for table in (INDIVIDUAL.table, INDIVIDUAL.unnumbered)])
+    assert sizes[0] == sizes[1] and all(sizes[0])
+
+
+def test_the_surname_stream_follows_only_the_individual_feed(warehouse, tmp_path):
+    for feed in FEEDS:
+        row = {"customercode": feed.name, "refresh_dt": datetime(2025, 1, 1)}
+        table_frame(warehouse.spark, feed.table, [row]).write.parquet(str(tmp_path / feed.name))
+    main(["stream", warehouse.root.location, CUSTOMER_SURNAMES.name, str(tmp_path)])
+    assert tuples(warehouse.snapshot()[CUSTOMER_SURNAMES], "customercode") == [("individual",)]
+
+
 def test_jobs_are_listed_and_can_store_their_result(spark, tmp_path, odd_export, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

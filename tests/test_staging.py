@@ -13,7 +13,7 @@ from martwright.sources.archive import write_to_any_folder, write_to_mounted_fol
 from martwright.sources.load_log import LOAD_LOG
 from martwright.staging.files import file_log, load_files
 from martwright.staging.rows import split_by_faults
-from martwright.staging.upgrade import add_refresh_time
+from martwright.staging.upkeep import add_refresh_time
 from tests.support.odd_export import csv_text
 from tests.support.spark import frame, table_frame, tuples
 

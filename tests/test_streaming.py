@@ -12,7 +12,7 @@ from martwright.model.feeds import COMPANY, FEEDS, STAGED_ROWS
 from martwright.sources.load_log import LOAD_LOG
 from martwright.streaming.inbox import inbox_writer, staged_stream
 from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
-from martwright.streaming.monitors import CLASHES_STREAM, delivery_quality_stream
+from martwright.streaming.monitors import CLASHES_STREAM, DELIVERY_QUALITY_STREAM
 from martwright.streaming.orders import DAILY_SALES_STREAM
 from martwright.streaming.replay import drain, replay_staged_rows
 from tests.support.expected import expected_rows
@@ -85,7 +85,7 @@ def test_a_crashed_batch_is_counted_exactly_once(warehouse, tmp_path, crash_afte
             raise OSError("A crash made up for the test")
 
     spark, root = warehouse.spark, warehouse.root.location
-    load = delivery_quality_stream(warehouse)
+    load = DELIVERY_QUALITY_STREAM
     for feed in FEEDS:
         rows = [{"refresh_dt": datetime(2025, 1, 1)}] * (3 if feed is COMPANY else 0)
         table_frame(spark, feed.table, rows).write.parquet(str(tmp_path / feed.name))

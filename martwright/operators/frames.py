@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def rare_rows(rows: DataFrame, condition: Column | str) -> DataFrame:
+    """The few rows that meet a condition, gathered so as not to leave one tiny file per task."""
+    return rows.where(condition).hint("rebalance")
+
+
 def arrow_rows(columns: Mapping[str, DataType], rows: Iterable[Sequence[object]]) -> pa.Table:
     """A few fixed rows, given by position, as an Arrow table."""
     named = [dict(zip(columns, row, strict=True)) for row in rows]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.model.feeds import STAGED_ROWS
 from martwright.model.table import Table
+from martwright.operators.frames import rare_rows
 from martwright.plans.audit import failure_logged
 from martwright.plans.load import Load, Screen
 from martwright.session import side_by_side
@@ -116,9 +117,10 @@ class _Run:
             with self._suspects_lock:
                 if self._suspects is None:
                     by_any = F.greatest(*(screen.rejects() for screen in self.screens))
-                    self._suspects = materialize(staged.where(by_any))
+                    self._suspects = materialize(rare_rows(staged, by_any))
             staged = self._suspects
-        return self.warehouse.draft_replacement(load.rejects, staged.where(load.screen.rejects()))
+        rejected = rare_rows(staged, load.screen.rejects())
+        return self.warehouse.draft_replacement(load.rejects, rejected)
 
     def _source(self, table: Table, earlier: _Drafting) -> DataFrame:
         if table not in earlier:

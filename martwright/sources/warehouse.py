@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_now
 from martwright.model.feeds import STAGED_ROWS
-from martwright.model.table import BIGINT, TEXT, Table
+from martwright.model.table import Table
 from martwright.operators.changes import Changes
 from martwright.operators.frames import arrow_rows, literal_rows, union_all
-from martwright.operators.keys import assign_keys
 from martwright.sources.folders import Folder
 from martwright.sources.load_log import (
     LOAD_LOG,
@@ -35,12 +34,10 @@ from martwright.sources.load_log import (
     LogEntry,
     TableState,
 )
+from martwright.sources.patching import PLACE, change_rows, change_table, patched, with_places
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Export, Tables, staged_rows
 
-# Where a stored row lies. This identifies it even in a table that has no key.
-_PLACE = {"_row": BIGINT, "_file": BIGINT, "_folder": TEXT}
-
 
 class Warehouse:
     """The tables and the load log under one root folder. ``warehouse[table]`` reads a table."""
@@ -92,7 +89,7 @@ class Warehouse:
 
     def changed_rows(self, draft: Draft) -> DataFrame:
         """The rows that a draft writes, with ``action`` 'insert' or 'update'."""
-        rows = self._scan(_with_bookkeeping(draft.table), TableState(draft.changed_folders))
+        rows = self._scan(change_table(draft.table), TableState(draft.changed_folders))
         return rows.where("_action IS NOT NULL").selectExpr(*draft.table.columns, "_action action")
 
     def draft(self, table: Table, changes: Changes) -> Draft:
@@ -171,7 +168,7 @@ class Warehouse:
         return self
 
     def paths(self, state: TableState) -> list[str]:
-        """The Parquet paths that hold a table's rows, for use by other tools."""
+        """The Parquet paths that hold a table's rows, for other tools to read its columns."""
         own = [self.root.path(folder) for folder in state.folders]
         return [state.adopted, *own] if state.adopted else own
 
@@ -186,7 +183,7 @@ class Warehouse:
     def _scan(self, table: Table, state: TableState, with_place: bool = False) -> DataFrame:
         paths = self.paths(state)
         if not paths:
-            return literal_rows(self.spark, {**table.columns, **(_PLACE if with_place else {})})
+            return literal_rows(self.spark, {**table.columns, **(PLACE if with_place else {})})
         schema = table.schema
         for name, value in state.added_columns.items():
             schema[name].metadata["EXISTS_DEFAULT"] = value
@@ -195,21 +192,14 @@ class Warehouse:
             reader = reader.option("basePath", self.root.path(table.name))
         rows = reader.parquet(*paths)
         if with_place:
-            depth = 2 if table.partition_column else 1
-            within_table = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
-            rows = rows.selectExpr(
-                "*",
-                "_metadata.row_index AS _row",
-                "xxhash64(_metadata.file_path) AS _file",
-                f"substring_index({within_table}, '/', {depth}) AS _folder",
-            )
+            rows = with_places(rows, depth=2 if table.partition_column else 1)
         return rows.drop("batch") if table.partition_column else rows
 
     def _with_changes(self, draft: Draft, changes: Changes) -> Draft:
         table, kept = draft.table, draft.after
         written, found = self._write(
             table,
-            _change_rows(table, changes, kept.last_id),
+            change_rows(table, changes, kept.last_id),
             inserted="count_if(_action = 'insert')",
             updated="count_if(_action = 'update')",
             last_id=f"greatest(max({table.id_column or 0}), {kept.last_id})",
@@ -219,7 +209,8 @@ class Warehouse:
             return draft
         if found["updated"]:
             stale, kept = kept.split({f"{table.name}/{folder}" for folder in found["touched"]})
-            merged = self._merged(table, stale, written, changes.assigned)
+            changed = self._scan(change_table(table), TableState(written))
+            merged = patched(self._scan(table, stale, with_place=True), changed, changes.assigned)
             written, applied = self._write(table, merged, updated="count_if(_action = 'update')")
             if applied["updated"] != found["updated"]:
                 raise ConcurrentLoadError(f"The updates do not stem from {table.name} as it is now")
@@ -243,22 +234,6 @@ class Warehouse:
         leaves = self.root.subfolders(folder) if table.partition_column else [folder]
         return leaves, observation.get
 
-    def _merged(
-        self, table: Table, stale: TableState, written: list[str], assigned: Sequence[str]
-    ) -> DataFrame:
-        """The rows of the stale folders with the written updates applied, and the inserts."""
-        changes = self._scan(_with_bookkeeping(table), TableState(written))
-        patches = changes.where("_action = 'update'").selectExpr(
-            "_row", "_file", "_action", f"struct({', '.join(assigned)}) AS _new"
-        )
-        patched = (
-            self._scan(table, stale, with_place=True)
-            .join(patches, ["_row", "_file"], "left")
-            .withColumns({c: F.expr(f"if(_action IS NULL, {c}, _new.{c})") for c in assigned})
-        )
-        inserts = changes.where("_action = 'insert'")
-        return union_all([patched, inserts]).selectExpr(*table.columns, "_action")
-
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """Open a folder for reading, whether it is a warehouse's root or an export."""
@@ -268,29 +243,3 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
 
 def _new_folder(table: Table) -> str:
     return f"{table.name}/batch=b{token_hex(8)}"
-
-
-def _with_bookkeeping(table: Table) -> Table:
-    return replace(table, columns={**table.columns, "_action": TEXT, **_PLACE})
-
-
-def _change_rows(table: Table, changes: Changes, last_id: int) -> DataFrame:
-    """Whole inserted rows, and of each updated row its place and its assigned columns."""
-
-    def only(rows: DataFrame, names: Iterable[str], action: str) -> DataFrame:
-        values = {name: name for name in names} | {"_action": f"'{action}'"}
-        return rows.selectExpr(
-            *(
-                f"CAST({values.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}"
-                for name, kind in _with_bookkeeping(table).columns.items()
-            )
-        )
-
-    parts = []
-    if (inserts := changes.inserts) is not None:
-        if table.id_column:
-            inserts = assign_keys(inserts, table.id_column, table.natural_key, last_id)
-        parts.append(only(inserts, table.columns, "insert"))
-    if changes.updates is not None:
-        parts.append(only(changes.updates, [*changes.assigned, *_PLACE], "update"))
-    return union_all(parts)

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from martwright.functions.reading import LOADED_VALUES, typed, unreadable
 from martwright.model.feeds import FEEDS, STAGED_ROWS, Feed
 from martwright.model.table import MISSING, TEXT, Table, schema_of
+from martwright.operators.frames import rare_rows
 from martwright.operators.picking import first_per_key
 
 _REQUIRED_FIELDS = ("ordernumber", "productcode")
@@ -69,7 +70,7 @@ def split_by_faults(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(fails, F.struct(F.lit(name), F.lit(problem), name).cast(_FAULT))
         for name, problem, fails in tests
     ]
-    rejected = staged.where(faulty).withColumn("faults", F.array_compact(F.array(*faults)))
+    rejected = rare_rows(staged, faulty).withColumn("faults", F.array_compact(F.array(*faults)))
     return staged.where(~faulty), rejected
 
 

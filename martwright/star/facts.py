@@ -77,7 +77,8 @@ def fact_view(tables: Tables, *columns: str) -> DataFrame:
     """The facts with the named columns, joining only the dimensions that supply one."""
     view = tables[FCT_ORDERS]
     wanted = [name for name in columns if name not in FCT_ORDERS.columns]
-    for dimension in DIMENSIONS:
+    # The dimensions that are as large as the facts come first, while the rows are still narrow.
+    for dimension in reversed(DIMENSIONS):
         if supplied := [name for name in wanted if name in dimension.columns]:
             key = dimension.key_column
             view = view.join(tables[dimension].select(key, *supplied), key)

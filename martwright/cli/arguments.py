@@ -33,6 +33,7 @@ _ARGUMENTS = {
     "--drop": {"action": "store_true", "help": "start every table empty"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--keep-going": {"action": "store_true", "help": "go on after a failed load"},
+    "--constraints": {"action": "store_true", "help": "also register key, null and length checks"},
     "--every": {"help": "such as '5 minutes'; without it, stop once caught up"},
     "--where": {"default": "true", "help": "a SQL condition"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
@@ -46,7 +47,7 @@ _COMMANDS = {
     "validate": (commands.validate, "feed path --rows"),
     "load-files": (commands.load_feed_files, "root feed path --load-time --strict"),
     "load": (commands.load, "root targets --load-time --calendar --strict --keep-going"),
-    "check": (commands.check, "root --load-time"),
+    "check": (commands.check, "root --load-time --constraints"),
     "watch": (commands.watch, "root feed path --every"),
     "stream": (commands.stream, "root stream landing --every"),
     "repair": (commands.repair, "root --load-time"),

@@ -14,7 +14,12 @@ from martwright.model.star import FCT_ORDERS
 from martwright.plans.layers import create_missing, set_up
 from martwright.plans.runner import run_loads
 from martwright.plans.upkeep import compact, unused_folders
-from martwright.quality.registry import register_checks, run_registered_checks
+from martwright.quality.registry import (
+    ALL_CHECKS,
+    STANDARD_CHECKS,
+    register_checks,
+    run_registered_checks,
+)
 from martwright.runs.build import run_from_inbox
 from martwright.session import build_session
 from martwright.sources.csv_records import read_records
@@ -80,7 +85,8 @@ def load(options: Namespace) -> bool:
 def check(options: Namespace) -> bool:
     """Run the registered quality checks."""
     warehouse = _warehouse(options)
-    register_checks(warehouse, options.load_time)
+    checks = ALL_CHECKS if options.constraints else STANDARD_CHECKS
+    register_checks(warehouse, options.load_time, checks)
     registry = run_registered_checks(warehouse, options.load_time)
     registry.drop("check_purpose").show(truncate=False)
     return not registry.where("discrepancies > 0").isEmpty()

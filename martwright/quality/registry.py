@@ -8,10 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from martwright.model.entities import ENTITY_TABLES
-from martwright.model.star import STAR_TABLES
+from martwright.model.entities import ENTITY_LINKS, ENTITY_TABLES
+from martwright.model.star import STAR_LINKS, STAR_TABLES
 from martwright.model.table import BIGINT, TEXT, TIMESTAMP, Table
-from martwright.quality.keys import duplicate_keys, untransferred_codes
+from martwright.quality.columns import entity_column_profile
+from martwright.quality.keys import broken_links, duplicate_keys, primary_key, untransferred_codes
 from martwright.session import side_by_side
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
@@ -33,17 +34,17 @@ CHECK_REGISTRY = Table(
 
 @dataclass(frozen=True)
 class Check:
-    """A check that can be registered. Its discrepancies are the sum of one column of its report."""
+    """A check that can be registered. Its discrepancies are ``faults`` summed over its report."""
 
     check_id: str
     title: str
     purpose: str
     report: Callable[[Tables], DataFrame]
-    fault_column: str
+    faults: str
 
     def discrepancies(self, tables: Tables) -> int:
         """Run the check."""
-        return self.report(tables).selectExpr(f"coalesce(sum({self.fault_column}), 0)").first()[0]
+        return self.report(tables).selectExpr(f"coalesce(sum({self.faults}), 0)").first()[0]
 
 
 STANDARD_CHECKS = (
@@ -63,6 +64,32 @@ STANDARD_CHECKS = (
     ),
 )
 
+# What a database would enforce on every write. These run only once they are registered.
+CONSTRAINT_CHECKS = (
+    Check(
+        "PRIMARY_KEYS",
+        "Primary Key Check",
+        "No surrogate key occurs twice in its table.",
+        partial(duplicate_keys, checked=ENTITY_TABLES + STAR_TABLES, key_of=primary_key),
+        "duplicate_groups",
+    ),
+    Check(
+        "FOREIGN_KEYS",
+        "Foreign Key Check",
+        "Every link of an entity or fact matches a row.",
+        partial(broken_links, links=ENTITY_LINKS + STAR_LINKS),
+        "orphan_rows",
+    ),
+    Check(
+        "COLUMN_LIMITS",
+        "Null and Length Check",
+        "No entity value is null or longer than its column allows.",
+        entity_column_profile,
+        "null_rows + too_long_rows",
+    ),
+)
+ALL_CHECKS = STANDARD_CHECKS + CONSTRAINT_CHECKS
+
 
 def register_checks(
     warehouse: Warehouse, time: datetime, checks: Sequence[Check] = STANDARD_CHECKS
@@ -87,7 +114,7 @@ def register_checks(
 
 
 def run_registered_checks(
-    warehouse: Warehouse, time: datetime, checks: Sequence[Check] = STANDARD_CHECKS
+    warehouse: Warehouse, time: datetime, checks: Sequence[Check] = ALL_CHECKS
 ) -> DataFrame:
     """Run whichever of ``checks`` the registry lists, and return the updated registry.
 

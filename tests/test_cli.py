@@ -7,6 +7,7 @@ from martwright import Warehouse
 from martwright.catalog import JOBS
 from martwright.cli import main
 from martwright.model.feeds import FEEDS, INDIVIDUAL
+from martwright.quality.registry import CHECK_REGISTRY
 from martwright.star.facts import fact_view
 from martwright.streaming.members import CUSTOMER_SURNAMES
 from tests.support.odd_export import csv_text
@@ -41,7 +42,8 @@ def test_two_deliveries_from_inbox_to_star(spark, tmp_path, capsys):
     assert main(["load", root, "all", "--strict", *calendar]) == 0
     assert facts() == [("2027_Q2", "y", Decimal("54.00"))]
 
-    assert main(["check", root]) == 0
+    assert main(["check", root, "--constraints"]) == 0
+    assert tuples(Warehouse(spark, root)[CHECK_REGISTRY], "run_status") == [("Completed",)] * 5
     assert tuples(JOBS["payment_mix"](spark, root), "order_year", "order_count") == [(2027, 1)]
     main(["extract", root, "2027_Q2", str(tmp_path / "extract")])
     assert tuples(spark.read.parquet(str(tmp_path / "extract")), "line_no") == [(1,)]

@@ -13,7 +13,7 @@ from martwright.llm.expressions import let, text_or_empty
 
 # A token is a word, cut after 24 characters, or one character of a script that writes no spaces
 # (Thai and Lao, kana, Han).
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 TOKEN = rf"[^\s{_UNSPACED}]{{1,24}}|[{_UNSPACED}]"
 
 # Hashes leave their lowest byte free, so that a place in the window can break ties.

@@ -1,12 +1,51 @@
 """The corpus operators as jobs over a folder of tables, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.llm.html_extraction import extract_main_text, infer_wrappers
+from martwright.llm.importance import fit_log_ratios, resample
+from martwright.llm.language import fit_language_model, identify_languages
 from martwright.llm.mixing import plan_mix
+from martwright.llm.packing import cut_into_pieces, pack_pieces
 from martwright.llm.quality_rules import apply_quality_rules
-from martwright.llm.tables import read_documents, read_labels
+from martwright.llm.secret_scan import PATTERNS, fit_secret_tagger, scan_secrets
+from martwright.llm.simhash import near_duplicate_groups
+from martwright.llm.tables import read_documents, read_labels, read_pages
+from martwright.llm.tokenizing import tokenizer_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 2
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """List the credentials in each document, with counts and a digest of the patterns' matches."""
+    docs = read_documents(spark, folder)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each document's language; a quarter of them is held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_documents(spark, folder)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return predicted.select("doc_id", flag, "lang_pred", "score")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +54,39 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(docs, labels, keep=["doc_id"])
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of each web page."""
+    pages = read_pages(spark, folder)
+    return extract_main_text(pages, infer_wrappers(pages), keep=["page_id", "url"])
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Say which ids of which document go where in the training sequences."""
+    tokenizer = tokenizer_path(PACKING_TOKENIZER)
+    pieces = cut_into_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, with_ids=False)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens."""
+    return packing_plan(read_documents(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Say how often a mix that weighs the sources 5, 2 and 1 in turn takes each document."""
     return plan_mix(read_documents(spark, folder), SOURCE_WEIGHTS, keep=["doc_id"])
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and the least id among its near copies."""
+    return near_duplicate_groups(read_documents(spark, folder), keep=["doc_id"])
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Select documents like those labelled good and harmless, in the share that those have."""
+    docs, labels = read_documents(spark, folder), read_labels(spark, folder)
+    is_target = F.expr("min(quality) = 1 AND coalesce(max(toxic), 0) = 0 AS is_target")
+    verdicts = labels.groupBy("doc_id").agg(is_target)
+    share = verdicts.agg(F.expr("coalesce(avg(int(is_target)), 1D)")).first()[0]
+    log_ratios = fit_log_ratios(docs, verdicts.where("is_target"))
+    return resample(docs, log_ratios, share, keep=["doc_id"])

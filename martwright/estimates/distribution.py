@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities.members import with_category_name
@@ -16,7 +16,8 @@ MEMBER_FIELDS = ("productcode", "customercode", "postalcode", "city", "discount_
 
 # With this size, a quantile's rank is almost always within 0.1% of the group's rows.
 _KLL_SIZE = 4096
-_MAX_CENTS = 2**63 - 1
+_BAND_CENTS = 2**63 - 1
+_RANK_STEPS = 1000
 
 
 def order_value_quantiles(
@@ -25,24 +26,40 @@ def order_value_quantiles(
     """Quantiles ``p<percent>`` of the orders' gross amounts per feed and category.
 
     The KLL sketches hold whole cents, so each quantile is the exact amount of an actual order.
-    An amount too large for that counts as the largest that fits.
+    Amounts can exceed 64 bits, so there is a sketch for each band of that width in which a group
+    has orders. Their exact counts tell which band holds a quantile, and at what rank.
     """
     group = ["source_system", "prod_category"]
     orders = with_category_name(with_product(orders_in(tables, calendar), tables), tables)
-    cents = f"bigint(greatest(least(gross_amount * 100, {_MAX_CENTS}), -{_MAX_CENTS}))"
-    quantiles = (
-        f"""CAST(kll_sketch_get_quantile_bigint(cents, {percent / 100}D) * 0.01BD
-        AS decimal(28,2)) AS p{percent}"""
-        for percent in percents
-    )
-    return (
-        partial_groups(orders, *group)
-        .agg(F.expr(f"kll_sketch_agg_bigint({cents}, {_KLL_SIZE}) AS cents"))
-        .groupBy(*group)
-        .agg(F.expr(f"kll_merge_agg_bigint(cents, {_KLL_SIZE}) AS cents"))
-        .selectExpr(*group, "kll_sketch_get_n_bigint(cents) AS order_count", *quantiles)
+    cents = "CAST(gross_amount * 100 AS decimal(30,0))"
+    ranks = ", ".join(f"{step / _RANK_STEPS}D" for step in range(_RANK_STEPS + 1))
+    in_group = f"PARTITION BY {', '.join(group)}"
+    bands = (
+        partial_groups(orders, *group, F.expr(f"{cents} div {_BAND_CENTS} AS band"))
+        .agg(F.expr(f"kll_sketch_agg_bigint(bigint({cents} % {_BAND_CENTS}), {_KLL_SIZE}) AS kll"))
+        .groupBy(*group, "band")
+        .agg(F.expr(f"kll_merge_agg_bigint(kll, {_KLL_SIZE}) AS kll"))
+        .selectExpr(
+            *group,
+            "band",
+            "kll_sketch_get_n_bigint(kll) AS orders",
+            f"kll_sketch_get_quantile_bigint(kll, array({ranks})) AS ladder",
+        )
+        .selectExpr(
+            "*",
+            f"sum(orders) OVER ({in_group} ORDER BY band) - orders AS below",
+            f"sum(orders) OVER ({in_group}) AS total",
+        )
     )
 
+    def quantile(percent: int) -> Column:
+        rank = f"(total * {percent} / 100 - below) / orders"
+        in_band = f"get(ladder, int(round(greatest({rank}, 0) * {_RANK_STEPS})))"
+        amount = f"CAST((int(band) * {_BAND_CENTS}BD + {in_band}) * 0.01BD AS decimal(28,2))"
+        return F.expr(f"min({amount}) FILTER (WHERE {rank} <= 1) AS p{percent}")
+
+    return bands.groupBy(*group).agg(F.expr("sum(orders) AS order_count"), *map(quantile, percents))
+
 
 def dominant_members(
     staged: DataFrame, fields: Sequence[str] = MEMBER_FIELDS, share: float = 0.01

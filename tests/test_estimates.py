@@ -2,15 +2,19 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from martwright.estimates import jobs, merging
 from martwright.estimates.distinct import BUSINESS_KEYS
-from martwright.estimates.distribution import MEMBER_FIELDS
+from martwright.estimates.distribution import MEMBER_FIELDS, order_value_quantiles
+from martwright.model.entities import CATEGORIES, ORDERS, PRODUCTS
 from martwright.plain_sql import plain_sql
 from tests.support.odd_export import write_export
 from tests.support.plain_warehouse import PlainWarehouse
+from tests.support.spark import table_frame
 
 
 @pytest.fixture(scope="module", params=["large", "odd", "empty"])
@@ -95,3 +99,16 @@ def test_order_value_quantiles(spark, folder):
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             positions = range(bisect_left(amounts, value) + 1, bisect_right(amounts, value) + 1)
             assert min(abs(position - share * count) for position in positions) <= 0.005 * count + 1
+
+
+def test_quantiles_are_real_amounts_even_at_the_largest_price_and_quantity(spark):
+    price, quantities = Decimal("99999999.99"), [-(2**31), -1, 10**9, 2 * 10**9, 2**31 - 1]
+    order = {"prod_id": 1, "order_dt": date(2024, 1, 1), "source_system": "Shop"}
+    rows = {
+        ORDERS: [order | {"quantity": quantity} for quantity in quantities],
+        PRODUCTS: [{"prod_id": 1, "price_each": price}],
+        CATEGORIES: [],
+    }
+    tables = {table: table_frame(spark, table, own) for table, own in rows.items()}
+    [found] = order_value_quantiles(tables, [10, 30, 50, 70, 99]).collect()
+    assert found[2:] == (5, *(price * quantity for quantity in quantities))

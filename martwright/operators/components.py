@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The roots themselves, and nodes without an edge, are not returned.
     """
     downward = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    graph = materialize(downward.distinct())
+    scratch = Scratch(edges.sparkSession)
+    graph = scratch.keep(downward.distinct())
     while not _is_star_forest(graph):
-        graph = materialize(_small_star(_large_star(graph)))
+        earlier, scratch = scratch, Scratch(edges.sparkSession)
+        graph = scratch.keep(_small_star(_large_star(graph)))
+        earlier.release()
     return graph.selectExpr("high AS node", "low AS root")
 
 

@@ -37,8 +37,9 @@ def similar_names(probes: DataFrame, names: DataFrame, max_distance: int) -> Dat
         .where(f"name_length >= 0 AND {start} + shift >= 0")
         .withColumn("segment", F.expr(f"substr(probe, {start} + shift + 1, {size})"))
     )
+    distance = F.levenshtein("probe", "name", k).alias("distance")
     return (
         pieces.join(segments, ["name_length", "part", "segment"])
-        .select(*probes.columns, *names.columns, F.levenshtein("probe", "name").alias("distance"))
-        .where(f"distance <= {k}")
+        .select(*probes.columns, *names.columns, distance)
+        .where("distance >= 0")
     )

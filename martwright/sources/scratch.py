@@ -32,6 +32,10 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder now."""
         self._file_system.delete(self._resolve("."), True)
         self._file_system.cancelDeleteOnExit(self._resolve("."))
 

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import time_literal
 from martwright.model.table import OPEN_END
-from martwright.operators.ordering import (
-    MAX_GROUP_ROWS,
-    SLICE,
-    slice_long_groups,
-    with_next,
-    with_previous,
-)
+from martwright.operators.ordering import SLICE, slice_groups, with_next, with_previous
+from martwright.sources.scratch import Scratch
 
 _STRETCH_DAYS = 128
 
@@ -23,7 +18,7 @@ def version_history(
     observations: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
-    group_limit: int = MAX_GROUP_ROWS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Build a whole type 2 history at once from one observation per key and ``insert_dt``.
 
@@ -31,7 +26,7 @@ def version_history(
     tracked column. Each version ends where the next begins, and the last one is active.
     """
     order_by = ["insert_dt"]
-    timeline = slice_long_groups(observations, keys, order_by, group_limit)
+    timeline = slice_groups(observations, keys, order_by, scratch)
     changed = " OR ".join(f"{name} IS DISTINCT FROM previous.{name}" for name in tracked)
     openings = with_previous(timeline, keys, order_by, tracked).where(
         f"previous IS NULL OR {changed}"

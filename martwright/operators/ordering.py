@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import literal_rows
 from martwright.operators.picking import Order, sort_keys
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import Scratch, materialize
 
 SLICE = "_slice"
-MAX_GROUP_ROWS = 100_000
 
 
 def _sliced(rows: DataFrame, order_by: Order) -> DataFrame:
@@ -74,17 +73,15 @@ def running_totals(rows: DataFrame, order_by: Order, values: Mapping[str, Column
     return carried.select(*rows.columns, *running, *(f"total_{name}" for name in values))
 
 
-def slice_long_groups(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], limit: int = MAX_GROUP_ROWS
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], scratch: Scratch | None = None
 ) -> DataFrame:
-    """Prepare rows for ``with_previous`` and ``with_next``.
+    """Prepare rows for ``with_previous`` and ``with_next``, however many a key has.
 
-    If no key has more than ``limit`` rows, they are returned as they are. Otherwise they gain
-    the column ``SLICE``, which the caller drops when done. Filtering keeps the slices valid.
+    They gain the column ``SLICE``, which the caller drops when done. Filtering keeps it valid.
+    They are kept in ``scratch``, or else until the application ends.
     """
-    if rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty():
-        return rows
-    return materialize(_sliced(rows, [*keys, *order_by]))
+    return (scratch or Scratch(rows.sparkSession)).keep(_sliced(rows, [*keys, *order_by]))
 
 
 def with_previous(
@@ -111,9 +108,6 @@ def _with_neighbour(
 ) -> DataFrame:
     value = F.struct(*columns)
     neighbour = F.lag(value, steps_back)
-    if SLICE not in rows.columns:
-        return rows.withColumn(name, neighbour.over(Window.partitionBy(*keys).orderBy(*order_by)))
-
     outermost = F.max_by if steps_back > 0 else F.min_by
     edges = rows.groupBy(*keys, SLICE).agg(outermost(value, F.struct(*order_by)).alias("_edge"))
     across_cuts = F.lag("_edge", steps_back).over(Window.partitionBy(*keys).orderBy(SLICE))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import time_sql
-from martwright.model.table import OPEN_END
-from martwright.operators.ordering import slice_long_groups, with_previous
+from martwright.model.table import OPEN_END, VALIDITY
+from martwright.operators.ordering import slice_groups, with_previous
 
 
 def history_faults(
@@ -19,7 +19,7 @@ def history_faults(
     exactly where the one before ends, and differs from it in a tracked column.
     """
     order_by = ["insert_dt", id_column]
-    timeline = slice_long_groups(versions, [key], order_by)
+    timeline = slice_groups(versions.select(key, *order_by, *VALIDITY, *tracked), [key], order_by)
     idle = " AND ".join(f"{name} = previous.{name}" for name in tracked)
     return (
         with_previous(timeline, [key], order_by, ["end_dt", *tracked])

@@ -14,7 +14,7 @@ from martwright.operators.keys import assign_consecutive_keys, assign_keys
 from martwright.operators.ordering import (
     SLICE,
     running_totals,
-    slice_long_groups,
+    slice_groups,
     with_next,
     with_previous,
 )
@@ -61,7 +61,7 @@ def test_running_totals_are_exact_across_slices(spark):
 def test_neighbours_reach_across_the_slices_of_a_long_key(spark):
     lengths = {"a": 1, "hot": 400, "z": 3}
     rows = frame(spark, "key string, n int", [(k, n) for k in lengths for n in range(lengths[k])])
-    sliced = slice_long_groups(rows, ["key"], ["n"], limit=50)
+    sliced = slice_groups(rows, ["key"], ["n"])
     linked = with_next(with_previous(sliced, ["key"], ["n"], ["n"]), ["key"], ["n"], ["n"])
 
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 100
@@ -72,8 +72,8 @@ def test_neighbours_reach_across_the_slices_of_a_long_key(spark):
     ]
 
 
-@pytest.mark.parametrize("group_limit", [10, 10_000])
-def test_version_history_keeps_only_changes(spark, group_limit):
+@pytest.mark.parametrize("slices", ["1", "13"])
+def test_version_history_keeps_only_changes(spark, slices):
     rng = random.Random(1)
     prices = [rng.choice([1, 2, None]) for _ in range(60)] + [7] * 200 + [8, 8, 7]
     observed = [(datetime(2024, 1, 1) + timedelta(hours=n), p) for n, p in enumerate(prices)]
@@ -82,7 +82,8 @@ def test_version_history_keeps_only_changes(spark, group_limit):
 
     openings = [next(run) for _, run in groupby(observed, key=lambda row: row[1])]
     ends = [("N", start) for start, _ in openings[1:]] + [("Y", OPEN_END)]
-    history = version_history(observations, ["code"], ["price"], group_limit)
+    with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+        history = version_history(observations, ["code"], ["price"])
     assert tuples(history, "insert_dt", "price", "is_active", "end_dt") == [
         (*opening, *end) for opening, end in zip(openings, ends, strict=True)
     ]

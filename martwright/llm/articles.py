@@ -35,7 +35,8 @@ class ArticleReader:
         return list(self._search(page, self._wrapper))
 
     def _is_template(self, slot: Term) -> bool:
-        return slot.pages >= self._least_pages and sum(slot.fixed.values()) * slot.pages >= slot.chars
+        never_varies = sum(slot.fixed.values()) * slot.pages >= slot.chars
+        return never_varies and slot.pages >= self._least_pages
 
     def _weigh(self, term: Term, weights: dict[int, float]) -> float:
         """The article-like characters below a term, per page that has it."""
@@ -79,7 +80,8 @@ class ArticleReader:
         others = [term for term in distinct if term is not best and term.tag not in HEADINGS]
         alike = [t for t in others if t.tag in PROSE or t.tag == best.tag == "section"]
         stands_alone = sum(map(self._weight, alike)) <= _SIDE_PROSE_SHARE * self._weight(best)
-        return best if stands_alone and sum(map(self._weight, others)) < self._weight(best) else None
+        outweighs = sum(map(self._weight, others)) < self._weight(best)
+        return best if stands_alone and outweighs else None
 
     def _texts(self, block: Block, term: Term, varies: bool, headed: bool) -> Iterator[str]:
         """Everything in the article but furniture, lists of links and the template's wording.

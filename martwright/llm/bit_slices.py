@@ -27,7 +27,7 @@ def _bits(words: np.ndarray) -> np.ndarray:
 def within_radius(
     planes: np.ndarray, queries: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare ``queries[i]`` with the ``lanes[i]`` of ``blocks[i]``; return each hit's i and lane."""
+    """Compare ``queries[i]`` with the ``lanes[i]`` of ``blocks[i]``; give the hits' i, lane."""
     # Counters start so high that they overflow with the first difference beyond the radius.
     digits = max(radius.bit_length(), 1)
     head_start = 2**digits - 1 - radius

@@ -4,6 +4,7 @@ Inline markup dissolves into the text around it. Scripts, styles, comments and c
 """
 
 import re
+from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -22,13 +23,13 @@ _BREAKS = frozenset("br hr body html head".split())
 _EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
 _UNREAD = frozenset("button select svg template object audio video canvas".split())
 
-# The open elements that a start tag ends, beside a paragraph.
+# The open elements that a start tag ends, and those beyond which it does not look for them.
 _ENDED_BY = {
-    "li": {"li"},
-    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
-    **dict.fromkeys(["td", "th"], {"td", "th"}),
-    "tr": {"td", "th", "tr"},
-    **dict.fromkeys(["p", *HEADINGS], HEADINGS),
+    "li": ({"li"}, {"ul", "ol", "menu", *_TABLE}),
+    **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl", *_TABLE})),
+    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"table"})),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(["p", *HEADINGS], (HEADINGS, _BLOCKS)),
 }
 
 # Words in a class, id or role that mark an element as no part of an article; and words that make
@@ -132,8 +133,9 @@ class _Reader:
                 self._unread.append(tag)
         elif tag in _BLOCKS:
             self._end_text()
-            while self.open[-1].tag == "p" or self.open[-1].tag in _ENDED_BY.get(tag, ()):
-                self.close_down_to(len(self.open) - 1)
+            self._close_innermost({"p"}, _BLOCKS)
+            if tag in _ENDED_BY:
+                self._close_innermost(*_ENDED_BY[tag])
             if len(self.open) < MAX_DEPTH:
                 self.open.append(Block(tag, label, is_furniture))
         elif tag == "a":
@@ -144,18 +146,14 @@ class _Reader:
             while self._unread.pop() != tag:
                 pass
         elif tag in _BLOCKS:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth].tag == tag:
-                    self._unread.clear()
-                    self.close_down_to(depth)
-                    return
             self._end_text()
+            self._close_innermost({tag}, ())
         elif tag == "a":
             self._in_link = False
 
     def close_down_to(self, depth: int) -> None:
         self._end_text()
-        self._in_link = False
+        self._in_link, self._unread = False, []
         while len(self.open) > depth:
             block = self.open.pop()
             if block.label in ("div", "section", "td") and block.children:
@@ -164,6 +162,14 @@ class _Reader:
                 block.is_furniture = False
             self.open[-1].children.append(block)
 
+    def _close_innermost(self, tags: Container[str], barriers: Container[str]) -> None:
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                self.close_down_to(depth)
+                return
+            if self.open[depth].tag in barriers:
+                return
+
     def _end_text(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):

@@ -12,7 +12,9 @@ from martwright.llm.quality_rules import apply_quality_rules
 from martwright.llm.secret_scan import PATTERNS, fit_secret_tagger, scan_secrets
 from martwright.llm.simhash import near_duplicate_groups
 from martwright.llm.tables import read_documents, read_labels, read_pages
+from martwright.llm.token_counts import count_tokens
 from martwright.llm.tokenizing import tokenizer_path
+from martwright.llm.winnowing import Winnowing
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 4096
@@ -29,7 +31,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column | str) -> Column:
-        return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.concat_ws(",", spans)
 
     return scan_secrets(docs, fit_secret_tagger(docs)).select(
         "doc_id",
@@ -60,6 +63,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(pages, infer_wrappers(pages), keep=["page_id", "url"])
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """List the winnowed hashes of each document with their positions."""
+    marks = Winnowing().fingerprint("text")
+    return read_documents(spark, folder).select("doc_id", marks.alias("marks"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Say which ids of which document go where in the training sequences."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
@@ -77,6 +86,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_mix(read_documents(spark, folder), SOURCE_WEIGHTS, keep=["doc_id"])
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's tokens, and give the tree with which later edits are counted."""
+    counted = count_tokens(read_documents(spark, folder), tokenizer_path(COUNTING_TOKENIZER))
+    return counted.select("doc_id", "n_tokens", "token_tree")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the least id among its near copies."""
     return near_duplicate_groups(read_documents(spark, folder), keep=["doc_id"])

@@ -116,9 +116,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0, lanes: int = 10
 
     rests = placed.where("sequence_id IS NULL").groupBy().applyInArrow(fit_rests, placed.schema)
     so_far = Window.partitionBy("sequence_id").orderBy("draw")
-    offset = F.sum("length").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
+    end = F.sum("length").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     packed = placed.where("sequence_id IS NOT NULL").unionByName(rests)
-    return packed.withColumn("offset", offset).drop("draw")
+    return packed.withColumn("offset", end - F.col("length")).drop("draw")
 
 
 def first_fit(lengths: list[int], capacity: int) -> np.ndarray:

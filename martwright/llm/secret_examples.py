@@ -39,18 +39,21 @@ _WORDS = (
     "user name host port value index config server request handler buffer message content version "
     "required missing invalid expired default internationalization authentication responsibility"
 ).split()
-_HARMLESS_LINES = (
-    "the {name} is {word}",
-    "my {name} is {word}.",
-    "{name} {word}",
-    "{name} = None",
-    "{name}: ${{{word}}}",
+_SETTING_LINES = (
     '{word} = "{value}"',
     "{word}={value}",
     "{word}: {value}",
     '"{word}": "{value}",',
     "--{word} {value}",
     "the {word} is {value}",
+)
+_HARMLESS_LINES = (
+    *_SETTING_LINES,
+    "the {name} is {word}",
+    "my {name} is {word}.",
+    "{name} {word}",
+    "{name} = None",
+    "{name}: ${{{word}}}",
     "{value}",
     "{value}.",
     "({value}),",
@@ -99,6 +102,9 @@ def harmless_line(random: Random) -> str:
         str(number(0, 10 ** number(1, 19))),
         f"{words[0]}{number(0, 2048)}",
     ]
+    if random.random() < 0.1:
+        code = "".join(random.choices(string.ascii_lowercase + string.digits, k=number(7, 16)))
+        return _filled(random, random.choice(_SETTING_LINES), code)
     return _filled(random, random.choice(_HARMLESS_LINES), random.choice(values))
 
 

@@ -60,8 +60,8 @@ class Tokens:
         changes = np.cumsum(plain != np.roll(plain, 1), dtype=np.int32)
         lengths = self.ends - self.starts
         churn = 6 * (changes[self.ends - 1] - changes[self.starts]) // lengths
-        size = np.digitize(np.arange(_LENGTH_STEPS[-1] + 1), _LENGTH_STEPS).take(lengths, mode="clip")
-        sized = present * (len(_LENGTH_STEPS) + 1) + size
+        sizes = np.digitize(np.arange(_LENGTH_STEPS[-1] + 1), _LENGTH_STEPS)
+        sized = present * (len(_LENGTH_STEPS) + 1) + sizes.take(lengths, mode="clip")
         return sized * _CHURN_LEVELS + np.minimum(churn, _CHURN_LEVELS - 1)
 
     def _file_kinds(self) -> np.ndarray:
@@ -69,17 +69,14 @@ class Tokens:
         sizes = np.bincount(self.owners)
         signs = np.bincount(self.owners, self.signs > 0)
         assignments = np.bincount(self.owners, (self.signs == ord("=")) | (self.signs == ord(":")))
-        return (4 * (sizes < 32) + 2 * (3 * signs > sizes) + (25 * assignments > sizes))[self.owners]
+        kinds = 4 * (sizes < 32) + 2 * (3 * signs > sizes) + (25 * assignments > sizes)
+        return kinds[self.owners]
 
     def _beside(self, values: np.ndarray, offset: int) -> np.ndarray:
         """The value of the token ``offset`` places on, or 0 if that is not in the same text."""
-        places = np.arange(len(values))
-        here, there = places[max(-offset, 0) :], places[max(offset, 0) :]
-        count = min(len(here), len(there))
-        result = np.zeros_like(values)
-        if count:
-            here, there = (slice(side[0], side[0] + count) for side in (here, there))
-            result[here] = values[there] * (self.owners[here] == self.owners[there])
+        count, result = max(len(values) - abs(offset), 0), np.zeros_like(values)
+        here, there = (slice(first, first + count) for first in (max(-offset, 0), max(offset, 0)))
+        result[here] = values[there] * (self.owners[here] == self.owners[there])
         return result
 
     def features(self, vocabulary: np.ndarray) -> Iterator[np.ndarray]:

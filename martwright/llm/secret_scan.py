@@ -127,7 +127,7 @@ def fit_secret_tagger(
     random credentials and look-alikes are planted in it and in as many small configuration
     files. So the tagger learns this corpus's ordinary text, and works even if there is none.
     """
-    sample = bounded_sample(docs.select("doc_id", "text"), max_passages, "doc_id", "text", F.lit(seed))
+    sample = bounded_sample(docs, max_passages, "doc_id", "text", F.lit(seed))
     excerpt = passage(text_or_empty(), F.lit(passage_chars), uniform("doc_id", F.lit(seed)))
     passages = sorted(row[0] for row in sample.select(excerpt).collect())
     random = Random(seed)
@@ -172,7 +172,8 @@ def mask_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = MASK) -> Dat
 
     def masked(text: str | None, stretches: list[list[int]]) -> str | None:
         borders = [0, *(border for stretch in stretches for border in stretch), None]
-        return text and mask.join(text[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))
+        clean = map(slice, borders[::2], borders[1::2])
+        return text and mask.join(text[part] for part in clean)
 
     def mask_all(texts: pa.Array) -> tuple[list, list]:
         originals = texts.to_pylist()

@@ -153,7 +153,8 @@ def _usable_trees(
 
 
 def _grow_trees(encoder: WordEncoder, texts: pa.Array, leaf_words: int) -> list[TokenTree]:
-    return [TokenTree.over(*sizes) for sizes in _leaves(encoder, texts, leaf_words, [1] * len(texts))]
+    leaves = _leaves(encoder, texts, leaf_words, [1] * len(texts))
+    return [TokenTree.over(chars, tokens) for chars, tokens in leaves]
 
 
 def _leaves(
@@ -170,7 +171,8 @@ def _leaves(
     firsts = np.cumsum(counts) - counts
     owner = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(owner)) - firsts[owner]
-    cuts = np.append(encoded.bounds[owner] + place * words[owner] // counts[owner], len(encoded.ids))
+    first_words = encoded.bounds[owner] + place * words[owner] // counts[owner]
+    cuts = np.append(first_words, len(encoded.words))
     chars_before = np.append(0, np.cumsum(pc.utf8_length(encoded.words).to_numpy()))
     chars = np.diff(chars_before[cuts]).tolist()
     tokens = np.diff(encoded.ids.offsets.to_numpy()[cuts]).tolist()

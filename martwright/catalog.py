@@ -21,9 +21,13 @@ from martwright.staging import jobs as staging_jobs
 from martwright.staging.rows import ACCEPTED_ROWS, QUARANTINED_ROWS
 from martwright.star import jobs as star_jobs
 from martwright.streaming import jobs as stream_jobs
-from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
+from martwright.streaming.members import (
+    CUSTOMER_SURNAMES_STREAM,
+    LATE_PRODUCT_ROWS,
+    PRODUCT_VERSIONS_STREAM,
+)
 from martwright.streaming.monitors import CLASHES_STREAM, DELIVERY_QUALITY_STREAM
-from martwright.streaming.orders import DAILY_SALES_STREAM, ORDER_FACTS_STREAM
+from martwright.streaming.orders import DAILY_SALES_STREAM, UNUSABLE_ORDER_ROWS, order_facts_stream
 
 _JOB_MODULES = (
     staging_jobs,
@@ -49,7 +53,7 @@ STREAMS = {
     for load in (
         PRODUCT_VERSIONS_STREAM,
         CUSTOMER_SURNAMES_STREAM,
-        ORDER_FACTS_STREAM,
+        order_facts_stream(),
         DAILY_SALES_STREAM,
         DELIVERY_QUALITY_STREAM,
         CLASHES_STREAM,
@@ -71,6 +75,8 @@ TABLES = {
         *(load.rejects for load in ENTITY_LOADS if load.screen),
         *(feed.unnumbered for feed in FEEDS),
         *(load.target for load in STREAMS.values()),
+        LATE_PRODUCT_ROWS,
+        UNUSABLE_ORDER_ROWS,
         ACCEPTED_ROWS,
         QUARANTINED_ROWS,
         CHECK_REGISTRY,

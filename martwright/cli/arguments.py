@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from martwright.catalog import FEEDS_BY_NAME, JOBS, LAYERS, LOADABLE, STREAMS, TABLES
 from martwright.cli import commands
-from martwright.functions.dates import CALENDAR, utc_now
+from martwright.functions.dates import utc_now
 
 _ARGUMENTS = {
     "root": {"help": "the warehouse's folder"},
@@ -16,6 +16,8 @@ _ARGUMENTS = {
     "path": {"help": "where the CSV files are"},
     "output": {"help": "a new folder"},
     "period": {"help": "a quarter, such as 2023_Q1"},
+    "check_id": {"help": "the name under which the check is registered"},
+    "sql": {"help": "selects the faulty rows, with tables in braces, such as {fct_orders}"},
     "feed": {"choices": FEEDS_BY_NAME},
     "layer": {"choices": LAYERS},
     "stream": {"choices": STREAMS},
@@ -27,10 +29,11 @@ _ARGUMENTS = {
         "type": date.fromisoformat,
         "nargs": 2,
         "metavar": ("FIRST", "LAST"),
-        "default": (CALENDAR.first_day, CALENDAR.last_day),
-        "help": "the days that the star covers",
+        "help": "the days that the star covers; by default, every year with an order",
     },
     "--drop": {"action": "store_true", "help": "start every table empty"},
+    "--discard": {"action": "store_true", "help": "replace tables that already have rows"},
+    "--enforce": {"action": "store_true", "help": "refuse a load that would break a constraint"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
     "--keep-going": {"action": "store_true", "help": "go on after a failed load"},
     "--constraints": {"action": "store_true", "help": "also register key, null and length checks"},
@@ -41,14 +44,15 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "run": (commands.run, "root inbox --load-time --calendar"),
+    "run": (commands.run, "root inbox --load-time --calendar --enforce"),
     "setup": (commands.setup, "root layer --drop"),
-    "adopt": (commands.adopt, "root export"),
+    "adopt": (commands.adopt, "root export --discard"),
     "validate": (commands.validate, "feed path --rows"),
     "load-files": (commands.load_feed_files, "root feed path --load-time --strict"),
-    "load": (commands.load, "root targets --load-time --calendar --strict --keep-going"),
+    "load": (commands.load, "root targets --load-time --calendar --strict --enforce --keep-going"),
     "check": (commands.check, "root --load-time --constraints"),
-    "watch": (commands.watch, "root feed path --every"),
+    "add-check": (commands.add_check, "root check_id sql --load-time"),
+    "watch": (commands.watch, "root inbox --every"),
     "stream": (commands.stream, "root stream landing --every"),
     "repair": (commands.repair, "root --load-time"),
     "deduplicate": (commands.deduplicate, "root feed --load-time"),

@@ -9,20 +9,24 @@ from martwright.entities.customers import ADDRESS_REPAIR
 from martwright.entities.layer import ENTITY_LOADS
 from martwright.functions.dates import Calendar
 from martwright.model.entities import ENTITY_TABLES
-from martwright.model.feeds import STAGING_TABLES
+from martwright.model.feeds import FEEDS, STAGING_TABLES
 from martwright.model.star import FCT_ORDERS
 from martwright.plans.layers import create_missing, set_up
-from martwright.plans.runner import run_loads
-from martwright.plans.upkeep import compact, unused_folders
+from martwright.plans.runner import Gate, run_loads
+from martwright.plans.upkeep import compact, unused_paths
+from martwright.quality.gate import enforce_constraints
 from martwright.quality.registry import (
     ALL_CHECKS,
-    STANDARD_CHECKS,
+    SCHEDULED_CHECKS,
+    has_faults,
     register_checks,
     run_registered_checks,
+    sql_check,
 )
 from martwright.runs.build import run_from_inbox
 from martwright.session import build_session
-from martwright.sources.csv_records import read_records
+from martwright.sources.csv_records import read_lines
+from martwright.sources.folders import Folder
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Export
 from martwright.sources.warehouse import Warehouse
@@ -33,11 +37,13 @@ from martwright.star.partitions import export_period
 from martwright.streaming.inbox import inbox_writer, staged_stream
 
 
-def run(options: Namespace) -> None:
+def run(options: Namespace) -> bool:
     """Do the scheduled run: inbox to staging, entities, star and checks."""
-    warehouse, calendar = _warehouse(options), Calendar(*options.calendar)
-    registry = run_from_inbox(warehouse, options.inbox, options.load_time, calendar=calendar)
-    registry.drop("check_purpose").show(truncate=False)
+    rules = {"calendar": _calendar(options), "gate": _gate(options)}
+    report = run_from_inbox(_warehouse(options), options.inbox, options.load_time, **rules)
+    report.files.groupBy("outcome").count().show()
+    report.checks.drop("check_purpose", "check_sql").show(truncate=False)
+    return report.needs_attention()
 
 
 def setup(options: Namespace) -> None:
@@ -48,13 +54,14 @@ def setup(options: Namespace) -> None:
 def adopt(options: Namespace) -> None:
     """Take over the staging and entity tables of an export without copying them."""
     warehouse = _warehouse(options)
-    warehouse.adopt(Export(warehouse.spark, options.export), STAGING_TABLES + ENTITY_TABLES)
+    export = Export(warehouse.spark, options.export)
+    warehouse.adopt(export, STAGING_TABLES + ENTITY_TABLES, options.discard)
 
 
 def validate(options: Namespace) -> bool:
     """Judge the structure of CSV files without loading them, malformed ones first."""
-    records = read_records(build_session(), options.path)
-    verdicts = materialize(validate_files(records, FEEDS_BY_NAME[options.feed]))
+    lines = read_lines(build_session(), options.path)
+    verdicts = materialize(validate_files(lines, FEEDS_BY_NAME[options.feed]))
     verdicts.orderBy("records", "file_path").show(options.rows, truncate=False)
     return not verdicts.where("verdict = 'malformed'").isEmpty()
 
@@ -71,12 +78,11 @@ def load(options: Namespace) -> bool:
     """Run the loads of whole layers or of single tables, in their proper order."""
     warehouse = _warehouse(options)
     targets = {table for name in options.targets for table in LOADABLE[name]}
-    every_load = ENTITY_LOADS + star_loads(Calendar(*options.calendar))
+    every_load = ENTITY_LOADS + star_loads(_calendar(options))
     chosen = [each for each in every_load if each.target in targets]
     create_missing(warehouse, [each.target for each in chosen])
-    committed = run_loads(
-        warehouse, chosen, options.load_time, strict=options.strict, keep_going=options.keep_going
-    )
+    rules = {"strict": options.strict, "keep_going": options.keep_going, "gate": _gate(options)}
+    committed = run_loads(warehouse, chosen, options.load_time, **rules)
     for table, draft in committed.items():
         print(f"{table.name}: {draft.inserted} inserted, {draft.updated} updated")
     return len(committed) < len(chosen)
@@ -85,23 +91,34 @@ def load(options: Namespace) -> bool:
 def check(options: Namespace) -> bool:
     """Run the registered quality checks."""
     warehouse = _warehouse(options)
-    checks = ALL_CHECKS if options.constraints else STANDARD_CHECKS
+    checks = ALL_CHECKS if options.constraints else SCHEDULED_CHECKS
     register_checks(warehouse, options.load_time, checks)
     registry = run_registered_checks(warehouse, options.load_time)
-    registry.drop("check_purpose").show(truncate=False)
-    return not registry.where("discrepancies > 0").isEmpty()
+    registry.drop("check_purpose", "check_sql").show(truncate=False)
+    return has_faults(registry)
+
+
+def add_check(options: Namespace) -> None:
+    """Register a check of your own, given as SQL."""
+    own = sql_check(options.check_id, options.sql)
+    register_checks(_warehouse(options), options.load_time, [own])
 
 
 def watch(options: Namespace) -> None:
-    """Merge a feed's CSV files into staging as they arrive, remembering which are done."""
-    _follow(inbox_writer(_warehouse(options), FEEDS_BY_NAME[options.feed], options.path), options)
+    """Merge the CSV files of all feeds into staging as they arrive, remembering which are done."""
+    warehouse = _warehouse(options)
+    inbox = Folder(warehouse.spark, options.inbox)
+    feeds = [feed for feed in FEEDS if inbox.exists(feed.name)]
+    if not feeds:
+        raise FileNotFoundError(f"{options.inbox} has no folder named after a feed")
+    _follow([inbox_writer(warehouse, feed, inbox.path(feed.name)) for feed in feeds], options)
 
 
 def stream(options: Namespace) -> None:
     """Maintain a live table from staged rows as they arrive."""
     warehouse = _warehouse(options)
     arrivals = staged_stream(warehouse.spark, options.landing)
-    _follow(STREAMS[options.stream].writer(warehouse, arrivals), options)
+    _follow([STREAMS[options.stream].writer(warehouse, arrivals)], options)
 
 
 def repair(options: Namespace) -> None:
@@ -121,10 +138,10 @@ def quarantine(options: Namespace) -> None:
 
 
 def tidy(options: Namespace) -> None:
-    """Merge a table's small folders, and print the folders that it no longer uses."""
+    """Merge a table's small folders, and print the paths that it no longer uses."""
     warehouse, table = _warehouse(options), TABLES[options.table]
     compact(warehouse, table, options.load_time)
-    print(*unused_folders(warehouse, table), sep="\n")
+    print(*unused_paths(warehouse, table), sep="\n")
 
 
 def show(options: Namespace) -> None:
@@ -159,6 +176,21 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.root)
 
 
-def _follow(writer: DataStreamWriter, options: Namespace) -> None:
+def _calendar(options: Namespace) -> Calendar | None:
+    return Calendar(*options.calendar) if options.calendar else None
+
+
+def _gate(options: Namespace) -> Gate | None:
+    return enforce_constraints if options.enforce else None
+
+
+def _follow(writers: list[DataStreamWriter], options: Namespace) -> None:
+    """Run streams until all have caught up or one fails."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    running = [writer.trigger(**trigger).start() for writer in writers]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()

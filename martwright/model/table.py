@@ -77,6 +77,11 @@ class Table:
         """The columns as a Spark schema."""
         return schema_of(self.columns)
 
+    @property
+    def folder_column(self) -> str | None:
+        """The column by which rows are filed. Closed versions are kept apart from active ones."""
+        return self.partition_column or ("is_active" if "is_active" in self.columns else None)
+
     @property
     def key_column(self) -> str:
         """The first column, by which other tables point at a row."""

@@ -48,30 +48,34 @@ def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def differs(columns: Sequence[str]) -> Column:
-    """For ``update_join``: any of the columns changes. Null differs from every value."""
+    """For ``update_where``: any of the columns changes. Null differs from every value."""
     return F.expr(" OR ".join(f"{name} IS DISTINCT FROM new.{name}" for name in columns))
 
 
 def new_values(columns: Sequence[str]) -> dict[str, Column]:
-    """For ``update_join``: assignments that take the columns from the source."""
+    """For ``update_where``: assignments that take the columns from the source."""
     return {name: F.expr(f"new.{name}") for name in columns}
 
 
-def update_join(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    assignments: Mapping[str, Column],
-    condition: Column,
-) -> Changes:
-    """Update the target rows that match a source row and meet ``condition``.
+def matched(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], hot_keys: bool = False
+) -> DataFrame:
+    """The target rows that have a source row, with that row as the struct ``new``.
 
-    The condition and the assignments see the target's columns under their own names and the
-    source row as the struct ``new``. Every target row of a repeated key is judged on its own.
+    The join reuses the shuffle that reduced the source to one row per key. Set ``hot_keys`` where
+    many target rows can share a key; Spark can then split it, at the price of that reuse.
     """
     offered = source.selectExpr(*keys, "struct(*) AS new")
-    matched = lookup(target, offered, keys, "inner")
-    updates = matched.where(condition).withColumns(dict(assignments)).drop("new")
+    return lookup(target, offered, keys, "inner") if hot_keys else target.join(offered, list(keys))
+
+
+def update_where(pairs: DataFrame, assignments: Mapping[str, Column], condition: Column) -> Changes:
+    """Update the ``matched`` rows that meet ``condition``.
+
+    The condition and the assignments see the target's columns under their own names and the
+    source row as ``new``. Every target row of a repeated key is judged on its own.
+    """
+    updates = pairs.where(condition).withColumns(dict(assignments)).drop("new")
     return Changes(updates=updates, assigned=tuple(assignments))
 
 
@@ -91,7 +95,7 @@ def scd1(
 ) -> Changes:
     """Overwrite the tracked columns where any of them changed, keeping no history."""
     assignments = {**new_values(tracked), "update_dt": time_literal(load_time)}
-    return update_join(target, source, keys, assignments, differs(tracked))
+    return update_where(matched(target, source, keys), assignments, differs(tracked))
 
 
 def upsert(
@@ -122,20 +126,18 @@ def scd2(
     closing = {"is_active": F.lit("N"), "end_dt": time_literal(load_time)}
     opening = {"is_active": F.lit("Y"), "end_dt": time_literal(OPEN_END)}
     opened = stamped(absent_from(source, active, keys, tracked), load_time).withColumns(opening)
-    closed = update_join(active, source, keys, closing, differs(tracked))
+    closed = update_where(matched(active, source, keys), closing, differs(tracked))
     return Changes(opened).with_updates(closed)
 
 
 def repoint(
-    target: DataFrame,
-    current: DataFrame,
-    keys: Sequence[str],
+    pairs: DataFrame,
     pointer: str,
     load_time: datetime,
     carried: Sequence[str] = (),
     only_newer: bool = False,
 ) -> Changes:
-    """Set each row's ``pointer`` to the current version, and its ``carried`` copies to match.
+    """Set each ``matched`` row's ``pointer``, and its ``carried`` copies, to the new version's.
 
     ``update_dt`` records when the pointer last moved. With ``only_newer``, a row changes only if
     the current version's ``update_dt`` is later than its own.
@@ -145,4 +147,4 @@ def repoint(
         outdated &= F.expr("update_dt < new.update_dt")
     moved_at = F.when(differs([pointer]), time_literal(load_time)).otherwise(F.col("update_dt"))
     assignments = {**new_values([pointer, *carried]), "update_dt": moved_at}
-    return update_join(target, current, keys, assignments, outdated)
+    return update_where(pairs, assignments, outdated)

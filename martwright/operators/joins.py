@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_KEY_BYTES = 64 * 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -36,6 +38,18 @@ def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, other.select(*keys).distinct(), keys, "inner")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``present_in``, but the wanted keys are measured first, at the price of a job.
+
+    If they fit ``BROADCAST_KEY_BYTES``, they are broadcast and ``rows`` is never shuffled.
+    """
+    keys = wanted.select(key)
+    size = keys.selectExpr(f"coalesce(sum(32 + octet_length(string({key}))), 0)").first()[0]
+    if size > BROADCAST_KEY_BYTES:
+        return present_in(rows, keys, [key])
+    return rows.join(F.broadcast(keys), key, "left_semi")
+
+
 def absent_from(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], values: Sequence[str] = ()
 ) -> DataFrame:

@@ -18,7 +18,6 @@ logger = logging.getLogger(__name__)
 # The status of a failed load: SQLSTATE code, message, detail.
 ERROR_STATUS = "ERROR %s: %s. Details: %s"
 _UNCLASSIFIED = "XX000"
-_MAX_DETAIL_LENGTH = 1000
 
 
 class BadDataError(Exception):
@@ -37,7 +36,7 @@ def error_status(error: Exception) -> str:
     elif isinstance(error, PySparkException):
         code = error.getSqlState()
     message, _, rest = str(error).strip().partition("\n")
-    detail = " ".join(rest.split())[:_MAX_DETAIL_LENGTH] or type(error).__name__
+    detail = " ".join(rest.split()) or type(error).__name__
     return ERROR_STATUS % (code or _UNCLASSIFIED, message.rstrip(".") or "Load failed", detail)
 
 
@@ -46,17 +45,24 @@ def outcome() -> Column:
     return F.expr(f"if(status = '{SUCCESS}', '{SUCCESS}', 'ERROR')")
 
 
+def log_failure(
+    warehouse: Warehouse, proc_name: str, table: Table, load_time: datetime, error: Exception
+) -> None:
+    """Append an error row with zero counts to the load log."""
+    status = error_status(error)
+    logger.error("%s: %s", proc_name, status)
+    rows = warehouse.state(table).rows
+    warehouse.log.append(LogEntry(proc_name, table.name, 0, 0, rows, status, load_time), [], {})
+
+
 @contextmanager
 def failure_logged(
     warehouse: Warehouse, proc_name: str, table: Table, load_time: datetime, reraise: bool = True
 ) -> Iterator[None]:
-    """Append an error row with zero counts to the load log if the block fails."""
+    """Call ``log_failure`` if the block fails."""
     try:
         yield
     except Exception as error:
-        status = error_status(error)
-        logger.error("%s: %s", proc_name, status)
-        rows = warehouse.state(table).rows
-        warehouse.log.append(LogEntry(proc_name, table.name, 0, 0, rows, status, load_time), [], {})
+        log_failure(warehouse, proc_name, table, load_time, error)
         if reraise:
             raise

@@ -1,27 +1,29 @@
 """Run loads in order, each completely or not at all."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import CancelledError, Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 from threading import Event, Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.model.feeds import STAGED_ROWS
+from martwright.model.feeds import STAGED_ROWS, STAGING_TABLES
 from martwright.model.table import Table
 from martwright.operators.frames import rare_rows
 from martwright.plans.audit import failure_logged
 from martwright.plans.load import Load, Screen
 from martwright.session import side_by_side
-from martwright.sources.load_log import Draft
+from martwright.sources.load_log import Draft, TableState
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 
+Gate = Callable[[Warehouse, Draft, Tables], None]
 _Drafting = Mapping[Table, Future[list[Draft]]]
 
 
@@ -32,6 +34,8 @@ def run_loads(
     inputs: Tables | None = None,
     strict: bool = False,
     keep_going: bool = False,
+    gate: Gate | None = None,
+    skip_idle: bool = False,
 ) -> dict[Table, Draft]:
     """Run loads with one load time and append a log row for each.
 
@@ -46,13 +50,17 @@ def run_loads(
         inputs: Gives the tables that no earlier load of the run writes. By default, the warehouse.
         strict: Fail a load that meets an unreadable value, instead of setting the row aside.
         keep_going: After a failure, go on with the next load instead of raising.
+        gate: Sees each draft that changes a row, with its sources, and raises to fail the load.
+        skip_idle: Do no work for a load whose target and stored sources are as it last left them.
+            It still gets its log row. The loads must depend on nothing but their sources.
 
     Returns:
         What was committed, by target. Failed loads are missing.
     """
     stored = warehouse.snapshot()
     screens = [load.screen for load in loads if load.screen]
-    run = _Run(stored, stored if inputs is None else inputs, screens, load_time, strict, keep_going)
+    inputs = stored if inputs is None else inputs
+    run = _Run(stored, inputs, screens, load_time, strict, keep_going, gate, skip_idle)
     drafting, committed = {}, {}
     with ThreadPoolExecutor(len(loads)) as pool:
         for load in loads:
@@ -90,6 +98,8 @@ class _Run:
     load_time: datetime
     strict: bool
     keep_going: bool
+    gate: Gate | None
+    skip_idle: bool
     ended: Event = field(default_factory=Event)
     _suspects: DataFrame | None = None
     _suspects_lock: Lock = field(default_factory=Lock)
@@ -98,6 +108,10 @@ class _Run:
         """Wait for the load's sources, then write its changes and the rows that it sets aside."""
         tables = {load.target: self.warehouse.for_update(load.target)}
         tables |= {table: self._source(table, earlier) for table in load.sources}
+        unchanged = self.warehouse.unchanged(load.target)
+        digest = self._digest(load, unchanged.before, earlier)
+        if self.skip_idle and digest and digest == unchanged.before.loaded_from:
+            return [unchanged]
         writes = []
         if load.screen:
             staged = tables[STAGED_ROWS]
@@ -109,7 +123,25 @@ class _Run:
         if self.ended.is_set():
             raise CancelledError
         write_target = partial(self.warehouse.draft, load.target, changes)
-        return side_by_side(self.warehouse.spark, write_target, *writes)
+        draft, *others = side_by_side(self.warehouse.spark, write_target, *writes)
+        if self.gate and (draft.inserted or draft.updated):
+            self.gate(self.warehouse, draft, tables)
+        after = replace(draft.after, loaded_from=self._digest(load, draft.after, earlier))
+        return [replace(draft, after=after), *others]
+
+    def _digest(self, load: Load, target: TableState, earlier: _Drafting) -> str | None:
+        """Identifies what a load works on; None unless all its sources are stored tables."""
+        states = []
+        for table in load.sources:
+            if table in earlier and earlier[table].exception() is None:
+                states.append(earlier[table].result()[0].after)
+            elif table not in earlier and isinstance(self.inputs, Warehouse):
+                stored = STAGING_TABLES if table is STAGED_ROWS else [table]
+                states += map(self.inputs.state, stored)
+            else:
+                return None
+        described = repr((load.name, self.strict, target, states))
+        return sha256(described.encode()).hexdigest() if states else None
 
     def _set_aside(self, load: Load, staged: DataFrame) -> Draft:
         """Rejected rows are kept whole, so the run's screens share one scan of all columns."""

@@ -1,9 +1,10 @@
 """Housekeeping for tables that many loads have written to."""
 
+from collections import Counter
 from datetime import datetime
 
 from martwright.model.table import Table
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import PATCHES, Warehouse
 
 SMALL_FOLDER_BYTES = 128 * 2**20
 
@@ -12,21 +13,26 @@ def compact(
     warehouse: Warehouse, table: Table, load_time: datetime, small_bytes: int = SMALL_FOLDER_BYTES
 ) -> None:
     """Merge the small folders that frequent loads leave behind. No row or key changes."""
-    folders = warehouse.state(table).folders
+    stored = warehouse.snapshot()
+    folders = stored.state(table).folders
     small = {folder for folder in folders if warehouse.root.size(folder) < small_bytes}
-    if len({folder.split("/")[1] for folder in small}) > 1:
-        draft = warehouse.draft_rewrite(table, small)
+    # A folder is named <table>/<batch>[/<partition>]; one alone in its partition gains nothing.
+    partition = {folder: "".join(folder.split("/")[2:]) for folder in small}
+    sizes = Counter(partition.values())
+    if mergeable := {folder for folder in small if sizes[partition[folder]] > 1}:
+        draft = stored.draft_rewrite(table, mergeable)
         warehouse.commit(f"{table.name}_compact", [draft], load_time)
 
 
-def unused_folders(warehouse: Warehouse, table: Table) -> list[str]:
-    """The paths of superseded or never committed folders of a table.
+def unused_paths(warehouse: Warehouse, table: Table) -> list[str]:
+    """A table's superseded or never committed files and folders, and its applied patches.
 
     The library deletes none of them, since a reader or a running load may still need them. They
     can be removed once everything that started before this call has finished.
     """
-    folders = warehouse.root.subfolders(table.name)
-    if table.partition_column:
-        folders = [leaf for top in folders for leaf in warehouse.root.subfolders(top) or [top]]
-    in_use = set(warehouse.state(table).folders)
-    return [warehouse.root.path(folder) for folder in folders if folder not in in_use]
+    root, state = warehouse.root, warehouse.state(table)
+    tops = root.subfolders(table.name)
+    leaves = [leaf for top in tops for leaf in root.subfolders(top) or [top]]
+    unused = sorted(set(leaves) - set(state.folders))
+    unused += [folder + file for folder in state.folders for file in state.replaced.get(folder, ())]
+    return list(map(root.path, unused + root.subfolders(f"{PATCHES}/{table.name}")))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.dates import CALENDAR
 from martwright.model.entities import CITIES, ENTITY_LINKS, ENTITY_TABLES, PRODUCTS
 from martwright.model.feeds import INDIVIDUAL, STAGED_ROWS, STAGING_TABLES
 from martwright.model.star import STAR_LINKS, STAR_TABLES
 from martwright.plans.trial import DAY_BEFORE, LOAD_TIME
-from martwright.quality.columns import entity_column_profile, staged_field_profile
+from martwright.quality.columns import staged_field_profile, stored_column_profile
 from martwright.quality.history import history_faults
 from martwright.quality.keys import (
     broken_links,
@@ -41,9 +42,9 @@ def run_all_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star of an export, register the standard checks, run them, and list the results."""
     export = Export(spark, folder)
     warehouse = Warehouse.temporary(spark).adopt(export, STAGING_TABLES + ENTITY_TABLES)
-    load_star(warehouse, LOAD_TIME)
+    load_star(warehouse, LOAD_TIME, calendar=CALENDAR)
     register_checks(warehouse, DAY_BEFORE)
-    return run_registered_checks(warehouse, LOAD_TIME).drop("check_purpose")
+    return run_registered_checks(warehouse, LOAD_TIME).drop("check_purpose", "check_sql")
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def check_nulls_and_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_entity_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Count the stored entity values that are null or longer than their column allows."""
-    return entity_column_profile(open_tables(spark, folder))
+    return stored_column_profile(open_tables(spark, folder), ENTITY_TABLES)
 
 
 def check_star_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.model.entities import ENTITY_LINKS, ENTITY_TABLES
+from martwright.model.feeds import STAGED_ROWS, STAGING_TABLES
 from martwright.model.star import STAR_LINKS, STAR_TABLES
 from martwright.model.table import BIGINT, TEXT, TIMESTAMP, Table
-from martwright.quality.columns import entity_column_profile
-from martwright.quality.keys import broken_links, duplicate_keys, primary_key, untransferred_codes
+from martwright.plans.audit import failure_logged
+from martwright.quality.columns import stored_column_profile
+from martwright.quality.keys import (
+    broken_links,
+    duplicate_keys,
+    primary_key,
+    unpublished_codes,
+    untransferred_codes,
+    untransferred_payments,
+)
 from martwright.session import side_by_side
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
@@ -28,9 +38,12 @@ CHECK_REGISTRY = Table(
         "discrepancies": BIGINT,
         "run_status": TEXT,
         "last_executed": TIMESTAMP,
+        "check_sql": TEXT,
     },
 )
 
+_READABLE = {t.name: t for t in (STAGED_ROWS, *STAGING_TABLES, *ENTITY_TABLES, *STAR_TABLES)}
+
 
 @dataclass(frozen=True)
 class Check:
@@ -41,12 +54,27 @@ class Check:
     purpose: str
     report: Callable[[Tables], DataFrame]
     faults: str
+    sql: str | None = None
 
     def discrepancies(self, tables: Tables) -> int:
         """Run the check."""
         return self.report(tables).selectExpr(f"coalesce(sum({self.faults}), 0)").first()[0]
 
 
+def sql_check(check_id: str, sql: str, title: str = "", purpose: str = "") -> Check:
+    """A check that is stored whole in its registry row, and needs no code.
+
+    ``sql`` selects the faulty rows and names tables in braces:
+    ``SELECT * FROM {fct_orders} WHERE net_amount > gross_amount``.
+    """
+
+    def report(tables: Tables) -> DataFrame:
+        used = {name: tables[_READABLE[name]] for _, name, *_ in Formatter().parse(sql) if name}
+        return SparkSession.active().sql(sql, **used)
+
+    return Check(check_id, title or check_id, purpose, report, "1", sql)
+
+
 STANDARD_CHECKS = (
     Check(
         "NO_DUPLICATES",
@@ -64,6 +92,25 @@ STANDARD_CHECKS = (
     ),
 )
 
+# A scheduled run also accounts for what the loads leave out by their rules.
+SCHEDULED_CHECKS = (
+    *STANDARD_CHECKS,
+    Check(
+        "PAYMENT_TRANSFER",
+        "Payment Transfer Check",
+        "Every order that is staged with a payment has a stored one.",
+        untransferred_payments,
+        "missing_keys",
+    ),
+    Check(
+        "STAR_TRANSFER",
+        "Star Transfer Check",
+        "Every stored business code has reached its dimension, and every order the facts.",
+        unpublished_codes,
+        "missing_keys",
+    ),
+)
+
 # What a database would enforce on every write. These run only once they are registered.
 CONSTRAINT_CHECKS = (
     Check(
@@ -83,12 +130,12 @@ CONSTRAINT_CHECKS = (
     Check(
         "COLUMN_LIMITS",
         "Null and Length Check",
-        "No entity value is null or longer than its column allows.",
-        entity_column_profile,
+        "No entity or star value is null or longer than its column allows.",
+        partial(stored_column_profile, checked=ENTITY_TABLES + STAR_TABLES),
         "null_rows + too_long_rows",
     ),
 )
-ALL_CHECKS = STANDARD_CHECKS + CONSTRAINT_CHECKS
+ALL_CHECKS = SCHEDULED_CHECKS + CONSTRAINT_CHECKS
 
 
 def register_checks(
@@ -104,6 +151,7 @@ def register_checks(
             "discrepancies": None,
             "run_status": "Pending",
             "last_executed": time,
+            "check_sql": check.sql,
         }
         for check in checks
         if check.check_id not in listed
@@ -114,23 +162,27 @@ def register_checks(
 
 
 def run_registered_checks(
-    warehouse: Warehouse, time: datetime, checks: Sequence[Check] = ALL_CHECKS
+    warehouse: Warehouse, time: datetime, checks: Sequence[Check] = ()
 ) -> DataFrame:
-    """Run whichever of ``checks`` the registry lists, and return the updated registry.
+    """Run what the registry lists, from its SQL, the library or ``checks``, and return it.
 
     Every check stores its number of discrepancies. Only one that finds none becomes 'Completed'
-    and takes the run's time; one that finds faults does not stop the others.
+    and takes the run's time; one that finds faults does not stop the others. One that is unknown
+    or cannot run gets the status 'Error' and an error row in the load log.
     """
-    by_id = {check.check_id: check for check in checks}
+    by_id = {check.check_id: check for check in (*ALL_CHECKS, *checks)}
 
     def run(row: dict) -> dict:
-        if row["check_id"] not in by_id:
-            return row
-        found = by_id[row["check_id"]].discrepancies(warehouse)
-        if found:
-            logger.warning("Check %s found %d discrepancies", row["check_id"], found)
-            return row | {"discrepancies": found}
-        return row | {"discrepancies": 0, "run_status": "Completed", "last_executed": time}
+        check_id, sql = row["check_id"], row["check_sql"]
+        with failure_logged(warehouse, f"check_{check_id}", CHECK_REGISTRY, time, reraise=False):
+            if not sql and check_id not in by_id:
+                raise LookupError(f"The registry lists {check_id}, which has neither code nor SQL")
+            check = sql_check(check_id, sql) if sql else by_id[check_id]
+            if found := check.discrepancies(warehouse):
+                logger.warning("Check %s found %d discrepancies", check_id, found)
+                return row | {"discrepancies": found}
+            return row | {"discrepancies": 0, "run_status": "Completed", "last_executed": time}
+        return row | {"discrepancies": None, "run_status": "Error"}
 
     if listed := _read_registry(warehouse):
         results = side_by_side(warehouse.spark, *(partial(run, row) for row in listed))
@@ -139,6 +191,11 @@ def run_registered_checks(
     return warehouse[CHECK_REGISTRY]
 
 
+def has_faults(registry: DataFrame) -> bool:
+    """Whether any check found a discrepancy in its last run, or has no result."""
+    return not registry.where("discrepancies IS DISTINCT FROM 0").isEmpty()
+
+
 def _read_registry(warehouse: Warehouse) -> list[dict]:
     """The registry's rows; there is one per check."""
     return [row.asDict() for row in warehouse[CHECK_REGISTRY].collect()]

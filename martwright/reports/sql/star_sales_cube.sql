@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT f.*, year(order_dt)::VARCHAR AS y, coalesce(g.prod_category, 'N.A.') AS g,
+    SELECT f.*, year(order_dt)::VARCHAR AS y,
+           if(products_src_id = 'n.a.', 'n.a.', coalesce(g.prod_category, 'N.A.')) AS g,
            coalesce(c.country, 'n.a.') AS c
     FROM ${fct_orders_load} f
     JOIN ${current_products} v USING (products_src_id)

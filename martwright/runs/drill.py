@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import Calendar
 from martwright.model.entities import ENTITY_TABLES
 from martwright.model.star import STAR_TABLES
 from martwright.operators.frames import union_all
@@ -37,7 +38,11 @@ class _DoomedWarehouse(Warehouse):
 
 
 def restart_drill(
-    spark: SparkSession, staging: Tables, stop_in: Load, load_time: datetime
+    spark: SparkSession,
+    staging: Tables,
+    stop_in: Load,
+    load_time: datetime,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Stop a full build inside one load, resume it from storage alone, and count per table.
 
@@ -46,9 +51,10 @@ def restart_drill(
     """
     root = Scratch(spark).location
     with suppress(_PowerCut):
-        build_warehouse(_DoomedWarehouse(spark, root, stop_in), load_time, staging, with_drop=True)
+        doomed = _DoomedWarehouse(spark, root, stop_in)
+        build_warehouse(doomed, load_time, staging, with_drop=True, calendar=calendar)
     stopped = Warehouse(spark, root)
-    build_warehouse(Warehouse(spark, root), load_time, staging)
+    build_warehouse(Warehouse(spark, root), load_time, staging, calendar=calendar)
     finished = Warehouse(spark, root)
 
     rows = [

@@ -1,7 +1,21 @@
 """A folder on whichever file system the Spark session is configured for."""
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+_HIDDEN_NAME = re.compile(r"(/_[^/=]*|/\.[^/]*|\._COPYING_)$")
+
+
+class File(NamedTuple):
+    """A listed file. It ``is_hidden`` if Spark's readers pass over its name or a folder's."""
+
+    path: str
+    size: int
+    is_hidden: bool
+
 
 class Folder:
     """Lists a folder and reads and writes its small files. Names are relative to the folder."""
@@ -20,9 +34,21 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._file_system.exists(self._resolve(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in a subfolder; 0 if it does not exist."""
-        return len(self._entries(name))
+    def names(self, name: str) -> list[str]:
+        """The names of all entries of a subfolder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._entries(name)]
+
+    def files(self) -> Iterator[File]:
+        """Every file at or below this location, which may be a pattern."""
+        matches = self._file_system.globStatus(self._hadoop_path(self.location)) or ()
+        for entry in matches:
+            top = self._file_system.listStatus(entry.getPath()) if entry.isDirectory() else [entry]
+            yield from self._files_among(top, False)
+
+    def describe(self, file: File) -> tuple[str, int]:
+        """A listed file's URI, and the milliseconds since 1970 at which it was last changed."""
+        path = self._hadoop_path(file.path)
+        return path.toUri().toString(), self._file_system.getFileStatus(path).getModificationTime()
 
     def size(self, name: str) -> int:
         """The bytes in a subfolder."""
@@ -59,6 +85,16 @@ class Folder:
         self._file_system.mkdirs(target.getParent())
         return not self.exists(new_name) and self._file_system.rename(self._resolve(name), target)
 
+    def _files_among(self, entries, in_hidden_folder: bool) -> Iterator[File]:
+        for entry in entries:
+            path = entry.getPath().toString()
+            is_hidden = in_hidden_folder or bool(_HIDDEN_NAME.search(path))
+            if entry.isDirectory():
+                inner = self._file_system.listStatus(entry.getPath())
+                yield from self._files_among(inner, is_hidden)
+            else:
+                yield File(path, entry.getLen(), is_hidden)
+
     def _entries(self, name: str):
         return self._file_system.listStatus(self._resolve(name)) if self.exists(name) else []
 

@@ -1,11 +1,14 @@
-"""Updating Parquet rows in two joins: a narrow one finds them, a wide one rewrites them.
+"""Updating Parquet rows in two joins: a narrow one finds them, a wide one rewrites their files.
 
 A stored row is identified by its place: its file and its index in that file. Places exist even
 in a table without a key, and they are unique, so the wide join has no hot keys.
+
+One Spark job writes a load's inserts and its patches, so that they share their shuffles. A job
+has one schema, and the inserts must have exactly the table's. So a patch gives its place in a
+text column that it does not assign.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +18,26 @@ from martwright.operators.changes import Changes
 from martwright.operators.frames import union_all
 from martwright.operators.keys import assign_keys
 
-PLACE = {"_row": BIGINT, "_file": BIGINT, "_folder": TEXT}
+PLACE = {"_row": BIGINT, "_file": BIGINT}
 
 
-def with_places(scan: DataFrame, depth: int) -> DataFrame:
-    """Add the ``PLACE`` columns to a file scan; ``_folder`` spans ``depth`` levels of the path."""
-    tail = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
+def with_places(scan: DataFrame) -> DataFrame:
+    """Add the ``PLACE`` columns to a file scan, and the ``_path`` that ``_file`` stands for."""
+    path = "_metadata.file_path"
     return scan.selectExpr(
-        "*",
-        "_metadata.row_index AS _row",
-        "xxhash64(_metadata.file_path) AS _file",
-        f"substring_index({tail}, '/', {depth}) AS _folder",
+        "*", "_metadata.row_index AS _row", f"xxhash64({path}) AS _file", f"{path} AS _path"
     )
 
 
-def change_table(table: Table) -> Table:
-    """The table with the further columns that ``change_rows`` gives it."""
-    return replace(table, columns={**table.columns, "_action": TEXT, **PLACE})
-
-
 def change_rows(table: Table, changes: Changes, last_id: int) -> DataFrame:
-    """Whole inserted rows with new keys, and of each updated row its place and assigned columns."""
+    """Inserted rows with new keys, and patches with their ``_file``, told apart by ``_action``."""
 
-    def only(rows: DataFrame, names: Iterable[str], action: str) -> DataFrame:
-        values = {name: name for name in names} | {"_action": f"'{action}'"}
+    def shaped(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+        columns = {**table.columns, "_action": TEXT, "_file": BIGINT}
         return rows.selectExpr(
             *(
                 f"CAST({values.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}"
-                for name, kind in change_table(table).columns.items()
+                for name, kind in columns.items()
             )
         )
 
@@ -50,18 +45,32 @@ def change_rows(table: Table, changes: Changes, last_id: int) -> DataFrame:
     if (inserts := changes.inserts) is not None:
         if table.id_column:
             inserts = assign_keys(inserts, table.id_column, table.natural_key, last_id)
-        parts.append(only(inserts, table.columns, "insert"))
+        whole = {name: name for name in table.columns}
+        parts.append(shaped(inserts, whole | {"_action": "'insert'"}))
     if changes.updates is not None:
-        parts.append(only(changes.updates, [*changes.assigned, *PLACE], "update"))
+        patch = {name: name for name in (*changes.assigned, "_file")}
+        patch[_place_column(table, changes.assigned)] = "concat_ws(':', _file, _row)"
+        parts.append(shaped(changes.updates, patch | {"_action": "'update'"}))
     return union_all(parts)
 
 
-def patched(stored: DataFrame, changed: DataFrame, assigned: Sequence[str]) -> DataFrame:
-    """Apply ``change_rows`` to stored rows with places. Untouched rows have no ``_action``."""
-    patches = changed.where("_action = 'update'").selectExpr(
-        "_row", "_file", "_action", f"struct({', '.join(assigned)}) AS _new"
+def patched(
+    table: Table, stored: DataFrame, patches: DataFrame, assigned: Sequence[str]
+) -> DataFrame:
+    """Apply written patches to stored rows with places, and mark the rows ``_is_patched``."""
+    place = _place_column(table, assigned)
+    by_place = patches.selectExpr(
+        f"bigint(substring_index({place}, ':', 1)) AS _file",
+        f"bigint(substring_index({place}, ':', -1)) AS _row",
+        f"struct({', '.join(assigned)}) AS _new",
+        "true AS _is_patched",
     )
-    updated = stored.join(patches, ["_row", "_file"], "left").withColumns(
-        {name: F.expr(f"if(_action IS NULL, {name}, _new.{name})") for name in assigned}
-    )
-    return union_all([changed.where("_action = 'insert'"), updated]).drop("_new", *PLACE)
+    values = {name: F.expr(f"if(_is_patched, _new.{name}, {name})") for name in assigned}
+    return stored.join(by_place, list(PLACE), "left").withColumns(values)
+
+
+def _place_column(table: Table, assigned: Sequence[str]) -> str:
+    for name, kind in table.columns.items():
+        if kind == TEXT and name not in (*assigned, table.folder_column):
+            return name
+    raise ValueError(f"An update must leave some text column of {table.name} unassigned.")

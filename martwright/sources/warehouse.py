@@ -2,9 +2,9 @@
 
 Plain Parquet has no MERGE, and overwriting a folder that is being read loses data. So a load
 writes new folders (a draft) and then commits them through the load log. Inserts only add a
-folder. Updates are found from the few columns that decide them, and only the folders that hold
-an updated row are then read whole and written anew, which in a partitioned table leaves the
-other partitions alone. Nothing is overwritten or deleted.
+folder. Updates are found from the few columns that decide them, and only the files that hold an
+updated row are then read whole and written anew. A table's files hold its declared columns and
+no others. Nothing is overwritten or deleted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,6 +13,7 @@ from dataclasses import replace
 from datetime import datetime
 from secrets import token_hex
 from typing import Self
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_now
 from martwright.model.feeds import STAGED_ROWS
-from martwright.model.table import Table
+from martwright.model.table import TEXT, Table
 from martwright.operators.changes import Changes
 from martwright.operators.frames import arrow_rows, literal_rows, union_all
 from martwright.sources.folders import Folder
@@ -32,12 +33,16 @@ from martwright.sources.load_log import (
     Draft,
     LoadLog,
     LogEntry,
+    Patches,
     TableState,
 )
-from martwright.sources.patching import PLACE, change_rows, change_table, patched, with_places
+from martwright.sources.patching import PLACE, change_rows, patched, with_places
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Export, Tables, staged_rows
 
+# Below this folder, by table, lie the patches that loads have applied.
+PATCHES = "_patches"
+
 
 class Warehouse:
     """The tables and the load log under one root folder. ``warehouse[table]`` reads a table."""
@@ -61,7 +66,8 @@ class Warehouse:
         if table is STAGED_ROWS:
             return staged_rows(self)
         if table is LOAD_LOG and self.root.exists(table.name):
-            return self.spark.read.schema(table.schema).json(self.root.path(table.name))
+            entries = self.spark.read.schema(table.schema).option("pathGlobFilter", "[0-9]*.json")
+            return entries.json(self.root.path(table.name))
         return self._read(table, self.state(table))
 
     def state(self, table: Table) -> TableState:
@@ -81,7 +87,7 @@ class Warehouse:
 
     def for_update(self, table: Table) -> DataFrame:
         """The table with each row's place in storage. Updates must be derived from this."""
-        return self._scan(table, self.state(table), with_place=True)
+        return self._scan(table, self.state(table), with_place=True).drop("_path")
 
     def preview(self, draft: Draft) -> DataFrame:
         """The table as it will be once the draft is committed."""
@@ -89,8 +95,13 @@ class Warehouse:
 
     def changed_rows(self, draft: Draft) -> DataFrame:
         """The rows that a draft writes, with ``action`` 'insert' or 'update'."""
-        rows = self._scan(change_table(draft.table), TableState(draft.changed_folders))
-        return rows.where("_action IS NOT NULL").selectExpr(*draft.table.columns, "_action action")
+        columns = draft.table.columns
+        inserted = self._scan(draft.table, TableState(draft.inserted_folders))
+        rows = inserted.selectExpr(*columns, "'insert' AS action")
+        if draft.patches is None:
+            return rows
+        updated = self._patched(draft.table, draft.before, draft.patches).where("_is_patched")
+        return rows.unionByName(updated.selectExpr(*columns, "'update' AS action"))
 
     def draft(self, table: Table, changes: Changes) -> Draft:
         """Write changes to a table, giving inserted rows their surrogate keys."""
@@ -103,9 +114,11 @@ class Warehouse:
     def draft_rewrite(self, table: Table, folders: set[str]) -> Draft:
         """Write the rows of some of a table's folders again, unchanged, into evenly sized files."""
         before = self.state(table)
-        stale, kept = before.split(folders)
-        written, _ = self._write(table, self._scan(table, stale).hint("rebalance"), size="count(*)")
-        return Draft(table, before, replace(kept, folders=kept.folders + written))
+        rows = self._scan(table, before.without(set(before.parts) - folders))
+        folder = _new_folder(table)
+        self._write(table, rows.hint("rebalance"), folder, size="count(*)")
+        after = before.without(folders).with_folders(self._leaves(table, folder))
+        return Draft(table, before, after)
 
     def with_fixed_rows(self, draft: Draft, rows: Sequence[Mapping[str, object]]) -> Draft:
         """Add a few literal rows, such as a default row, to a draft without a Spark job."""
@@ -114,9 +127,7 @@ class Warehouse:
         pq.write_table(arrow_rows(columns, ([row[c] for c in columns] for row in rows)), content)
         folder = _new_folder(draft.table)
         self.root.create(f"{folder}/part-0.parquet", content.getvalue().to_pybytes())
-        after = replace(
-            draft.after, folders=[*draft.after.folders, folder], rows=draft.after.rows + len(rows)
-        )
+        after = draft.after.with_folders([folder], len(rows))
         return replace(draft, after=after, inserted=draft.inserted + len(rows))
 
     def unchanged(self, table: Table) -> Draft:
@@ -150,9 +161,16 @@ class Warehouse:
         entry = LogEntry(proc_name, None, inserted, 0, None, SUCCESS, utc_now())
         self.log.append(entry, drafts, {})
 
-    def adopt(self, export: Export, tables: Iterable[Table]) -> Self:
-        """Take over unpartitioned tables where they lie. Their files are only ever read."""
+    def adopt(self, export: Export, tables: Iterable[Table], discard: bool = False) -> Self:
+        """Take over unpartitioned tables where they lie. Their files must no longer change.
+
+        Tables that already have rows are refused, unless the caller asks to ``discard`` those.
+        """
         by_name = {table.name: table for table in tables}
+        stored = self.snapshot()
+        filled = [name for name, table in by_name.items() if stored.state(table).rows]
+        if filled and not discard:
+            raise FileExistsError(f"Adopting would discard the rows of {', '.join(filled)}.")
         ids = union_all(
             export[table].selectExpr(f"'{name}' AS name", f"bigint({table.id_column or 0}) AS id")
             for name, table in by_name.items()
@@ -163,14 +181,25 @@ class Warehouse:
         for name, table in by_name.items():
             path = Folder(self.spark, export.path(table)).location
             state = TableState([], path, *measured.get(name, (0, 0)))
-            drafts.append(Draft(table, self.state(table), state))
+            drafts.append(Draft(table, stored.state(table), state))
         self.commit_layer("adopt_tables", drafts)
         return self
 
     def paths(self, state: TableState) -> list[str]:
         """The Parquet paths that hold a table's rows, for other tools to read its columns."""
-        own = [self.root.path(folder) for folder in state.folders]
-        return [state.adopted, *own] if state.adopted else own
+        return [path for part in state.parts for path in self._live_paths(state, part)]
+
+    def _location(self, state: TableState, part: str) -> str:
+        return part if part == state.adopted else self.root.path(part)
+
+    def _live_paths(self, state: TableState, part: str) -> list[str]:
+        """A whole part, or, if updates have superseded some of its files, the others."""
+        location = self._location(state, part)
+        if part not in state.replaced:
+            return [location]
+        superseded = {location + file for file in state.replaced[part]}
+        files = Folder(self.spark, location).files()
+        return sorted(f.path for f in files if not f.is_hidden and f.path not in superseded)
 
     def _read(self, table: Table, state: TableState) -> DataFrame:
         """A scan that is reused while the table's state lasts, so its files are listed once."""
@@ -183,7 +212,8 @@ class Warehouse:
     def _scan(self, table: Table, state: TableState, with_place: bool = False) -> DataFrame:
         paths = self.paths(state)
         if not paths:
-            return literal_rows(self.spark, {**table.columns, **(PLACE if with_place else {})})
+            places = {**PLACE, "_path": TEXT} if with_place else {}
+            return literal_rows(self.spark, {**table.columns, **places})
         schema = table.schema
         for name, value in state.added_columns.items():
             schema[name].metadata["EXISTS_DEFAULT"] = value
@@ -192,47 +222,92 @@ class Warehouse:
             reader = reader.option("basePath", self.root.path(table.name))
         rows = reader.parquet(*paths)
         if with_place:
-            rows = with_places(rows, depth=2 if table.partition_column else 1)
+            rows = with_places(rows)
         return rows.drop("batch") if table.partition_column else rows
 
     def _with_changes(self, draft: Draft, changes: Changes) -> Draft:
-        table, kept = draft.table, draft.after
-        written, found = self._write(
+        if changes.inserts is None and changes.updates is None:
+            return draft
+        table, state, folder = draft.table, draft.after, _new_folder(draft.table)
+        with_patches = changes.updates is not None
+        written = f"{PATCHES}/{folder}" if with_patches else folder
+        found = self._write(
             table,
-            change_rows(table, changes, kept.last_id),
+            change_rows(table, changes, state.last_id),
+            written,
+            ["_action"] if with_patches else [],
             inserted="count_if(_action = 'insert')",
             updated="count_if(_action = 'update')",
-            last_id=f"greatest(max({table.id_column or 0}), {kept.last_id})",
-            touched="collect_set(_folder)",
+            last_id=f"greatest(max({table.id_column or 0}), {state.last_id})",
+            touched="collect_set(_file)",
         )
-        if not found["inserted"] and not found["updated"]:
-            return draft
+        patches, inserted = None, []
         if found["updated"]:
-            stale, kept = kept.split({f"{table.name}/{folder}" for folder in found["touched"]})
-            changed = self._scan(change_table(table), TableState(written))
-            merged = patched(self._scan(table, stale, with_place=True), changed, changes.assigned)
-            written, applied = self._write(table, merged, updated="count_if(_action = 'update')")
-            if applied["updated"] != found["updated"]:
-                raise ConcurrentLoadError(f"The updates do not stem from {table.name} as it is now")
-        after = replace(
-            kept,
-            folders=kept.folders + written,
-            rows=kept.rows + found["inserted"],
-            last_id=found["last_id"],
-        )
-        return Draft(table, draft.before, after, found["inserted"], found["updated"], written)
-
-    def _write(self, table: Table, rows: DataFrame, **metrics: str) -> tuple[list[str], dict]:
-        """Write rows to a new folder; return its leaf folders and metrics taken on the way."""
+            patches = Patches(f"{written}/_action=update", changes.assigned, found["touched"])
+            state = self._with_patches(table, state, patches, found["updated"])
+        if found["inserted"]:
+            if with_patches and not self.root.publish(f"{written}/_action=insert", folder):
+                raise OSError(f"Could not move new rows to {self.root.path(folder)}")
+            inserted = self._leaves(table, folder)
+        after = replace(state.with_folders(inserted, found["inserted"]), last_id=found["last_id"])
+        counts = found["inserted"], found["updated"]
+        return Draft(table, draft.before, after, *counts, inserted, patches)
+
+    def _patched(self, table: Table, state: TableState, patches: Patches) -> DataFrame:
+        """The rows of the touched files after the patches. Spark opens no other file."""
+        touched = f"_file IN ({', '.join(f'{file}L' for file in patches.files)})"
+        stored = self._scan(table, state, with_place=True).where(touched)
+        written = self.spark.read.schema(table.schema).parquet(self.root.path(patches.folder))
+        return patched(table, stored, written, patches.assigned)
+
+    def _with_patches(
+        self, table: Table, state: TableState, patches: Patches, expected: int
+    ) -> TableState:
+        """Write the touched files anew, and let the new ones take their place."""
         folder = _new_folder(table)
+        applied = self._write(
+            table,
+            self._patched(table, state, patches),
+            folder,
+            updated="count(_is_patched)",
+            uris="collect_set(if(_is_patched, _path, NULL))",
+        )
+        if applied["updated"] != expected:
+            raise ConcurrentLoadError(f"The updates do not stem from {table.name} as it is now")
+        return self._superseding(state, applied["uris"]).with_folders(self._leaves(table, folder))
+
+    def _superseding(self, state: TableState, uris: Iterable[str]) -> TableState:
+        """The state without the given files, and without the parts that have no other."""
+        parts = {self._location(state, part): part for part in state.parts}
+        replaced = {}
+        for uri in sorted(uris):
+            location = path = Folder(self.spark, unquote(uri)).location
+            while location not in parts:
+                location = location[: location.rindex("/")]
+            part = parts[location]
+            replaced.setdefault(part, [*state.replaced.get(part, ())])
+            replaced[part].append(path.removeprefix(location))
+        state = replace(state, replaced=state.replaced | replaced)
+        return state.without({part for part in replaced if not self._live_paths(state, part)})
+
+    def _write(
+        self, table: Table, rows: DataFrame, folder: str, levels: Sequence[str] = (), **metrics: str
+    ) -> dict:
+        """Write the table's columns below ``levels`` of a new folder, taking metrics on the way."""
         if table.partition_column:
             rows = rows.hint("rebalance", table.partition_column)
+            levels = [*levels, table.partition_column]
+        elif table.folder_column:
+            rows, levels = rows.withColumn("_kind", F.col(table.folder_column)), [*levels, "_kind"]
         observation = Observation()
         # Observed in the writing stage, where Spark counts each task once despite retries.
         rows = rows.observe(observation, *(F.expr(f"{sql} AS {n}") for n, sql in metrics.items()))
-        rows.write.parquet(self.root.path(folder), partitionBy=table.partition_column)
-        leaves = self.root.subfolders(folder) if table.partition_column else [folder]
-        return leaves, observation.get
+        stored = rows.selectExpr(*dict.fromkeys([*table.columns, *levels]))
+        stored.write.parquet(self.root.path(folder), partitionBy=levels or None)
+        return observation.get
+
+    def _leaves(self, table: Table, folder: str) -> list[str]:
+        return self.root.subfolders(folder) if table.folder_column else [folder]
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -19,12 +19,12 @@ from martwright.operators.frames import union_all
 from martwright.plans.runner import replace_tables
 from martwright.plans.trial import LOAD_TIME
 from martwright.session import side_by_side
-from martwright.sources.archive import archived_records, files_of, manifest_of, unpack
+from martwright.sources.archive import archived_lines, files_of, manifest_of, unpack
 from martwright.sources.scratch import Scratch
 from martwright.sources.tables import Export
 from martwright.sources.warehouse import Warehouse, open_tables
-from martwright.staging.files import file_log, load_files, load_records, validate_files
-from martwright.staging.rows import QUARANTINED_ROWS, conformed, with_removed_rows
+from martwright.staging.files import file_log, load_files, load_lines, validate_files
+from martwright.staging.rows import QUARANTINED_ROWS, conformed
 from martwright.staging.upkeep import deduplicate, quarantine_faulty_rows
 
 FILE_VERDICTS = Table(
@@ -58,8 +58,7 @@ def staging_load_log(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark).adopt(export, STAGING_TABLES)
 
     def load(feed: Feed) -> None:
-        records = archived_records(files_of(export[FEED_FILES], feed))
-        load_records(warehouse, feed, records, LOAD_TIME)
+        load_lines(warehouse, feed, archived_lines(files_of(export[FEED_FILES], feed)), LOAD_TIME)
 
     side_by_side(spark, *(partial(load, feed) for feed in FEEDS))
     return file_log(warehouse).drop("logged_at")
@@ -73,7 +72,7 @@ def csv_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     archive = Export(spark, folder)[FEED_FILES]
     warehouse = Warehouse.temporary(spark)
     verdicts = union_all(
-        validate_files(archived_records(files_of(archive, feed)), feed) for feed in FEEDS
+        validate_files(archived_lines(files_of(archive, feed)), feed) for feed in FEEDS
     )
     replace_tables(warehouse, "validate_files", {FILE_VERDICTS: verdicts}, LOAD_TIME)
     malformed = warehouse[FILE_VERDICTS].where("verdict = 'malformed'")
@@ -93,10 +92,8 @@ def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_deduplicate(spark: SparkSession, folder: str, feed: Feed = INDIVIDUAL) -> DataFrame:
     """Rewrite a staging table with each order's latest row, and count the rows it replaces."""
-    export = Export(spark, folder)
-    warehouse = Warehouse.temporary(spark).adopt(export, [feed.table])
-    deduplicate(warehouse, feed, LOAD_TIME)
-    return with_removed_rows(warehouse[feed.table], export[feed.table])
+    warehouse = Warehouse.temporary(spark).adopt(Export(spark, folder), [feed.table])
+    return deduplicate(warehouse, feed, LOAD_TIME)
 
 
 def feeds_conformed(spark: SparkSession, folder: str) -> DataFrame:

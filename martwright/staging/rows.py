@@ -10,7 +10,6 @@ from martwright.functions.reading import LOADED_VALUES, typed, unreadable
 from martwright.model.feeds import FEEDS, STAGED_ROWS, Feed
 from martwright.model.table import MISSING, TEXT, Table, schema_of
 from martwright.operators.frames import rare_rows
-from martwright.operators.picking import first_per_key
 
 _REQUIRED_FIELDS = ("ordernumber", "productcode")
 _FAULT = schema_of({"column_name": TEXT, "problem": TEXT, "raw_value": TEXT})
@@ -75,16 +74,18 @@ def split_by_faults(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def latest_per_order(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each order number's latest row of a staging table.
+    """Each order number's latest row of a staging table, and its other rows as ``removed_rows``.
 
-    Ties go to the row whose fields sort first, so the choice does not depend on row order.
+    Ties go to the row whose fields sort first, so the choice does not depend on row order. One
+    aggregation picks and counts, and it reduces a hot number before the shuffle.
     """
-    numbered = rows.where("ordernumber IS NOT NULL")
-    return first_per_key(numbered, ["ordernumber"], [F.desc("refresh_dt"), *feed.fields])
-
-
-def with_removed_rows(cleaned: DataFrame, original: DataFrame) -> DataFrame:
-    """Add ``removed_rows``: how many other rows the order number had before cleaning."""
-    surplus = original.groupBy("ordernumber").agg(F.expr("count(*) - 1 AS removed_rows"))
-    repeated = surplus.where("removed_rows > 0")
-    return cleaned.join(repeated, "ordernumber", "left").fillna({"removed_rows": 0})
+    age = "timestampdiff(MICROSECOND, refresh_dt, TIMESTAMP_NTZ '1970-01-01')"
+    others = [name for name in feed.fields if name != "ordernumber"]
+    nulls_last = ", ".join(f"{value} IS NULL, {value}" for value in (age, *others))
+    kept = [f"kept.{name}" for name in (*others, "refresh_dt")]
+    return (
+        rows.where("ordernumber IS NOT NULL")
+        .groupBy("ordernumber")
+        .agg(F.expr(f"min(struct({nulls_last}, refresh_dt)) AS kept"), F.expr("count(*) AS n"))
+        .selectExpr("ordernumber", *kept, "n - 1 AS removed_rows")
+    )

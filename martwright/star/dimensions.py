@@ -89,12 +89,12 @@ def plan_dim_payments(tables: Tables, load_time: datetime) -> Changes:
     return insert_if_absent(tables[DIM_PAYMENTS], payments, key, load_time)
 
 
-def plan_dim_dates(calendar: Calendar, tables: Tables, _load_time: datetime) -> Changes:
+def plan_dim_dates(calendar: Calendar | None, tables: Tables, _load_time: datetime) -> Changes:
     """Insert the calendar's days that the dimension lacks. Days carry no load time."""
     stored = tables[DIM_DATES]
-    days = calendar.days(stored.sparkSession).join(stored, "order_dt", "left_anti")
+    days = calendar.days(stored.sparkSession) if calendar else _days_of_years(tables[ORDERS])
     return Changes(
-        inserts=days.selectExpr(
+        inserts=days.join(stored, "order_dt", "left_anti").selectExpr(
             "order_dt",
             "date_format(order_dt, 'EEEE') AS day_in_week",
             "day(order_dt) AS day_number_in_month",
@@ -106,6 +106,14 @@ def plan_dim_dates(calendar: Calendar, tables: Tables, _load_time: datetime) ->
     )
 
 
+def _days_of_years(orders: DataFrame) -> DataFrame:
+    """Every day of every year in which an order is dated."""
+    dated = orders.where(f"order_dt != DATE '{NO_DATE}'")
+    years = dated.selectExpr("year(order_dt) AS year").distinct()
+    days = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS order_dt"
+    return years.selectExpr(days)
+
+
 def backfilled_products(tables: Tables) -> DataFrame:
     """The product dimension's rows as if it had been loaded after every change of the entity.
 
@@ -132,9 +140,12 @@ def calendar_covering(orders: DataFrame, at_least: Calendar = CALENDAR) -> Calen
     return Calendar(date(first_year, 1, 1), date(last_year, 12, 31))
 
 
-def dates_load(calendar: Calendar) -> Load:
-    """The date dimension's load. Orders outside the calendar get no fact."""
-    return Load(DIM_DATES, (), partial(plan_dim_dates, calendar))
+def dates_load(calendar: Calendar | None = None) -> Load:
+    """The date dimension's load. It covers every year with an order, or else just ``calendar``.
+
+    Orders outside a given calendar get no fact.
+    """
+    return Load(DIM_DATES, () if calendar else (ORDERS,), partial(plan_dim_dates, calendar))
 
 
 DIM_CUSTOMERS_LOAD = Load(

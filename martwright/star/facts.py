@@ -1,9 +1,10 @@
 """The fact load, and reading facts through their dimension keys."""
 
-from collections.abc import Sequence
+from collections import ChainMap
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.entities.members import (
     current_versions,
@@ -33,15 +34,18 @@ from martwright.model.star import (
     FCT_ORDERS,
 )
 from martwright.model.table import SOURCE_TAGS, UNKNOWN, UNKNOWN_ID, Table
-from martwright.operators.changes import Changes, repoint, stamped
-from martwright.operators.joins import absent_from, lookup
+from martwright.operators.changes import Changes, matched, repoint, stamped
+from martwright.operators.joins import lookup, narrowed_to
 from martwright.operators.picking import first_per_key
 from martwright.plans.layers import real_members
 from martwright.plans.load import Load
+from martwright.session import side_by_side
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Tables
 from martwright.star.dimensions import customer_members
 
 _KEY = ["orders_src_id"]
+_PRICING = ("price_each", "cost_each")
 
 
 def plan_facts(tables: Tables, load_time: datetime) -> Changes:
@@ -50,27 +54,41 @@ def plan_facts(tables: Tables, load_time: datetime) -> Changes:
     An order number is represented by its lowest ``order_id`` and that order's first payment, and
     is priced at its product's current version. It gets no fact while its date, payment,
     discount, customer or current product is missing; ``quality.orders.lost_orders`` lists these.
+
+    After the first load, only the ``outdated_orders`` are worked on, and a step for which there
+    is none is left out.
     """
-    stored = tables[FCT_ORDERS]
-    orders = _first_orders(tables)
-    code = "products_src_id"
-    products = (
-        current_versions(tables[PRODUCTS])
-        .select(code, "price_each", "cost_each")
-        .join(tables[DIM_PRODUCTS].where("is_active = 'Y'").select(code, "prod_surr_id"), code)
-    )
-    new_facts = _new_facts(absent_from(orders, stored, _KEY), products, tables)
-    current = orders.join(_by_entity_id(tables, PRODUCTS, products), "prod_id")
-    repriced = reprice(stored, current, _KEY, "prod_surr_id", load_time)
-    return Changes(stamped(new_facts, load_time)).with_updates(repriced)
+    if tables[FCT_ORDERS].isEmpty():
+        return Changes(stamped(_new_facts(_first_orders(tables), tables), load_time))
+
+    due = materialize(outdated_orders(tables))
+    new_orders, stale = due.where("fact IS NULL").drop("fact", "new"), due.where("fact IS NOT NULL")
+    changes = Changes()
+    if not new_orders.isEmpty():
+        new_facts = _new_facts(new_orders, _concerning(new_orders, tables))
+        changes = Changes(stamped(new_facts, load_time))
+    if stale.isEmpty():
+        return changes
+    return changes.with_updates(reprice(stale.select("fact.*", "new"), "prod_surr_id", load_time))
+
+
+def outdated_orders(tables: Tables) -> DataFrame:
+    """The orders whose ``fact`` is null or differs from their product's ``new``, current version.
+
+    This is the only step that meets all stored facts, and it takes few of their columns.
+    """
+    stored, pointed = tables[FCT_ORDERS], ("prod_surr_id", *_PRICING)
+    places = [name for name in stored.columns if name not in FCT_ORDERS.columns]
+    held = F.struct(*pointed, "quantity", "discount_rate", "update_dt", *places)
+    orders = _first_orders(tables).join(stored.select(*_KEY, held.alias("fact")), _KEY, "left")
+    current = _by_entity_id(tables, PRODUCTS, _current_products(tables)).drop("products_src_id")
+    outdated = " OR ".join(f"fact.{name} IS DISTINCT FROM new.{name}" for name in pointed)
+    return matched(orders, materialize(current), ["prod_id"], hot_keys=True).where(outdated)
 
 
-def reprice(
-    facts: DataFrame, current: DataFrame, keys: Sequence[str], version: str, load_time: datetime
-) -> Changes:
-    """Move facts to the ``version`` that is current for their keys; their amounts follow."""
-    moved = repoint(facts, current, keys, version, load_time, carried=["price_each", "cost_each"])
-    return moved.recomputing(amounts())
+def reprice(pairs: DataFrame, version: str, load_time: datetime) -> Changes:
+    """Move facts to the ``version`` that they are ``matched`` with; their amounts follow."""
+    return repoint(pairs, version, load_time, carried=_PRICING).recomputing(amounts())
 
 
 def fact_view(tables: Tables, *columns: str) -> DataFrame:
@@ -89,6 +107,7 @@ def fact_preview(entities: Tables, calendar: Calendar = CALENDAR) -> DataFrame:
     """The facts that a first load of the star would hold, worked out without storing anything.
 
     In place of dimension keys they carry their customer's code and place and their category.
+    As in the star, a member that is coded as the unknown one counts as the default row.
     """
     code = ["discounts_src_id"]
     rates = first_per_key(entities[DISCOUNTS], code, ["discount_id"]).selectExpr(
@@ -98,8 +117,10 @@ def fact_preview(entities: Tables, calendar: Calendar = CALENDAR) -> DataFrame:
         "customers_src_id",
         *(f"if(customers_src_id = '{UNKNOWN}', '{UNKNOWN}', {c}) {c}" for c in ("city", "country")),
     )
-    products = with_category_name(current_versions(entities[PRODUCTS]), entities).select(
-        "products_src_id", "prod_category", "price_each", "cost_each"
+    products = with_category_name(current_versions(entities[PRODUCTS]), entities).selectExpr(
+        "products_src_id",
+        f"if(products_src_id = '{UNKNOWN}', '{UNKNOWN}', prod_category) AS prod_category",
+        *_PRICING,
     )
     orders = _first_orders(entities).where(calendar.covers("order_dt"))
     return _linked(with_payment(orders, entities), entities, rates, customers, products)
@@ -110,6 +131,27 @@ def _first_orders(tables: Tables) -> DataFrame:
     return orders.select(*_KEY, "order_id", "prod_id", "quantity", "order_dt", *SOURCE_TAGS)
 
 
+def _concerning(orders: DataFrame, tables: Tables) -> Tables:
+    """The tables, with those that are as large as the facts cut down to some orders."""
+
+    def narrowed(table: Table, wanted: DataFrame, key: str) -> DataFrame:
+        return materialize(narrowed_to(tables[table], wanted, key))
+
+    payments, details = side_by_side(
+        orders.sparkSession,
+        lambda: narrowed(PAYMENTS, orders, "order_id"),
+        lambda: narrowed(DIM_ORDERS, orders, DIM_ORDERS.code_column),
+    )
+    payment_keys = narrowed(DIM_PAYMENTS, payments, DIM_PAYMENTS.code_column)
+    return ChainMap({PAYMENTS: payments, DIM_ORDERS: details, DIM_PAYMENTS: payment_keys}, tables)
+
+
+def _current_products(tables: Tables) -> DataFrame:
+    code = "products_src_id"
+    keys = tables[DIM_PRODUCTS].where("is_active = 'Y'").select(code, "prod_surr_id")
+    return current_versions(tables[PRODUCTS]).select(code, *_PRICING).join(keys, code)
+
+
 def _by_entity_id(tables: Tables, entity: Table, members: DataFrame) -> DataFrame:
     """Repeat each member for every entity id with its code, so that facts need only one join."""
     code = entity.code_column
@@ -137,7 +179,7 @@ def _customer_keys(tables: Tables) -> DataFrame:
     return real_members(tables, DIM_CUSTOMERS).select(code, "cust_surr_id").unionByName(default_key)
 
 
-def _new_facts(orders: DataFrame, products: DataFrame, tables: Tables) -> DataFrame:
+def _new_facts(orders: DataFrame, tables: Tables) -> DataFrame:
     def keys_of(dimension: Table, *carried: str) -> DataFrame:
         return tables[dimension].select(dimension.code_column, dimension.id_column, *carried)
 
@@ -149,7 +191,8 @@ def _new_facts(orders: DataFrame, products: DataFrame, tables: Tables) -> DataFr
         .join(first_payments(payments, "payment_surr_id", "cust_id", "discount_id"), "order_id")
     )
     rates = keys_of(DIM_DISCOUNTS, "discount_rate")
-    return with_order_period(_linked(paid, tables, rates, _customer_keys(tables), products))
+    linked = _linked(paid, tables, rates, _customer_keys(tables), _current_products(tables))
+    return with_order_period(linked)
 
 
 FACTS_LOAD = Load(FCT_ORDERS, ENTITY_TABLES + DIMENSIONS, plan_facts)

@@ -153,7 +153,7 @@ def dim_products_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def fct_orders_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star from the entities, and return its facts with their business codes."""
     warehouse = Warehouse.temporary(spark)
-    load_star(warehouse, LOAD_TIME, open_tables(spark, folder))
+    load_star(warehouse, LOAD_TIME, open_tables(spark, folder), CALENDAR)
     return fact_view(
         warehouse,
         "orders_src_id",
@@ -176,7 +176,7 @@ def fct_orders_load(spark: SparkSession, folder: str) -> DataFrame:
 def star_layer_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Set a loaded star up again, first keeping and then dropping it, and describe its tables."""
     warehouse = Warehouse.temporary(spark)
-    load_star(warehouse, LOAD_TIME, open_tables(spark, folder))
+    load_star(warehouse, LOAD_TIME, open_tables(spark, folder), CALENDAR)
 
     def after_set_up(with_drop: bool) -> DataFrame:
         set_up(warehouse, STAR_TABLES, with_drop)
@@ -190,7 +190,7 @@ def star_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     entities = open_tables(spark, folder)
     warehouse = Warehouse.temporary(spark)
     for load_time in (LOAD_TIME, DAY_AFTER):
-        load_star(warehouse, load_time, entities)
+        load_star(warehouse, load_time, entities, CALENDAR)
     return log_of_run_and_rerun(warehouse)
 
 

@@ -24,8 +24,8 @@ from martwright.star.dimensions import (
 from martwright.star.facts import FACTS_LOAD
 
 
-def star_loads(calendar: Calendar = CALENDAR) -> tuple[Load, ...]:
-    """The six dimension loads and the fact load, in order."""
+def star_loads(calendar: Calendar | None = None) -> tuple[Load, ...]:
+    """The six dimension loads and the fact load, in order; see ``dates_load`` for the calendar."""
     return (
         DIM_CUSTOMERS_LOAD,
         DIM_PRODUCTS_LOAD,
@@ -41,11 +41,11 @@ def load_star(
     warehouse: Warehouse,
     load_time: datetime,
     entities: Tables | None = None,
-    calendar: Calendar = CALENDAR,
+    calendar: Calendar | None = None,
 ) -> None:
     """Bring the star up to date with the entities, creating its tables if need be."""
     create_missing(warehouse, STAR_TABLES)
-    run_loads(warehouse, star_loads(calendar), load_time, entities)
+    run_loads(warehouse, star_loads(calendar), load_time, entities, skip_idle=True)
 
 
 def stored_calendar(tables: Tables) -> Calendar:
@@ -67,5 +67,5 @@ def with_star(spark: SparkSession, folder: str) -> Tables:
     if has_star(tables):
         return tables
     star = Warehouse.temporary(spark)
-    load_star(star, LOAD_TIME, tables)
+    load_star(star, LOAD_TIME, tables, CALENDAR)
     return ChainMap({table: star[table] for table in STAR_TABLES}, tables)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.functions.dates import utc_now
 from martwright.model.feeds import FEEDS, Feed
 from martwright.operators.frames import union_all
-from martwright.sources.csv_records import located_lines, records_of_lines
+from martwright.sources.csv_records import located_lines, passed_over
 from martwright.sources.load_log import Draft
 from martwright.sources.tables import from_feed
 from martwright.sources.warehouse import Warehouse
@@ -26,11 +26,15 @@ def inbox_writer(
     """A writer that merges the CSV files appearing below ``folder``. Add a trigger and start it.
 
     Each batch is merged as ``load_files`` would, so the result does not depend on how many files
-    arrive at once. Malformed files are logged and quarantined, and the stream goes on.
+    arrive at once. Malformed files are logged and quarantined, and the stream goes on. Empty and
+    hidden files, which Spark does not offer, are logged once, with the next batch.
     """
 
     def draft_batch(target: Warehouse, lines: DataFrame) -> list[Draft]:
-        return draft_merge(target, feed, records_of_lines(lines), utc_now(), manifest)
+        if not (skipped := passed_over(target.spark, folder)).isEmpty():
+            logged = target[feed.file_log].selectExpr("file_path AS location")
+            lines = lines.unionByName(skipped.join(logged, "location", "left_anti"))
+        return draft_merge(target, feed, lines, utc_now(), manifest)
 
     source = warehouse.spark.readStream.options(**_WATCHING).text(folder, lineSep="\n")
     lines = located_lines(source)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.dates import CALENDAR
 from martwright.model.entities import CUSTOMERS, DISCOUNTS, PRODUCTS
 from martwright.model.feeds import ALL_FIELDS, FEED_FILES, STAGED_ROWS
 from martwright.model.table import Table
@@ -15,7 +16,7 @@ from martwright.sources.tables import Export
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
 from martwright.streaming.monitors import CLASHES_STREAM, DELIVERY_QUALITY_STREAM
-from martwright.streaming.orders import DAILY_SALES_STREAM, ORDER_FACTS_STREAM
+from martwright.streaming.orders import DAILY_SALES_STREAM, order_facts_stream
 from martwright.streaming.replay import replay_files, replay_staged_rows
 from martwright.streaming.sink import StreamLoad
 
@@ -39,8 +40,8 @@ def stream_customers_scd1(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Turn arriving orders into priced facts with entity keys, each order once."""
-    facts = _replayed(ORDER_FACTS_STREAM, Export(spark, folder), [PRODUCTS, CUSTOMERS, DISCOUNTS])
-    return facts.drop("order_period")
+    load, entities = order_facts_stream(CALENDAR), [PRODUCTS, CUSTOMERS, DISCOUNTS]
+    return _replayed(load, Export(spark, folder), entities).drop("order_period")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

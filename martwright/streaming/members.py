@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities.products import PRICED_PRODUCT, with_prices
-from martwright.model.feeds import INDIVIDUAL
+from martwright.model.feeds import INDIVIDUAL, STAGED_ROWS
 from martwright.model.table import MISSING, PRICE, TEXT, TIMESTAMP, UNKNOWN, VALIDITY, Table
 from martwright.operators.changes import Changes
-from martwright.operators.frames import union_all
+from martwright.operators.frames import rare_rows, union_all
 from martwright.operators.history import version_history
 from martwright.operators.joins import lookup
 from martwright.operators.picking import first_per_key
+from martwright.session import side_by_side
 from martwright.sources.load_log import Draft
 from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.sink import StreamLoad, accumulate
 
+_OFFER = ("feed_rank", "refresh_dt", "productcode", "product_group", "price_each", "cogs_each")
+
 # Partitioned by the active flag, so that closed versions are never read or written again.
 PRODUCT_VERSIONS = Table(
     "live_product_versions",
@@ -29,6 +32,11 @@ PRODUCT_VERSIONS = Table(
     },
     partition_column="is_active",
 )
+# The staged rows that came too late to change a product's history.
+LATE_PRODUCT_ROWS = Table(
+    "live_product_versions_rejects",
+    {**{name: STAGED_ROWS.columns[name] for name in _OFFER}, "active_since": TIMESTAMP},
+)
 CUSTOMER_SURNAMES = Table(
     "live_customer_surnames",
     {
@@ -46,27 +54,32 @@ def draft_product_versions(warehouse: Warehouse, batch: DataFrame) -> list[Draft
 
     A batch holds any number of whole deliveries, each being the rows of one ``refresh_dt``.
     Within a delivery the company row speaks first, then the dearest. Deliveries must arrive in
-    order: one that is no later than a product's active version cannot rewrite its history.
+    order: one that is no later than a product's active version cannot rewrite its history, and
+    its rows go to ``LATE_PRODUCT_ROWS``. Only the batch's own products are worked on.
     """
     key = ["productcode"]
     tracked = ["product_group", "price_each", "cost_each"]
-    offers = first_per_key(
-        with_prices(PRICED_PRODUCT.usable(batch)).fillna({"product_group": UNKNOWN}),
-        [*key, "refresh_dt"],
-        ["feed_rank", F.desc("price_each"), F.desc("cost_each"), "product_group"],
-    )
     active = warehouse.for_update(PRODUCT_VERSIONS).where("is_active = 'Y'")
-    later_offers = (
-        lookup(offers, active.selectExpr(*key, "insert_dt AS active_since"), key)
-        .where("active_since IS NULL OR refresh_dt > active_since")
-        .selectExpr(*key, *tracked, "refresh_dt AS insert_dt", "false AS stored")
+    beside_active = lookup(
+        PRICED_PRODUCT.usable(batch), active.selectExpr(*key, "struct(*) AS active"), key
     )
     with Scratch(warehouse.spark) as scratch:
-        observed = scratch.keep(union_all([later_offers, active.withColumn("stored", F.lit(True))]))
-        versions = version_history(observed, key, tracked)
+        rows = scratch.keep(beside_active).withColumn("active_since", F.col("active.insert_dt"))
+        is_late = F.expr("coalesce(refresh_dt <= active_since, false)")
+        offers = first_per_key(
+            with_prices(rows.where(~is_late)).fillna({"product_group": UNKNOWN}),
+            [*key, "refresh_dt"],
+            ["feed_rank", F.desc("price_each"), F.desc("cost_each"), "product_group"],
+        ).selectExpr(*key, *tracked, "refresh_dt AS insert_dt", "false AS stored")
+        stored = rows.where("active IS NOT NULL").selectExpr("active.*", "true AS stored")
+        versions = version_history(union_all([offers, stored.distinct()]), key, tracked, scratch)
         closed = versions.where("stored AND is_active = 'N'")
         changes = Changes(versions.where("NOT stored"), closed, assigned=tuple(VALIDITY))
-        return [warehouse.draft(PRODUCT_VERSIONS, changes)]
+        return side_by_side(
+            warehouse.spark,
+            lambda: warehouse.draft(PRODUCT_VERSIONS, changes),
+            lambda: warehouse.draft(LATE_PRODUCT_ROWS, Changes(rare_rows(rows, is_late))),
+        )
 
 
 def draft_customer_surnames(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
@@ -98,11 +111,7 @@ def draft_customer_surnames(warehouse: Warehouse, batch: DataFrame) -> list[Draf
     return [warehouse.draft(CUSTOMER_SURNAMES, changes)]
 
 
-PRODUCT_VERSIONS_STREAM = StreamLoad(
-    PRODUCT_VERSIONS,
-    ("feed_rank", "refresh_dt", "productcode", "product_group", "price_each", "cogs_each"),
-    draft_product_versions,
-)
+PRODUCT_VERSIONS_STREAM = StreamLoad(PRODUCT_VERSIONS, _OFFER, draft_product_versions)
 CUSTOMER_SURNAMES_STREAM = StreamLoad(
     CUSTOMER_SURNAMES,
     ("refresh_dt", "customercode", "customer_surname"),

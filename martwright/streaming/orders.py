@@ -1,17 +1,19 @@
 """Turn arriving staged rows into priced facts and daily totals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from martwright.entities.members import current_versions, with_id
 from martwright.entities.sales import with_discount
-from martwright.functions.dates import with_order_period
+from martwright.functions.dates import Calendar, with_order_period
 from martwright.functions.money import gross_amount, net_amount
 from martwright.functions.reading import typed
 from martwright.functions.text import row_digest
 from martwright.model.entities import CUSTOMERS, DISCOUNTS, PRODUCTS
-from martwright.model.feeds import ALL_FIELDS
+from martwright.model.feeds import ALL_FIELDS, STAGED_ROWS
 from martwright.model.star import by_period
 from martwright.model.table import (
     AMOUNT,
@@ -26,11 +28,13 @@ from martwright.model.table import (
     Table,
 )
 from martwright.operators.changes import Changes
-from martwright.operators.joins import absent_from, lookup, present_in
+from martwright.operators.frames import rare_rows, union_all
+from martwright.operators.joins import lookup
 from martwright.operators.picking import first_per_key
+from martwright.session import side_by_side
 from martwright.sources.load_log import Draft
+from martwright.sources.scratch import Scratch
 from martwright.sources.warehouse import Warehouse
-from martwright.star.layer import stored_calendar
 from martwright.streaming.sink import StreamLoad, accumulate, remember
 
 LATE_AFTER_DAYS = 45
@@ -75,30 +79,67 @@ COUNTED_ROWS = Table(
 )
 
 _CODES = ("productcode", "customercode", "discount_code")
+_ORDER = ("feed_rank", "refresh_dt", "ordernumber", "orderdate", "quantityordered", *_CODES)
+
+# The staged rows that cannot become facts.
+UNUSABLE_ORDER_ROWS = Table(
+    "live_order_facts_rejects", {name: STAGED_ROWS.columns[name] for name in _ORDER}
+)
+
+
+def order_facts_stream(calendar: Calendar | None = None) -> StreamLoad:
+    """The load that gives each order number one fact, from its earliest usable row.
+
+    A row without a number, a readable quantity and a readable date is set aside in
+    ``UNUSABLE_ORDER_ROWS``. So is one outside ``calendar``, if one is given.
+    """
+    return StreamLoad(
+        ORDER_FACTS, _ORDER, draft_order_facts, prepare=partial(_with_sightings, calendar)
+    )
+
+
+def _with_sightings(calendar: Calendar | None, staged: DataFrame) -> DataFrame:
+    """Mark rows as 'usable' or 'unusable', and add a 'sighting' of each number never seen before.
+
+    The numbers seen live in Spark's keyed state, so a batch reads none of the stored facts.
+    """
+    usable = F.expr("ordernumber IS NOT NULL AND quantity IS NOT NULL AND order_dt IS NOT NULL")
+    if calendar:
+        usable &= calendar.covers("order_dt")
+    kind = F.when(usable, "usable").otherwise("unusable")
+    rows = _with_order_values(staged).withColumn("kind", kind)
+    numbers = rows.where("kind = 'usable'").select("ordernumber").dropDuplicates()
+    return union_all([rows, numbers.withColumn("kind", F.lit("sighting"))])
 
 
 def draft_order_facts(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
-    """Append a fact for each order number that has none, from its earliest readable row.
+    """Append a fact for each order number that the batch sights.
 
     Prices and keys come from the entities as they stand; unknown codes give the unknown member.
-    Like the star, it takes only orders within the warehouse's calendar.
     """
     key = ["ordernumber"]
-    readable = _with_order_values(batch).dropna(subset=[*key, "quantity"])
-    orders = first_per_key(
-        readable.where(stored_calendar(warehouse).covers("order_dt")),
-        key,
-        ["refresh_dt", "feed_rank", "order_dt", "quantity", *_CODES],
-    )
-    new = absent_from(orders, present_in(warehouse[ORDER_FACTS], batch, key), key)
+    with Scratch(warehouse.spark) as scratch:
+        rows = scratch.keep(batch)
+        precedence = ["refresh_dt", "feed_rank", "order_dt", "quantity", *_CODES]
+        orders = first_per_key(rows.where("kind = 'usable'"), key, precedence)
+        new = orders.join(rows.where("kind = 'sighting'").select(*key), key)
+        unusable = rare_rows(rows, "kind = 'unusable'")
+        return side_by_side(
+            warehouse.spark,
+            lambda: warehouse.draft(ORDER_FACTS, Changes(_priced(new, warehouse))),
+            lambda: warehouse.draft(UNUSABLE_ORDER_ROWS, Changes(unusable)),
+        )
+
+
+def _priced(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     prices = current_versions(warehouse[PRODUCTS]).selectExpr(
         "products_src_id AS productcode", "prod_id", "price_each"
     )
-    facts = lookup(new, prices, ["productcode"], defaults={"prod_id": UNKNOWN_ID, "price_each": 0})
+    unknown = {"prod_id": UNKNOWN_ID, "price_each": 0}
+    facts = lookup(orders, prices, ["productcode"], defaults=unknown)
     facts = with_id(facts, warehouse, CUSTOMERS, "customercode")
     facts = with_id(facts, warehouse, DISCOUNTS, "discount_code").drop("discount_code")
-    facts = with_discount(facts, warehouse).withColumn("net_amount", net_amount())
-    return [warehouse.draft(ORDER_FACTS, Changes(inserts=with_order_period(facts)))]
+    return with_order_period(with_discount(facts, warehouse).withColumn("net_amount", net_amount()))
 
 
 def draft_daily_sales(warehouse: Warehouse, batch: DataFrame) -> list[Draft]:
@@ -129,9 +170,4 @@ def _with_order_values(staged: DataFrame) -> DataFrame:
     return staged.withColumns(values)
 
 
-ORDER_FACTS_STREAM = StreamLoad(
-    ORDER_FACTS,
-    ("feed_rank", "refresh_dt", "ordernumber", "orderdate", "quantityordered", *_CODES),
-    draft_order_facts,
-)
 DAILY_SALES_STREAM = StreamLoad(DAILY_SALES, ("feed", "refresh_dt", *ALL_FIELDS), draft_daily_sales)

@@ -9,12 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.functions.dates import time_sql, utc_now
 from martwright.model.table import Table
-from martwright.operators.changes import Changes, update_join
+from martwright.operators.changes import Changes, matched, update_where
 from martwright.operators.joins import absent_from
 from martwright.plans.audit import failure_logged
+from martwright.plans.upkeep import compact
 from martwright.sources.load_log import Draft
 from martwright.sources.warehouse import Warehouse
 
+# Each batch adds folders, and every log entry lists them all; merging them keeps both short.
+BATCHES_BETWEEN_COMPACTIONS = 16
+
 
 @dataclass(frozen=True)
 class StreamLoad:
@@ -25,12 +29,14 @@ class StreamLoad:
         columns: What it needs of the stream; nothing else is read.
         draft_batch: Writes one micro-batch's changes, the target's draft first.
         condition: SQL for the rows of the stream that concern it.
+        prepare: A step within the stream itself, which may keep state between batches.
     """
 
     target: Table
     columns: tuple[str, ...]
     draft_batch: Callable[[Warehouse, DataFrame], list[Draft]]
     condition: str = "true"
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -40,12 +46,10 @@ class StreamLoad:
     def writer(self, warehouse: Warehouse, stream: DataFrame) -> DataStreamWriter:
         """A writer that resumes from its progress in the warehouse. Add a trigger and start it."""
         checkpoint = warehouse.root.path(f"_checkpoints/{self.name}")
-        return (
-            stream.where(self.condition)
-            .select(*self.columns)
-            .writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: self.apply(warehouse, batch, batch_id))
-        )
+        rows = stream.where(self.condition).select(*self.columns)
+        rows = self.prepare(rows) if self.prepare else rows
+        writer = rows.writeStream.option("checkpointLocation", checkpoint)
+        return writer.foreachBatch(lambda batch, batch_id: self.apply(warehouse, batch, batch_id))
 
     def apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Commit a micro-batch unless it is committed already.
@@ -55,10 +59,17 @@ class StreamLoad:
         """
         stored = warehouse.snapshot()
         if batch_id <= warehouse.log.stream_batches.get(self.name, -1):
+            if self.prepare:
+                # Spark commits a batch's state only if the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
             return
         now = utc_now()
         with failure_logged(warehouse, self.name, self.target, now):
-            warehouse.commit(self.name, self.draft_batch(stored, batch), now, batch_id)
+            drafts = self.draft_batch(stored, batch)
+            warehouse.commit(self.name, drafts, now, batch_id)
+        if (batch_id + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
+            for draft in drafts:
+                compact(warehouse, draft.table, now)
 
 
 def accumulate(
@@ -71,7 +82,7 @@ def accumulate(
     """
     assignments = {name: F.expr(value) for name, value in combined.items()}
     changes = " OR ".join(f"({value}) IS DISTINCT FROM {name}" for name, value in combined.items())
-    folded = update_join(stored, arrivals, keys, assignments, F.expr(changes))
+    folded = update_where(matched(stored, arrivals, keys), assignments, F.expr(changes))
     return Changes(absent_from(arrivals, stored, keys)).with_updates(folded)
 
 

@@ -1,7 +1,11 @@
 """A session for small data, and ways to build and compare small frames."""
 
+import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +20,12 @@ MANY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# What a production session does, and the session for small data does not.
+GENERATED_CODE = {
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.codegen.factoryMode": "FALLBACK",
+}
+
 
 def small_session() -> SparkSession:
     """A local session that retries a failed task once, and compiles no code for a few rows."""
@@ -61,6 +71,39 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count a block's ``tasks`` and its rows ``read``, ``shuffled`` and ``written``.
+
+    The figures come from an event log that is kept for the block, and are there once it ends.
+    """
+    context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), place, plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in (Path(folder) / "events").read_text().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                totals.update(
+                    tasks=1,
+                    read=task["Input Metrics"]["Records Read"],
+                    shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    written=task["Output Metrics"]["Records Written"],
+                )
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Compare as multisets over the expected columns; floats agree to eleven digits."""
     columns = list(expected[0]) if expected else []

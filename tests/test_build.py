@@ -1,27 +1,43 @@
 """What holds for a warehouse that was built and then brought up to date."""
 
-from datetime import datetime
+import shutil
+from collections import ChainMap
+from datetime import date, datetime
 
 import pytest
 
 from martwright import Export, Warehouse
-from martwright.model.entities import ENTITY_LINKS, ENTITY_TABLES, ORDERS
+from martwright.functions.dates import CALENDAR
+from martwright.model.entities import ENTITY_LINKS, ENTITY_TABLES, ORDERS, PAYMENTS, PRODUCTS
 from martwright.model.feeds import STAGED_ROWS, STAGING_TABLES
-from martwright.model.star import DIM_PRODUCTS, FCT_ORDERS, STAR_LINKS, STAR_TABLES
+from martwright.model.star import DIM_PRODUCTS, DIMENSIONS, FCT_ORDERS, STAR_LINKS, STAR_TABLES
+from martwright.operators.changes import Changes
+from martwright.plans.audit import BadDataError
 from martwright.plans.layers import real_members
+from martwright.plans.load import Load
+from martwright.plans.runner import run_loads
+from martwright.quality.columns import stored_column_profile
+from martwright.quality.gate import enforce_constraints
 from martwright.quality.history import history_faults
-from martwright.quality.keys import broken_links, duplicate_keys, primary_key
+from martwright.quality.keys import (
+    broken_links,
+    duplicate_keys,
+    primary_key,
+    untransferred_payments,
+)
 from martwright.quality.orders import lost_orders
-from martwright.quality.registry import Check, register_checks, run_registered_checks
+from martwright.quality.registry import Check, register_checks, run_registered_checks, sql_check
 from martwright.reports.jobs import star_sales_cube
 from martwright.runs.build import build_warehouse
 from martwright.session import settings
+from martwright.sources.load_log import LOAD_LOG
 from martwright.sources.tables import as_known_before
-from martwright.star.layer import load_star
+from martwright.star.facts import FACTS_LOAD
+from martwright.star.layer import load_star, stored_calendar
 from martwright.star.partitions import export_period
-from tests.support.spark import MANY_PARTITIONS, final_plan, tuples
+from tests.support.spark import MANY_PARTITIONS, final_plan, measured, table_frame, tuples
 
-FIRST, SECOND = datetime(2025, 1, 1), datetime(2026, 1, 2)
+FIRST, SECOND, THIRD = datetime(2025, 1, 1), datetime(2026, 1, 2), datetime(2026, 1, 3)
 ALL_TABLES = ENTITY_TABLES + STAR_TABLES
 
 
@@ -36,6 +52,78 @@ def runs(spark, data_dir):
     return after_first, warehouse
 
 
+@pytest.fixture
+def built_copy(runs, tmp_path):
+    """A copy of the built warehouse, which a test may change."""
+    shutil.copytree(runs[1].root.location.removeprefix("file:"), tmp_path / "copy")
+    return Warehouse(runs[1].spark, str(tmp_path / "copy"))
+
+
+def faulty_facts(warehouse, *faults):
+    """Copies of a stored fact with faults that are made up for the test."""
+    fact = warehouse[FCT_ORDERS].first().asDict()
+    return Changes(table_frame(warehouse.spark, FCT_ORDERS, [fact | fault for fault in faults]))
+
+
+def test_no_table_stores_an_undeclared_column(runs):
+    for run, table in ((run, table) for run in runs for table in ALL_TABLES):
+        files = run.spark.read.option("mergeSchema", True).parquet(*run.paths(run.state(table)))
+        assert set(files.columns) == set(table.columns) - {table.partition_column}, table
+
+
+def test_an_idle_run_starts_no_spark_job_but_logs_every_load(built_copy):
+    logged = built_copy[LOAD_LOG].count()
+    with measured(built_copy.spark) as work:
+        build_warehouse(built_copy, THIRD)
+    assert work["tasks"] == 0
+    assert built_copy[LOAD_LOG].count() == logged + len(ALL_TABLES)
+
+
+def test_a_fact_load_with_little_to_do_shuffles_orders_once_and_no_payments(built_copy):
+    with measured(built_copy.spark) as work:
+        [draft] = run_loads(built_copy, [FACTS_LOAD], THIRD).values()
+    assert (draft.inserted, draft.updated) == (0, 0)
+    assert work["shuffled"] < built_copy.state(ORDERS).rows + built_copy.state(PAYMENTS).rows / 2
+
+
+def test_the_star_checks_find_planted_faults(built_copy):
+    keys = [dimension.key_column for dimension in DIMENSIONS]
+    orphans = [{key: date(1999, 9, 9) if key == "order_dt" else -7} for key in keys]
+    planted = faulty_facts(built_copy, *orphans, {"quantity": None, "orders_src_id": "9" * 21})
+    built_copy.commit("plant", [built_copy.draft(FCT_ORDERS, planted)], THIRD)
+
+    found = tuples(broken_links(built_copy, STAR_LINKS), "column_name", "orphan_rows")
+    assert found == [(key, 1) for key in sorted(keys)]
+    repeated = duplicate_keys(built_copy, STAR_TABLES).where("NOT passed")
+    assert tuples(repeated, "table_name", "surplus_rows") == [(FCT_ORDERS.name, 5)]
+    misfits = stored_column_profile(built_copy, [FCT_ORDERS]).where("NOT passed")
+    assert tuples(misfits, "column_name") == [("orders_src_id",), ("quantity",)]
+
+
+@pytest.mark.parametrize(
+    ("fault", "code"),
+    [
+        ({}, "23505"),
+        ({"order_surr_id": -7}, "23503"),
+        ({"order_surr_id": -1, "quantity": None}, "23514"),
+    ],
+)
+def test_the_gate_refuses_a_load_that_breaks_a_constraint(built_copy, fault, code):
+    load = Load(FCT_ORDERS, DIMENSIONS, lambda *_: faulty_facts(built_copy, fault))
+    before = built_copy.state(FCT_ORDERS)
+    with pytest.raises(BadDataError) as refusal:
+        run_loads(built_copy, [load], THIRD, gate=enforce_constraints)
+    assert refusal.value.code == code and built_copy.state(FCT_ORDERS) == before
+
+
+def test_a_lost_payment_is_counted(runs):
+    _, built = runs
+    lost = real_members(built, PAYMENTS).where("payments_src_id != 'n.a'").first().order_id
+    thinned = ChainMap({PAYMENTS: built[PAYMENTS].where(f"order_id != {lost}")}, built)
+    before, after = (untransferred_payments(tables).first()[0] for tables in (built, thinned))
+    assert after == before + 1
+
+
 def test_surrogate_keys_never_change(runs):
     for table in (table for table in ALL_TABLES if table.id_column):
         before, after = (tuples(run[table], table.id_column, table.code_column) for run in runs)
@@ -58,7 +146,7 @@ def test_the_product_dimension_keeps_a_sound_history(runs):
 
 def test_every_order_has_a_fact_or_a_reason(runs):
     _, built = runs
-    accounted = built[FCT_ORDERS].count() + lost_orders(built).count()
+    accounted = built[FCT_ORDERS].count() + lost_orders(built, stored_calendar(built)).count()
     assert accounted == real_members(built, ORDERS).count()
 
 
@@ -79,12 +167,17 @@ def test_a_period_is_read_alone_and_exported_in_order(spark, runs, tmp_path):
     assert "PartitionFilters: [isnotnull(order_period" in final_plan(period)
 
 
-def test_the_cube_of_a_stored_star_equals_its_preview(spark, odd_export):
-    warehouse = Warehouse.temporary(spark).adopt(Export(spark, odd_export), ENTITY_TABLES)
-    load_star(warehouse, SECOND)
+def test_the_cube_of_a_stored_star_equals_its_preview(spark, odd_export, tmp_path):
+    # The hot product gets the unknown member's code, which puts it in that member's category.
+    folder, products = str(tmp_path / "export"), Export(spark, odd_export)[PRODUCTS]
+    shutil.copytree(odd_export, folder, ignore=shutil.ignore_patterns(f"{PRODUCTS.name}*"))
+    export = Export(spark, folder)
+    products.replace("P0", "n.a.", "products_src_id").write.parquet(export.path(PRODUCTS))
+    warehouse = Warehouse.temporary(spark).adopt(export, ENTITY_TABLES)
+    load_star(warehouse, SECOND, calendar=CALENDAR)
     stored = star_sales_cube(spark, warehouse.root.location)
     assert any(FCT_ORDERS.name in file for file in stored.inputFiles())
-    assert tuples(stored) == tuples(star_sales_cube(spark, odd_export))
+    assert tuples(stored) == tuples(star_sales_cube(spark, folder))
 
 
 def test_the_registry_runs_listed_checks_and_completes_only_clean_ones(warehouse):
@@ -102,3 +195,17 @@ def test_the_registry_runs_listed_checks_and_completes_only_clean_ones(warehouse
         ("CLEAN", 0, "Completed", SECOND),
         ("DIRTY", 3, "Pending", FIRST),
     ]
+
+
+def test_a_registry_row_can_hold_its_own_sql_and_an_unknown_one_is_reported(built_copy):
+    early = sql_check("EARLY", "SELECT * FROM {fct_orders} WHERE order_dt < DATE '2023-01-01'")
+    forgotten = Check("FORGOTTEN", "Forgotten", "Made up for the test.", lambda _: None, "0")
+    register_checks(built_copy, SECOND, [early, forgotten])
+
+    expected = built_copy[FCT_ORDERS].where("year(order_dt) < 2023").count()
+    registry = run_registered_checks(built_copy, THIRD)
+    assert tuples(registry, "check_id", "discrepancies", "run_status") == [
+        ("EARLY", expected, "Pending"),
+        ("FORGOTTEN", None, "Error"),
+    ]
+    assert built_copy[LOAD_LOG].where("status LIKE 'ERROR%FORGOTTEN%'").count() == 1

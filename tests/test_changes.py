@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from martwright.model.table import OPEN_END
-from martwright.operators.changes import insert_if_absent, repoint, scd1, scd2, upsert
+from martwright.operators.changes import insert_if_absent, matched, repoint, scd1, scd2, upsert
 from martwright.operators.joins import absent_from, lookup, present_in
 from martwright.operators.picking import first_per_key, top_per_key
 from tests.support.spark import frame, tuples
@@ -94,7 +94,8 @@ def test_repoint_can_insist_on_a_newer_version(spark):
     current = frame(spark, pointing, [(code, 2, BETWEEN) for code in "abc"])
 
     def moved(**options):
-        return tuples(repoint(target, current, ["code"], "version", NOW, **options).updates)
+        pairs = matched(target, current, ["code"])
+        return tuples(repoint(pairs, "version", NOW, **options).updates)
 
     assert moved() == [("a", 2, NOW), ("b", 2, NOW)]
     assert moved(only_newer=True) == [("a", 2, NOW)]

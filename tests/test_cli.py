@@ -6,8 +6,9 @@ from decimal import Decimal
 from martwright import Warehouse
 from martwright.catalog import JOBS
 from martwright.cli import main
-from martwright.model.feeds import FEEDS, INDIVIDUAL
+from martwright.model.feeds import FEEDS, INDIVIDUAL, STAGED_ROWS
 from martwright.quality.registry import CHECK_REGISTRY
+from martwright.sources.load_log import LOAD_LOG
 from martwright.star.facts import fact_view
 from martwright.streaming.members import CUSTOMER_SURNAMES
 from tests.support.odd_export import csv_text
@@ -38,12 +39,12 @@ def test_two_deliveries_from_inbox_to_star(spark, tmp_path, capsys):
 
     correction = SALE | {"price_each": "20", "customer_surname": "y"}
     (inbox / "second.csv").write_text(csv_text(INDIVIDUAL, [correction]))
-    assert main(["watch", root, "individual", str(inbox)]) == 0
-    assert main(["load", root, "all", "--strict", *calendar]) == 0
+    assert main(["watch", root, str(inbox.parent)]) == 0
+    assert main(["load", root, "all", "--strict", "--enforce", *calendar]) == 0
     assert facts() == [("2027_Q2", "y", Decimal("54.00"))]
 
     assert main(["check", root, "--constraints"]) == 0
-    assert tuples(Warehouse(spark, root)[CHECK_REGISTRY], "run_status") == [("Completed",)] * 5
+    assert tuples(Warehouse(spark, root)[CHECK_REGISTRY], "run_status") == [("Completed",)] * 7
     assert tuples(JOBS["payment_mix"](spark, root), "order_year", "order_count") == [(2027, 1)]
     main(["extract", root, "2027_Q2", str(tmp_path / "extract")])
     assert tuples(spark.read.parquet(str(tmp_path / "extract")), "line_no") == [(1,)]
@@ -52,6 +53,33 @@ def test_two_deliveries_from_inbox_to_star(spark, tmp_path, capsys):
     assert "fct_orders_load" in capsys.readouterr().out
 
 
+def test_a_scheduled_run_hides_no_loss(warehouse, tmp_path):
+    root, inbox = warehouse.root.location, tmp_path / "inbox" / "individual"
+    inbox.mkdir(parents=True)
+    (inbox / "sale.csv").write_text(csv_text(INDIVIDUAL, [SALE]))
+
+    def failed_checks():
+        return tuples(warehouse.snapshot()[CHECK_REGISTRY].where("discrepancies > 0"), "check_id")
+
+    assert main(["run", root, str(inbox.parent), "--calendar", "2025-01-01", "2025-12-31"]) == 1
+    assert failed_checks() == [("STAR_TRANSFER",)]
+
+    (inbox / "short.csv").write_text("header\ntoo,short\n")
+    assert main(["run", root, str(inbox.parent)]) == 1
+    assert failed_checks() == []
+    assert tuples(fact_view(warehouse.snapshot(), "order_period")) == [("2027_Q2",)]
+    assert "short.csv" in warehouse[LOAD_LOG].where("status != 'SUCCESS'").first().status
+
+
+def test_one_process_watches_both_feeds(warehouse, tmp_path):
+    for feed in FEEDS:
+        (tmp_path / feed.name).mkdir()
+        (tmp_path / feed.name / "sale.csv").write_text(csv_text(feed, [SALE]))
+    assert main(["watch", warehouse.root.location, str(tmp_path)]) == 0
+    assert tuples(warehouse.snapshot()[STAGED_ROWS], "feed") == [(feed.name,) for feed in FEEDS]
+    assert tuples(warehouse[LOAD_LOG], "id", "status") == [(1, "SUCCESS"), (2, "SUCCESS")]
+
+
 def test_faults_show_in_the_exit_code(spark, tmp_path, odd_export):
     root = str(tmp_path / "warehouse")
     (tmp_path / "short.csv").write_text("header\ntoo,short\n")

@@ -1,13 +1,16 @@
-"""Both ways of reading CSV files agree with a character-by-character parser."""
+"""The CSV reader agrees with a character-by-character parser."""
 
 import random
+from datetime import datetime
 
 import pytest
 
+from martwright.model.feeds import FEED_FILES
 from martwright.session import settings
-from martwright.sources.csv_records import SMALL_FILE_BYTES, parse_fields, read_records
+from martwright.sources.archive import archived_lines
+from martwright.sources.csv_records import parse_records, read_lines
 from tests.support.plain_csv import parse_csv
-from tests.support.spark import tuples
+from tests.support.spark import table_frame, tuples
 
 NAMES = ["a", "b", "c"]
 FIELDS = ["", '""', "x", " ", "\\", '"\\"', '","', '""""']
@@ -36,19 +39,46 @@ def test_the_plain_parser_knows_the_dialect():
     assert [parse_csv(text, 3) is None for text in HANDWRITTEN] == [False] * 4 + [True] * 5
 
 
-@pytest.mark.parametrize("small_file_bytes", [SMALL_FILE_BYTES, 0], ids=["whole", "in_blocks"])
-def test_records_are_read_exactly(spark, tmp_path, small_file_bytes):
-    rng = random.Random(4)
-    contents = dict(enumerate(HANDWRITTEN + [random_file(rng) for _ in range(10)]))
-    for number, content in contents.items():
-        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+@pytest.fixture(params=["whole_files", "small_blocks", "archive"])
+def read(request, spark, tmp_path):
+    """Gives the (position, problem, text, *fields) of each content, whichever way it arrives."""
+
+    def records(*contents):
+        files = {f"{number}.csv": content for number, content in enumerate(contents)}
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content.encode())
+        block_bytes = max(23, len(contents[0]) // 9) if request.param == "small_blocks" else 2**27
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+            if request.param == "archive":
+                sent = {"delivered_at": datetime(2025, 1, 1)}
+                rows = [{"file_path": f"/{n}", "content": c, **sent} for n, c in files.items()]
+                lines = archived_lines(table_frame(spark, FEED_FILES, rows))
+            else:
+                lines = read_lines(spark, str(tmp_path))
+            rows = tuples(parse_records(lines, NAMES).drop("modified_at"))
+        return [[row[1:] for row in rows if row[0].endswith(f"/{name}")] for name in files]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
-        parsed = parse_fields(read_records(spark, str(tmp_path), small_file_bytes), NAMES)
-        rows = tuples(parsed, "location", "position", "problem", *NAMES)
+    return records
 
-    for number, content in contents.items():
-        own = [row[1:] for row in rows if row[0].endswith(f"/{number}.csv")]
+
+def test_records_are_read_exactly(read):
+    rng = random.Random(4)
+    contents = [*HANDWRITTEN, "", "\n\r\n", 'h\n"1\n2",3\n', *(random_file(rng) for _ in range(10))]
+    for content, own in zip(contents, read(*contents), strict=True):
         malformed = any(problem for _, problem, *_ in own)
-        records = None if malformed else [fields for position, _, *fields in own if position > 0]
+        records = None if malformed else [fields for place, _, _, *fields in own if place > 0]
         assert own and records == parse_csv(content, len(NAMES)), content
+
+
+def test_a_byte_order_mark_is_no_record(read):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    for own in read(f"{mark}\nh\n1,2,3\n", f"{mark}h\n1,2,3\n"):
+        assert [row[3:] for row in own if row[0] > 0] == [("1", "2", "3")]
+
+
+def test_stray_quotes_gather_no_lines_and_lose_none(read):
+    # Deliberately corrupted: one quote that never closes, and two that only seem to pair up.
+    run = [f"{number},b,c" for number in range(2000)]
+    files = [['1,2,"3', "", *run], ['1,5" disk,3', *run, '1,3" disk,3']]
+    for lines, own in zip(files, read(*("\n".join(["h", *lines]) for lines in files)), strict=True):
+        assert [text for _, problem, text, *_ in own if problem] == lines

@@ -11,7 +11,7 @@ from martwright.model.table import NO_TIME, UNKNOWN_ID
 from tests.support.expected import expected_rows, has_exact_result
 from tests.support.odd_export import write_export, write_odd_export
 from tests.support.plain_warehouse import PlainWarehouse
-from tests.support.spark import assert_same_rows
+from tests.support.spark import GENERATED_CODE, assert_same_rows
 
 EXACT_JOBS = [name for name in JOBS if has_exact_result(name)]
 # These report zero counts or take bounds from the data, so empty tables are a case of their own.
@@ -58,9 +58,14 @@ def exports(data_dir, odd_export, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, exports):
     """Futures of the selected cases' rows. Small jobs mostly wait, so several run at once."""
+    # The sample runs on generated code, as in production; the other exports are interpreted.
+    compiling = spark.newSession()
+    for setting in GENERATED_CODE.items():
+        compiling.conf.set(*setting)
 
     def run(export, name):
-        return JOBS[name](spark, exports[export]).toArrow().to_pylist()
+        session = compiling if export == "sample" else spark
+        return JOBS[name](session, exports[export]).toArrow().to_pylist()
 
     selected = [
         (item.callspec.params["export"], item.callspec.params["name"])

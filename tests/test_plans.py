@@ -9,13 +9,16 @@ from martwright import Export
 from martwright.catalog import JOBS
 from martwright.entities.layer import ENTITY_LOADS
 from martwright.entities.orders import plan_orders
-from martwright.model.entities import ENTITY_TABLES
-from martwright.model.feeds import STAGED_ROWS
+from martwright.model.entities import ENTITY_TABLES, ORDERS
+from martwright.model.feeds import INDIVIDUAL, STAGED_ROWS
 from martwright.model.star import STAR_TABLES
+from martwright.operators import joins
 from martwright.operators.frames import union_all
-from martwright.operators.joins import lookup, present_in
+from martwright.operators.joins import lookup, narrowed_to, present_in
 from martwright.operators.picking import first_per_key
 from martwright.session import settings
+from martwright.staging.rows import latest_per_order
+from martwright.star.facts import outdated_orders
 from martwright.star.layer import star_loads
 from tests.support.spark import final_plan, table_frame
 
@@ -73,6 +76,14 @@ def test_a_hot_key_is_split_even_between_two_groupings(skewed, join):
     assert "skew=true" in final_plan(joined.groupBy("key").max())
 
 
+@pytest.mark.parametrize(("wanted", "is_broadcast"), [(20, True), (200, False)])
+def test_keys_are_broadcast_only_if_they_measure_small(skewed, monkeypatch, wanted, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", 1000)
+    narrowed = narrowed_to(skewed, skewed.sparkSession.range(1, wanted).toDF("key"), "key")
+    assert ("Broadcast" in initial_plan(narrowed)) == is_broadcast
+    assert narrowed.count() == skewed.where(f"key > 0 AND key < {wanted}").count()
+
+
 def test_picking_reduces_each_key_before_the_shuffle(skewed):
     plan = initial_plan(first_per_key(skewed, ["key"], ["payload"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
@@ -102,6 +113,33 @@ def test_inserts_and_updates_share_one_pass_over_staging(spark, odd_export):
     assert len(re.findall("FileScan .*src_company_sales", final_plan(both))) == 1
 
 
+def shuffle_keys(rows):
+    return re.findall(r"Exchange hashpartitioning\((?:greatest\()?(\w+)", initial_plan(rows))
+
+
+def test_an_update_reuses_the_shuffle_that_picked_its_source(spark, odd_export):
+    updates = plan_orders(Export(spark, odd_export), NOW).updates
+    assert shuffle_keys(updates).count("orders_src_id") == 2
+
+
+def test_deduplication_picks_and_counts_in_one_shuffle(spark, odd_export):
+    staged = Export(spark, odd_export)[INDIVIDUAL.table]
+    assert shuffle_keys(latest_per_order(staged, INDIVIDUAL)) == ["ordernumber"]
+
+
+def test_the_fact_load_meets_the_facts_once_and_splits_a_hot_product(spark, odd_export, skewed):
+    export = Export(spark, odd_export)
+    tables = {table: export[table] for table in ENTITY_TABLES}
+    fact = {"orders_src_id": "1"}
+    tables |= {t: table_frame(spark, t, [t.default_row or fact]) for t in STAR_TABLES}
+    tables[ORDERS] = skewed.selectExpr(
+        "string(payload) AS orders_src_id", "payload AS order_id", "key - 1 AS prod_id"
+    ).unionByName(export[ORDERS], allowMissingColumns=True)
+    outdated = outdated_orders(tables)
+    assert shuffle_keys(outdated).count("orders_src_id") == 2
+    assert re.search(r"Join\(skew=true\) \[greatest\(prod_id", final_plan(outdated))
+
+
 def test_filters_and_projections_reach_the_scan(spark, odd_export):
     plan = initial_plan(JOBS["top_products_per_quarter"](spark, odd_export))
     [scan] = re.findall("FileScan .*ce_orders.*", plan)

@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from martwright import Export
-from martwright.model.feeds import COMPANY, STAGED_ROWS
+from martwright.model.feeds import COMPANY, FEED_FILES, STAGED_ROWS
 from martwright.plans.audit import BadDataError
-from martwright.sources.archive import write_to_any_folder, write_to_mounted_folder
+from martwright.sources.archive import manifest_of, unpack
+from martwright.sources.folders import Folder
 from martwright.sources.load_log import LOAD_LOG
 from martwright.staging.files import file_log, load_files
 from martwright.staging.rows import split_by_faults
-from martwright.staging.upkeep import add_refresh_time
+from martwright.staging.upkeep import add_refresh_time, deduplicate
 from tests.support.odd_export import csv_text
-from tests.support.spark import frame, table_frame, tuples
+from tests.support.spark import table_frame, tuples
 
 MONDAY, TUESDAY, NOW = (datetime(2025, 3, day) for day in (3, 4, 10))
 SHOWN = ("ordernumber", "price_each", "status", "refresh_dt")
@@ -54,21 +55,45 @@ def test_files_merge_by_modification_time_and_reloading_changes_nothing(warehous
         ("too", "too,short"),
     ]
 
+    statuses = [status for _, status in tuples(warehouse[LOAD_LOG], "id", "status")]
+    assert "broken.csv" in statuses[0] and statuses[1:] == ["SUCCESS"]
+
     before = warehouse.snapshot()
     load_files(warehouse, COMPANY, inbox, NOW)
     assert all(warehouse.state(t) == before.state(t) for t in (COMPANY.table, COMPANY.quarantine))
     assert file_log(warehouse).select("id").distinct().count() == 6
 
 
-@pytest.mark.parametrize("write", [write_to_any_folder, write_to_mounted_folder])
-def test_a_manifest_gives_files_their_path_and_time(warehouse, tmp_path, write):
+def test_hidden_and_empty_files_each_get_a_log_row(warehouse, tmp_path):
+    (inbox := tmp_path / "in box" / "_later").mkdir(parents=True)
+    for name in ("_x.csv", ".y.csv", "_later/z.csv", "plain.csv"):
+        (inbox.parent / name).write_text(csv_text(COMPANY, [{"ordernumber": name}]))
+    (inbox.parent / "empty.csv").touch()
+
+    report = load_files(warehouse, COMPANY, str(inbox.parent), NOW)
+    outcomes = tuples(report, "file_path", "outcome")
+    assert {path.partition("in%20box/")[2]: outcome for path, outcome in outcomes} == {
+        **dict.fromkeys(["_x.csv", ".y.csv", "_later/z.csv"], "ERROR"),
+        **dict.fromkeys(["empty.csv", "plain.csv"], "SUCCESS"),
+    }
+
+
+def test_deduplication_logs_no_inserts(warehouse, odd_export):
+    warehouse.adopt(Export(warehouse.spark, odd_export), [COMPANY.table])
+    kept = deduplicate(warehouse, COMPANY, NOW).count()
+    logged = warehouse[LOAD_LOG].where("proc_name LIKE '%deduplicate'")
+    assert tuples(logged, "rows_inserted", "rows_updated", "rows_after") == [(0, 0, kept)]
+    stored = warehouse.spark.read.parquet(*warehouse.paths(warehouse.state(COMPANY.table)))
+    assert stored.schema == COMPANY.table.schema and stored.count() == kept
+
+
+def test_a_manifest_gives_files_their_path_and_time(warehouse, tmp_path):
     content = csv_text(COMPANY, [{"ordernumber": "1", "status": "two\r\nlines"}])
-    ddl = "file_name string, content string, file_path string, delivered_at timestamp_ntz"
-    files = frame(warehouse.spark, ddl, [("x.csv", content, "shop/original.csv", TUESDAY)])
-    (folder := tmp_path / "unpacked").mkdir()
-    write(files.select("file_name", "content"), str(folder))
+    file = {"file_path": "shop/original.csv", "delivered_at": TUESDAY, "content": content}
+    archive = table_frame(warehouse.spark, FEED_FILES, [file | {"feed": COMPANY.name}])
+    folder = unpack(archive, COMPANY, Folder(warehouse.spark, str(tmp_path)))
 
-    report = load_files(warehouse, COMPANY, str(folder), NOW, manifest=files.drop("content"))
+    report = load_files(warehouse, COMPANY, folder, NOW, manifest_of(archive))
     assert tuples(report, "file_path", "outcome") == [("shop/original.csv", "SUCCESS")]
     assert tuples(warehouse[COMPANY.table], *SHOWN) == [("1", None, "two\r\nlines", TUESDAY)]
 

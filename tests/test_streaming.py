@@ -10,14 +10,19 @@ from pyspark.errors import StreamingQueryException
 from martwright import Export, Warehouse
 from martwright.model.feeds import COMPANY, FEEDS, STAGED_ROWS
 from martwright.sources.load_log import LOAD_LOG
+from martwright.streaming import sink
 from martwright.streaming.inbox import inbox_writer, staged_stream
-from martwright.streaming.members import CUSTOMER_SURNAMES_STREAM, PRODUCT_VERSIONS_STREAM
+from martwright.streaming.members import (
+    CUSTOMER_SURNAMES_STREAM,
+    LATE_PRODUCT_ROWS,
+    PRODUCT_VERSIONS_STREAM,
+)
 from martwright.streaming.monitors import CLASHES_STREAM, DELIVERY_QUALITY_STREAM
-from martwright.streaming.orders import DAILY_SALES_STREAM
+from martwright.streaming.orders import DAILY_SALES_STREAM, UNUSABLE_ORDER_ROWS, order_facts_stream
 from martwright.streaming.replay import drain, replay_staged_rows
 from tests.support.expected import expected_rows
 from tests.support.odd_export import csv_text
-from tests.support.spark import assert_same_rows, table_frame, tuples
+from tests.support.spark import assert_same_rows, measured, table_frame, tuples
 
 
 def assert_maintains(warehouse, load, job_name, folder):
@@ -63,17 +68,74 @@ def test_an_outdated_delivery_does_not_rewrite_product_history(warehouse):
         batch = table_frame(warehouse.spark, STAGED_ROWS, [row]).select(*load.columns)
         load.apply(warehouse, batch, batch_id)
     assert tuples(warehouse[load.target], "price_each", "is_active") == [(2, "Y")]
+    late = tuples(warehouse[LATE_PRODUCT_ROWS], "price_each", "refresh_dt", "active_since")
+    assert late == [("1", datetime(2025, 1, 1), datetime(2025, 2, 1))]
+
+
+def deliver(warehouse, load, landing, rows):
+    """Land company rows and let a stream work them off."""
+    for feed in FEEDS:
+        (landing / feed.name).mkdir(parents=True, exist_ok=True)
+    landed = table_frame(warehouse.spark, COMPANY.table, rows).coalesce(1)
+    landed.write.mode("append").parquet(str(landing / COMPANY.name))
+    drain(load.writer(warehouse, staged_stream(warehouse.spark, str(landing))))
+
+
+def orders(day, numbers):
+    sale = {"quantityordered": "1", "orderdate": "2026-03-01", "price_each": str(day)}
+    sale["refresh_dt"] = datetime(2026, 3, day)
+    return [sale | {"ordernumber": str(n), "productcode": f"P{n % 20}"} for n in numbers]
+
+
+@pytest.mark.parametrize(
+    "load", [order_facts_stream(), PRODUCT_VERSIONS_STREAM], ids=lambda load: load.name
+)
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(warehouse, tmp_path, load):
+    costs = []
+    for day in range(1, 11):
+        with measured(warehouse.spark) as work:
+            deliver(warehouse, load, tmp_path, orders(day, range(20 * day, 20 * day + 20)))
+        costs.append((work["read"], work["written"]))
+    assert warehouse[load.target].count() == 200
+    assert set(costs[1:]) == {costs[1]}
+
+
+def test_an_order_gets_one_fact_even_across_a_crash_and_unusable_rows_are_kept(warehouse, tmp_path):
+    class Crashing(Warehouse):
+        def commit(self, *arguments):
+            super().commit(*arguments)
+            raise OSError("A crash made up for the test")
+
+    load, crashing = order_facts_stream(), Crashing(warehouse.spark, warehouse.root.location)
+    undated = orders(1, [3])[0] | {"orderdate": "soon"}
+    with pytest.raises(StreamingQueryException):
+        deliver(crashing, load, tmp_path, [*orders(1, [1, 1, 2]), undated])
+    deliver(warehouse, load, tmp_path, orders(2, [2, 3]))
+
+    assert tuples(warehouse[load.target], "ordernumber") == [("1",), ("2",), ("3",)]
+    assert tuples(warehouse[UNUSABLE_ORDER_ROWS], "ordernumber", "orderdate") == [("3", "soon")]
+
+
+def test_a_stream_merges_its_small_folders_as_it_runs(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    load = order_facts_stream()
+    for day in (1, 2):
+        deliver(warehouse, load, tmp_path, orders(day, [day]))
+    assert len(warehouse.state(load.target).folders) == 1
+    assert warehouse[load.target].count() == 2
 
 
 def test_a_file_with_an_old_time_is_still_picked_up_and_none_twice(warehouse, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "empty.csv").touch()
+    (inbox / "_hidden.csv").write_text("header")
     for number, year in (("1", 2025), ("2", 2020)):
         (inbox / f"{number}.csv").write_text(csv_text(COMPANY, [{"ordernumber": number}]))
         os.utime(inbox / f"{number}.csv", (0, datetime(year, 1, 1).timestamp()))
         drain(inbox_writer(warehouse, COMPANY, str(inbox)))
 
     assert tuples(warehouse[COMPANY.table], "ordernumber") == [("1",), ("2",)]
-    assert warehouse[COMPANY.file_log].count() == 2
+    assert tuples(warehouse[COMPANY.file_log], "outcome") == [("ERROR",), *[("SUCCESS",)] * 3]
 
 
 @pytest.mark.parametrize("crash_after_commit", [False, True])

@@ -4,17 +4,19 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from martwright import Export, Warehouse
-from martwright.model.table import BIGINT, TEXT, TIMESTAMP, Table
-from martwright.operators.changes import Changes, scd1, upsert
-from martwright.plans.upkeep import compact, unused_folders
+from martwright.model.table import BIGINT, TEXT, TIMESTAMP, VALIDITY, Table
+from martwright.operators.changes import Changes, scd1, scd2, upsert
+from martwright.plans.audit import BadDataError, error_status
+from martwright.plans.upkeep import compact, unused_paths
 from martwright.sources.load_log import LOAD_LOG, ConcurrentLoadError
 from martwright.sources.scratch import Scratch, shared_folder
-from martwright.sources.warehouse import open_tables
-from tests.support.spark import frame, table_frame, tuples
+from martwright.sources.warehouse import PATCHES, open_tables
+from tests.support.spark import frame, measured, table_frame, tuples
 
 NOW = datetime(2025, 3, 1, 12, 0, 0, 123456)
 COLUMNS = {"id": BIGINT, "code": TEXT, "name": TEXT, "update_dt": TIMESTAMP, "shelf": TEXT}
@@ -75,6 +77,80 @@ def test_only_partitions_with_an_updated_row_are_rewritten(warehouse):
     assert sorted(folder.rpartition("/")[2] for folder in untouched) == ["shelf=a", "shelf=c"]
 
 
+@pytest.mark.parametrize("adopted", [True, False], ids=["adopted", "own"])
+def test_updating_one_row_rewrites_one_file_time_after_time(warehouse, tmp_path, adopted):
+    spark, table = warehouse.spark, ITEMS
+    rows = spark.range(1600, numPartitions=16).selectExpr(
+        "id", "'a' || id code", "'x' name", "CAST(NULL AS timestamp_ntz) update_dt", "'a' shelf"
+    )
+    if adopted:
+        export = Export(spark, str(tmp_path / "50% é+"))
+        rows.write.parquet(export.path(table))
+        warehouse.adopt(export, [table])
+    else:
+        unkeyed = Table(table.name, COLUMNS)
+        warehouse.commit("load", [warehouse.draft(unkeyed, Changes(rows))], NOW)
+
+    for number, code in enumerate(["a7", "a707", "a7"]):
+        before = set(warehouse[table].inputFiles())
+        with measured(spark) as work:
+            load(warehouse, table, **{code: f"change {number}", f"b{number}": "new"})
+        assert len(before - set(warehouse[table].inputFiles())) == 1
+        assert work["written"] == 100 + 2, "one file, one patch and one insert"
+
+    changed = reopened(warehouse)[table].where("name LIKE 'change%'")
+    assert tuples(changed, "code", "name") == [("a7", "change 2"), ("a707", "change 1")]
+    assert spark.read.parquet(*warehouse.paths(warehouse.state(table))).count() == 1603
+    superseded = [path for path in unused_paths(warehouse, table) if path.endswith(".parquet")]
+    assert len(superseded) == (0 if adopted else 2)
+
+
+def test_closed_versions_are_never_written_again(warehouse):
+    table = Table("versions", {**COLUMNS, **VALIDITY}, "id", ("code",))
+    closed_files = []
+    for name in "xyz":
+        source = warehouse.spark.sql(f"SELECT 'a' AS code, '{name}' AS name, 'a' AS shelf")
+        changes = scd2(warehouse.for_update(table), source, ["code"], ["name"], NOW)
+        warehouse.commit("load", [warehouse.draft(table, changes)], NOW)
+        closed = warehouse[table].where("is_active = 'N'")
+        closed_files.append(set(tuples(closed.select(F.input_file_name().alias("file")))))
+    assert closed_files[0] < closed_files[1] < closed_files[2]
+    assert tuples(warehouse[table], "name", "is_active") == [("x", "N"), ("y", "N"), ("z", "Y")]
+
+
+@pytest.mark.parametrize("table", [ITEMS, SHELVED], ids=["plain", "partitioned"])
+def test_files_hold_only_the_declared_columns(warehouse, table):
+    declared = [name for name in table.columns if name != table.partition_column]
+    for names in ({"a1": "x", "a2": "x"}, {"a1": "changed", "b1": "new"}):
+        load(warehouse, table, **names)
+        folders = (Path(p.removeprefix("file:")) for p in warehouse.paths(warehouse.state(table)))
+        files = [file for folder in folders for file in folder.glob("*.parquet")]
+        assert files and all(pq.read_schema(file).names == declared for file in files)
+
+
+def test_adopting_again_discards_nothing_unless_asked(warehouse, tmp_path):
+    export = Export(warehouse.spark, str(tmp_path))
+    table_frame(warehouse.spark, ITEMS, [{"id": 1, "code": "a1"}]).write.parquet(export.path(ITEMS))
+    load(warehouse.adopt(export, [ITEMS]), ITEMS, a1="changed")
+
+    with pytest.raises(FileExistsError, match="items"):
+        warehouse.adopt(export, [ITEMS])
+    assert tuples(warehouse[ITEMS], "name") == [("changed",)]
+    assert tuples(warehouse.adopt(export, [ITEMS], discard=True)[ITEMS], "name") == [(None,)]
+
+
+def test_stray_files_in_the_log_are_ignored(warehouse):
+    load(warehouse, ITEMS, a1="x")
+    for stray in (".DS_Store", "notes.txt"):
+        warehouse.root.create(f"{LOAD_LOG.name}/{stray}", b"?")
+    load(reopened(warehouse), ITEMS, a2="x")
+    assert tuples(reopened(warehouse)[LOAD_LOG], "id", "rows_after") == [(1, 1), (2, 2)]
+
+
+def test_an_error_is_logged_with_all_its_detail():
+    assert error_status(BadDataError("22000", "Bad", "long " * 999 + "end")).endswith("long end")
+
+
 def test_adopted_files_are_never_changed(warehouse, tmp_path):
     export = Export(warehouse.spark, str(tmp_path))
     stored = [{"id": 500_000, "code": "a1", "name": "x"}, {"id": -1, "code": "a0", "name": "x"}]
@@ -148,7 +224,8 @@ def test_compaction_changes_no_row_and_frees_the_small_folders(warehouse, table)
     compact(warehouse, table, NOW)
     assert tuples(warehouse[table]) == rows
     assert len(warehouse.state(table).folders) == 1
-    assert unused_folders(warehouse, table) == sorted(paths)
+    unused = unused_paths(warehouse, table)
+    assert [path for path in unused if PATCHES not in path] == sorted(paths)
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):

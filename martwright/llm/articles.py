@@ -10,8 +10,9 @@ _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.25
 _MENU_LINK_SHARE = 0.7
 
 # How much a character counts in the search for the article: in wording that never changes, in
-# repeated records such as comments or teasers, and in an element that claims to be the content.
-_FIXED_WEIGHT, _RECORD_WEIGHT, _DECLARED_WEIGHT = 0.05, 0.1, 10.0
+# repeated records such as comments or teasers, below a headline, and in an element that claims to
+# be the content.
+_FIXED_WEIGHT, _RECORD_WEIGHT, _HEADED_WEIGHT, _DECLARED_WEIGHT = 0.05, 0.1, 4.0, 10.0
 _DECLARED = ("article", "main")
 _SIDE_PROSE_SHARE = 0.15
 
@@ -38,18 +39,25 @@ class ArticleReader:
         never_varies = sum(slot.fixed.values()) * slot.pages >= slot.chars
         return never_varies and slot.pages >= self._least_pages
 
+    def _varies(self, term: Term) -> bool:
+        if term.tag == TEXT:
+            return not _is_menu(term) and not self._is_template(term)
+        return any(self._varies(child) for child in term.children() if not child.is_furniture)
+
     def _weigh(self, term: Term, weights: dict[int, float]) -> float:
         """The article-like characters below a term, per page that has it."""
         total = term.chars - term.link_chars
         if term.tag == TEXT and self._is_template(term):
             total *= _FIXED_WEIGHT
-        for group in term.body:
-            for child in group.terms.values():
-                factor = _RECORD_WEIGHT if group.repeated and _is_record(child) else 1
-                total += factor * child.pages * self._weigh(child, weights)
+        records = _records(term)
+        for child in term.children():
+            factor = _RECORD_WEIGHT if id(child) in records else 1
+            total += factor * child.pages * self._weigh(child, weights)
+        if any(child.tag == "h1" and self._varies(child) for child in term.children()):
+            total *= _HEADED_WEIGHT
         if term.tag in _DECLARED:
             total = (total + term.pages) * _DECLARED_WEIGHT
-        weights[id(term)] = 0 if term.is_furniture else total / term.pages
+        weights[id(term)] = 0 if term.is_furniture or term.tag == "h1" else total / term.pages
         return weights[id(term)]
 
     def _weight(self, term: Term) -> float:
@@ -59,7 +67,7 @@ class ArticleReader:
     def _search(self, block: Block, term: Term) -> Iterator[str]:
         """Descend towards the article, picking up a headline that stands beside the way."""
         terms = list(term.match(block.children))
-        inner = None if block.tag == "article" else self._dominant(terms)
+        inner = None if block.tag == "article" else self._dominant(terms, _records(term))
         if inner is None:
             yield from self._texts(block, term, self._varies(term), term is not self._wrapper)
             return
@@ -69,46 +77,71 @@ class ArticleReader:
             elif inner.tag not in _DECLARED and not own.is_furniture and self._varies(own):
                 yield from _headlines(child)
 
-    def _dominant(self, terms: list[Term]) -> Term | None:
+    def _dominant(self, terms: list[Term], records: set[int]) -> Term | None:
         """The container among siblings that holds the article, unless they share it."""
+
+        def weight(term: Term) -> float:
+            return self._weight(term) * (_RECORD_WEIGHT if id(term) in records else 1)
+
         distinct = {id(term): term for term in terms}.values()
-        best = max(distinct, key=self._weight, default=None)
-        if best is None or best.tag in PROSE or not self._weight(best):
+        best = max(distinct, key=weight, default=None)
+        if best is None or best.tag in PROSE or not weight(best):
             return None
         if best.tag in _DECLARED:
             return best
-        others = [term for term in distinct if term is not best and term.tag not in HEADINGS]
-        alike = [t for t in others if t.tag in PROSE or t.tag == best.tag == "section"]
-        stands_alone = sum(map(self._weight, alike)) <= _SIDE_PROSE_SHARE * self._weight(best)
-        outweighs = sum(map(self._weight, others)) < self._weight(best)
-        return best if stands_alone and outweighs else None
-
-    def _texts(self, block: Block, term: Term, varies: bool, headed: bool) -> Iterator[str]:
-        """Everything in the article but furniture, lists of links and the template's wording.
+        others = [term for term in distinct if term is not best]
+        parts = [term for term in others if term.tag in PROSE or _are_like_parts(term, best)]
+        stands_alone = sum(map(weight, parts)) <= _SIDE_PROSE_SHARE * weight(best)
+        is_single = sum(term is best for term in terms) == 1 or best.tag == "tr"
+        outweighs = sum(map(weight, others)) < weight(best)
+        return best if stands_alone and is_single and outweighs else None
+
+    def _texts(
+        self, block: Block, term: Term, varies: bool, headed: bool, beside_prose: bool = False
+    ) -> Iterator[str]:
+        """All in the article but furniture, lists of links, fixed wording and records beside prose.
 
         If nothing in it ``varies``, the site's pages are copies, and their wording is kept.
         """
+        beside_prose |= any(child.tag == "p" and self._varies(child) for child in term.children())
+        records = _records(term) if beside_prose else ()
         for child, own in zip(block.children, term.match(block.children), strict=True):
             if child.tag == "h1" or (own.is_furniture and headed and "header" in own.label):
                 yield from _headlines(child)
             elif child.tag != TEXT:
-                if not own.is_furniture:
-                    yield from self._texts(child, own, varies, headed)
+                if not own.is_furniture and not (id(own) in records and _is_signed(own)):
+                    yield from self._texts(child, own, varies, headed, beside_prose)
             elif not _is_menu(own) and not (varies and self._is_template(own)):
                 yield child.text
 
-    def _varies(self, term: Term) -> bool:
-        if term.tag == TEXT:
-            return not _is_menu(term) and not self._is_template(term)
-        return any(self._varies(child) for child in term.children() if not child.is_furniture)
-
 
 def _is_menu(slot: Term) -> bool:
     return slot.link_chars > _MENU_LINK_SHARE * slot.chars
 
 
-def _is_record(term: Term) -> bool:
-    return term.tag in ("div", "li", "article") and sum(1 for _ in term.children()) > 1
+def _are_like_parts(one: Term, other: Term) -> bool:
+    """Whether two containers look like sections or paragraphs of one text, not like columns."""
+    is_column = ">" in one.label and not one.label.endswith(f"div>{TEXT}")
+    return one.tag == other.tag == "section" or (one.label == other.label and not is_column)
+
+
+def _records(parent: Term) -> set[int]:
+    """The ids of the repeated children that are neither bare text nor sections under a heading."""
+
+    def is_record(term: Term) -> bool:
+        parts = list(term.children())
+        if term.tag not in ("div", "li", "article") or all(part.tag == TEXT for part in parts):
+            return False
+        return parts[0].tag not in HEADINGS or any(map(_is_menu, parts[0].children()))
+
+    repeated = (term for group in parent.body if group.repeated for term in group.terms.values())
+    return {id(term) for term in repeated if is_record(term)}
+
+
+def _is_signed(record: Term) -> bool:
+    """Whether a record has a line, such as a name or a link, before its paragraphs."""
+    first, *rest = record.children()
+    return first.tag != "p" and any(part.tag in ("p", "div") for part in rest)
 
 
 def _headlines(block: Block, within: bool = False) -> Iterator[str]:

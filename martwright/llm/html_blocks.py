@@ -4,6 +4,7 @@ Inline markup dissolves into the text around it. Scripts, styles, comments and c
 """
 
 import re
+from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -185,10 +186,11 @@ def _shortened(reference: re.Match) -> str:
 
 def _frames_article(block: Block) -> bool:
     """Whether an element that is named like furniture in fact wraps the page's content."""
-    tags, pending = set(), list(block.children)
+    tags, pending = Counter(), list(block.children)
     while pending:
         child = pending.pop()
         if not child.is_furniture or child.tag == "header":
-            tags.add(child.tag)
+            tags[child.tag] += 1
             pending += child.children
-    return "main" in tags or {"h1", "article"} <= tags or (block.tag == "form" and "h1" in tags)
+    has_body = tags["article"] or tags["p"] > 1 or block.tag == "form"
+    return bool(tags["main"] or (tags["h1"] and has_body))

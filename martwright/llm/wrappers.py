@@ -126,6 +126,10 @@ class Group:
         expression = " ".join(map(str, self.terms.values()))
         return f"({expression})+" if self.repeated else expression
 
+    def covers(self, other: Self) -> bool:
+        """Whether one more round of this group could match what the other does."""
+        return self.repeated and other.terms.keys() <= self.terms.keys()
+
     def take_in(self, term: Term, same_pages: bool) -> None:
         """Add a term, or merge it with its namesake."""
         if term.label in self.terms:
@@ -200,6 +204,11 @@ def _align(
             at = entered
     for skipped in groups[at + 1 :]:
         skipped.make_optional()
+    # A repeated group takes in the occurrences of its terms that stand right beside it.
+    for at in range(len(groups) - 1, 0, -1):
+        left, right = groups[at - 1 : at + 1]
+        if left.covers(right) or right.covers(left):
+            _repeat(groups, at - 1, at)
 
 
 def _repeat(groups: list[Group], first: int, last: int) -> None:

@@ -105,3 +105,17 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     share = verdicts.agg(F.expr("coalesce(avg(int(is_target)), 1D)")).first()[0]
     log_ratios = fit_log_ratios(docs, verdicts.where("is_target"))
     return resample(docs, log_ratios, share, keep=["doc_id"])
+
+
+JOBS = (
+    secret_findings,
+    predicted_languages,
+    quality_verdicts,
+    page_texts,
+    document_fingerprints,
+    packed_pieces,
+    source_mix,
+    token_counts,
+    near_duplicates,
+    importance_sample,
+)

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -21,21 +22,26 @@ from martwright.sources.scratch import Scratch
 SLICE_BYTES = 2**18
 _VECTOR_BLOCK = 2048
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package even where it runs from a source folder."""
     package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied and package.is_dir():
+            folder, name = Scratch(spark), f"{package.name}-modules.zip"
+            folder.create(name, _zipped(package))
+            spark.sparkContext.addPyFile(folder.path(name))
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = Scratch(spark), f"{package.name}-modules.zip"
-    folder.create(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder.path(name))
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -11,24 +11,13 @@ import pytest
 
 import corpus_pipeline
 from martwright.llm import jobs, plain_sql
+from martwright.llm.__main__ import main
 from martwright.llm.secret_scan import MASK, pattern_secrets
 from martwright.llm.tables import DOCUMENT_COLUMNS, read_documents
 from martwright.sources.scratch import materialize
 from tests.llm.corpus import plain_rows, with_clashing_columns
 from tests.support.spark import assert_same_rows
 
-JOBS = [
-    jobs.secret_findings,
-    jobs.predicted_languages,
-    jobs.quality_verdicts,
-    jobs.page_texts,
-    jobs.document_fingerprints,
-    jobs.packed_pieces,
-    jobs.source_mix,
-    jobs.token_counts,
-    jobs.near_duplicates,
-    jobs.importance_sample,
-]
 CORPORA = ["sample", "odd", "empty"]
 
 
@@ -42,7 +31,7 @@ def result(spark, corpora):
 
     @cache
     def started(corpus):
-        return {job: pool.submit(run, job, corpus) for job in JOBS}
+        return {job: pool.submit(run, job, corpus) for job in jobs.JOBS}
 
     yield lambda job, corpus: started(corpus)[job].result().to_pylist()
     pool.shutdown(cancel_futures=True)
@@ -53,7 +42,7 @@ def labels(corpora):
     return {row["doc_id"]: row for row in plain_rows(corpora["sample"], "FROM labels")}
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 @pytest.mark.parametrize("corpus", CORPORA)
 def test_every_input_row_is_answered_once(result, corpora, job, corpus):
     key, table = ("page_id", "pages") if job is jobs.page_texts else ("doc_id", "documents")
@@ -121,6 +110,12 @@ def test_the_sample_is_packed_with_little_padding(result):
     assert sum(piece["length"] for piece in pieces) > 0.98 * room
 
 
+def test_the_command_line_stores_a_result(spark, result, corpora, tmp_path):
+    main(["source_mix", corpora["odd"], str(tmp_path / "mix")])
+    stored = spark.read.parquet(str(tmp_path / "mix")).toArrow().to_pylist()
+    assert_same_rows(stored, result(jobs.source_mix, "odd"))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, corpora):
     docs, outputs = read_documents(spark, corpora["odd"]), []
     for _, stage in corpus_pipeline.STAGES:

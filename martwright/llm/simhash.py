@@ -77,14 +77,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``: that of the least id.
 
-    Null ids come last. Rows that share an id are told apart by a hash of their texts.
+    Null ids come last. Rows that share an id are told apart by a hash of their texts. The texts
+    are shuffled once, and a row that is repeated many times is reduced before that.
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("of"))
     rows = docs.select(carried(docs), identity.alias("identity"), "text")
     grouped = _with_groups(rows.drop("carried"), shingle_words, max_distance, bucket_limit)
     keepers = grouped.groupBy("group").agg(F.min("identity").alias("identity")).drop("group")
-    kept = rows.drop("text").join(materialize(keepers), "identity", "left_semi")
-    return unpack_carried(first_per_key(kept, ["identity"], ["identity.of"]))
+    once_each = first_per_key(rows.drop("text"), ["identity"], ["identity.of"])
+    return unpack_carried(once_each.join(keepers, "identity"))
 
 
 def _with_groups(

@@ -25,6 +25,7 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/martwright-{uuid4().hex}")
+        self._spark = spark
         self.make(".")
         self._file_system.deleteOnExit(self._resolve("."))
 
@@ -43,7 +44,7 @@ class Scratch(Folder):
         """Compute rows once and return them as a table of known size with no lineage."""
         path = self.path(uuid4().hex)
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,59 +1,15 @@
 """Results stay exact when shuffle output keeps vanishing, as it does when executors are lost."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from martwright.catalog import JOBS
-from martwright.session import settings
 from tests.support.expected import expected_rows
-from tests.support.spark import MANY_PARTITIONS, assert_same_rows
-
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget all finished map output again and again, but ever more rarely."""
-    scheduler = spark._jsc.sc().dagScheduler()
-    host = spark._jsc.sc().env().blockManager().blockManagerId().host()
-    done = Event()
-
-    def lose_output():
-        pause = SECONDS_BETWEEN_LOSSES
-        while not done.wait(pause := pause * 1.1):
-            scheduler.workerRemoved("worker", host, "A loss made up for the test")
-
-    saboteur = Thread(target=lose_output)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-
-
-def repeated_a_stage(spark, job_group):
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
-    return any(stage and stage.currentAttemptId for stage in stages)
-
-
-@pytest.fixture
-def job_group(spark, request):
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", request.node.name)
-    yield request.node.name
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+from tests.support.losses import results_under_losses
+from tests.support.spark import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["staging_load_log", "orders_load", "surrogate_key_assignment"])
-def test_a_job_survives_recomputation(spark, odd_export, job_group, name):
+def test_a_job_survives_recomputation(spark, odd_export, name):
     expected = expected_rows(name, odd_export)
-    for _ in range(20):
-        with settings(spark, MANY_PARTITIONS), losing_shuffle_output(spark):
-            assert_same_rows(JOBS[name](spark, odd_export).toArrow().to_pylist(), expected)
-        if repeated_a_stage(spark, job_group):
-            return
-    pytest.fail("No loss ever hit output that was still needed")
+    for rows in results_under_losses(spark, lambda: JOBS[name](spark, odd_export)):
+        assert_same_rows(rows, expected)

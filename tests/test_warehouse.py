@@ -97,6 +97,7 @@ def test_updating_one_row_rewrites_one_file_time_after_time(warehouse, tmp_path,
             load(warehouse, table, **{code: f"change {number}", f"b{number}": "new"})
         assert len(before - set(warehouse[table].inputFiles())) == 1
         assert work["written"] == 100 + 2, "one file, one patch and one insert"
+        assert work["read"] < 2 * 1603 + 200, "two narrow scans, and one file whole"
 
     changed = reopened(warehouse)[table].where("name LIKE 'change%'")
     assert tuples(changed, "code", "name") == [("a7", "change 2"), ("a707", "change 1")]

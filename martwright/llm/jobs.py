@@ -54,7 +54,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and decide whether it is kept."""
     docs, labels = read_documents(spark, folder), read_labels(spark, folder)
-    return apply_quality_rules(docs, labels, keep=["doc_id"])
+    verdicts = apply_quality_rules(docs, labels, keep=["doc_id"])
+    return verdicts.withColumn("broken_rules", F.concat_ws(",", "broken_rules"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +99,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Select documents like those labelled good and harmless, in the share that those have."""
+    """Select documents like those labelled good, in the share that those have of the labels."""
     docs, labels = read_documents(spark, folder), read_labels(spark, folder)
-    is_target = F.expr("min(quality) = 1 AND coalesce(max(toxic), 0) = 0 AS is_target")
-    verdicts = labels.groupBy("doc_id").agg(is_target)
+    verdicts = labels.groupBy("doc_id").agg(F.expr("min(quality) = 1 AS is_target"))
     share = verdicts.agg(F.expr("coalesce(avg(int(is_target)), 1D)")).first()[0]
     log_ratios = fit_log_ratios(docs, verdicts.where("is_target"))
     return resample(docs, log_ratios, share, keep=["doc_id"])

@@ -101,6 +101,7 @@ def harmless_line(random: Random) -> str:
         f"{number(1990, 2030)}-{number(1, 12):02}-{number(1, 28):02}T{number(0, 23):02}:00:00Z",
         str(number(0, 10 ** number(1, 19))),
         f"{words[0]}{number(0, 2048)}",
+        f"{words[0][:1]}{words[1][:5].title()}{number(1, 512)}{words[0][:3].title()}Max",
     ]
     if random.random() < 0.1:
         code = "".join(random.choices(string.ascii_lowercase + string.digits, k=number(7, 16)))

@@ -16,6 +16,7 @@ from martwright.llm.secret_scan import MASK, pattern_secrets
 from martwright.llm.tables import DOCUMENT_COLUMNS, read_documents
 from martwright.sources.scratch import materialize
 from tests.llm.corpus import plain_rows, with_clashing_columns
+from tests.support.losses import results_under_losses
 from tests.support.spark import assert_same_rows
 
 CORPORA = ["sample", "odd", "empty"]
@@ -84,13 +85,13 @@ def test_the_rules_reject_junk_and_keep_clean_documents(result, labels):
     assert verdicts == {(1, True), (0, False)}
 
 
-def test_resampling_prefers_good_and_harmless_documents(result, labels):
-    def share_selected(quality, toxic):
-        ids = {n for n, row in labels.items() if (row["quality"], row["toxic"]) == (quality, toxic)}
-        rows = result(jobs.importance_sample, "sample")
-        return sum(row["selected"] for row in rows if row["doc_id"] in ids) / len(ids)
-
-    assert share_selected(1, 0) > 0.9 > share_selected(1, 1) and share_selected(0, 0) < 0.1
+def test_resampling_takes_every_good_document_before_any_junk(result, labels):
+    rows = result(jobs.importance_sample, "sample")
+    ranked = sorted((r["rank"], r["selected"], r["doc_id"]) for r in rows if r["doc_id"] in labels)
+    qualities = [labels[doc_id]["quality"] for *_, doc_id in ranked]
+    assert qualities == sorted(qualities, reverse=True)
+    assert all(selected for _, selected, _ in ranked[: sum(qualities)])
+    assert sum(r["selected"] for r in rows) == round(len(rows) * sum(qualities) / len(qualities))
 
 
 def test_sample_pages_give_exactly_their_articles(result, corpora):
@@ -110,6 +111,13 @@ def test_the_sample_is_packed_with_little_padding(result):
     assert sum(piece["length"] for piece in pieces) > 0.98 * room
 
 
+@pytest.mark.parametrize("job", [jobs.packed_pieces, jobs.source_mix, jobs.near_duplicates])
+def test_recomputing_lost_shuffle_output_changes_no_result(spark, result, corpora, job):
+    expected = result(job, "odd")
+    for rows in results_under_losses(spark, lambda: job(spark, corpora["odd"])):
+        assert_same_rows(rows, expected)
+
+
 def test_the_command_line_stores_a_result(spark, result, corpora, tmp_path):
     main(["source_mix", corpora["odd"], str(tmp_path / "mix")])
     stored = spark.read.parquet(str(tmp_path / "mix")).toArrow().to_pylist()

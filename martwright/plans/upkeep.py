@@ -4,7 +4,8 @@ from collections import Counter
 from datetime import datetime
 
 from martwright.model.table import Table
-from martwright.sources.warehouse import PATCHES, Warehouse
+from martwright.sources.table_files import PATCHES
+from martwright.sources.warehouse import Warehouse
 
 SMALL_FOLDER_BYTES = 128 * 2**20
 

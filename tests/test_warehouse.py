@@ -15,7 +15,8 @@ from martwright.plans.audit import BadDataError, error_status
 from martwright.plans.upkeep import compact, unused_paths
 from martwright.sources.load_log import LOAD_LOG, ConcurrentLoadError
 from martwright.sources.scratch import Scratch, shared_folder
-from martwright.sources.warehouse import PATCHES, open_tables
+from martwright.sources.table_files import PATCHES
+from martwright.sources.warehouse import open_tables
 from tests.support.spark import frame, measured, table_frame, tuples
 
 NOW = datetime(2025, 3, 1, 12, 0, 0, 123456)

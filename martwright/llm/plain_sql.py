@@ -23,6 +23,8 @@ SELECT doc_id, len(words) AS n_words,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words,
+       length(regexp_replace(body, '[\p{L}\p{M}\x20\x09-\x0D]', '', 'g')) AS n_non_letters,
+       len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (row)
 """

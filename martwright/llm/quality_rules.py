@@ -10,8 +10,16 @@ from martwright.llm.expressions import WORD, carried, let, text_or_empty, unpack
 from martwright.llm.risk_control import RiskLimit, select_cutoffs
 from martwright.sources.scratch import materialize
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-SYMBOLS = "[#*$%&|<>]+"
+COUNTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_non_letters",
+    "n_capitals",
+)
+SYMBOL = "[#*$%&|<>]"
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 RUNGS = 16
 
@@ -38,6 +46,8 @@ RULES = (
     Rule("repeated_words", "n_repeat_words / n_words", 0.5, 0.3),
     Rule("long_words", "word_chars / n_words", 40.0, 10.0),
     Rule("short_words", "n_words / word_chars", 0.9, 1 / 3),
+    Rule("few_letters", "n_non_letters / word_chars", 0.95, 0.3),
+    Rule("shouting", "n_capitals / word_chars", 0.95, 0.3),
 )
 
 
@@ -46,18 +56,24 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the non-blank lines that equal
     an earlier one, and ``n_repeat_words`` the words that lie in a run of three words which the
-    text holds twice or more. The work grows as n log n with the number of words.
+    text holds twice or more. ``n_non_letters`` counts within words, and takes accents for letters.
+    The work grows as n log n with the number of words.
     """
     text = text_or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
+    def occurrences(character: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, f"{character}+", ""))
+
     def counted(found: Column) -> Column:
         values = (
             F.size(found),
             F.length(F.concat_ws("", found)),
-            F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
+            occurrences(SYMBOL),
             let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
             _words_in_repeats(found),
+            occurrences(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
+            occurrences(r"\p{Lu}"),
         )
         return F.struct(*(v.cast("long").alias(n) for n, v in zip(COUNTS, values, strict=True)))
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import unicodedata
 from collections import Counter
 from fractions import Fraction
 
@@ -23,7 +24,10 @@ def plain_counts(text):
     covered = {at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)}
     lines = [line for line in text.split("\n") if line.encode().split()]
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+    kinds = list(map(unicodedata.category, "".join(words)))
+    repeats = len(lines) - len(set(lines)), len(covered)
+    others = sum(kind[0] not in "LM" for kind in kinds)
+    return len(words), len(kinds), symbols, *repeats, others, kinds.count("Lu")
 
 
 def examples(spark, rows):
@@ -83,3 +87,15 @@ def test_each_stratum_gets_its_own_cutoffs_and_other_columns_pass(spark):
     assert [kept for _, kept in tuples(judged, "doc_id", "kept")] == [case[2] for case in cases]
     assert set(tuples(judged, "stratum", "carried", "`a.b`")) == {("mine",) * 3}
     assert "symbols" in judged.where("NOT kept").first().broken_rules
+
+
+def test_each_kind_of_junk_breaks_its_own_rule(spark):
+    junk = {
+        "shouting": str.upper,
+        "few_letters": lambda text: text.translate(str.maketrans("kaitomusel", "0123456789")),
+        "long_words": lambda text: " ".join(word * 9 for word in text.split()),
+    }
+    texts = [spoil(prose(1, 60)) for spoil in junk.values()] + [prose(n, 60) for n in range(80)]
+    labels = frame(spark, "doc_id long, quality int", [(n, int(n > 2)) for n in range(len(texts))])
+    judged = apply_quality_rules(documents(spark, texts), labels).where("NOT kept")
+    assert tuples(judged, "doc_id", "broken_rules") == [(n, [rule]) for n, rule in enumerate(junk)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.expressions import text_or_empty
 from martwright.llm.prefix_sums import with_sum_before
-from martwright.llm.tokenizing import ENCODING_SLICE_BYTES, encoder_for, share_tokenizer
+from martwright.llm.tokenizing import ENCODING_SLICE_BYTES, share_tokenizer
 from martwright.llm.workers import ship_library, with_computed
 from martwright.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive.")
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    encoder = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pieces_of(text_ids: np.ndarray) -> Iterator[tuple]:
         ids, start = np.append(text_ids, end_id).astype("<i4"), 0
@@ -64,7 +64,7 @@ def cut_into_pieces(
             start += length
 
     def cut(texts: pa.Array) -> list[list]:
-        encoded = encoder_for(definition.value).encode(texts)
+        encoded = encoder.value.encode(texts)
         return [[list(pieces_of(ids)) for ids in encoded.ids_by_text()]]
 
     piece = "struct<start: long, length: long, ids_crc32: long, doc_tokens: long, ids: array<int>>"

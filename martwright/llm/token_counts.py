@@ -17,12 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.expressions import text_or_empty
 from martwright.llm.token_tree import TokenTree
-from martwright.llm.tokenizing import (
-    ENCODING_SLICE_BYTES,
-    WordEncoder,
-    encoder_for,
-    share_tokenizer,
-)
+from martwright.llm.tokenizing import ENCODING_SLICE_BYTES, WordEncoder, share_tokenizer
 from martwright.llm.workers import with_computed
 
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
@@ -36,10 +31,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, leaf_words: int = LEAF_WORDS)
     ``tokenizer`` is the path of a ``tokenizers`` JSON file. A leaf holds about ``leaf_words``
     words: fewer make edits cheaper and trees larger.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def count(texts: pa.Array) -> tuple[list, list]:
-        trees = _grow_trees(encoder_for(definition.value), texts, leaf_words)
+        trees = _grow_trees(shared.value, texts, leaf_words)
         return [tree.tokens[1] for tree in trees], trees
 
     results = f"n_tokens long, token_tree {TREE_TYPE}"
@@ -66,10 +61,10 @@ def apply_edits(
     Sets ``text`` (never null), ``token_tree``, ``n_tokens``, ``n_tokens_before`` and
     ``reencoded_chars``, the characters that the edits made the tokenizer read.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def edit(texts: pa.Array, edit_lists: pa.Array, stored: pa.Array) -> list[tuple]:
-        encoder = encoder_for(definition.value)
+        encoder = shared.value
         trees = _usable_trees(encoder, texts, stored, leaf_words)
         rows = _edited(encoder, texts.to_pylist(), trees, edit_lists.to_pylist(), leaf_words)
         return list(zip(*rows, strict=True))

@@ -32,14 +32,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file, local or given by URI, to the executors.
+    """Send the executors a ``WordEncoder`` for a ``tokenizers`` JSON file, local or at a URI.
 
-    Raises ``ValueError`` for a tokenizer whose tokens reach across white space.
+    Each worker keeps its encoder, memo included, from task to task for as long as the job needs
+    it. Raises ``ValueError`` for a tokenizer whose tokens reach across white space.
     """
     folder, name = os.path.split(path if ":/" in path else f"file:{os.path.abspath(path)}")
-    definition = Folder(spark, folder).read(name).decode()
-    encoder_for(definition)
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(WordEncoder(Folder(spark, folder).read(name).decode()))
 
 
 class Encoded(NamedTuple):
@@ -59,6 +58,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -67,6 +67,9 @@ class WordEncoder:
         if in_parts != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("The tokenizer must split its input at white space.")
 
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self._definition,)
+
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode texts, none of them null, without adding special tokens."""
         words, bounds = _cut_into_words(texts)
@@ -99,12 +102,6 @@ class WordEncoder:
         return pa.table({"word": words, "ids": lists})
 
 
-@cache
-def encoder_for(definition: str) -> WordEncoder:
-    """This process's encoder for a tokenizer; its memo serves one task after another."""
-    return WordEncoder(definition)
-
-
 @cache
 def _wide_space_endings() -> list[int]:
     """The last two bytes of each white space character beyond ASCII."""

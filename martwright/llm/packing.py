@@ -7,6 +7,7 @@ number their own pieces, exchange nothing but counts, and the number names the s
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,38 @@ from martwright.sources.scratch import materialize
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 
+# No cut leaves an end shorter than this share of the capacity, unless its piece is shorter still.
+_SHORTEST_END = 1 / 64
+
 
 def piece_lengths(tokens: int, capacity: int, max_slack: float) -> Iterator[int]:
     """Cut a document so that each piece fills all but ``max_slack`` of its class's slot.
 
-    A rest that would waste more gives up a piece that fills the next smaller slot exactly. What
-    remains then shrinks quadratically, so that takes very few cuts.
+    A rest that would waste more gives up a piece that fills a smaller slot exactly. That is the
+    largest one after which no further cut is needed, or else simply the largest, among those that
+    leave more than a few stray tokens behind.
     """
-    while tokens:
-        length = min(tokens, capacity)
-        per_sequence = capacity // length
-        if length < (1 - max_slack) * (capacity // per_sequence):
-            length = capacity // (per_sequence + 1)
-        yield length
-        tokens -= length
+    shortest = capacity * _SHORTEST_END
+
+    def fits(length: int) -> bool:
+        return length <= capacity and length >= (1 - max_slack) * (capacity // (capacity // length))
+
+    while not fits(tokens):
+        if tokens >= capacity + shortest:
+            head = capacity
+        else:
+            heads = [slot for slot in _slots(capacity) if tokens - slot >= min(slot, shortest)]
+            last_cuts = (slot for slot in heads if slot >= shortest and fits(tokens - slot))
+            head = next(last_cuts, heads[0])
+        yield head
+        tokens -= head
+    yield tokens
+
+
+@cache
+def _slots(capacity: int) -> list[int]:
+    """The longest piece of each class, from the longest down."""
+    return sorted({capacity // pieces for pieces in range(1, capacity + 1)}, reverse=True)
 
 
 def cut_into_pieces(

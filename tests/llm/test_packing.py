@@ -75,3 +75,8 @@ def test_pieces_fill_their_slots_with_few_cuts(max_slack, most):
         lengths = list(piece_lengths(tokens, 4096, max_slack))
         assert sum(lengths) == tokens and len(lengths) <= most
         assert all(n >= (1 - max_slack) * (4096 // (4096 // n)) for n in lengths)
+
+
+def test_no_cut_leaves_a_scrap_of_a_few_tokens():
+    for tokens in range(1, 9000):
+        assert min(piece_lengths(tokens, 4096, 0.05)) >= min(tokens, 64)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.expressions import carried, text_or_empty, unpack_carried, words
-from martwright.llm.prefix_sums import with_sum_before
+from martwright.llm.prefix_sums import LANE_COLUMNS, lanes, with_sum_before
 from martwright.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -24,7 +24,6 @@ def plan_mix(
     budget: float = 1.0,
     max_copies: int = 3,
     seed: int = 0,
-    lanes: int = 1024,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how often the mix takes each document, given ``doc_id``, ``text`` and ``source``.
@@ -37,12 +36,12 @@ def plan_mix(
     Within a source, the documents' expected copies are laid end to end from one random offset,
     and a document is taken once for each whole number that it crosses. They lie in order of
     size, which keeps the words taken within about one long document of the target. Documents of
-    like size are spread over ``lanes`` blocks, so a dominant source is as parallel as any other.
+    like size are spread over many blocks, so a dominant source is as parallel as any other.
 
     Returns the columns ``keep`` (by default all), ``size`` in words, ``source_size``, the
     source's ``target``, the words ``taken`` and the ``copies``. A null text has size 0, the null
     source is a source, and a source without words is not taken. The result depends on ``seed``
-    and ``lanes`` but not on how the input is ordered or partitioned.
+    but not on how the input is ordered or partitioned.
     """
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     sized = materialize(
@@ -61,12 +60,11 @@ def plan_mix(
         {
             "expected": F.round(rate * _COPY).cast("long"),
             "size_class": F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING),
-            "lane": F.pmod("draw", F.lit(lanes)),
+            **lanes(F.col("draw")),
         }
     )
-    summed = with_sum_before(
-        lined_up, "expected", "before", ["source"], ["size_class", "lane"], ["size", "draw"]
-    )
+    blocks = ["size_class", *LANE_COLUMNS]
+    summed = with_sum_before(lined_up, "expected", "before", ["source"], blocks, ["size", "draw"])
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_COPY))
     crossed = F.floor(((F.col("before") + offset) % _COPY + F.col("expected")) / _COPY)
     decided = summed.withColumns({"copies": crossed, "taken": crossed * F.col("size")})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.expressions import text_or_empty
-from martwright.llm.prefix_sums import with_sum_before
+from martwright.llm.prefix_sums import LANE_COLUMNS, lanes, with_sum_before
 from martwright.llm.tokenizing import ENCODING_SLICE_BYTES, share_tokenizer
 from martwright.llm.workers import ship_library, with_computed
 from martwright.sources.scratch import materialize
@@ -95,10 +95,10 @@ def cut_into_pieces(
     return pieces if with_ids else pieces.drop("ids")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0, lanes: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    A class is numbered in ``lanes`` independent blocks and dealt out to its sequences like cards,
+    A class is numbered in many independent blocks and dealt out to its sequences like cards,
     which keeps copies of one document apart. The fewer than k pieces that class k has left over
     are packed together by first fit; how many those are depends on ``capacity`` alone. The
     result does not depend on how the input is ordered or partitioned.
@@ -109,7 +109,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0, lanes: int = 10
         {
             "class": F.expr(f"{capacity} DIV length"),
             "draw": draw,
-            "lane": F.pmod(draw, F.lit(lanes)),
+            **lanes(draw),
             "one": F.lit(1),
         }
     )
@@ -121,7 +121,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0, lanes: int = 10
         entries = ", ".join(f"{k}L, {value}L" for k, value in zip(full, values, strict=True))
         return F.expr(f"CAST(map({entries}) AS map<long, long>)[class]")
 
-    ranked = with_sum_before(classed, "one", "rank", ["class"], ["lane"], ["draw"])
+    ranked = with_sum_before(classed, "one", "rank", ["class"], LANE_COLUMNS, ["draw"])
     sequences = by_class(list(full.values()))
     dealt = by_class(firsts) + F.col("rank") % sequences
     has_place = F.col("rank") < sequences * F.col("class")

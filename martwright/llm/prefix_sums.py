@@ -2,11 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.sources.scratch import materialize
 
+LANE_COLUMNS = ("lane", "sublane")
+
+
+def lanes(draw: Column, width: int = 128) -> dict[str, Column]:
+    """Blocks for rows in the order of a hash: two levels, so that neither has many totals."""
+    return {
+        name: F.pmod(F.shiftright(draw, 32 * level), F.lit(width))
+        for level, name in enumerate(LANE_COLUMNS)
+    }
+
 
 def with_sum_before(
     rows: DataFrame,

@@ -1,6 +1,10 @@
 """Prepare a text corpus for language-model training.
 
 Operators take DataFrames of documents, which need only the columns that a docstring names.
-Unless it says otherwise, an operator returns one row for each input row, repeated rows
-included, and an input column with the name of a result column is replaced by the result.
+Unless it says otherwise, these hold for all of them:
+
+- There is one result row for each input row, repeated rows included, and none for an empty table.
+- Any column may be null. A null text is an empty one.
+- A text of any length is read whole. A task's memory grows with its longest text only.
+- Further columns pass through, whatever their names. One named like a result is replaced by it.
 """

@@ -51,6 +51,7 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. The text is empty if ``html`` is null or holds no article. A page, or a
     part of one, that no wrapper describes is read with a wrapper inferred from itself.
+    Pages of any length are read whole, repeated rows stay repeated, and no pages give no rows.
 
     Spark broadcasts ``wrappers`` if they measure small, and otherwise splits a hot host's pages.
     """

@@ -91,7 +91,7 @@ def resample(
 
     Gumbel noise is added to each log weight and the highest sums win. The noise comes from
     ``doc_id``, ``text`` and ``seed``, so reruns agree; of identical rows at the cut, just enough
-    are taken. Null and blank texts rank last and are never selected.
+    are taken. Null and blank texts rank last and are never selected. An empty table gives no rows.
 
     Returns the columns ``keep`` (by default all), ``n_grams``, ``log_weight``, its mean per
     n-gram as the quality ``score``, the noisy ``sampling_key``, its ``rank`` and ``selected``.

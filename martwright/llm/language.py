@@ -144,7 +144,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, judged from the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model
-    knows no language. Among equally likely languages the first by name wins. Nothing is shuffled.
+    knows no language. Among equally likely languages the first by name wins. Repeated rows get
+    the same answer, and an empty table gives no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(

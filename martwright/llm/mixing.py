@@ -41,7 +41,8 @@ def plan_mix(
     Returns the columns ``keep`` (by default all), ``size`` in words, ``source_size``, the
     source's ``target``, the words ``taken`` and the ``copies``. A null text has size 0, the null
     source is a source, and a source without words is not taken. The result depends on ``seed``
-    but not on how the input is ordered or partitioned.
+    but not on how the input is ordered or partitioned. Each of several equal rows is a document
+    of its own, and an empty table gives an empty plan.
     """
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     sized = materialize(

@@ -101,7 +101,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     A class is numbered in many independent blocks and dealt out to its sequences like cards,
     which keeps copies of one document apart. The fewer than k pieces that class k has left over
     are packed together by first fit; how many those are depends on ``capacity`` alone. The
-    result does not depend on how the input is ordered or partitioned.
+    result does not depend on how the input is ordered or partitioned: pieces of equal length go
+    by a hash of what they are. No pieces give no sequences.
     """
     ship_library(pieces.sparkSession)
     draw = F.xxhash64(*PIECE_COLUMNS, F.lit(seed))

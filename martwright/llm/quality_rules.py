@@ -130,7 +130,8 @@ def apply_quality_rules(
     cutoffs. Where the labels certify nothing, only the base rules reject. A signal that equals
     its cutoff passes.
 
-    The texts are read once and never shuffled.
+    Repeated rows get the same verdict, and an empty table gives no rows. Texts of any length are
+    read once, whole, and never shuffled.
     """
     counted = docs.select(
         carried(docs, keep),

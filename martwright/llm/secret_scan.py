@@ -154,7 +154,8 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """Add ``secrets``: the (kind, start, end) of every credential in each whole ``text``.
 
     They are ordered by start and then as in ``KINDS``; those of different kinds may overlap. An
-    ``assign`` span is the assigned value. A null or empty text has none. Nothing is shuffled.
+    ``assign`` span is the assigned value. A null or empty text has none. Repeated rows are each
+    scanned, and an empty table gives no rows. Nothing is shuffled.
     """
     return with_computed(
         docs,

@@ -59,7 +59,8 @@ def near_duplicate_groups(
 
     Fingerprints, given as 16 hexadecimal digits, link at up to ``max_distance`` differing bits.
     The component is the least ``doc_id`` that links lead to, and null only if all those ids are.
-    Null and blank texts have fingerprint zero and link like any other.
+    Null and blank texts have fingerprint zero and link like any other. Long ones count whole, a
+    tied bit is 0, repeated rows stay repeated, and an empty table gives no rows.
     """
     rows = docs.select(carried(docs, keep), "doc_id", "text")
     grouped = _with_groups(rows, shingle_words, max_distance, bucket_limit)

@@ -29,7 +29,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, leaf_words: int = LEAF_WORDS)
     """Add ``n_tokens`` and the ``token_tree`` of each whole ``text``; a null text has 0 tokens.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file. A leaf holds about ``leaf_words``
-    words: fewer make edits cheaper and trees larger.
+    words: fewer make edits cheaper and trees larger. Repeated rows are each counted, and an empty
+    table gives no rows.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 

@@ -148,5 +148,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpora):
     assert ids(piece for piece in pieces if piece.start == 0) == ids(mixed)
 
 
+def test_later_stages_cope_with_what_the_first_would_have_removed(spark, corpora):
+    docs = read_documents(spark, corpora["odd"]).where("doc_id > 220 OR doc_id IS NULL")
+    later = corpus_pipeline.STAGES[1:-1]
+    distinct, masked, mixed = (stage(spark, docs, corpora["odd"]).collect() for _, stage in later)
+    assert [row.text for row in distinct if not (row.text or "").split()] == [None]
+    assert len(set(masked) - set(docs.collect())) == 1 and len(masked) == docs.count()
+    assert set(mixed) <= set(docs.collect())
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).isEmpty()

@@ -16,10 +16,12 @@ from martwright.quality import jobs as quality_jobs
 from martwright.quality.registry import CHECK_REGISTRY
 from martwright.reports import jobs as report_jobs
 from martwright.runs import jobs as run_jobs
+from martwright.runs.reconciling import LOST_RECORDS
 from martwright.sources.load_log import LOAD_LOG
 from martwright.staging import jobs as staging_jobs
 from martwright.staging.rows import ACCEPTED_ROWS, QUARANTINED_ROWS
 from martwright.star import jobs as star_jobs
+from martwright.star.summary import SALES_SUMMARY
 from martwright.streaming import jobs as stream_jobs
 from martwright.streaming.members import (
     CUSTOMER_SURNAMES_STREAM,
@@ -79,6 +81,8 @@ TABLES = {
         UNUSABLE_ORDER_ROWS,
         ACCEPTED_ROWS,
         QUARANTINED_ROWS,
+        LOST_RECORDS,
+        SALES_SUMMARY,
         CHECK_REGISTRY,
         LOAD_LOG,
     )

@@ -9,6 +9,7 @@ from martwright.functions.dates import utc_now
 
 _ARGUMENTS = {
     "root": {"help": "the warehouse's folder"},
+    "published": {"help": "the folder of the warehouse that readers use"},
     "folder": {"help": "an export or, for checks and reports, a warehouse"},
     "export": {"help": "a folder of <table>.parquet"},
     "inbox": {"help": "a folder with one subfolder of CSV files per feed"},
@@ -17,7 +18,7 @@ _ARGUMENTS = {
     "output": {"help": "a new folder"},
     "period": {"help": "a quarter, such as 2023_Q1"},
     "check_id": {"help": "the name under which the check is registered"},
-    "sql": {"help": "selects the faulty rows, with tables in braces, such as {fct_orders}"},
+    "sql": {"help": "a query that selects the faulty rows"},
     "feed": {"choices": FEEDS_BY_NAME},
     "layer": {"choices": LAYERS},
     "stream": {"choices": STREAMS},
@@ -52,6 +53,9 @@ _COMMANDS = {
     "load": (commands.load, "root targets --load-time --calendar --strict --enforce --keep-going"),
     "check": (commands.check, "root --load-time --constraints"),
     "add-check": (commands.add_check, "root check_id sql --load-time"),
+    "reconcile": (commands.reconcile, "root inbox --load-time"),
+    "publish": (commands.publish, "root published --load-time"),
+    "summarise": (commands.summarise, "root --load-time"),
     "watch": (commands.watch, "root inbox --every"),
     "stream": (commands.stream, "root stream landing --every"),
     "repair": (commands.repair, "root --load-time"),

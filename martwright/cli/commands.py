@@ -9,7 +9,7 @@ from martwright.entities.customers import ADDRESS_REPAIR
 from martwright.entities.layer import ENTITY_LOADS
 from martwright.functions.dates import Calendar
 from martwright.model.entities import ENTITY_TABLES
-from martwright.model.feeds import FEEDS, STAGING_TABLES
+from martwright.model.feeds import STAGING_TABLES
 from martwright.model.star import FCT_ORDERS
 from martwright.plans.layers import create_missing, set_up
 from martwright.plans.runner import Gate, run_loads
@@ -24,16 +24,18 @@ from martwright.quality.registry import (
     sql_check,
 )
 from martwright.runs.build import run_from_inbox
+from martwright.runs.publishing import publish_star
+from martwright.runs.reconciling import reconcile_deliveries
 from martwright.session import build_session
 from martwright.sources.csv_records import read_lines
-from martwright.sources.folders import Folder
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Export
 from martwright.sources.warehouse import Warehouse
 from martwright.staging import upkeep
-from martwright.staging.files import load_files, validate_files
+from martwright.staging.files import feed_folders, load_files, validate_files
 from martwright.star.layer import star_loads
 from martwright.star.partitions import export_period
+from martwright.star.summary import refresh_sales_summary
 from martwright.streaming.inbox import inbox_writer, staged_stream
 
 
@@ -104,14 +106,32 @@ def add_check(options: Namespace) -> None:
     register_checks(_warehouse(options), options.load_time, [own])
 
 
+def reconcile(options: Namespace) -> bool:
+    """Say what became of the records of a loaded inbox, and store those without a fact."""
+    fates = reconcile_deliveries(_warehouse(options), options.inbox, options.load_time)
+    fates.groupBy("fate").sum("records").show()
+    return not fates.where("fate = 'refused'").isEmpty()
+
+
+def publish(options: Namespace) -> bool:
+    """Copy the star's tables to another warehouse, refusing those that break a constraint."""
+    candidate = _warehouse(options)
+    published = Warehouse(candidate.spark, options.published)
+    report = publish_star(candidate, published, options.load_time)
+    report.show()
+    return not report.where("outcome = 'ERROR'").isEmpty()
+
+
+def summarise(options: Namespace) -> None:
+    """Bring the monthly sales summary up to date with the facts."""
+    refresh_sales_summary(_warehouse(options), options.load_time).groupBy("action").count().show()
+
+
 def watch(options: Namespace) -> None:
     """Merge the CSV files of all feeds into staging as they arrive, remembering which are done."""
     warehouse = _warehouse(options)
-    inbox = Folder(warehouse.spark, options.inbox)
-    feeds = [feed for feed in FEEDS if inbox.exists(feed.name)]
-    if not feeds:
-        raise FileNotFoundError(f"{options.inbox} has no folder named after a feed")
-    _follow([inbox_writer(warehouse, feed, inbox.path(feed.name)) for feed in feeds], options)
+    folders = feed_folders(warehouse.spark, options.inbox)
+    _follow([inbox_writer(warehouse, feed, folder) for feed, folder in folders.items()], options)
 
 
 def stream(options: Namespace) -> None:

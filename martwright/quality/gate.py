@@ -1,36 +1,69 @@
-"""Constraints that stop a load before it is committed, as a database's would."""
+"""Constraints that stop rows before readers can see them, as a database's would."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from martwright.model.entities import ENTITY_LINKS
 from martwright.model.star import STAR_LINKS
+from martwright.model.table import AMOUNT, Table
 from martwright.plans.audit import BadDataError
-from martwright.quality.columns import stored_column_profile
-from martwright.quality.keys import broken_links, duplicate_keys, primary_key
+from martwright.quality.columns import length_limits
+from martwright.quality.keys import duplicate_keys, primary_key
+from martwright.session import side_by_side
 from martwright.sources.load_log import Draft
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 
-# SQLSTATE for a violated unique, foreign key or check constraint.
-_UNIQUE, _FOREIGN_KEY, _CHECK = "23505", "23503", "23514"
+# Amounts are stored wide, so that none is ever cut; consumers are promised decimal(10,2).
+LARGEST_AMOUNT = "99999999.99BD"
+
+# SQLSTATE for a violated integrity constraint.
+_VIOLATION = "23000"
+
+
+@dataclass(frozen=True)
+class Breaches:
+    """Of so many ``rows``, those too long or large, those with a broken link, and all counts."""
+
+    rows: int
+    oversize_rows: int
+    orphan_rows: int
+    by_constraint: dict[str, int]
+
+    def refuse(self) -> None:
+        """Raise ``BadDataError`` that names the broken constraints, if there are any."""
+        broken = [f"{name} ({rows} rows)" for name, rows in self.by_constraint.items() if rows]
+        if broken:
+            raise BadDataError(_VIOLATION, "A constraint is broken", ", ".join(broken))
+
+
+def find_breaches(table: Table, rows: DataFrame, whole: DataFrame, parents: Tables) -> Breaches:
+    """Judge nulls, lengths, amounts and links in ``rows``, and the primary key in the ``whole``."""
+    nulls = {f"{name} is not null": f"{name} IS NULL" for name in table.columns}
+    sizes = {f"length of {n}": f"length({n}) > {most}" for n, most in length_limits(table).items()}
+    amounts = (name for name, kind in table.columns.items() if kind == AMOUNT)
+    sizes |= {f"precision of {name}": f"abs({name}) > {LARGEST_AMOUNT}" for name in amounts}
+    links = {}
+    for parent in (parent for child, parent in ENTITY_LINKS + STAR_LINKS if child is table):
+        key = parent.key_column
+        rows = rows.join(parents[parent].selectExpr(key, f"true AS _has_{key}"), key, "left")
+        links[f"foreign key {key}"] = f"_has_{key} IS NULL"
+
+    constraints = nulls | sizes | links
+    either = (" OR ".join(["false", *tests.values()]) for tests in (sizes, links))
+    counted = rows.selectExpr(*(f"count_if({t})" for t in ("true", *either, *constraints.values())))
+    repeated = duplicate_keys({table: whole}, [table], primary_key)
+    counts, repeats = side_by_side(rows.sparkSession, counted.first, repeated.first)
+    by_constraint = dict(zip(constraints, counts[3:], strict=True))
+    return Breaches(*counts[:3], by_constraint | {"primary key": repeats.surplus_rows})
 
 
 def enforce_constraints(warehouse: Warehouse, draft: Draft, sources: Tables) -> None:
     """A ``gate`` for ``run_loads``: raise ``BadDataError`` if a draft breaks a constraint.
 
-    The primary key must be unique in the whole table. Links, nulls and lengths are judged on the
-    written rows only, so faults that were adopted with a table do not block its loads.
+    Apart from the primary key, only the written rows are judged, so faults that were adopted
+    with a table do not block its loads.
     """
-    table, written = draft.table, warehouse.changed_rows(draft).drop("action")
-    duplicates = duplicate_keys({table: warehouse.preview(draft)}, [table], primary_key)
-    _refuse(duplicates, _UNIQUE, "A primary key would occur twice")
-    if links := [link for link in ENTITY_LINKS + STAR_LINKS if link[0] is table]:
-        linked = {table: written} | {parent: sources[parent] for _, parent in links}
-        _refuse(broken_links(linked, links), _FOREIGN_KEY, "A foreign key would match no row")
-    profile = stored_column_profile({table: written}, [table])
-    _refuse(profile, _CHECK, "A value would be null or too long")
-
-
-def _refuse(report: DataFrame, code: str, message: str) -> None:
-    if fault := report.where("NOT passed").drop("passed").first():
-        raise BadDataError(code, message, repr(fault.asDict()))
+    written, whole = warehouse.changed_rows(draft), warehouse.preview(draft)
+    find_breaches(draft.table, written, whole, sources).refuse()

@@ -44,7 +44,7 @@ def run_all_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark).adopt(export, STAGING_TABLES + ENTITY_TABLES)
     load_star(warehouse, LOAD_TIME, calendar=CALENDAR)
     register_checks(warehouse, DAY_BEFORE)
-    return run_registered_checks(warehouse, LOAD_TIME).drop("check_purpose", "check_sql")
+    return run_registered_checks(warehouse, LOAD_TIME).drop("check_purpose", "outcome", "check_sql")
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """The stored list of checks, with the time each last passed."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
-from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from martwright.model.entities import ENTITY_LINKS, ENTITY_TABLES
 from martwright.model.feeds import STAGED_ROWS, STAGING_TABLES
 from martwright.model.star import STAR_LINKS, STAR_TABLES
-from martwright.model.table import BIGINT, TEXT, TIMESTAMP, Table
+from martwright.model.table import BIGINT, MISSING, TEXT, TIMESTAMP, Table
 from martwright.plans.audit import failure_logged
 from martwright.quality.columns import stored_column_profile
 from martwright.quality.keys import (
@@ -21,7 +21,6 @@ from martwright.quality.keys import (
     primary_key,
     unpublished_codes,
     untransferred_codes,
-    untransferred_payments,
 )
 from martwright.session import side_by_side
 from martwright.sources.tables import Tables
@@ -38,6 +37,7 @@ CHECK_REGISTRY = Table(
         "discrepancies": BIGINT,
         "run_status": TEXT,
         "last_executed": TIMESTAMP,
+        "outcome": TEXT,
         "check_sql": TEXT,
     },
 )
@@ -64,13 +64,18 @@ class Check:
 def sql_check(check_id: str, sql: str, title: str = "", purpose: str = "") -> Check:
     """A check that is stored whole in its registry row, and needs no code.
 
-    ``sql`` selects the faulty rows and names tables in braces:
-    ``SELECT * FROM {fct_orders} WHERE net_amount > gross_amount``.
+    ``sql`` selects the faulty rows. It may name any staging, entity or star table, and the view
+    ``staged_rows``.
     """
 
     def report(tables: Tables) -> DataFrame:
-        used = {name: tables[_READABLE[name]] for _, name, *_ in Formatter().parse(sql) if name}
-        return SparkSession.active().sql(sql, **used)
+        names = sorted(_READABLE.keys() & re.findall(r"\w+", sql.lower()))
+        if not names:
+            raise LookupError(f"The query of {check_id} names no table of the warehouse")
+        used = {name: tables[_READABLE[name]] for name in names}
+        views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+        query = sql.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+        return used[names[0]].sparkSession.sql(f"WITH {views} SELECT * FROM ({query}\n)", **used)
 
     return Check(check_id, title or check_id, purpose, report, "1", sql)
 
@@ -92,16 +97,35 @@ STANDARD_CHECKS = (
     ),
 )
 
-# A scheduled run also accounts for what the loads leave out by their rules.
-SCHEDULED_CHECKS = (
-    *STANDARD_CHECKS,
-    Check(
+TRANSFER_CHECKS = (
+    sql_check(
         "PAYMENT_TRANSFER",
+        f"""SELECT ordernumber, coalesce(payment_code, '{MISSING}') AS payment_code
+        FROM staged_rows WHERE ordernumber IS NOT NULL
+        EXCEPT
+        SELECT orders_src_id, payments_src_id FROM ce_payments JOIN ce_orders USING (order_id)""",
         "Payment Transfer Check",
-        "Every order that is staged with a payment has a stored one.",
-        untransferred_payments,
-        "missing_keys",
+        "Every staged payment is stored with its order.",
+    ),
+    sql_check(
+        "FACT_TRANSFER",
+        """SELECT ordernumber FROM staged_rows WHERE ordernumber IS NOT NULL
+        EXCEPT SELECT orders_src_id FROM fct_orders""",
+        "Fact Transfer Check",
+        "Every staged order number has a fact.",
     ),
+    sql_check(
+        "FACT_ORIGIN",
+        "SELECT * FROM fct_orders ANTI JOIN ce_orders USING (orders_src_id)",
+        "Fact Origin Check",
+        "Every fact stems from a stored order.",
+    ),
+)
+
+# A scheduled run also accounts for what the loads leave out by their rules.
+SCHEDULED_CHECKS = (
+    *STANDARD_CHECKS,
+    *TRANSFER_CHECKS,
     Check(
         "STAR_TRANSFER",
         "Star Transfer Check",
@@ -151,6 +175,7 @@ def register_checks(
             "discrepancies": None,
             "run_status": "Pending",
             "last_executed": time,
+            "outcome": None,
             "check_sql": check.sql,
         }
         for check in checks
@@ -166,9 +191,9 @@ def run_registered_checks(
 ) -> DataFrame:
     """Run what the registry lists, from its SQL, the library or ``checks``, and return it.
 
-    Every check stores its number of discrepancies. Only one that finds none becomes 'Completed'
-    and takes the run's time; one that finds faults does not stop the others. One that is unknown
-    or cannot run gets the status 'Error' and an error row in the load log.
+    Every check stores its discrepancies and its ``outcome``, and none stops the others. Only one
+    that has 'passed' becomes 'Completed' and takes the run's time. One that is unknown or cannot
+    run has the outcome 'error', and an error row in the load log.
     """
     by_id = {check.check_id: check for check in (*ALL_CHECKS, *checks)}
 
@@ -180,9 +205,10 @@ def run_registered_checks(
             check = sql_check(check_id, sql) if sql else by_id[check_id]
             if found := check.discrepancies(warehouse):
                 logger.warning("Check %s found %d discrepancies", check_id, found)
-                return row | {"discrepancies": found}
-            return row | {"discrepancies": 0, "run_status": "Completed", "last_executed": time}
-        return row | {"discrepancies": None, "run_status": "Error"}
+                return row | {"discrepancies": found, "outcome": "failed"}
+            completed = {"run_status": "Completed", "last_executed": time}
+            return row | {"discrepancies": 0, "outcome": "passed", **completed}
+        return row | {"discrepancies": None, "outcome": "error"}
 
     if listed := _read_registry(warehouse):
         results = side_by_side(warehouse.spark, *(partial(run, row) for row in listed))

@@ -28,6 +28,14 @@ def staged_rows(tables: Tables) -> DataFrame:
     return union_all(from_feed(tables[feed.table], feed) for feed in FEEDS)
 
 
+def file_log(tables: Tables) -> DataFrame:
+    """The file logs of all feeds as one, with their ids interleaved so that they stay unique."""
+    return union_all(
+        tables[feed.file_log].withColumn("id", F.expr(f"id * {len(FEEDS)} + {feed.rank}"))
+        for feed in FEEDS
+    )
+
+
 def as_known_before(rows: DataFrame, moment: datetime) -> DataFrame:
     """Staged or entity rows as a load at ``moment`` would have found them.
 

@@ -21,7 +21,7 @@ from martwright.sources.folders import Folder
 from martwright.sources.load_log import LOAD_LOG, SUCCESS, Draft, LoadLog, LogEntry, TableState
 from martwright.sources.scratch import Scratch
 from martwright.sources.table_files import TableFiles
-from martwright.sources.tables import Export, Tables, staged_rows
+from martwright.sources.tables import Export, Tables, file_log, staged_rows
 
 
 class Warehouse:
@@ -47,8 +47,7 @@ class Warehouse:
         if table is STAGED_ROWS:
             return staged_rows(self)
         if table is LOAD_LOG and self.root.exists(table.name):
-            entries = self.spark.read.schema(table.schema).option("pathGlobFilter", "[0-9]*.json")
-            return entries.json(self.root.path(table.name))
+            return self._log_rows()
         return self._read(table, self.state(table))
 
     def state(self, table: Table) -> TableState:
@@ -154,6 +153,12 @@ class Warehouse:
         """The Parquet paths that hold a table's rows, for other tools to read its columns."""
         return self._files.paths(state)
 
+    def _log_rows(self) -> DataFrame:
+        reader = self.spark.read.schema(LOAD_LOG.schema).option("pathGlobFilter", "[0-9]*.json")
+        latest = Warehouse(self.spark, self.root.location)
+        files = file_log(latest).withColumn("id", -F.col("id")).drop("outcome")
+        return union_all([reader.json(self.root.path(LOAD_LOG.name)), files])
+
     def _read(self, table: Table, state: TableState) -> DataFrame:
         """A scan that is reused while the table's state lasts, so its files are listed once."""
         listed_state, rows = self._listed.get(table, (None, None))

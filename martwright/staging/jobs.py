@@ -21,9 +21,9 @@ from martwright.plans.trial import LOAD_TIME
 from martwright.session import side_by_side
 from martwright.sources.archive import archived_lines, files_of, manifest_of, unpack
 from martwright.sources.scratch import Scratch
-from martwright.sources.tables import Export
+from martwright.sources.tables import Export, file_log
 from martwright.sources.warehouse import Warehouse, open_tables
-from martwright.staging.files import file_log, load_files, load_lines, validate_files
+from martwright.staging.files import load_files, load_lines, validate_files
 from martwright.staging.rows import QUARANTINED_ROWS, conformed
 from martwright.staging.upkeep import deduplicate, quarantine_faulty_rows
 

@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import Decimal
 
 from martwright.model.entities import CUSTOMERS, ENTITY_TABLES
 from martwright.model.feeds import FEEDS, STAGING_TABLES
+from martwright.model.star import FCT_ORDERS, STAR_TABLES
 from martwright.plain_sql import plain_sql, plain_sql_names
 from tests.support.plain_csv import parse_csv
 from tests.support.plain_warehouse import PlainWarehouse
@@ -58,6 +60,17 @@ def _order_report(facts: list[dict]) -> list[dict]:
     return _without(facts, "order_period", "payments_src_id", "source_system", "since")
 
 
+def _facts_of_two_runs(plain, first: datetime, second: datetime) -> tuple[list, list]:
+    staged = {table: plain.rows(f"FROM {table.name}") for table in STAGING_TABLES}
+    plain.drop_entities()
+    for table, rows in staged.items():
+        plain.replace(table, [row for row in rows if row["refresh_dt"] < first])
+    earlier = plain.build(first)
+    for table, rows in staged.items():
+        plain.replace(table, rows)
+    return earlier, plain.build(second)
+
+
 @_model
 def company_staging_load(plain):
     plain.load_files()
@@ -175,14 +188,8 @@ def warehouse_files_to_star(plain):
 @_model
 def warehouse_incremental_run(plain):
     first, second = datetime(2025, 1, 1), RUN_TIMES[1]
-    staged = {table: plain.rows(f"FROM {table.name}") for table in STAGING_TABLES}
-    plain.drop_entities()
-    for table, rows in staged.items():
-        plain.replace(table, [row for row in rows if row["refresh_dt"] < first])
-    versions = {f["orders_src_id"]: (f["products_src_id"], f["since"]) for f in plain.build(first)}
-    for table, rows in staged.items():
-        plain.replace(table, rows)
-    facts = plain.build(second)
+    earlier, facts = _facts_of_two_runs(plain, first, second)
+    versions = {f["orders_src_id"]: (f["products_src_id"], f["since"]) for f in earlier}
     for fact in facts:
         before = versions.get(fact["orders_src_id"])
         fact["insert_dt"] = first if before else second
@@ -191,6 +198,81 @@ def warehouse_incremental_run(plain):
     return _without(_order_report(facts), *unreported, "gross_amount")
 
 
+@_model
+def sales_summary_refresh(plain):
+    amounts = defaultdict(lambda: ([], []))
+    for run, facts in enumerate(_facts_of_two_runs(plain, datetime(2025, 1, 1), RUN_TIMES[1])):
+        for fact in facts:
+            group = fact["order_dt"].replace(day=1), fact["prod_category"], fact["country"]
+            amounts[group][run].append(fact["net_amount"])
+    names = "order_month prod_category country orders_before net_before orders_after net_after"
+    rows = []
+    for group, runs in amounts.items():
+        before, after = ((len(run), sum(run)) for run in runs)
+        action = "keep" if before == after else "update"
+        action = "insert" if not before[0] else "delete" if not after[0] else action
+        rows.append(dict(zip(names.split(), group + before + after, strict=True), action=action))
+    return rows
+
+
+@_model
+def delivery_reconciliation(plain):
+    plain.load_files()
+    fates = {fact["orders_src_id"]: "fact" for fact in plain.build(RUN_TIMES[1])}
+    for order in plain.rows(plain_sql("check_orders_lost_before_fact")):
+        if order["reason"] != "repeated_number":
+            fates[order["orders_src_id"]] = order["reason"]
+    fates |= {None: "no_number", "n.a.": "no_date"}
+    rows = []
+    for feed in FEEDS:
+        for file in plain.rows(f"FROM feed_files WHERE feed = '{feed.name}'"):
+            records, counts = parse_csv(file["content"], len(feed.fields)), Counter()
+            for number, copies in Counter(record[0] for record in records or []).items():
+                counts[fates.get(number, "not_stored")] += 1
+                counts["no_number" if number is None else "repeated_in_file"] += copies - 1
+            found = {"refused": None} if records is None else +counts or {"empty": 0}
+            outcome = "ERROR" if records is None else "SUCCESS"
+            known = {"file_path": file["file_path"], "outcome": outcome}
+            rows += [known | {"fate": fate, "records": count} for fate, count in found.items()]
+    return rows
+
+
+@_model
+def star_publish_gate(plain):
+    limits = {"address": 100, "cust_type": 20, "order_status": 20, "payment_type": 20}
+
+    def is_oversize(row):
+        amounts = (abs(v) >= 10**8 for v in row.values() if isinstance(v, Decimal))
+        texts = (len(v) > limits.get(name, 50) for name, v in row.items() if isinstance(v, str))
+        return any(amounts) or any(texts)
+
+    plain.build(RUN_TIMES[1])
+    # These dimensions' statements replay two loads; with one insert time they describe one.
+    for name in ("ce_discounts", "ce_orders", "ce_payments"):
+        plain.rows(f"UPDATE {name} SET insert_dt = '{RUN_TIMES[1]}'")
+    rows, refused_codes = [], []
+    for table, offered in zip(STAR_TABLES, plain.star_sizes().values(), strict=True):
+        is_versioned = "is_active" in table.columns
+        sql = "FROM dim_products" if is_versioned else plain_sql(f"{table.name}_load")
+        members, is_dimension = plain.rows(sql), table is not FCT_ORDERS
+        oversize = sum(map(is_oversize, members))
+        facts = [] if is_dimension else members
+        orphans = sum(any(fact[code] != "n.a." for code in refused_codes) for fact in facts)
+        if oversize and is_dimension:
+            refused_codes.append(table.code_column)
+        rows.append(
+            {
+                "table_name": table.name,
+                "offered_rows": offered,
+                "oversize_rows": oversize,
+                "orphan_rows": orphans,
+                "outcome": "ERROR" if oversize or orphans else "SUCCESS",
+                "rows_after": is_dimension + (0 if oversize or orphans else offered),
+            }
+        )
+    return rows
+
+
 @_model
 def warehouse_restart(plain):
     plain.drop_entities()

@@ -130,11 +130,18 @@ def write_export(folder: Path, rows: Mapping[Table, Iterable[Mapping[str, object
     return str(folder)
 
 
-def write_odd_export(folder: Path, seed: int = 0, no_default_row: Iterable[Table] = ()) -> str:
-    """Write the awkward export for a seed; the named tables lack their default row."""
+def write_odd_export(
+    folder: Path, seed: int = 0, no_default_row: Iterable[Table] = (), own_payments: bool = False
+) -> str:
+    """Write the awkward export for a seed; the named tables lack their default row.
+
+    With ``own_payments``, no two staged orders share a payment code.
+    """
     rng = random.Random(seed)
     rows = {feed.table: _staged_rows(rng, feed) for feed in FEEDS}
     rows |= {table: _entity_rows(rng, table) for table in ENTITY_TABLES}
+    for row in (row for table in STAGING_TABLES for row in rows[table] if own_payments):
+        row["payment_code"] = f"for {row['ordernumber']}"
     for table in no_default_row:
         rows[table].remove(table.default_row)
     return write_export(folder, {**rows, FEED_FILES: _files(rng)})

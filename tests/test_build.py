@@ -1,7 +1,7 @@
 """What holds for a warehouse that was built and then brought up to date."""
 
 import shutil
-from collections import ChainMap
+from collections import ChainMap, Counter
 from datetime import date, datetime
 
 import pytest
@@ -19,14 +19,15 @@ from martwright.plans.runner import run_loads
 from martwright.quality.columns import stored_column_profile
 from martwright.quality.gate import enforce_constraints
 from martwright.quality.history import history_faults
-from martwright.quality.keys import (
-    broken_links,
-    duplicate_keys,
-    primary_key,
-    untransferred_payments,
-)
+from martwright.quality.keys import broken_links, duplicate_keys, primary_key
 from martwright.quality.orders import lost_orders
-from martwright.quality.registry import Check, register_checks, run_registered_checks, sql_check
+from martwright.quality.registry import (
+    TRANSFER_CHECKS,
+    Check,
+    register_checks,
+    run_registered_checks,
+    sql_check,
+)
 from martwright.reports.jobs import star_sales_cube
 from martwright.runs.build import build_warehouse
 from martwright.session import settings
@@ -35,6 +36,7 @@ from martwright.sources.tables import as_known_before
 from martwright.star.facts import FACTS_LOAD
 from martwright.star.layer import load_star, stored_calendar
 from martwright.star.partitions import export_period
+from martwright.star.summary import SALES_SUMMARY, refresh_sales_summary
 from tests.support.spark import MANY_PARTITIONS, final_plan, measured, table_frame, tuples
 
 FIRST, SECOND, THIRD = datetime(2025, 1, 1), datetime(2026, 1, 2), datetime(2026, 1, 3)
@@ -89,7 +91,7 @@ def test_a_fact_load_with_little_to_do_shuffles_orders_once_and_no_payments(buil
 def test_the_star_checks_find_planted_faults(built_copy):
     keys = [dimension.key_column for dimension in DIMENSIONS]
     orphans = [{key: date(1999, 9, 9) if key == "order_dt" else -7} for key in keys]
-    planted = faulty_facts(built_copy, *orphans, {"quantity": None, "orders_src_id": "9" * 21})
+    planted = faulty_facts(built_copy, *orphans, {"quantity": None, "orders_src_id": "9" * 51})
     built_copy.commit("plant", [built_copy.draft(FCT_ORDERS, planted)], THIRD)
 
     found = tuples(broken_links(built_copy, STAR_LINKS), "column_name", "orphan_rows")
@@ -101,27 +103,48 @@ def test_the_star_checks_find_planted_faults(built_copy):
 
 
 @pytest.mark.parametrize(
-    ("fault", "code"),
+    ("fault", "constraint"),
     [
-        ({}, "23505"),
-        ({"order_surr_id": -7}, "23503"),
-        ({"order_surr_id": -1, "quantity": None}, "23514"),
+        ({}, "primary key"),
+        ({"order_surr_id": -7}, "foreign key order_surr_id"),
+        ({"order_surr_id": -1, "quantity": None}, "quantity is not null"),
+        ({"order_surr_id": -1, "net_amount": -(10**8)}, "precision of net_amount"),
     ],
 )
-def test_the_gate_refuses_a_load_that_breaks_a_constraint(built_copy, fault, code):
+def test_the_gate_refuses_a_load_that_breaks_a_constraint(built_copy, fault, constraint):
     load = Load(FCT_ORDERS, DIMENSIONS, lambda *_: faulty_facts(built_copy, fault))
     before = built_copy.state(FCT_ORDERS)
-    with pytest.raises(BadDataError) as refusal:
+    with pytest.raises(BadDataError, match=rf"\n{constraint} \(1 rows\)$"):
         run_loads(built_copy, [load], THIRD, gate=enforce_constraints)
-    assert refusal.value.code == code and built_copy.state(FCT_ORDERS) == before
+    assert built_copy.state(FCT_ORDERS) == before
 
 
-def test_a_lost_payment_is_counted(runs):
+def test_a_lost_payment_fact_or_order_is_counted(runs):
     _, built = runs
-    lost = real_members(built, PAYMENTS).where("payments_src_id != 'n.a'").first().order_id
-    thinned = ChainMap({PAYMENTS: built[PAYMENTS].where(f"order_id != {lost}")}, built)
-    before, after = (untransferred_payments(tables).first()[0] for tables in (built, thinned))
-    assert after == before + 1
+    number = built[FCT_ORDERS].first().orders_src_id
+    order_id = built[ORDERS].where(f"orders_src_id = '{number}'").first().order_id
+    losses = [
+        {PAYMENTS: built[PAYMENTS].where(f"order_id != {order_id}")},
+        {FCT_ORDERS: built[FCT_ORDERS].where(f"orders_src_id != '{number}'")},
+        {ORDERS: built[ORDERS].where(f"order_id != {order_id}")},
+    ]
+    for check, loss in zip(TRANSFER_CHECKS, losses, strict=True):
+        assert check.discrepancies(ChainMap(loss, built)) == check.discrepancies(built) + 1
+
+
+def test_the_summary_follows_the_facts_and_drops_emptied_groups(built_copy):
+    def refreshed():
+        changes = refresh_sales_summary(built_copy, THIRD)
+        return Counter(action for action, in tuples(changes, "action"))
+
+    first = refreshed()
+    built_copy.commit("plant", [built_copy.draft(FCT_ORDERS, faulty_facts(built_copy, {}))], THIRD)
+    assert refreshed() == {"keep": first["insert"] - 1, "update": 1}
+
+    state = built_copy.state(SALES_SUMMARY)
+    assert set(refreshed()) == {"keep"} and built_copy.state(SALES_SUMMARY) == state
+    built_copy.commit("drop", [built_copy.emptied(FCT_ORDERS)], THIRD)
+    assert set(refreshed()) == {"delete"} and built_copy[SALES_SUMMARY].isEmpty()
 
 
 def test_surrogate_keys_never_change(runs):
@@ -198,14 +221,14 @@ def test_the_registry_runs_listed_checks_and_completes_only_clean_ones(warehouse
 
 
 def test_a_registry_row_can_hold_its_own_sql_and_an_unknown_one_is_reported(built_copy):
-    early = sql_check("EARLY", "SELECT * FROM {fct_orders} WHERE order_dt < DATE '2023-01-01'")
+    early = sql_check("EARLY", "SELECT * FROM fct_orders WHERE order_dt < DATE '2023-01-01'")
     forgotten = Check("FORGOTTEN", "Forgotten", "Made up for the test.", lambda _: None, "0")
     register_checks(built_copy, SECOND, [early, forgotten])
 
     expected = built_copy[FCT_ORDERS].where("year(order_dt) < 2023").count()
     registry = run_registered_checks(built_copy, THIRD)
-    assert tuples(registry, "check_id", "discrepancies", "run_status") == [
-        ("EARLY", expected, "Pending"),
-        ("FORGOTTEN", None, "Error"),
+    assert tuples(registry, "check_id", "discrepancies", "outcome") == [
+        ("EARLY", expected, "failed"),
+        ("FORGOTTEN", None, "error"),
     ]
     assert built_copy[LOAD_LOG].where("status LIKE 'ERROR%FORGOTTEN%'").count() == 1

@@ -10,6 +10,7 @@ from martwright.model.feeds import FEEDS, INDIVIDUAL, STAGED_ROWS
 from martwright.quality.registry import CHECK_REGISTRY
 from martwright.sources.load_log import LOAD_LOG
 from martwright.star.facts import fact_view
+from martwright.star.summary import SALES_SUMMARY
 from martwright.streaming.members import CUSTOMER_SURNAMES
 from tests.support.odd_export import csv_text
 from tests.support.spark import table_frame, tuples
@@ -44,8 +45,11 @@ def test_two_deliveries_from_inbox_to_star(spark, tmp_path, capsys):
     assert facts() == [("2027_Q2", "y", Decimal("54.00"))]
 
     assert main(["check", root, "--constraints"]) == 0
-    assert tuples(Warehouse(spark, root)[CHECK_REGISTRY], "run_status") == [("Completed",)] * 7
+    assert tuples(Warehouse(spark, root)[CHECK_REGISTRY], "run_status") == [("Completed",)] * 9
     assert tuples(JOBS["payment_mix"](spark, root), "order_year", "order_count") == [(2027, 1)]
+    published = str(tmp_path / "published")
+    assert main(["publish", root, published]) == main(["summarise", published]) == 0
+    assert tuples(Warehouse(spark, published)[SALES_SUMMARY], "net_amount") == [(Decimal("54.00"),)]
     main(["extract", root, "2027_Q2", str(tmp_path / "extract")])
     assert tuples(spark.read.parquet(str(tmp_path / "extract")), "line_no") == [(1,)]
     capsys.readouterr()
@@ -62,13 +66,14 @@ def test_a_scheduled_run_hides_no_loss(warehouse, tmp_path):
         return tuples(warehouse.snapshot()[CHECK_REGISTRY].where("discrepancies > 0"), "check_id")
 
     assert main(["run", root, str(inbox.parent), "--calendar", "2025-01-01", "2025-12-31"]) == 1
-    assert failed_checks() == [("STAR_TRANSFER",)]
+    assert failed_checks() == [("FACT_TRANSFER",), ("STAR_TRANSFER",)]
 
     (inbox / "short.csv").write_text("header\ntoo,short\n")
     assert main(["run", root, str(inbox.parent)]) == 1
     assert failed_checks() == []
     assert tuples(fact_view(warehouse.snapshot(), "order_period")) == [("2027_Q2",)]
-    assert "short.csv" in warehouse[LOAD_LOG].where("status != 'SUCCESS'").first().status
+    assert "short.csv" in warehouse[LOAD_LOG].where("status != 'SUCCESS'").first().file_path
+    assert main(["reconcile", root, str(inbox.parent)]) == 1
 
 
 def test_one_process_watches_both_feeds(warehouse, tmp_path):
@@ -77,7 +82,7 @@ def test_one_process_watches_both_feeds(warehouse, tmp_path):
         (tmp_path / feed.name / "sale.csv").write_text(csv_text(feed, [SALE]))
     assert main(["watch", warehouse.root.location, str(tmp_path)]) == 0
     assert tuples(warehouse.snapshot()[STAGED_ROWS], "feed") == [(feed.name,) for feed in FEEDS]
-    assert tuples(warehouse[LOAD_LOG], "id", "status") == [(1, "SUCCESS"), (2, "SUCCESS")]
+    assert tuples(warehouse[LOAD_LOG].where("file_path IS NULL"), "id") == [(1,), (2,)]
 
 
 def test_faults_show_in_the_exit_code(spark, tmp_path, odd_export):

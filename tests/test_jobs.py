@@ -38,8 +38,11 @@ JOBS_WITHOUT_DEFAULT_ROWS = [
     "check_orders_lost_before_fact",
     "sales_by_geography",
 ]
+# Of several new payments with one code, arbitrary ids decide whose amount the gate gets to see.
+ODD_EXPORTS = {"star_publish_gate": "own_payments"}
 CASES = [
-    *((export, name) for export in ("odd", "sample") for name in EXACT_JOBS),
+    *((ODD_EXPORTS.get(name, "odd"), name) for name in EXACT_JOBS),
+    *(("sample", name) for name in EXACT_JOBS),
     *(("empty", name) for name in JOBS_ON_EMPTY_TABLES),
     *(("bare", name) for name in JOBS_WITHOUT_DEFAULT_ROWS),
 ]
@@ -49,6 +52,7 @@ CASES = [
 def exports(data_dir, odd_export, tmp_path_factory):
     return {
         "odd": odd_export,
+        "own_payments": write_odd_export(tmp_path_factory.mktemp("paid"), own_payments=True),
         "sample": str(data_dir / "sf0.001"),
         "empty": write_export(tmp_path_factory.mktemp("empty"), {}),
         "bare": write_odd_export(tmp_path_factory.mktemp("bare"), 1, [COUNTRIES, PRODUCTS]),

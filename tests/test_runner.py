@@ -39,7 +39,8 @@ def failing(load):
 
 
 def logged(warehouse):
-    rows = tuples(warehouse[LOAD_LOG].dropna(), "id", "table_name", "rows_inserted", "status")
+    loads = warehouse[LOAD_LOG].where("table_name IS NOT NULL")
+    rows = tuples(loads, "id", "table_name", "rows_inserted", "status")
     return [(table, inserted, status.split()[0]) for _, table, inserted, status in rows]
 
 

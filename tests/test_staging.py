@@ -12,7 +12,8 @@ from martwright.plans.audit import BadDataError
 from martwright.sources.archive import manifest_of, unpack
 from martwright.sources.folders import Folder
 from martwright.sources.load_log import LOAD_LOG
-from martwright.staging.files import file_log, load_files
+from martwright.sources.tables import file_log
+from martwright.staging.files import load_files
 from martwright.staging.rows import split_by_faults
 from martwright.staging.upkeep import add_refresh_time, deduplicate
 from tests.support.odd_export import csv_text
@@ -55,8 +56,8 @@ def test_files_merge_by_modification_time_and_reloading_changes_nothing(warehous
         ("too", "too,short"),
     ]
 
-    statuses = [status for _, status in tuples(warehouse[LOAD_LOG], "id", "status")]
-    assert "broken.csv" in statuses[0] and statuses[1:] == ["SUCCESS"]
+    [failure] = warehouse[LOAD_LOG].where("status != 'SUCCESS'").collect()
+    assert failure.file_path.endswith("broken.csv") and failure.status.startswith("ERROR 22P04")
 
     before = warehouse.snapshot()
     load_files(warehouse, COMPANY, inbox, NOW)

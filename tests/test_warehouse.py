@@ -49,7 +49,7 @@ def test_a_draft_is_invisible_until_it_is_committed_with_its_log_row(warehouse):
     warehouse.commit("load", [draft], NOW)
     reader = open_tables(warehouse.spark, warehouse.root.location)
     assert tuples(reader[ITEMS], "code", "name") == [("a1", "x")]
-    assert tuples(reader[LOAD_LOG]) == [(1, "load", "items", 1, 0, 1, "SUCCESS", NOW)]
+    assert tuples(reader[LOAD_LOG]) == [(1, "load", "items", 1, 0, 1, "SUCCESS", NOW, None)]
 
 
 @pytest.mark.parametrize("table", [ITEMS, SHELVED], ids=["plain", "partitioned"])

@@ -81,12 +81,16 @@ def drop_near_duplicates(
     Null ids come last. Rows that share an id are told apart by a hash of their texts. The texts
     are shuffled once, and a row that is repeated many times is reduced before that.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("of"))
-    rows = docs.select(carried(docs), identity.alias("identity"), "text")
+    identity = {
+        "no_id": F.isnull("doc_id"),
+        "id": F.coalesce("doc_id", F.lit(0)),
+        "wording": F.xxhash64("text"),
+    }
+    rows = docs.select(carried(docs), "doc_id", "text").withColumns(identity)
     grouped = _with_groups(rows.drop("carried"), shingle_words, max_distance, bucket_limit)
-    keepers = grouped.groupBy("group").agg(F.min("identity").alias("identity")).drop("group")
-    once_each = first_per_key(rows.drop("text"), ["identity"], ["identity.of"])
-    return unpack_carried(once_each.join(keepers, "identity"))
+    keepers = grouped.groupBy("group").agg(F.min(F.struct(*identity)).alias("least"))
+    once_each = first_per_key(rows.select("carried", *identity), list(identity), ["wording"])
+    return unpack_carried(once_each.join(keepers.select("least.*"), list(identity)))
 
 
 def _with_groups(

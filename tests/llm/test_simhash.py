@@ -1,6 +1,7 @@
 """Fingerprints and groups against comparing all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from martwright.llm.bit_slices import bit_planes, linked_roots, within_radius
 from martwright.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from martwright.session import settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support.spark import frame, tuples
+from tests.support.spark import MANY_PARTITIONS, final_plan, frame, tuples
 
 
 def plain_fingerprint(text):
@@ -92,3 +93,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == [(4, "a"), (4, "b"), (7, ""), (None, "c")]
+
+
+def test_the_texts_are_shuffled_once(spark):
+    with settings(spark, MANY_PARTITIONS):
+        plan = final_plan(drop_near_duplicates(documents(spark, ["a", "a", "b"])))
+    assert len(re.findall(r"Exchange hashpartitioning\(no_id", plan)) == 2, "texts, and kept ids"

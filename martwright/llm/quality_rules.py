@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from martwright.llm.expressions import WORD, carried, let, text_or_empty, unpack_carried, words
 from martwright.llm.risk_control import RiskLimit, select_cutoffs
+from martwright.operators.joins import narrowed_to
 from martwright.sources.scratch import materialize
 
-COUNTS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "n_non_letters",
-    "n_capitals",
-)
+_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_FURTHER_COUNTS = ("n_non_letters", "n_capitals")
+COUNTS = _BASE_COUNTS + _FURTHER_COUNTS
 SYMBOL = "[#*$%&|<>]"
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 RUNGS = 16
@@ -131,36 +126,43 @@ def apply_quality_rules(
     its cutoff passes.
 
     Repeated rows get the same verdict, and an empty table gives no rows. Texts of any length are
-    read once, whole, and never shuffled.
+    read whole, the labelled ones twice, and none is stored on the way.
     """
-    counted = docs.select(
-        carried(docs, keep),
-        "doc_id",
-        F.col(stratum).cast("string").alias("stratum"),
-        F.inline(F.array(text_counts(F.col("text")))),
-    )
-    signals = F.array(*(F.expr(rule.signal).cast("double") for rule in rules))
-    measured = materialize(counted).withColumn("base_failed", F.expr(BASE_FAILED))
-    measured = measured.withColumn("signals", F.when(~F.col("base_failed"), signals))
-
-    ladders = [rule.ladder for rule in rules]
-    strata = materialize(select_cutoffs(_labelled(measured, labels), ladders, limit))
+    strata = learn_cutoffs(docs, labels, stratum, rules, limit)
     pool = strata.where("stratum IS NULL").first()
     cutoffs = F.coalesce("cutoffs", F.lit(pool and pool.cutoffs).cast("array<double>"))
     broken = F.filter(
         F.lit([rule.name for rule in rules]), lambda _, at: F.col("signals")[at] > cutoffs[at]
     )
     judged = (
-        measured.join(strata.select("stratum", "cutoffs"), "stratum", "left")
+        _measured(docs, stratum, rules, carried(docs, keep))
+        .join(strata.select("stratum", "cutoffs"), "stratum", "left")
         .withColumn("broken_rules", broken)
         .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
     )
-    return unpack_carried(judged, *COUNTS, "base_failed", "kept", "broken_rules")
+    verdict = ("base_failed", "kept", "broken_rules")
+    return unpack_carried(judged, *_BASE_COUNTS, *verdict, *_FURTHER_COUNTS)
 
 
-def _labelled(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """One example for each labelled id that passes the base rules."""
+def learn_cutoffs(
+    docs: DataFrame, labels: DataFrame, stratum: str, rules: Sequence[Rule], limit: RiskLimit
+) -> DataFrame:
+    """The table of ``select_cutoffs``, from every labelled id that passes the base rules."""
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")).dropna()
-    passed = measured.where("NOT base_failed").groupBy("doc_id")
+    labelled = _measured(narrowed_to(docs, labels, "doc_id"), stratum, rules, F.col("doc_id"))
+    passed = labelled.where("NOT base_failed").groupBy("doc_id")
     once = passed.agg(F.min(F.struct("stratum", "signals")).alias("example"))
-    return once.join(verdicts, "doc_id").select("example.*", "good")
+    examples = once.join(verdicts, "doc_id").select("example.*", "good")
+    return materialize(select_cutoffs(examples, [rule.ladder for rule in rules], limit))
+
+
+def _measured(docs: DataFrame, stratum: str, rules: Sequence[Rule], beside: Column) -> DataFrame:
+    """The counts come out of a generator, so that no later filter has them computed again."""
+    counts = F.inline(F.array(text_counts(F.col("text"))))
+    signals = F.array(*(F.expr(rule.signal).cast("double") for rule in rules))
+    return (
+        docs.select(beside, F.col(stratum).cast("string").alias("stratum"), "text")
+        .select("*", counts)
+        .withColumn("base_failed", F.expr(BASE_FAILED))
+        .withColumn("signals", F.when(~F.col("base_failed"), signals))
+    )

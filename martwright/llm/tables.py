@@ -1,13 +1,20 @@
 """The tables of a corpus folder."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.folders import Folder
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Parquet writers put up to about this much into one row group, which Spark cannot split.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return _read_on_all_cores(spark, f"{folder}/documents.parquet")
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,4 +24,13 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw web pages: ``page_id``, ``url`` and ``html``."""
-    return spark.read.parquet(f"{folder}/pages.parquet")
+    return _read_on_all_cores(spark, f"{folder}/pages.parquet")
+
+
+def _read_on_all_cores(spark: SparkSession, path: str) -> DataFrame:
+    """Deal out a table that one task would get whole; texts cost more to process than to move."""
+    table = spark.read.parquet(path)
+    sizes = list(islice((f.size for f in Folder(spark, path).files() if not f.is_hidden), 2))
+    if len(sizes) == 1 and sizes[0] <= _ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from martwright.llm.html_blocks import HEADINGS, PROSE, TEXT, Block
+from martwright.llm.html_blocks import HEADINGS, PROSE, TEXT, Block, layout_of
 from martwright.llm.wrappers import Term
 
 # A wording is part of the template once so many pages, and this share of the site, repeat it.
@@ -17,8 +17,28 @@ _DECLARED = ("article", "main")
 _SIDE_PROSE_SHARE = 0.15
 
 
+class SiteReader:
+    """Reads each page of a site with the template that suits it best."""
+
+    def __init__(self, site: Term):
+        self._templates = list(site.children())
+        self._readers = {template.label: ArticleReader(template) for template in self._templates}
+
+    def read(self, page: Block) -> list[str]:
+        """A page with a rare layout or no headline goes by the template that has most of it."""
+        layout, parts = layout_of(page), {child.key for child in page.children}
+
+        def suits(template: Term) -> tuple[bool, int, int]:
+            is_own = bool(layout) and template.label == layout and template.pages >= _TEMPLATE_PAGES
+            known = {term.label for term in template.children()}
+            return is_own, len(parts & known), template.pages
+
+        best = max(self._templates, key=suits, default=None)
+        return (self._readers[best.label] if best else ArticleReader(Term.of(page))).read(page)
+
+
 class ArticleReader:
-    """Applies one site's wrapper to its pages.
+    """Applies the wrapper of one template to its pages.
 
     The article is the innermost element that, over the whole site, holds most of the text that
     varies from page to page and is neither link nor furniture. Judging slots rather than single
@@ -68,14 +88,21 @@ class ArticleReader:
         """Descend towards the article, picking up a headline that stands beside the way."""
         terms = list(term.match(block.children))
         inner = None if block.tag == "article" else self._dominant(terms, _records(term))
-        if inner is None:
+        if inner is None or self._only_stands_in(inner, terms, term):
             yield from self._texts(block, term, self._varies(term), term is not self._wrapper)
             return
-        for child, own in zip(block.children, terms, strict=True):
+        siblings = list(zip(block.children, terms, strict=True))
+        lacks_headline = not any(layout_of(child) for child, own in siblings if own is inner)
+        for child, own in siblings:
             if own is inner:
                 yield from self._search(child, own)
-            elif inner.tag not in _DECLARED and not own.is_furniture and self._varies(own):
-                yield from _headlines(child)
+                lacks_headline = False
+            elif inner.tag not in _DECLARED:
+                leads = lacks_headline and child.may_hold_headline
+                may_be_logo = term is self._wrapper and own.pages < _TEMPLATE_PAGES
+                if not own.is_furniture or (leads and not may_be_logo):
+                    found = _headlines(child, own, leads and child.tag in HEADINGS)
+                    yield from (text for text, slot in found if self._varies(slot))
 
     def _dominant(self, terms: list[Term], records: set[int]) -> Term | None:
         """The container among siblings that holds the article, unless they share it."""
@@ -96,6 +123,14 @@ class ArticleReader:
         outweighs = sum(map(weight, others)) < weight(best)
         return best if stands_alone and is_single and outweighs else None
 
+    def _only_stands_in(self, inner: Term, present: list[Term], parent: Term) -> bool:
+        """Whether fixed wording dominates just because this page lacks the part that varies."""
+        if inner.tag in _DECLARED or self._varies(inner):
+            return False
+        there = set(map(id, present))
+        missing = (term for term in parent.children() if id(term) not in there)
+        return any(not term.is_furniture and self._varies(term) for term in missing)
+
     def _texts(
         self, block: Block, term: Term, varies: bool, headed: bool, beside_prose: bool = False
     ) -> Iterator[str]:
@@ -105,15 +140,21 @@ class ArticleReader:
         """
         beside_prose |= any(child.tag == "p" and self._varies(child) for child in term.children())
         records = _records(term) if beside_prose else ()
+        is_captioned = bool(records) and varies and self._has_fixed_heading(term)
         for child, own in zip(block.children, term.match(block.children), strict=True):
-            if child.tag == "h1" or (own.is_furniture and headed and "header" in own.label):
-                yield from _headlines(child)
+            if child.tag == "h1" or (own.is_furniture and headed and child.may_hold_headline):
+                yield from (text for text, _ in _headlines(child, own))
             elif child.tag != TEXT:
-                if not own.is_furniture and not (id(own) in records and _is_signed(own)):
+                is_remark = id(own) in records and (is_captioned or _is_signed(own))
+                if not own.is_furniture and not is_remark:
                     yield from self._texts(child, own, varies, headed, beside_prose)
             elif not _is_menu(own) and not (varies and self._is_template(own)):
                 yield child.text
 
+    def _has_fixed_heading(self, box: Term) -> bool:
+        first = next(box.children())
+        return first.tag in HEADINGS - {"h1"} and not self._varies(first)
+
 
 def _is_menu(slot: Term) -> bool:
     return slot.link_chars > _MENU_LINK_SHARE * slot.chars
@@ -144,9 +185,11 @@ def _is_signed(record: Term) -> bool:
     return first.tag != "p" and any(part.tag in ("p", "div") for part in rest)
 
 
-def _headlines(block: Block, within: bool = False) -> Iterator[str]:
-    for child in block.children:
+def _headlines(block: Block, term: Term, within: bool = False) -> Iterator[tuple[str, Term]]:
+    """The texts in first-rank headings, or all if already ``within`` one, with their slots."""
+    within |= block.tag == "h1"
+    for child, own in zip(block.children, term.match(block.children), strict=True):
         if child.tag != TEXT:
-            yield from _headlines(child, within or block.tag == "h1")
-        elif within or block.tag == "h1":
-            yield child.text
+            yield from _headlines(child, own, within)
+        elif within:
+            yield child.text, own

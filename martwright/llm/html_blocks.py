@@ -45,6 +45,13 @@ _FURNITURE_WORDS = frozenset(
 )
 _REMARK_WORDS = frozenset("has with no without tag category".split())
 
+# Whole headings that mark the box which they open as no part of an article.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:[0-9]+|no|readers?'?|user) )?comments?(?: \([0-9]+\))?:?|[0-9]+ (?:replies|responses)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
+
 _TOKEN = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -75,6 +82,16 @@ class Block:
     text: str = ""
     link_chars: int = 0
 
+    @property
+    def key(self) -> str:
+        """What an element must share with another in order to be aligned with it."""
+        return f"{self.label}!" if self.is_furniture else self.label
+
+    @property
+    def may_hold_headline(self) -> bool:
+        """Of all furniture, only a header can belong to the article rather than to the site."""
+        return not self.is_furniture or "header" in self.label
+
 
 def read_blocks(html: str) -> Block:
     """The page as one root block. Elements deeper than ``MAX_DEPTH`` only part their texts."""
@@ -93,6 +110,16 @@ def read_blocks(html: str) -> Block:
     return reader.open[0]
 
 
+def layout_of(block: Block) -> str:
+    """The way to a page's last headline, which tells a site's templates apart; empty if none."""
+    for child in reversed(block.children):
+        if child.tag == "h1":
+            return child.tag
+        if child.tag not in PROSE and child.may_hold_headline and (way := layout_of(child)):
+            return f"{child.label.partition('>')[0]}/{way}"
+    return ""
+
+
 @lru_cache(maxsize=4096)
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label, whether it is furniture, and whether it is hidden."""
@@ -159,6 +186,7 @@ class _Reader:
             block = self.open.pop()
             if block.label in ("div", "section", "td") and block.children:
                 block.label += ">" + ">".join(block.children[0].label.split(">")[:2])
+            block.is_furniture |= block.tag in ("div", "section") and _is_headed_as_furniture(block)
             if block.is_furniture and block.tag in ("div", "form") and _frames_article(block):
                 block.is_furniture = False
             self.open[-1].children.append(block)
@@ -184,6 +212,11 @@ def _shortened(reference: re.Match) -> str:
     return f"&#0{reference[1]}" if len(reference[0]) > 10 else reference[0]
 
 
+def _is_headed_as_furniture(box: Block) -> bool:
+    headings = (first for first in box.children[:1] if first.tag in HEADINGS - {"h1"})
+    return any(_FURNITURE_HEADING.fullmatch(line.text) for h in headings for line in h.children)
+
+
 def _frames_article(block: Block) -> bool:
     """Whether an element that is named like furniture in fact wraps the page's content."""
     tags, pending = Counter(), list(block.children)

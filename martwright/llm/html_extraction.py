@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.articles import ArticleReader
+from martwright.llm.articles import SiteReader
 from martwright.llm.expressions import carried, text_or_empty, unpack_carried
 from martwright.llm.html_blocks import read_blocks
 from martwright.llm.workers import ship_library, text_slices, with_computed
@@ -78,7 +78,7 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]
     """Keep the wrappers of the hosts met last, and pass the others on as they are."""
     partial: dict[str, Term] = {}
     for host, html in _rows(batches):
-        wrapper = Term.of(read_blocks(html))
+        wrapper = Term.of_site(read_blocks(html))
         partial[host] = (partial.pop(host).absorb(wrapper) if host in partial else wrapper).pruned()
         if len(partial) > _OPEN_HOSTS:
             stalest = next(iter(partial))
@@ -96,14 +96,14 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
 
 
 @lru_cache(maxsize=_OPEN_HOSTS)
-def _site_reader(wrapper: str) -> ArticleReader:
-    return ArticleReader(Term.from_json(wrapper))
+def _site_reader(wrapper: str) -> SiteReader:
+    return SiteReader(Term.from_json(wrapper))
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> tuple[list[str], list[int]]:
     texts = []
     for html, wrapper in zip(pages.to_pylist(), wrappers.to_pylist(), strict=True):
         page = read_blocks(html)
-        reader = _site_reader(wrapper) if wrapper else ArticleReader(Term.of(page))
+        reader = _site_reader(wrapper) if wrapper else SiteReader(Term.of_site(page))
         texts.append("\n".join(reader.read(page)))
     return texts, list(map(len, texts))

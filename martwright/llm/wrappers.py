@@ -3,7 +3,8 @@
 A wrapper starts as one page's token stream and is aligned with the next. Where texts differ, the
 place becomes a slot. Where tags differ, the stream either repeats what it has just matched, which
 makes a repeated group, or one side has something that the other lacks, which becomes optional.
-Two wrappers align in the same way, so partial wrappers can be merged from many tasks.
+Two wrappers align in the same way, so partial wrappers can be merged from many tasks. A site may
+have several templates; each is one optional term of its wrapper, and is aligned only with itself.
 """
 
 import json
@@ -14,10 +15,11 @@ from typing import Self
 
 from xxhash import xxh32_intdigest
 
-from martwright.llm.html_blocks import PROSE, TEXT, Block
+from martwright.llm.html_blocks import PROSE, TEXT, Block, layout_of
 
 MAX_TERMS = 2000
 
+_SITE = "site"
 _LONGEST_REPEAT = 6
 _RECORDS_ON_ONE_PAGE = 4
 
@@ -40,10 +42,17 @@ class Term:
     link_chars: int = 0
     fixed: dict[int, int] = field(default_factory=dict)
 
+    @classmethod
+    def of_site(cls, page: Block) -> Self:
+        """The wrapper of a site with only this page. Its children are labelled by layout."""
+        template = cls.of(page)
+        template.label = layout_of(page)
+        return cls(_SITE, _SITE, body=[Group({template.label: template})])
+
     @classmethod
     def of(cls, block: Block) -> Self:
-        """The wrapper of a single page, in which evident repeats are already folded."""
-        term = cls(block.tag, _key(block), block.is_furniture)
+        """The wrapper of a single element, in which evident repeats are already folded."""
+        term = cls(block.tag, block.key, block.is_furniture)
         if block.tag == TEXT:
             term.chars, term.link_chars = len(block.text), block.link_chars
             term.fixed = {xxh32_intdigest(block.text.encode()): term.chars}
@@ -58,6 +67,11 @@ class Term:
         """Generalise this term to match whatever ``other``, which is used up, matches too."""
         self.optional |= other.optional
         self.pages = max(self.pages, other.pages) if same_pages else self.pages + other.pages
+        if self.tag == _SITE:
+            self.body = self.body or [Group({})]
+            for template in other.children():
+                self.body[0].take_in(template, same_pages)
+            return self
         if self.tag != TEXT:
             _align(self.body, other.body, same_pages)
             return self
@@ -75,7 +89,7 @@ class Term:
 
     def match(self, blocks: Sequence[Block]) -> Iterator["Term"]:
         """The term for each child of a page's element. A stranger gets a wrapper of its own."""
-        labels = list(map(_key, blocks))
+        labels = [block.key for block in blocks]
         last_places, at = {label: place for place, label in enumerate(labels)}, -1
         for place, label in enumerate(labels):
             found = _find(self.body, at, label, place, last_places)
@@ -144,13 +158,9 @@ class Group:
             term.optional = True
 
 
-def _key(block: Block) -> str:
-    return f"{block.label}!" if block.is_furniture else block.label
-
-
 def _told_apart_by_place(blocks: Sequence[Block]) -> frozenset[str]:
     """A few like containers may be a page's columns. Only another page can show them to repeat."""
-    counts = Counter(_key(block) for block in blocks if block.tag not in PROSE)
+    counts = Counter(block.key for block in blocks if block.tag not in PROSE)
     return frozenset(label for label, count in counts.items() if count < _RECORDS_ON_ONE_PAGE)
 
 

@@ -17,8 +17,8 @@ def compact(
     stored = warehouse.snapshot()
     folders = stored.state(table).folders
     small = {folder for folder in folders if warehouse.root.size(folder) < small_bytes}
-    # A folder is named <table>/<batch>[/<partition>]; one alone in its partition gains nothing.
-    partition = {folder: "".join(folder.split("/")[2:]) for folder in small}
+    # A filed table's folders are <table>/<batch>/<partition>; one alone in its own gains nothing.
+    partition = {folder: folder.split("/")[-1] if table.folder_column else "" for folder in small}
     sizes = Counter(partition.values())
     if mergeable := {folder for folder in small if sizes[partition[folder]] > 1}:
         draft = stored.draft_rewrite(table, mergeable)

@@ -104,6 +104,17 @@ class TableFiles:
         after = draft.after.with_folders([folder], len(rows))
         return replace(draft, after=after, inserted=draft.inserted + len(rows))
 
+    def with_filed_rows(self, draft: Draft, rows: DataFrame, label: str) -> tuple[Draft, DataFrame]:
+        """Add rows to a draft in one folder per value of ``label``, which the table lacks.
+
+        Also returns the written rows, with the label read from their folders' names.
+        """
+        folder = _new_folder(draft.table)
+        count = self._write(draft.table, rows, folder, [label], size="count(*)")["size"]
+        after = draft.after.with_folders(self.root.subfolders(folder), count)
+        reader = self.spark.read.schema(draft.table.schema.add(rows.schema[label]))
+        return replace(draft, after=after), reader.parquet(self.root.path(folder))
+
     def rewritten(self, table: Table, state: TableState, folders: set[str]) -> TableState:
         """Write the rows of some folders again, unchanged, into evenly sized files."""
         rows = self.scan(table, state.without(set(state.parts) - folders))

@@ -85,6 +85,13 @@ class Warehouse:
         """Write rows that are to replace whatever a table holds."""
         return self._files.with_changes(self.emptied(table), Changes(inserts=rows))
 
+    def draft_selection(self, table: Table, kept: DataFrame, label: str) -> tuple[Draft, DataFrame]:
+        """Write the rows that an unpartitioned table without ids is to keep, and read them back.
+
+        They keep ``label``, an undeclared column of few values, without a file holding it.
+        """
+        return self._files.with_filed_rows(self.emptied(table), kept, label)
+
     def draft_rewrite(self, table: Table, folders: set[str]) -> Draft:
         """Write the rows of some of a table's folders again, unchanged, into evenly sized files."""
         before = self.state(table)

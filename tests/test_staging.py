@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from martwright import Export
 from martwright.model.feeds import COMPANY, FEED_FILES, STAGED_ROWS
 from martwright.plans.audit import BadDataError
+from martwright.plans.upkeep import compact
 from martwright.sources.archive import manifest_of, unpack
 from martwright.sources.folders import Folder
 from martwright.sources.load_log import LOAD_LOG
@@ -17,7 +18,7 @@ from martwright.staging.files import load_files
 from martwright.staging.rows import split_by_faults
 from martwright.staging.upkeep import add_refresh_time, deduplicate
 from tests.support.odd_export import csv_text
-from tests.support.spark import table_frame, tuples
+from tests.support.spark import measured, table_frame, tuples
 
 MONDAY, TUESDAY, NOW = (datetime(2025, 3, day) for day in (3, 4, 10))
 SHOWN = ("ordernumber", "price_each", "status", "refresh_dt")
@@ -88,6 +89,24 @@ def test_deduplication_logs_no_inserts(warehouse, odd_export):
     assert stored.schema == COMPANY.table.schema and stored.count() == kept
 
 
+def test_deduplication_writes_each_row_once_and_its_folders_can_be_merged(warehouse, odd_export):
+    warehouse.adopt(Export(warehouse.spark, odd_export), [COMPANY.table])
+    with measured(warehouse.spark) as cost:
+        kept = deduplicate(warehouse, COMPANY, NOW)
+    assert cost["written"] == kept.count() + warehouse[COMPANY.unnumbered].count()
+
+    assert len(warehouse.state(COMPANY.table).folders) > 1
+    compact(warehouse, COMPANY.table, NOW)
+    assert len(warehouse.state(COMPANY.table).folders) == 1
+    assert tuples(warehouse[COMPANY.table]) == tuples(kept.drop("removed_rows"))
+
+
+def test_deduplicating_an_empty_table_gives_no_rows(warehouse):
+    kept = deduplicate(warehouse, COMPANY, NOW)
+    assert kept.columns == [*COMPANY.table.columns, "removed_rows"] and kept.isEmpty()
+    assert warehouse[COMPANY.table].isEmpty()
+
+
 def test_a_manifest_gives_files_their_path_and_time(warehouse, tmp_path):
     content = csv_text(COMPANY, [{"ordernumber": "1", "status": "two\r\nlines"}])
     file = {"file_path": "shop/original.csv", "delivered_at": TUESDAY, "content": content}

@@ -5,9 +5,11 @@ drawn at random and opens nothing.
 """
 
 import string
+from functools import partial
 from random import Random
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_HEX = string.digits + "abcdef"
 
 # Publicly documented prefixes of access tokens.
 _PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_", "SG.")
@@ -31,6 +33,7 @@ _SECRET_LINES = (
     "Authorization: Bearer {value}",
     "Authorization: Basic {value}",
     "postgres://{word}:{value}@{word}.example/{word}",
+    "mysql://admin:{value}@db.example/{word}",
     "https://{word}.example/{word}?{name}={value}&{word}=1",
 )
 
@@ -59,24 +62,33 @@ _HARMLESS_LINES = (
     "({value}),",
 )
 
+# Where random-looking values are public: short digests, colours, and the ids in links.
+_DIGEST_LINES = ("commit {value}", "revision {value}", "fixed in {value}.", "{word}@{value}")
+_COLOUR_LINES = ("color: #{value};", "{word}: #{value}", '{word}="#{value}"')
+_LINK_LINES = (
+    "https://{word}.example/watch?v={value}",
+    "https://{word}.example/{word}?id={value}&{word}=1",
+    "https://{word}.example/?{word}={value}",
+    "https://{word}.example/{value}",
+)
+
 
 def secret_line(random: Random) -> tuple[str, str, str]:
     """A made-up credential with what stands before and after it."""
-
-    def drawn(alphabet: str, shortest: int, longest: int) -> str:
-        return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
-
-    url_safe = _ALPHANUMERIC + "_-"
+    drawn, url_safe = partial(_drawn, random), _ALPHANUMERIC + "_-"
+    account = "-".join(drawn(string.digits, 10, 13) for _ in range(2))
     unmistakable = [
         random.choice(_PREFIXES) + drawn(_ALPHANUMERIC, 20, 48),
+        f"xoxb-{account}-{drawn(_ALPHANUMERIC, 24, 32)}",
         f"eyJ{drawn(url_safe, 17, 33)}.eyJ{drawn(url_safe, 20, 80)}.{drawn(url_safe, 43, 43)}",
         drawn(_ALPHANUMERIC + "+/", 38, 64) + random.choice(["", "=", "=="]),
     ]
     by_context = [
         drawn(_ALPHANUMERIC, 12, 32),
         drawn(string.ascii_lowercase + string.digits, 11, 31) + drawn(string.digits, 1, 1),
-        drawn(string.digits + "ABCDEF", 16, 40),
-        drawn(string.digits + "abcdef", 12, 23),
+        drawn(string.ascii_uppercase + string.digits, 19, 31) + drawn(string.digits, 1, 1),
+        drawn(_HEX.upper(), 16, 40),
+        drawn(_HEX, 12, 23),
         drawn(_ALPHANUMERIC, 5, 9) + random.choice("!#$%&*@") + drawn(_ALPHANUMERIC, 4, 9),
     ]
     if random.random() < 0.2:
@@ -109,5 +121,21 @@ def harmless_line(random: Random) -> str:
     return _filled(random, random.choice(_HARMLESS_LINES), random.choice(values))
 
 
+def public_id_line(random: Random) -> str:
+    """A random value that only its neighbours show to be no secret."""
+    lines, value = random.choice(
+        [
+            (_DIGEST_LINES, _drawn(random, _HEX, 7, 12)),
+            (_COLOUR_LINES, _drawn(random, random.choice([_HEX, _HEX.upper()]), 6, 6)),
+            (_LINK_LINES, _drawn(random, _ALPHANUMERIC, 6, 16)),
+        ]
+    )
+    return _filled(random, random.choice(lines), value)
+
+
+def _drawn(random: Random, alphabet: str, shortest: int, longest: int) -> str:
+    return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
+
+
 def _filled(random: Random, line: str, value: str) -> str:
     return line.format(name=random.choice(_NAMES), word=random.choice(_WORDS), value=value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
 from martwright.llm.expressions import text_or_empty, uniform
 from martwright.llm.sampling import bounded_sample, passage
-from martwright.llm.secret_examples import harmless_line, secret_line
+from martwright.llm.secret_examples import harmless_line, public_id_line, secret_line
 from martwright.llm.secret_features import Tokens
 from martwright.llm.workers import with_computed
 
@@ -144,7 +144,7 @@ def _with_planted_lines(text: str, random: Random) -> tuple[str, list[Secret]]:
             planted.append(Secret(TAGGED, len(head + before), len(head + before + value)))
             head += before + value + after
         else:
-            head += harmless_line(random)
+            head += public_id_line(random) if random.random() < 0.2 else harmless_line(random)
         head += random.choice(" \n")
     text = head + text[cut:]
     return text, planted + pattern_secrets(text)

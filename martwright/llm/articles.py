@@ -1,8 +1,8 @@
 """Tell from a site's wrapper which of its slots hold the article, and read them off a page."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Set
 
-from martwright.llm.html_blocks import HEADINGS, PROSE, TEXT, Block, layout_of
+from martwright.llm.html_blocks import HEADINGS, OWN_WAY, PROSE, TEXT, Block, layout_of, names_in
 from martwright.llm.wrappers import Term
 
 # A wording is part of the template once so many pages, and this share of the site, repeat it.
@@ -17,24 +17,45 @@ _DECLARED = ("article", "main")
 _SIDE_PROSE_SHARE = 0.15
 
 
+def site_wrapper(page: Block, shared_names: Set[str]) -> Term:
+    """A page's part of its site's wrapper, given the names that stand on several of its pages."""
+
+    def is_shared(key: str) -> bool:
+        return names_in(key) <= shared_names
+
+    site = Term.of_site(page, is_shared)
+    _sum_up_own_parts(next(site.children()), is_shared)
+    return site
+
+
 class SiteReader:
     """Reads each page of a site with the template that suits it best."""
 
     def __init__(self, site: Term):
         self._templates = list(site.children())
         self._readers = {template.label: ArticleReader(template) for template in self._templates}
+        terms = [term for template in self._templates for term in template.children()]
+        for term in terms:
+            terms.extend(() if term.is_catch_all else term.children())
+        self._keys = {term.label for term in terms}
 
     def read(self, page: Block) -> list[str]:
         """A page with a rare layout or no headline goes by the template that has most of it."""
-        layout, parts = layout_of(page), {child.key for child in page.children}
+        layout = layout_of(page, self._keys.__contains__)
+        parts = {child.key for child in page.children}
 
         def suits(template: Term) -> tuple[bool, int, int]:
             is_own = bool(layout) and template.label == layout and template.pages >= _TEMPLATE_PAGES
             known = {term.label for term in template.children()}
+            if template.label == layout and any(term.is_catch_all for term in template.children()):
+                known |= parts - self._keys
             return is_own, len(parts & known), template.pages
 
         best = max(self._templates, key=suits, default=None)
-        return (self._readers[best.label] if best else ArticleReader(Term.of(page))).read(page)
+        # If the very first step to its headline is its own, no other page has this page's layout.
+        if best is None or best.label == layout == OWN_WAY:
+            return ArticleReader(Term.of(page)).read(page)
+        return self._readers[best.label].read(page)
 
 
 class ArticleReader:
@@ -55,6 +76,12 @@ class ArticleReader:
         """The blocks of text of a page's article, in page order."""
         return list(self._search(page, self._wrapper))
 
+    def summary(self) -> tuple[str, float]:
+        """What the elements around a term need to know of it: its kind and its weight."""
+        term = self._wrapper
+        traits = "!" * term.is_furniture + "+" * _is_record(term) + "~" * self._varies(term)
+        return term.tag + traits, self._weight(term)
+
     def _is_template(self, slot: Term) -> bool:
         never_varies = sum(slot.fixed.values()) * slot.pages >= slot.chars
         return never_varies and slot.pages >= self._least_pages
@@ -66,6 +93,8 @@ class ArticleReader:
 
     def _weigh(self, term: Term, weights: dict[int, float]) -> float:
         """The article-like characters below a term, per page that has it."""
+        if term.is_catch_all:
+            return term.weight / term.pages
         total = term.chars - term.link_chars
         if term.tag == TEXT and self._is_template(term):
             total *= _FIXED_WEIGHT
@@ -86,8 +115,8 @@ class ArticleReader:
 
     def _search(self, block: Block, term: Term) -> Iterator[str]:
         """Descend towards the article, picking up a headline that stands beside the way."""
-        terms = list(term.match(block.children))
-        inner = None if block.tag == "article" else self._dominant(terms, _records(term))
+        terms = term.match(block.children)
+        inner = None if block.tag == "article" else self._dominant(terms, _records(term, terms))
         if inner is None or self._only_stands_in(inner, terms, term):
             yield from self._texts(block, term, self._varies(term), term is not self._wrapper)
             return
@@ -127,9 +156,14 @@ class ArticleReader:
         """Whether fixed wording dominates just because this page lacks the part that varies."""
         if inner.tag in _DECLARED or self._varies(inner):
             return False
-        there = set(map(id, present))
-        missing = (term for term in parent.children() if id(term) not in there)
-        return any(not term.is_furniture and self._varies(term) for term in missing)
+        known, there = (
+            {id(term): term for term in terms if not term.is_furniture and self._varies(term)}
+            for terms in (parent.children(), present)
+        )
+        missing = [known[key] for key in known.keys() - there.keys()]
+        # Catch-alls count this page's strangers too, and those are not missing.
+        exceed_strangers = sum(term.pages for term in missing) > len(there.keys() - known.keys())
+        return exceed_strangers or not all(term.is_catch_all for term in missing)
 
     def _texts(
         self, block: Block, term: Term, varies: bool, headed: bool, beside_prose: bool = False
@@ -139,9 +173,10 @@ class ArticleReader:
         If nothing in it ``varies``, the site's pages are copies, and their wording is kept.
         """
         beside_prose |= any(child.tag == "p" and self._varies(child) for child in term.children())
-        records = _records(term) if beside_prose else ()
+        terms = term.match(block.children)
+        records = _records(term, terms) if beside_prose else ()
         is_captioned = bool(records) and varies and self._has_fixed_heading(term)
-        for child, own in zip(block.children, term.match(block.children), strict=True):
+        for child, own in zip(block.children, terms, strict=True):
             if child.tag == "h1" or (own.is_furniture and headed and child.may_hold_headline):
                 yield from (text for text, _ in _headlines(child, own))
             elif child.tag != TEXT:
@@ -152,8 +187,21 @@ class ArticleReader:
                 yield child.text
 
     def _has_fixed_heading(self, box: Term) -> bool:
-        first = next(box.children())
-        return first.tag in HEADINGS - {"h1"} and not self._varies(first)
+        first = next(box.children(), None)
+        return first is not None and first.tag in HEADINGS - {"h1"} and not self._varies(first)
+
+
+def _sum_up_own_parts(parent: Term, is_shared: Callable[[str], bool]) -> None:
+    """Turn the elements whose names no other page has into catch-alls."""
+    for group in parent.body:
+        terms, group.terms = group.terms.values(), {}
+        for term in terms:
+            if is_shared(term.label):
+                _sum_up_own_parts(term, is_shared)
+            else:
+                term.make_catch_all(*ArticleReader(term).summary())
+            if (first := group.terms.setdefault(term.label, term)) is not term:
+                first.absorb(term)
 
 
 def _is_menu(slot: Term) -> bool:
@@ -166,17 +214,19 @@ def _are_like_parts(one: Term, other: Term) -> bool:
     return one.tag == other.tag == "section" or (one.label == other.label and not is_column)
 
 
-def _records(parent: Term) -> set[int]:
-    """The ids of the repeated children that are neither bare text nor sections under a heading."""
+def _records(parent: Term, matched: Iterable[Term] = ()) -> set[int]:
+    """The ids of the repeated records among a term's children and the strangers it ``matched``."""
+    repeated = [term for group in parent.body if group.repeated for term in group.terms.values()]
+    repeated += (term for term in matched if term.repeats)
+    return {id(term) for term in repeated if _is_record(term)}
 
-    def is_record(term: Term) -> bool:
-        parts = list(term.children())
-        if term.tag not in ("div", "li", "article") or all(part.tag == TEXT for part in parts):
-            return False
-        return parts[0].tag not in HEADINGS or any(map(_is_menu, parts[0].children()))
 
-    repeated = (term for group in parent.body if group.repeated for term in group.terms.values())
-    return {id(term) for term in repeated if is_record(term)}
+def _is_record(term: Term) -> bool:
+    """Whether an element is a container but neither bare text nor a section under a heading."""
+    parts = list(term.children())
+    if term.tag not in ("div", "li", "article") or all(part.tag == TEXT for part in parts):
+        return False
+    return parts[0].tag not in HEADINGS or any(map(_is_menu, parts[0].children()))
 
 
 def _is_signed(record: Term) -> bool:

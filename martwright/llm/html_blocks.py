@@ -5,12 +5,13 @@ Inline markup dissolves into the text around it. Scripts, styles, comments and c
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Callable, Container
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
 TEXT = "#text"
+OWN_WAY = "*"
 MAX_DEPTH = 120
 
 # HTML's elements, by how they lay out text and what they are for.
@@ -110,16 +111,33 @@ def read_blocks(html: str) -> Block:
     return reader.open[0]
 
 
-def layout_of(block: Block) -> str:
-    """The way to a page's last headline, which tells a site's templates apart; empty if none."""
+def layout_of(block: Block, is_shared: Callable[[str], bool] | None = None) -> str:
+    """The way to a page's last headline, which tells a site's templates apart; empty if none.
+
+    It ends with ``OWN_WAY`` at an element whose key belongs to this page alone.
+    """
     for child in reversed(block.children):
         if child.tag == "h1":
             return child.tag
-        if child.tag not in PROSE and child.may_hold_headline and (way := layout_of(child)):
-            return f"{child.label.partition('>')[0]}/{way}"
+        may_lead_there = child.tag not in PROSE and child.may_hold_headline
+        if may_lead_there and (way := layout_of(child, is_shared)):
+            is_own = is_shared and not is_shared(child.key)
+            return OWN_WAY if is_own else f"{child.label.partition('>')[0]}/{way}"
     return ""
 
 
+def read_names(html: str) -> set[str]:
+    """The names of a page's block elements, each with its tag, without reading the texts."""
+    tags = ((tag.lower(), rest) for _, _, tag, rest in _TOKEN.findall(html) if rest)
+    labels = {_described(tag, attributes)[0] for tag, attributes in tags if tag in _BLOCKS}
+    return {name for label in labels for name in names_in(label)}
+
+
+def names_in(key: str) -> set[str]:
+    """The names, as ``read_names`` gives them, that a label or key is made of."""
+    return {part.rstrip("!") for part in key.split(">") if "." in part}
+
+
 @lru_cache(maxsize=4096)
 def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's label, whether it is furniture, and whether it is hidden."""

@@ -1,5 +1,6 @@
 """Extract the main text of web pages with wrappers that are inferred site by site."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
@@ -9,15 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.articles import SiteReader
+from martwright.llm.articles import SiteReader, site_wrapper
 from martwright.llm.expressions import carried, text_or_empty, unpack_carried
-from martwright.llm.html_blocks import read_blocks
+from martwright.llm.html_blocks import read_blocks, read_names
 from martwright.llm.workers import ship_library, text_slices, with_computed
 from martwright.llm.wrappers import Term
 from martwright.sources.scratch import materialize
 
 _WRAPPERS = "host string, wrapper string"
 _OPEN_HOSTS = 256
+_NAMES_AT_ONCE = 2**16
 
 
 def host_of(url: Column | str) -> Column:
@@ -29,13 +31,16 @@ def host_of(url: Column | str) -> Column:
 def infer_wrappers(pages: DataFrame, lanes: int = 64) -> DataFrame:
     """One ``wrapper`` (see ``Term.from_json``) per ``host``, from the ``html`` of all its pages.
 
-    Each task folds its own pages into partial wrappers, so no page is shuffled. A host's partial
-    wrappers are merged first in ``lanes`` and then across them, two at a time, so a host with a
-    third of the crawl takes no more memory than any other. Pages without a host are passed over.
+    A first pass counts on how many of a host's pages each element name stands. Those on several
+    pages all get terms, and the others are summed up, so per-page names do not enlarge a wrapper.
+    Each task then folds its own pages into partial wrappers; no page is shuffled if the shared
+    names measure small enough to broadcast. A host's partial wrappers are merged first in ``lanes``
+    and then across them, two at a time. Pages without a host are passed over.
     """
     ship_library(pages.sparkSession)
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
-    wrappers = hosted.mapInArrow(lambda batches: _as_batches(_fold_pages(batches)), _WRAPPERS)
+    named = hosted.join(_shared_names(hosted), "host", "left")
+    wrappers = named.mapInArrow(lambda batches: _as_batches(_fold_pages(batches)), _WRAPPERS)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(lanes))], ["host"]):
         in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = in_order.mapInArrow(lambda batches: _as_batches(_merge(batches)), _WRAPPERS)
@@ -62,7 +67,27 @@ def extract_main_text(
     return unpack_carried(extracted, "text", "n_chars")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _shared_names(hosted: DataFrame) -> DataFrame:
+    """Per ``host``, the element ``names`` that stand on more than one page, parted by spaces."""
+    counts = hosted.mapInArrow(_count_names, "host string, name string, pages long")
+    shared = counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).where("pages > 1")
+    names = F.concat_ws(" ", F.collect_list("name")).alias("names")
+    return materialize(shared.groupBy("host").agg(names))
+
+
+def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ((host, name) for host, html in _rows(batches) for name in read_names(html))
+    while counts := Counter(islice(names, _NAMES_AT_ONCE)):
+        rows = [{"host": host, "name": name, "pages": n} for (host, name), n in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+@lru_cache(maxsize=_OPEN_HOSTS)
+def _name_set(names: str | None) -> frozenset[str]:
+    return frozenset((names or "").split())
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for cut in text_slices(batch[1]):
             yield from zip(*batch[cut].to_pydict().values(), strict=True)
@@ -77,9 +102,9 @@ def _as_batches(wrappers: Iterator[tuple[str, Term]]) -> Iterator[pa.RecordBatch
 def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
     """Keep the wrappers of the hosts met last, and pass the others on as they are."""
     partial: dict[str, Term] = {}
-    for host, html in _rows(batches):
-        wrapper = Term.of_site(read_blocks(html))
-        partial[host] = (partial.pop(host).absorb(wrapper) if host in partial else wrapper).pruned()
+    for host, html, names in _rows(batches):
+        wrapper = site_wrapper(read_blocks(html), _name_set(names))
+        partial[host] = partial.pop(host).absorb(wrapper) if host in partial else wrapper
         if len(partial) > _OPEN_HOSTS:
             stalest = next(iter(partial))
             yield stalest, partial.pop(stalest)
@@ -91,7 +116,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Term]]:
         parts = (Term.from_json(text) for _, text in rows)
         wrapper = next(parts)
         for part in parts:
-            wrapper.absorb(part).pruned()
+            wrapper.absorb(part)
         yield host, wrapper
 
 

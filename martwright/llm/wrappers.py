@@ -5,21 +5,24 @@ place becomes a slot. Where tags differ, the stream either repeats what it has j
 makes a repeated group, or one side has something that the other lacks, which becomes optional.
 Two wrappers align in the same way, so partial wrappers can be merged from many tasks. A site may
 have several templates; each is one optional term of its wrapper, and is aligned only with itself.
+
+A wrapper has no size limit and forgets no count. Elements whose name stands on one page only could
+never be aligned with another page, so neighbours of that sort are summed up in a catch-all term.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 
 from xxhash import xxh32_intdigest
 
 from martwright.llm.html_blocks import PROSE, TEXT, Block, layout_of
 
-MAX_TERMS = 2000
-
 _SITE = "site"
+_CATCH_ALL = "?"
 _LONGEST_REPEAT = 6
 _RECORDS_ON_ONE_PAGE = 4
 
@@ -30,6 +33,10 @@ class Term:
 
     A text knows its ``chars`` and ``link_chars`` on all ``pages`` that have it, and, in ``fixed``,
     the hashes and lengths of the wordings that every one of those pages shares.
+
+    A catch-all sums the ``pages``, ``chars``, ``link_chars`` and ``weight`` of the elements that it
+    stands for, and has the body of one of them. ``repeats`` marks a stranger (see ``match``) that
+    is part of a repeat on its page.
     """
 
     tag: str
@@ -41,12 +48,14 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     fixed: dict[int, int] = field(default_factory=dict)
+    weight: float = 0
+    repeats: bool = False
 
     @classmethod
-    def of_site(cls, page: Block) -> Self:
+    def of_site(cls, page: Block, is_shared: Callable[[str], bool] | None = None) -> Self:
         """The wrapper of a site with only this page. Its children are labelled by layout."""
         template = cls.of(page)
-        template.label = layout_of(page)
+        template.label = layout_of(page, is_shared)
         return cls(_SITE, _SITE, body=[Group({template.label: template})])
 
     @classmethod
@@ -63,20 +72,36 @@ class Term:
             _align(term.body, children, True, _told_apart_by_place(block.children))
         return term
 
+    @property
+    def is_catch_all(self) -> bool:
+        """Whether this term stands for elements that each have a name of their own."""
+        return self.label.startswith(_CATCH_ALL)
+
+    def make_catch_all(self, kind: str, weight: float) -> None:
+        """Give up the name of one page's element, so that it adds up with others of its kind."""
+        terms = [self]
+        for term in terms:
+            terms.extend(term.children())
+        self.label, self.weight = _CATCH_ALL + kind, weight
+        self.chars = sum(term.chars for term in terms)
+        self.link_chars = sum(term.link_chars for term in terms)
+
     def absorb(self, other: Self, same_pages: bool = False) -> Self:
         """Generalise this term to match whatever ``other``, which is used up, matches too."""
         self.optional |= other.optional
+        same_pages = same_pages and not self.is_catch_all
         self.pages = max(self.pages, other.pages) if same_pages else self.pages + other.pages
         if self.tag == _SITE:
             self.body = self.body or [Group({})]
             for template in other.children():
                 self.body[0].take_in(template, same_pages)
             return self
-        if self.tag != TEXT:
+        if self.tag != TEXT and not self.is_catch_all:
             _align(self.body, other.body, same_pages)
             return self
         self.chars += other.chars
         self.link_chars += other.link_chars
+        self.weight += other.weight
         if same_pages:
             self.fixed |= other.fixed
         else:
@@ -87,30 +112,34 @@ class Term:
         """The terms of the content."""
         return (term for group in self.body for term in group.terms.values())
 
-    def match(self, blocks: Sequence[Block]) -> Iterator["Term"]:
-        """The term for each child of a page's element. A stranger gets a wrapper of its own."""
-        labels = [block.key for block in blocks]
+    def match(self, blocks: Sequence[Block]) -> list["Term"]:
+        """The term for each child of a page's element. A stranger's is inferred from this page.
+
+        For an element in a catch-all, that is the very term which it had before it was summed up.
+        """
+        groups = self._groups_of(blocks)
+        if all(groups):
+            return [group.terms[block.key] for block, group in zip(blocks, groups, strict=True)]
+        own_groups = Term.of(Block(self.tag, self.label, children=list(blocks)))._groups_of(blocks)
+        known = [place for place, group in enumerate(groups) if group]
+        gaps = (range(a + 1, b) for a, b in pairwise(known) if groups[a] is groups[b])
+        within_repeats, terms = {place for gap in gaps for place in gap}, []
+        for place, (block, group, own) in enumerate(zip(blocks, groups, own_groups, strict=True)):
+            terms.append((group or own).terms[block.key])
+            if not group:
+                terms[-1].repeats |= own.repeated or place in within_repeats
+        return terms
+
+    def _groups_of(self, blocks: Sequence[Block]) -> list["Group | None"]:
+        labels, groups = [block.key for block in blocks], []
         last_places, at = {label: place for place, label in enumerate(labels)}, -1
         for place, label in enumerate(labels):
             found = _find(self.body, at, label, place, last_places)
             if found is None:
                 found = next((i for i, g in enumerate(self.body) if label in g.terms), None)
             at = at if found is None else found
-            yield Term.of(blocks[place]) if found is None else self.body[found].terms[label]
-
-    def pruned(self) -> Self:
-        """Bound the size of a wrapper by forgetting its rarest terms; ``match`` makes up for it."""
-        terms = [self]
-        for term in terms:
-            terms.extend(term.children())
-        if len(terms) > MAX_TERMS:
-            commonest = sorted(terms, key=lambda term: -term.pages)[: MAX_TERMS // 2]
-            kept = set(map(id, commonest))
-            for term in commonest:
-                for group in term.body:
-                    group.terms = {label: t for label, t in group.terms.items() if id(t) in kept}
-                term.body = [group for group in term.body if group.terms]
-        return self
+            groups.append(None if found is None else self.body[found])
+        return groups
 
     def __str__(self) -> str:
         if self.tag == TEXT:
@@ -142,7 +171,8 @@ class Group:
 
     def covers(self, other: Self) -> bool:
         """Whether one more round of this group could match what the other does."""
-        return self.repeated and other.terms.keys() <= self.terms.keys()
+        has_labels = self.repeated and other.terms.keys() <= self.terms.keys()
+        return has_labels and not any(term.is_catch_all for term in other.terms.values())
 
     def take_in(self, term: Term, same_pages: bool) -> None:
         """Add a term, or merge it with its namesake."""
@@ -196,7 +226,7 @@ def _align(
     for place, group in enumerate(incoming):
         entered = len(groups)
         for label, term in group.terms.items():
-            apart = first_page is not None and label in first_page
+            apart = term.is_catch_all or (first_page is not None and label in first_page)
             found = None if apart else _find(groups, at, label, place, last_places)
             if found is None:
                 found = at + 1
@@ -219,6 +249,23 @@ def _align(
         left, right = groups[at - 1 : at + 1]
         if left.covers(right) or right.covers(left):
             _repeat(groups, at - 1, at)
+    groups[:] = _gathered(groups)
+
+
+def _gathered(groups: list[Group]) -> Iterator[Group]:
+    """The groups, with like catch-alls added up unless a shared term stands between them."""
+    neighbours: dict[tuple[str, bool], Term] = {}
+    for group in groups:
+        if not all(term.is_catch_all for term in group.terms.values()):
+            neighbours.clear()
+            yield group
+            continue
+        for label, term in group.terms.items():
+            first = neighbours.setdefault((label, group.repeated), term)
+            if first is term:
+                yield Group({label: term}, group.repeated)
+            else:
+                first.absorb(term)
 
 
 def _repeat(groups: list[Group], first: int, last: int) -> None:

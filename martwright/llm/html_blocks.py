@@ -4,15 +4,17 @@ Inline markup dissolves into the text around it. Scripts, styles, comments and c
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Container
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
 TEXT = "#text"
 OWN_WAY = "*"
-MAX_DEPTH = 120
+
+# Trees are walked by recursion, so below this depth only elements under this height stay nested.
+MAX_DEPTH, _LOW_HEIGHT = 120, 20
 
 # HTML's elements, by how they lay out text and what they are for.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -73,7 +75,8 @@ class Block:
     """A block element with its ``children``, or a ``text`` of which ``link_chars`` lie in links.
 
     The ``label`` is what pages of one template have in common at this place: the tag with its
-    first name, or, for an unnamed container, with the label of its first child.
+    first name, or, for an unnamed container, with the label of its first child. The ``height`` is
+    the number of levels of elements that the page nests within it.
     """
 
     tag: str
@@ -82,6 +85,7 @@ class Block:
     children: list["Block"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    height: int = 0
 
     @property
     def key(self) -> str:
@@ -95,7 +99,10 @@ class Block:
 
 
 def read_blocks(html: str) -> Block:
-    """The page as one root block. Elements deeper than ``MAX_DEPTH`` only part their texts."""
+    """The page as one root block. Tags are paired and furniture is recognised at any depth.
+
+    Only then are tall containers deeper than ``MAX_DEPTH`` replaced by their content, in order.
+    """
     reader, done = _Reader(), 0
     for token in _TOKEN.finditer(html):
         if token.start() > done:
@@ -108,6 +115,7 @@ def read_blocks(html: str) -> Block:
             reader.start(tag.lower(), attributes)
     reader.add_text(html[done:])
     reader.close_down_to(1)
+    _level(reader.open[0], MAX_DEPTH)
     return reader.open[0]
 
 
@@ -159,6 +167,9 @@ class _Reader:
         self._link_chars = 0
         self._in_link = False
         self._unread: list[str] = []
+        self._unread_counts: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._counted: dict[int, Counter[str]] = {}
 
     def add_text(self, raw: str) -> None:
         if self._unread:
@@ -175,22 +186,22 @@ class _Reader:
             return
         label, is_furniture, is_hidden = _described(tag, attributes)
         if self._unread or tag in _UNREAD or is_hidden or (is_furniture and tag not in _BLOCKS):
-            if len(self._unread) < MAX_DEPTH:
-                self._unread.append(tag)
+            self._unread.append(tag)
+            self._unread_counts[tag] += 1
         elif tag in _BLOCKS:
             self._end_text()
             self._close_innermost({"p"}, _BLOCKS)
             if tag in _ENDED_BY:
                 self._close_innermost(*_ENDED_BY[tag])
-            if len(self.open) < MAX_DEPTH:
-                self.open.append(Block(tag, label, is_furniture))
+            self._depths[tag].append(len(self.open))
+            self.open.append(Block(tag, label, is_furniture))
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
-        if tag in self._unread:
-            while self._unread.pop() != tag:
-                pass
+        if count := self._unread_counts.get(tag):
+            while self._unread_counts[tag] == count:
+                self._unread_counts[self._unread.pop()] -= 1
         elif tag in _BLOCKS:
             self._end_text()
             self._close_innermost({tag}, ())
@@ -200,22 +211,28 @@ class _Reader:
     def close_down_to(self, depth: int) -> None:
         self._end_text()
         self._in_link, self._unread = False, []
+        self._unread_counts.clear()
         while len(self.open) > depth:
             block = self.open.pop()
+            self._depths[block.tag].pop()
             if block.label in ("div", "section", "td") and block.children:
                 block.label += ">" + ">".join(block.children[0].label.split(">")[:2])
             block.is_furniture |= block.tag in ("div", "section") and _is_headed_as_furniture(block)
-            if block.is_furniture and block.tag in ("div", "form") and _frames_article(block):
-                block.is_furniture = False
+            if block.is_furniture and block.tag in ("div", "form"):
+                block.is_furniture = not _frames_article(block, self._counted)
             self.open[-1].children.append(block)
+            self.open[-1].height = max(self.open[-1].height, block.height + 1)
+
+    def _close_innermost(self, tags: Collection[str], barriers: Collection[str]) -> None:
+        depth = self._innermost(tags)
+        if depth and depth >= self._innermost(barriers):
+            self.close_down_to(depth)
 
-    def _close_innermost(self, tags: Container[str], barriers: Container[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                self.close_down_to(depth)
-                return
-            if self.open[depth].tag in barriers:
-                return
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
 
     def _end_text(self) -> None:
         if self._parts:
@@ -225,6 +242,36 @@ class _Reader:
             self._parts, self._link_chars = [], 0
 
 
+def _level(block: Block, room: int) -> None:
+    """Dissolve the tall containers that lie more than ``room`` levels within a block."""
+    if block.height <= room + _LOW_HEIGHT:
+        return
+    if room:
+        for child in block.children:
+            _level(child, room - 1)
+    else:
+        block.children = list(_low_parts(block))
+
+
+def _low_parts(block: Block) -> Iterator[Block]:
+    """A block's content without its tall containers, except those that set furniture apart.
+
+    A nest of like containers goes as a whole, so that pages stay alike however tall their content.
+    """
+    pending, dissolved = [(part, False) for part in reversed(block.children)], set()
+    while pending:
+        part, is_last = pending.pop()
+        continues_nest = is_last and part.height and part.key in dissolved
+        if part.height < _LOW_HEIGHT and not continues_nest:
+            yield part
+        elif part.is_furniture and not block.is_furniture:
+            part.children = list(_low_parts(part))
+            yield part
+        else:
+            dissolved.add(part.key)
+            pending += ((child, child is part.children[-1]) for child in reversed(part.children))
+
+
 def _shortened(reference: re.Match) -> str:
     """Eight digits are already beyond Unicode; thousands would be refused as a number."""
     return f"&#0{reference[1]}" if len(reference[0]) > 10 else reference[0]
@@ -235,13 +282,20 @@ def _is_headed_as_furniture(box: Block) -> bool:
     return any(_FURNITURE_HEADING.fullmatch(line.text) for h in headings for line in h.children)
 
 
-def _frames_article(block: Block) -> bool:
-    """Whether an element that is named like furniture in fact wraps the page's content."""
+def _frames_article(block: Block, counted: dict[int, Counter[str]]) -> bool:
+    """Whether an element that is named like furniture in fact wraps the page's content.
+
+    ``counted`` keeps the tags within each element asked about, so that no nest is walked twice.
+    """
     tags, pending = Counter(), list(block.children)
     while pending:
         child = pending.pop()
         if not child.is_furniture or child.tag == "header":
             tags[child.tag] += 1
-            pending += child.children
+            if id(child) in counted:
+                tags.update(counted[id(child)])
+            else:
+                pending += child.children
+    counted[id(block)] = tags
     has_body = tags["article"] or tags["p"] > 1 or block.tag == "form"
     return bool(tags["main"] or (tags["h1"] and has_body))

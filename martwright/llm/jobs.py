@@ -34,7 +34,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.concat_ws(",", spans)
 
-    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+    return scan_secrets(docs, fit_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

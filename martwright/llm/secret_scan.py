@@ -45,10 +45,13 @@ class Secret(NamedTuple):
     end: int
 
 
-def pattern_secrets(text: str) -> list[Secret]:
-    """The leftmost matches of each pattern that do not overlap, less those that are too short."""
+def pattern_secrets(text: str, whole_matches: bool = False) -> list[Secret]:
+    """The leftmost matches of each pattern that do not overlap, less those that are too short.
+
+    A span is the secret itself, or with ``whole_matches`` all that its pattern matched.
+    """
     return [
-        Secret(kind, *match.span(group))
+        Secret(kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -107,9 +110,9 @@ class SecretTagger:
                 bounds = np.array([tokens.starts[words[0]], tokens.ends[closers[-1]]])
                 yield owner, Secret(TAGGED, *(bounds - tokens.text_starts[owner]).tolist())
 
-    def scan(self, texts: Sequence[str]) -> list[list[Secret]]:
+    def scan(self, texts: Sequence[str], whole_matches: bool = False) -> list[list[Secret]]:
         """Each text's pattern matches and the tagged spans that reach beyond them, in order."""
-        found = list(map(pattern_secrets, texts))
+        found = [pattern_secrets(text, whole_matches) for text in texts]
         matched = list(map(covered_stretches, found))
         for owner, secret in self.tag(texts):
             before = bisect_right(matched[owner], secret.start, key=lambda stretch: stretch[0])
@@ -150,16 +153,17 @@ def _with_planted_lines(text: str, random: Random) -> tuple[str, list[Secret]]:
     return text, planted + pattern_secrets(text)
 
 
-def scan_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: SecretTagger, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the (kind, start, end) of every credential in each whole ``text``.
 
     They are ordered by start and then as in ``KINDS``; those of different kinds may overlap. An
-    ``assign`` span is the assigned value. A null or empty text has none. Repeated rows are each
-    scanned, and an empty table gives no rows. Nothing is shuffled.
+    ``assign`` span is the assigned value; with ``whole_matches`` it starts at the keyword. A null
+    or empty text has none. Repeated rows are each scanned, and an empty table gives no rows.
+    Nothing is shuffled.
     """
     return with_computed(
         docs,
-        lambda texts: [tagger.scan(texts.to_pylist())],
+        lambda texts: [tagger.scan(texts.to_pylist(), whole_matches)],
         [text_or_empty()],
         "secrets array<struct<kind: string, start: long, end: long>>",
     )

@@ -15,7 +15,7 @@ from martwright.llm.__main__ import main
 from martwright.llm.secret_scan import MASK, pattern_secrets
 from martwright.llm.tables import DOCUMENT_COLUMNS, read_documents
 from martwright.sources.scratch import materialize
-from tests.llm.corpus import plain_rows, with_clashing_columns
+from tests.llm.corpus import documents, plain_rows, with_clashing_columns
 from tests.support.losses import results_under_losses
 from tests.support.spark import assert_same_rows
 
@@ -72,6 +72,18 @@ def test_the_tagger_adds_nothing_to_prose_with_personal_data(result):
     assert all(sha256(row["spans"].encode()).hexdigest() == row["base_sha256"] for row in rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'a1' * 12}' secret=short AKIA{'B' * 16}"
+    documents(spark, [text]).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = jobs.secret_findings(spark, str(tmp_path)).collect()
+
+    matches = ["assign:2:35", "hex:11:35", "access:50:70"]
+    assert [span for span in row.spans.split(",") if not span.startswith("crf")] == matches
+    assert row.base_sha256 == sha256(",".join(matches).encode()).hexdigest()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 1, 1)
+
+
 def test_held_out_languages_are_right(result, corpora):
     truth = {row["doc_id"]: row["lang"] for row in plain_rows(corpora["sample"], "FROM documents")}
     held_out = [row for row in result(jobs.predicted_languages, "sample") if row["held_out"]]

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 BROADCAST_KEY_BYTES = 64 * 2**20
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the orders, so that it stays off the driver.
+
+    Spark judges a few columns of a table by their share of its compressed files. Millions of
+    keys can thus pass for small, although their hash table takes a hundred times as much.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     members: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import with_order_period
 from martwright.model.table import NO_DATE, Table
 from martwright.operators.changes import Changes
+from martwright.operators.joins import never_broadcast
 from martwright.operators.ordering import number_rows
 from martwright.plans.load import Load
 from martwright.plans.runner import run_loads
@@ -50,7 +51,7 @@ def append_new_orders(
     """
 
     def plan(tables: Tables, _load_time: datetime) -> Changes:
-        new = orders.join(tables[table], list(table.natural_key), "left_anti")
+        new = orders.join(never_broadcast(tables[table]), list(table.natural_key), "left_anti")
         return Changes(inserts=with_order_period(new))
 
     run_loads(warehouse, [Load(table, (), plan, kind="append")], load_time)

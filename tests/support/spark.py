@@ -73,7 +73,7 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Count a block's ``tasks`` and its rows ``read``, ``shuffled`` and ``written``.
+    """Count a block's ``tasks``, ``broadcasts``, and rows ``read``, ``shuffled`` and ``written``.
 
     The figures come from an event log that is kept for the block, and are there once it ends.
     """
@@ -95,7 +95,10 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             context.removeSparkListener(log)
             log.stop()
         for line in (Path(folder) / "events").read_text().splitlines():
-            if task := json.loads(line).get("Task Metrics"):
+            event = json.loads(line)
+            if event["Event"] == "SparkListenerJobStart":
+                totals["broadcasts"] += "broadcast exchange" in line
+            if task := event.get("Task Metrics"):
                 totals.update(
                     tasks=1,
                     read=task["Input Metrics"]["Records Read"],

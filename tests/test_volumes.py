@@ -2,12 +2,28 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from martwright.model.entities import ORDERS
+from martwright.model.feeds import COMPANY
+from martwright.session import settings
+from martwright.staging.files import load_files
 from martwright.star.jobs import ORDERS_BY_PERIOD
 from martwright.star.partitions import append_new_orders
+from tests.support.odd_export import csv_text
 from tests.support.spark import measured, table_frame, tuples
 
 NOW = datetime(2026, 1, 2)
+FILE_COUNT = 600
+
+
+@pytest.fixture
+def crowded_inbox(tmp_path):
+    """A folder of many subfolders, each with a file of one order."""
+    for number in map(str, range(FILE_COUNT)):
+        (folder := tmp_path / "inbox" / number).mkdir(parents=True)
+        (folder / "orders.csv").write_text(csv_text(COMPANY, [{"ordernumber": number}]))
+    return tmp_path / "inbox"
 
 
 def test_an_append_keeps_the_stored_keys_off_the_driver(spark, warehouse):
@@ -18,3 +34,10 @@ def test_an_append_keeps_the_stored_keys_off_the_driver(spark, warehouse):
         append_new_orders(warehouse, ORDERS_BY_PERIOD, orders, NOW)
     assert tuples(warehouse[ORDERS_BY_PERIOD], "order_id") == [(1,), (5,), (9,)]
     assert work["broadcasts"] == 0
+
+
+def test_small_files_are_listed_and_read_by_few_tasks(spark, warehouse, crowded_inbox):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), measured(spark) as work:
+        load_files(warehouse, COMPANY, str(crowded_inbox), NOW)
+    assert warehouse[COMPANY.table].count() == FILE_COUNT
+    assert work["tasks"] < FILE_COUNT

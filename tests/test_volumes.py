@@ -7,6 +7,8 @@ import pytest
 from martwright.model.entities import ORDERS
 from martwright.model.feeds import COMPANY
 from martwright.session import settings
+from martwright.sources.csv_records import passed_over
+from martwright.sources.folders import Folder
 from martwright.staging.files import load_files
 from martwright.star.jobs import ORDERS_BY_PERIOD
 from martwright.star.partitions import append_new_orders
@@ -41,3 +43,12 @@ def test_small_files_are_listed_and_read_by_few_tasks(spark, warehouse, crowded_
         load_files(warehouse, COMPANY, str(crowded_inbox), NOW)
     assert warehouse[COMPANY.table].count() == FILE_COUNT
     assert work["tasks"] < FILE_COUNT
+
+
+@pytest.mark.parametrize(("name", "content", "line"), [("_late.csv", "h", None), ("e.csv", "", "")])
+def test_a_folder_is_searched_only_if_spark_skips_a_file(spark, crowded_inbox, name, content, line):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Folder, "files")
+        assert passed_over(spark, str(crowded_inbox)).isEmpty()
+    (crowded_inbox / "7" / name).write_text(content)
+    assert tuples(passed_over(spark, str(crowded_inbox)), "line") == [(line,)]

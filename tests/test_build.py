@@ -9,7 +9,7 @@ import pytest
 from martwright import Export, Warehouse
 from martwright.functions.dates import CALENDAR
 from martwright.model.entities import ENTITY_LINKS, ENTITY_TABLES, ORDERS, PAYMENTS, PRODUCTS
-from martwright.model.feeds import STAGED_ROWS, STAGING_TABLES
+from martwright.model.feeds import COMPANY, STAGED_ROWS, STAGING_TABLES
 from martwright.model.star import DIM_PRODUCTS, DIMENSIONS, FCT_ORDERS, STAR_LINKS, STAR_TABLES
 from martwright.operators.changes import Changes
 from martwright.plans.audit import BadDataError
@@ -30,13 +30,16 @@ from martwright.quality.registry import (
 )
 from martwright.reports.jobs import star_sales_cube
 from martwright.runs.build import build_warehouse
+from martwright.runs.reconciling import LOST_RECORDS, reconcile_deliveries
 from martwright.session import settings
 from martwright.sources.load_log import LOAD_LOG
 from martwright.sources.tables import as_known_before
+from martwright.staging.files import load_files
 from martwright.star.facts import FACTS_LOAD
 from martwright.star.layer import load_star, stored_calendar
 from martwright.star.partitions import export_period
 from martwright.star.summary import SALES_SUMMARY, refresh_sales_summary
+from tests.support.odd_export import csv_text
 from tests.support.spark import MANY_PARTITIONS, final_plan, measured, table_frame, tuples
 
 FIRST, SECOND, THIRD = datetime(2025, 1, 1), datetime(2026, 1, 2), datetime(2026, 1, 3)
@@ -232,3 +235,18 @@ def test_a_registry_row_can_hold_its_own_sql_and_an_unknown_one_is_reported(buil
         ("FORGOTTEN", None, "error"),
     ]
     assert built_copy[LOAD_LOG].where("status LIKE 'ERROR%FORGOTTEN%'").count() == 1
+
+
+def test_reconciling_a_small_delivery_shuffles_neither_orders_nor_payments(built_copy, tmp_path):
+    known = built_copy[FCT_ORDERS].first().orders_src_id
+    records = [{"ordernumber": n, "status": s} for n, s in zip([known, known, "new"], "abc")]
+    (folder := tmp_path / "inbox" / COMPANY.name).mkdir(parents=True)
+    (folder / "orders.csv").write_text(csv_text(COMPANY, records))
+    load_files(built_copy, COMPANY, str(folder), THIRD)
+
+    with measured(built_copy.spark) as work:
+        fates = tuples(reconcile_deliveries(built_copy, str(folder.parent), THIRD), "fate")
+    assert fates == [("fact",), ("not_stored",), ("repeated_in_file",)]
+    lost = tuples(built_copy[LOST_RECORDS], "status", "fate")
+    assert lost == [("b", "repeated_in_file"), ("c", "not_stored")]
+    assert work["shuffled"] < built_copy.state(FCT_ORDERS).rows + built_copy.state(ORDERS).rows / 2

@@ -155,3 +155,10 @@ def test_accepted_and_rejected_rows_add_up_to_the_input(spark, odd_export):
     accepted, rejected = split_by_faults(staged)
     assert tuples(accepted.unionByName(rejected.drop("faults"))) == tuples(staged)
     assert rejected.where("size(faults) = 0").isEmpty()
+
+
+def test_unpacking_creates_one_file_per_delivery(spark, tmp_path):
+    rows = [{"file_path": name, "feed": COMPANY.name, "content": name} for name in "abc"]
+    unpack(table_frame(spark, FEED_FILES, rows), COMPANY, Folder(spark, str(tmp_path)))
+    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert sorted(file.read_bytes() for file in files) == [b"a\n", b"b\n", b"c\n"]

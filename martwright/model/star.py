@@ -104,6 +104,8 @@ FCT_ORDERS = by_period(
 )
 
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_DISCOUNTS, DIM_ORDERS, DIM_PAYMENTS, DIM_DATES)
+# The dimensions that are as large as the facts.
+PER_ORDER = (DIM_ORDERS, DIM_PAYMENTS)
 STAR_TABLES = (*DIMENSIONS, FCT_ORDERS)
 STAR_LINKS = tuple((FCT_ORDERS, dimension) for dimension in DIMENSIONS)
 

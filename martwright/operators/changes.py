@@ -25,15 +25,18 @@ class Changes:
         inserts: New rows, without their surrogate key.
         updates: Stored rows with their new values and all their other columns.
         assigned: The columns that the updates set. Only these are read when they are applied.
+        balanced: The rows already come in tasks of even size. They are written from there, and
+            not shuffled once more to gather each of the table's partitions into fewer files.
     """
 
     inserts: DataFrame | None = None
     updates: DataFrame | None = None
     assigned: tuple[str, ...] = ()
+    balanced: bool = False
 
     def with_updates(self, other: Self) -> Self:
         """These inserts together with the updates of ``other``."""
-        return replace(other, inserts=self.inserts)
+        return replace(other, inserts=self.inserts, balanced=self.balanced)
 
     def recomputing(self, derived: Mapping[str, Column]) -> Self:
         """These changes, with columns that derive from the updated ones set anew."""

@@ -72,9 +72,10 @@ class TableFiles:
         table, state, folder = draft.table, draft.after, _new_folder(draft.table)
         with_patches = changes.updates is not None
         written = f"{PATCHES}/{folder}" if with_patches else folder
+        rows = change_rows(table, changes, state.last_id)
         found = self._write(
             table,
-            change_rows(table, changes, state.last_id),
+            rows if changes.balanced else _gathered(table, rows),
             written,
             ["_action"] if with_patches else [],
             inserted="count_if(_action = 'insert')",
@@ -119,7 +120,7 @@ class TableFiles:
         """Write the rows of some folders again, unchanged, into evenly sized files."""
         rows = self.scan(table, state.without(set(state.parts) - folders))
         folder = _new_folder(table)
-        self._write(table, rows.hint("rebalance"), folder, size="count(*)")
+        self._write(table, _gathered(table, rows.hint("rebalance")), folder, size="count(*)")
         return state.without(folders).with_folders(self._leaves(table, folder))
 
     def _location(self, state: TableState, part: str) -> str:
@@ -148,7 +149,7 @@ class TableFiles:
         folder = _new_folder(table)
         applied = self._write(
             table,
-            self._patched(table, state, patches),
+            _gathered(table, self._patched(table, state, patches)),
             folder,
             updated="count(_is_patched)",
             uris="collect_set(if(_is_patched, _path, NULL))",
@@ -176,7 +177,6 @@ class TableFiles:
     ) -> dict:
         """Write the table's columns below ``levels`` of a new folder, taking metrics on the way."""
         if table.partition_column:
-            rows = rows.hint("rebalance", table.partition_column)
             levels = [*levels, table.partition_column]
         elif table.folder_column:
             rows, levels = rows.withColumn("_kind", F.col(table.folder_column)), [*levels, "_kind"]
@@ -191,5 +191,10 @@ class TableFiles:
         return self.root.subfolders(folder) if table.folder_column else [folder]
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring the rows of each of a table's partitions together, so that they fill few files."""
+    return rows.hint("rebalance", table.partition_column) if table.partition_column else rows
+
+
 def _new_folder(table: Table) -> str:
     return f"{table.name}/batch=b{token_hex(8)}"

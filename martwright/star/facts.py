@@ -32,10 +32,11 @@ from martwright.model.star import (
     DIM_PRODUCTS,
     DIMENSIONS,
     FCT_ORDERS,
+    PER_ORDER,
 )
 from martwright.model.table import SOURCE_TAGS, UNKNOWN, UNKNOWN_ID, Table
 from martwright.operators.changes import Changes, matched, repoint, stamped
-from martwright.operators.joins import lookup, narrowed_to
+from martwright.operators.joins import lookup, narrowed_to, never_broadcast
 from martwright.operators.picking import first_per_key
 from martwright.plans.layers import real_members
 from martwright.plans.load import Load
@@ -59,7 +60,7 @@ def plan_facts(tables: Tables, load_time: datetime) -> Changes:
     is none is left out.
     """
     if tables[FCT_ORDERS].isEmpty():
-        return Changes(stamped(_new_facts(_first_orders(tables), tables), load_time))
+        return Changes(stamped(_new_facts(_first_orders(tables), tables), load_time), balanced=True)
 
     due = materialize(outdated_orders(tables))
     new_orders, stale = due.where("fact IS NULL").drop("fact", "new"), due.where("fact IS NOT NULL")
@@ -99,7 +100,8 @@ def fact_view(tables: Tables, *columns: str) -> DataFrame:
     for dimension in reversed(DIMENSIONS):
         if supplied := [name for name in wanted if name in dimension.columns]:
             key = dimension.key_column
-            view = view.join(tables[dimension].select(key, *supplied), key)
+            members = tables[dimension].select(key, *supplied)
+            view = view.join(never_broadcast(members) if dimension in PER_ORDER else members, key)
     return view.select(*columns)
 
 
@@ -183,16 +185,21 @@ def _new_facts(orders: DataFrame, tables: Tables) -> DataFrame:
     def keys_of(dimension: Table, *carried: str) -> DataFrame:
         return tables[dimension].select(dimension.code_column, dimension.id_column, *carried)
 
-    unknown = {"payment_surr_id": UNKNOWN_ID}
-    payments = lookup(tables[PAYMENTS], keys_of(DIM_PAYMENTS), ["payments_src_id"], "left", unknown)
-    paid = (
-        orders.join(keys_of(DIM_ORDERS), _KEY)
+    payment_keys, unknown = never_broadcast(keys_of(DIM_PAYMENTS)), {"payment_surr_id": UNKNOWN_ID}
+    payments = lookup(tables[PAYMENTS], payment_keys, ["payments_src_id"], "left", unknown)
+    # Payments meet their customers while they are narrow. One without any may still be the first.
+    customers = _by_entity_id(tables, CUSTOMERS, _customer_keys(tables))
+    payments = payments.join(customers, "cust_id", "left")
+    firsts = first_payments(payments, "payment_surr_id", "cust_surr_id", "discount_id")
+    rates = keys_of(DIM_DISCOUNTS, "discount_rate")
+    linked = (
+        orders.join(never_broadcast(keys_of(DIM_ORDERS)), _KEY)
         .join(real_members(tables, DIM_DATES), "order_dt", "left_semi")
-        .join(first_payments(payments, "payment_surr_id", "cust_id", "discount_id"), "order_id")
+        .join(never_broadcast(firsts.where("cust_surr_id IS NOT NULL")), "order_id")
+        .join(_by_entity_id(tables, DISCOUNTS, rates), "discount_id")
+        .join(_by_entity_id(tables, PRODUCTS, _current_products(tables)), "prod_id")
     )
-    rates = keys_of(DIM_DISCOUNTS, "discount_rate")
-    linked = _linked(paid, tables, rates, _customer_keys(tables), _current_products(tables))
-    return with_order_period(linked)
+    return with_order_period(linked.withColumns(amounts()))
 
 
 FACTS_LOAD = Load(FCT_ORDERS, ENTITY_TABLES + DIMENSIONS, plan_facts)

@@ -1,6 +1,7 @@
 """A session for small data, and ways to build and compare small frames."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -75,6 +76,7 @@ def final_plan(rows: DataFrame) -> str:
 def measured(spark: SparkSession) -> Iterator[Counter]:
     """Count a block's ``tasks``, ``broadcasts``, and rows ``read``, ``shuffled`` and ``written``.
 
+    ``shuffled by <key>`` counts the queries with a shuffle that starts with that key.
     The figures come from an event log that is kept for the block, and are there once it ends.
     """
     context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
@@ -98,6 +100,9 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             event = json.loads(line)
             if event["Event"] == "SparkListenerJobStart":
                 totals["broadcasts"] += "broadcast exchange" in line
+            if event["Event"].endswith("SQLExecutionStart"):
+                keys = re.findall(r"Exchange hashpartitioning\((?:greatest\()?(\w+)", line)
+                totals.update({f"shuffled by {key}" for key in keys})
             if task := event.get("Task Metrics"):
                 totals.update(
                     tasks=1,

@@ -250,3 +250,13 @@ def test_reconciling_a_small_delivery_shuffles_neither_orders_nor_payments(built
     lost = tuples(built_copy[LOST_RECORDS], "status", "fate")
     assert lost == [("b", "repeated_in_file"), ("c", "not_stored")]
     assert work["shuffled"] < built_copy.state(FCT_ORDERS).rows + built_copy.state(ORDERS).rows / 2
+
+
+def test_first_facts_are_written_from_their_last_join(built_copy):
+    columns = [name for name in FCT_ORDERS.columns if name not in ("insert_dt", "update_dt")]
+    facts = tuples(built_copy[FCT_ORDERS], *columns)
+    built_copy.commit("drop", [built_copy.emptied(FCT_ORDERS)], THIRD)
+    with measured(built_copy.spark) as work:
+        run_loads(built_copy, [FACTS_LOAD], THIRD)
+    assert tuples(built_copy[FCT_ORDERS], *columns) == facts
+    assert (work["shuffled by order_id"], work["shuffled by order_period"]) == (1, 0)

@@ -8,16 +8,17 @@ import pytest
 from martwright import Export
 from martwright.catalog import JOBS
 from martwright.entities.layer import ENTITY_LOADS
-from martwright.entities.orders import plan_orders
+from martwright.entities.orders import plan_orders, plan_payments
 from martwright.model.entities import ENTITY_TABLES, ORDERS
 from martwright.model.feeds import INDIVIDUAL, STAGED_ROWS
-from martwright.model.star import STAR_TABLES
+from martwright.model.star import DIM_PAYMENTS, STAR_TABLES
 from martwright.operators import joins
 from martwright.operators.frames import union_all
 from martwright.operators.joins import lookup, narrowed_to, present_in
 from martwright.operators.picking import first_per_key
 from martwright.session import settings
 from martwright.staging.rows import latest_per_order
+from martwright.star.dimensions import plan_dim_payments
 from martwright.star.facts import outdated_orders
 from martwright.star.layer import star_loads
 from tests.support.spark import final_plan, table_frame
@@ -145,3 +146,14 @@ def test_filters_and_projections_reach_the_scan(spark, odd_export):
     [scan] = re.findall("FileScan .*ce_orders.*", plan)
     assert "GreaterThanOrEqual(order_dt,2022-01-01)" in scan
     assert scan.endswith("ReadSchema: struct<prod_id:bigint,quantity:int,order_dt:date>")
+
+
+def test_payments_meet_orders_that_are_priced_already_and_not_broadcast(spark, odd_export):
+    export = Export(spark, odd_export)
+    tables = {table: export[table] for table in (STAGED_ROWS, *ENTITY_TABLES)}
+    tables[DIM_PAYMENTS] = table_frame(spark, DIM_PAYMENTS, [DIM_PAYMENTS.default_row])
+    priced = initial_plan(plan_dim_payments(tables, NOW).inserts)
+    assert re.findall(r"Join \[(order_id|prod_id)", priced) == ["order_id", "prod_id"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        for plan in (plan_payments, plan_dim_payments):
+            assert "SortMergeJoin [order" in initial_plan(plan(tables, NOW).inserts)

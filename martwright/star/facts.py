@@ -45,6 +45,10 @@ from martwright.sources.scratch import materialize
 from martwright.sources.tables import Tables
 from martwright.star.dimensions import customer_members
 
+# The keys of about so many orders can be broadcast. Cutting tables down to more of them would
+# take a shuffle of its own, which costs more than it saves.
+FEW_ORDERS = 1_000_000
+
 _KEY = ["orders_src_id"]
 _PRICING = ("price_each", "cost_each")
 
@@ -60,14 +64,17 @@ def plan_facts(tables: Tables, load_time: datetime) -> Changes:
     is none is left out.
     """
     if tables[FCT_ORDERS].isEmpty():
-        return Changes(stamped(_new_facts(_first_orders(tables), tables), load_time), balanced=True)
+        products = _by_entity_id(tables, PRODUCTS, _current_products(tables))
+        priced = _with_keys(_first_orders(tables), tables).join(products, "prod_id")
+        return _new_facts(priced, load_time)
 
     due = materialize(outdated_orders(tables))
-    new_orders, stale = due.where("fact IS NULL").drop("fact", "new"), due.where("fact IS NOT NULL")
-    changes = Changes()
-    if not new_orders.isEmpty():
-        new_facts = _new_facts(new_orders, _concerning(new_orders, tables))
-        changes = Changes(stamped(new_facts, load_time))
+    new_orders = due.where("fact IS NULL").select("unpublished.*", "new.*")
+    stale = due.where("fact IS NOT NULL")
+    changes = Changes(balanced=True)
+    if count := new_orders.count():
+        sources = _concerning(new_orders, tables) if count <= FEW_ORDERS else tables
+        changes = _new_facts(_with_keys(new_orders, sources), load_time)
     if stale.isEmpty():
         return changes
     return changes.with_updates(reprice(stale.select("fact.*", "new"), "prod_surr_id", load_time))
@@ -76,12 +83,16 @@ def plan_facts(tables: Tables, load_time: datetime) -> Changes:
 def outdated_orders(tables: Tables) -> DataFrame:
     """The orders whose ``fact`` is null or differs from their product's ``new``, current version.
 
-    This is the only step that meets all stored facts, and it takes few of their columns.
+    This is the only step that meets all stored facts, and it takes few of their columns. An
+    order keeps its own, in ``unpublished``, only if it has no fact.
     """
     stored, pointed = tables[FCT_ORDERS], ("prod_surr_id", *_PRICING)
     places = [name for name in stored.columns if name not in FCT_ORDERS.columns]
     held = F.struct(*pointed, "quantity", "discount_rate", "update_dt", *places)
-    orders = _first_orders(tables).join(stored.select(*_KEY, held.alias("fact")), _KEY, "left")
+    firsts = _first_orders(tables)
+    own = F.when(F.isnull("fact"), F.struct(*firsts.drop("prod_id").columns)).alias("unpublished")
+    orders = firsts.join(stored.select(*_KEY, held.alias("fact")), _KEY, "left")
+    orders = orders.select("prod_id", own, "fact")
     current = _by_entity_id(tables, PRODUCTS, _current_products(tables)).drop("products_src_id")
     outdated = " OR ".join(f"fact.{name} IS DISTINCT FROM new.{name}" for name in pointed)
     return matched(orders, materialize(current), ["prod_id"], hot_keys=True).where(outdated)
@@ -181,7 +192,14 @@ def _customer_keys(tables: Tables) -> DataFrame:
     return real_members(tables, DIM_CUSTOMERS).select(code, "cust_surr_id").unionByName(default_key)
 
 
-def _new_facts(orders: DataFrame, tables: Tables) -> DataFrame:
+def _new_facts(linked: DataFrame, load_time: datetime) -> Changes:
+    facts = with_order_period(linked.withColumns(amounts()))
+    return Changes(stamped(facts, load_time), balanced=True)
+
+
+def _with_keys(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The orders that can get a fact, with their rate and all dimension keys but the product's."""
+
     def keys_of(dimension: Table, *carried: str) -> DataFrame:
         return tables[dimension].select(dimension.code_column, dimension.id_column, *carried)
 
@@ -192,14 +210,12 @@ def _new_facts(orders: DataFrame, tables: Tables) -> DataFrame:
     payments = payments.join(customers, "cust_id", "left")
     firsts = first_payments(payments, "payment_surr_id", "cust_surr_id", "discount_id")
     rates = keys_of(DIM_DISCOUNTS, "discount_rate")
-    linked = (
+    return (
         orders.join(never_broadcast(keys_of(DIM_ORDERS)), _KEY)
         .join(real_members(tables, DIM_DATES), "order_dt", "left_semi")
         .join(never_broadcast(firsts.where("cust_surr_id IS NOT NULL")), "order_id")
         .join(_by_entity_id(tables, DISCOUNTS, rates), "discount_id")
-        .join(_by_entity_id(tables, PRODUCTS, _current_products(tables)), "prod_id")
     )
-    return with_order_period(linked.withColumns(amounts()))
 
 
 FACTS_LOAD = Load(FCT_ORDERS, ENTITY_TABLES + DIMENSIONS, plan_facts)

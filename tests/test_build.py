@@ -260,3 +260,17 @@ def test_first_facts_are_written_from_their_last_join(built_copy):
         run_loads(built_copy, [FACTS_LOAD], THIRD)
     assert tuples(built_copy[FCT_ORDERS], *columns) == facts
     assert (work["shuffled by order_id"], work["shuffled by order_period"]) == (1, 0)
+
+
+@pytest.mark.parametrize("few_orders", [0, 10**6], ids=["many", "few"])
+def test_late_facts_meet_their_product_once(built_copy, monkeypatch, few_orders):
+    monkeypatch.setattr("martwright.star.facts.FEW_ORDERS", few_orders)
+    columns = [name for name in FCT_ORDERS.columns if name not in ("insert_dt", "update_dt")]
+    facts = built_copy[FCT_ORDERS]
+    half = built_copy.draft_replacement(FCT_ORDERS, facts.where("order_surr_id % 2 = 0"))
+    built_copy.commit("halve", [half], THIRD)
+    unbroadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(built_copy.spark, unbroadcast), measured(built_copy.spark) as work:
+        run_loads(built_copy, [FACTS_LOAD], THIRD)
+    assert tuples(built_copy[FCT_ORDERS], *columns) == tuples(facts, *columns)
+    assert (work["shuffled by prod_id"], work["shuffled by order_period"]) == (1, 0)

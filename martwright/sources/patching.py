@@ -10,7 +10,7 @@ text column that it does not assign.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.model.table import BIGINT, TEXT, Table
@@ -20,6 +20,8 @@ from martwright.operators.keys import assign_keys
 
 PLACE = {"_row": BIGINT, "_file": BIGINT}
 
+_STRETCH_ROWS = 2**18
+
 
 def with_places(scan: DataFrame) -> DataFrame:
     """Add the ``PLACE`` columns to a file scan, and the ``_path`` that ``_file`` stands for."""
@@ -66,9 +68,24 @@ def patched(
         "true AS _is_patched",
     )
     values = {name: F.expr(f"if(_is_patched, _new.{name}, {name})") for name in assigned}
+    if table.partition_column:
+        return _merged_by_stretch(stored, by_place).withColumns(values)
     return stored.join(by_place, list(PLACE), "left").withColumns(values)
 
 
+def _merged_by_stretch(stored: DataFrame, by_place: DataFrame) -> DataFrame:
+    """A left join on the place that keeps long stretches of each file together and in order.
+
+    A plain join would scatter the rows, and a second shuffle would have to gather each partition.
+    """
+    stretch = F.expr(f"_row div {_STRETCH_ROWS}")
+    # Nulls sort first, so a patch comes right after its row.
+    in_order = Window.partitionBy("_file", stretch).orderBy("_row", "_is_patched")
+    paired = union_all([stored, by_place]).withColumn("_new", F.lead("_new").over(in_order))
+    rows = paired.where("_is_patched IS NULL")
+    return rows.withColumn("_is_patched", F.when(F.isnotnull("_new"), True))
+
+
 def _place_column(table: Table, assigned: Sequence[str]) -> str:
     for name, kind in table.columns.items():
         if kind == TEXT and name not in (*assigned, table.folder_column):

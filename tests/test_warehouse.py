@@ -243,3 +243,16 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(configured) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_updated_partitions_are_rewritten_in_one_shuffle(warehouse, monkeypatch):
+    monkeypatch.setattr("martwright.sources.patching._STRETCH_ROWS", 4)
+    names = {f"{shelf}{number}": str(number % 3) for shelf in "ab" for number in range(20)}
+    load(warehouse, SHELVED, **names)
+    cleared = warehouse.for_update(SHELVED).where("name != '1'").withColumn("name", F.lit(None))
+    with measured(warehouse.spark) as work:
+        draft = warehouse.draft(SHELVED, Changes(None, cleared, ("name",), balanced=True))
+
+    expected = sorted((code, "1" if name == "1" else None) for code, name in names.items())
+    assert tuples(warehouse.preview(draft), "code", "name") == expected
+    assert (work["shuffled by _file"], work["shuffled by shelf"]) == (1, 0)

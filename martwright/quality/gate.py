@@ -44,14 +44,19 @@ def find_breaches(table: Table, rows: DataFrame, whole: DataFrame, parents: Tabl
     sizes = {f"length of {n}": f"length({n}) > {most}" for n, most in length_limits(table).items()}
     amounts = (name for name, kind in table.columns.items() if kind == AMOUNT)
     sizes |= {f"precision of {name}": f"abs({name}) > {LARGEST_AMOUNT}" for name in amounts}
-    links = {}
-    for parent in (parent for child, parent in ENTITY_LINKS + STAR_LINKS if child is table):
-        key = parent.key_column
+    linked = {to.key_column: to for child, to in ENTITY_LINKS + STAR_LINKS if child is table}
+    links = {f"foreign key {key}": f"_has_{key} IS NULL" for key in linked}
+    own = nulls | sizes
+    if linked:
+        # Values are judged first, one digit each, so that the joins move little more than keys.
+        digits = ", ".join(f"if({test}, '1', '0')" for test in own.values())
+        rows = rows.selectExpr(*linked, f"concat({digits}) AS _broken")
+        own = {name: f"substr(_broken, {place}, 1) = '1'" for place, name in enumerate(own, 1)}
+    for key, parent in reversed(linked.items()):
         rows = rows.join(parents[parent].selectExpr(key, f"true AS _has_{key}"), key, "left")
-        links[f"foreign key {key}"] = f"_has_{key} IS NULL"
 
-    constraints = nulls | sizes | links
-    either = (" OR ".join(["false", *tests.values()]) for tests in (sizes, links))
+    constraints = own | links
+    either = (" OR ".join(["false", *map(constraints.get, names)]) for names in (sizes, links))
     counted = rows.selectExpr(*(f"count_if({t})" for t in ("true", *either, *constraints.values())))
     repeated = duplicate_keys({table: whole}, [table], primary_key)
     counts, repeats = side_by_side(rows.sparkSession, counted.first, repeated.first)

@@ -54,6 +54,7 @@ def publish_star(candidate: Warehouse, published: Warehouse, load_time: datetime
 
 def _copied(candidate: Warehouse, published: Warehouse, table: Table) -> Draft:
     """Declared without a surrogate key, the table is written with the keys that it has."""
-    draft = published.draft_replacement(replace(table, id_column=None), candidate[table])
+    unkeyed = replace(table, id_column=None)
+    draft = published.draft_replacement(unkeyed, candidate[table], balanced=True)
     after = replace(draft.after, last_id=candidate.state(table).last_id)
     return replace(draft, table=table, after=after)

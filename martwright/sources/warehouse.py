@@ -81,9 +81,9 @@ class Warehouse:
         """Write changes to a table, giving inserted rows their surrogate keys."""
         return self._files.with_changes(self.unchanged(table), changes)
 
-    def draft_replacement(self, table: Table, rows: DataFrame) -> Draft:
-        """Write rows that are to replace whatever a table holds."""
-        return self._files.with_changes(self.emptied(table), Changes(inserts=rows))
+    def draft_replacement(self, table: Table, rows: DataFrame, balanced: bool = False) -> Draft:
+        """Write rows that are to replace a table's content. See ``Changes`` for ``balanced``."""
+        return self._files.with_changes(self.emptied(table), Changes(rows, balanced=balanced))
 
     def draft_selection(self, table: Table, kept: DataFrame, label: str) -> tuple[Draft, DataFrame]:
         """Write the rows that an unpartitioned table without ids is to keep, and read them back.

@@ -76,7 +76,8 @@ def final_plan(rows: DataFrame) -> str:
 def measured(spark: SparkSession) -> Iterator[Counter]:
     """Count a block's ``tasks``, ``broadcasts``, and rows ``read``, ``shuffled`` and ``written``.
 
-    ``shuffled by <key>`` counts the queries with a shuffle that starts with that key.
+    ``shuffled by <key>`` counts the queries with a shuffle that starts with that key, and
+    ``shuffled_bytes`` is the size of all shuffles.
     The figures come from an event log that is kept for the block, and are there once it ends.
     """
     context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
@@ -108,6 +109,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
                     tasks=1,
                     read=task["Input Metrics"]["Records Read"],
                     shuffled=task["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    shuffled_bytes=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
                     written=task["Output Metrics"]["Records Written"],
                 )
 

@@ -5,6 +5,7 @@ from collections import ChainMap, Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright import Export, Warehouse
 from martwright.functions.dates import CALENDAR
@@ -17,7 +18,7 @@ from martwright.plans.layers import real_members
 from martwright.plans.load import Load
 from martwright.plans.runner import run_loads
 from martwright.quality.columns import stored_column_profile
-from martwright.quality.gate import enforce_constraints
+from martwright.quality.gate import enforce_constraints, find_breaches
 from martwright.quality.history import history_faults
 from martwright.quality.keys import broken_links, duplicate_keys, primary_key
 from martwright.quality.orders import lost_orders
@@ -33,6 +34,7 @@ from martwright.runs.build import build_warehouse
 from martwright.runs.reconciling import LOST_RECORDS, reconcile_deliveries
 from martwright.session import settings
 from martwright.sources.load_log import LOAD_LOG
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import as_known_before
 from martwright.staging.files import load_files
 from martwright.star.facts import FACTS_LOAD
@@ -274,3 +276,15 @@ def test_late_facts_meet_their_product_once(built_copy, monkeypatch, few_orders)
         run_loads(built_copy, [FACTS_LOAD], THIRD)
     assert tuples(built_copy[FCT_ORDERS], *columns) == tuples(facts, *columns)
     assert (work["shuffled by prod_id"], work["shuffled by order_period"]) == (1, 0)
+
+
+def test_the_gate_judges_values_without_shuffling_them(runs):
+    _, built = runs
+    facts, size = built[FCT_ORDERS], built.state(FCT_ORDERS).rows
+    # Overlong order numbers, made up for the test, that do not compress.
+    noise = F.concat(*(F.expr(f"sha2(orders_src_id || {n}, 512)") for n in range(16)))
+    overlong = materialize(facts.withColumn("orders_src_id", noise))
+    with settings(built.spark, MANY_PARTITIONS), measured(built.spark) as work:
+        found = find_breaches(FCT_ORDERS, overlong, facts, built)
+    assert (found.rows, found.oversize_rows, found.orphan_rows) == (size, size, 0)
+    assert work["shuffled_bytes"] < 1000 * size
